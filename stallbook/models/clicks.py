@@ -8,8 +8,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.measures import exprs, finite_positive
-from stallbook.runtime import concurrently, cut_lineage
+from stallbook.runtime import concurrently
 from stallbook.schemas import SEARCH_HISTORY, Table
 from stallbook.sinks.store import Store
 from stallbook.sources.tables import read_table
@@ -47,6 +48,7 @@ def click_elasticity(history: DataFrame, min_observations: int = 10) -> DataFram
     return fitted.selectExpr("sku", "observations", *denoised)
 
 
+@entry_point
 def rank_click_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each SKU's click rate falls as its search position worsens."""
     return click_elasticity(read_table(spark, data_dir, SEARCH_HISTORY))
@@ -97,6 +99,7 @@ class ClickModel:
         return rows.join(self.appeal, "sku", "left").select(*rows.columns, expected.alias("expected_clicks"))
 
 
+@entry_point
 def search_click_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train on all but the latest week and score that week: far fewer clicks than expected is a weak listing.
 

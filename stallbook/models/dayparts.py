@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.measures import exprs
 from stallbook.runtime import cut_lineage
 from stallbook.schemas import AD_LEDGER, Table
@@ -60,6 +61,7 @@ def segment_profiles(profiles: DataFrame, unsettled_share: float = 0.01) -> Data
         centres = {row.label: row[-len(DAYPARTS) :] for row in rows}
 
 
+@entry_point
 def campaign_daypart_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put campaigns into at most four segments by daypart, and write each segment's size and mean profile."""
     segmented = segment_profiles(cut_lineage(daypart_profiles(read_table(spark, data_dir, AD_LEDGER))))

@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.measures import exprs
 from stallbook.operators.ordering import top_per_group, with_row_number
 from stallbook.operators.similarity import similar_sets
@@ -62,6 +63,7 @@ def baseline_places(known: DataFrame, hidden: DataFrame) -> DataFrame:
     return compared.agg(F.expr("place - count_if(own_place < place) AS baseline_no")).drop("place")
 
 
+@entry_point
 def phrase_recommendations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Suggest up to ten new phrases per SKU, with one real phrase of each held back as a test.
 

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.measures import exprs
 from stallbook.reports.ad_totals import daily_sums
 from stallbook.runtime import concurrently, cut_lineage
@@ -64,6 +65,7 @@ def forecast_spend(daily: DataFrame, first_day: date, last_day: date) -> DataFra
     return adjusted.selectExpr("campaign_id", "day", "spent", "naive_spent", forecast)
 
 
+@entry_point
 def campaign_spend_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Test the one-day-ahead forecast on the last seven finished days.
 

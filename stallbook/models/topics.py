@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.measures import exprs, totals
 from stallbook.functions.text import distinct_words
 from stallbook.operators.similarity import one_edit_apart
@@ -80,6 +81,7 @@ def phrase_topics(history: DataFrame) -> DataFrame:
     return phrases.join(topics, "keyword", "left").selectExpr("keyword", topic, "clicks", "orders")
 
 
+@entry_point
 def phrase_topic_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every search phrase with its topic, the topic's most clicked phrase, and the totals of both."""
     phrases = cut_lineage(phrase_topics(read_table(spark, data_dir, SEARCH_HISTORY)))

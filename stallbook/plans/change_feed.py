@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.plans.loads import SEARCH
 from stallbook.schemas import SEARCH_HISTORY, SEARCH_METRICS, Table
 from stallbook.sinks.store import Store, days_in
@@ -28,6 +29,7 @@ def search_changes(history: DataFrame, batch: DataFrame) -> DataFrame:
     return changes.where("action = 'insert' OR size(changed_metrics) > 0")
 
 
+@entry_point
 def search_upsert_change_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the rows that a search load would insert or change. The stored table is only read."""
     check_schemas(spark, data_dir, *SEARCH.inputs)

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.measures import exprs
 from stallbook.runtime import concurrently, cut_lineage, spread
 from stallbook.schemas import API_RESPONSES, OFFER_PAGES, POSITION_PAGES, RATING_WORKBOOKS
@@ -31,6 +32,7 @@ from stallbook.sources.workbooks import scan_workbooks
 RESPONSE_FILES = replace(API_RESPONSES, name="response_files", file_format="json")
 
 
+@entry_point
 def response_file_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the responses as JSON-lines files, read those, and tell the usable ones from the rest."""
     files = Store(spark, output_dir)[RESPONSE_FILES]
@@ -77,6 +79,7 @@ def count_rejects(rejects: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def quarantine_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine everything that the readers reject, and count it by source, day and reason."""
     check_schemas(spark, data_dir, API_RESPONSES, RATING_WORKBOOKS, POSITION_PAGES, OFFER_PAGES)

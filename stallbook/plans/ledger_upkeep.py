@@ -5,13 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.operators.increments import (
-    SERIES,
-    received_during,
-    repair_changes,
-    to_increments,
-    unstored_snapshots,
-)
+from stallbook.catalog import entry_point
+from stallbook.operators.increments import SERIES, received_during, repair_changes, to_increments, unstored_snapshots
 from stallbook.operators.validation import accepted
 from stallbook.plans.loads import ADS
 from stallbook.reports.ad_totals import day_totals
@@ -31,6 +26,7 @@ AD_DASHBOARD = Table(
 )
 
 
+@entry_point
 def ad_increment_backfill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the ledger from the polls alone, replacing the days that they cover."""
     check_schemas(spark, data_dir, ADS.captures)
@@ -39,6 +35,7 @@ def ad_increment_backfill(spark: SparkSession, data_dir: str, output_dir: str |
     return ledger.read()
 
 
+@entry_point
 def ad_ledger_late_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put late polls at their true place in the ledger, and return the rows that this adds or corrects.
 
@@ -59,6 +56,7 @@ def ad_ledger_late_repair(spark: SparkSession, data_dir: str, output_dir: str |
     return changes
 
 
+@entry_point
 def ad_dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load new polls, update the stored daily totals, and return the campaign days that gained polls.
 

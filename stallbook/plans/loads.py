@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook import schemas
+from stallbook.catalog import entry_point
 from stallbook.operators.increments import increments_after, received_during, unstored_snapshots
 from stallbook.operators.validation import accepted
 from stallbook.reports.page_coverage import offer_page_states, run_outcomes
@@ -175,26 +176,31 @@ OFFERS = Load(
 LOADS = {"ads": ADS, "search": SEARCH, "ratings": RATINGS, "positions": POSITIONS, "offers": OFFERS}
 
 
+@entry_point
 def ads_ledger_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append polled campaign counters to the ledger as increments. A replayed poll counts once."""
     return ADS.run(spark, data_dir, output_dir)
 
 
+@entry_point
 def search_metrics_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert search reports into the daily metrics per SKU and phrase, and list the failed SKU batches."""
     return SEARCH.run(spark, data_dir, output_dir)
 
 
+@entry_point
 def ratings_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert rating workbooks into the daily rating and review count per SKU."""
     return RATINGS.run(spark, data_dir, output_dir)
 
 
+@entry_point
 def positions_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the listed categories' competitor rankings. The first row of a seller's day stays."""
     return POSITIONS.run(spark, data_dir, output_dir)
 
 
+@entry_point
 def price_monitoring_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert offer pages into the daily prices and co-financing, and count each run's failed pages."""
     return OFFERS.run(spark, data_dir, output_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.payloads import price_update_payload
 from stallbook.operators.validation import accepted
 from stallbook.reports.prices import compare_snapshots, run_verdicts
@@ -53,6 +54,7 @@ def _fill_outbox(store: Store, readings: DataFrame) -> None:
     )
 
 
+@entry_point
 def price_update_outbox(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add an update request for each listed product to the outbox, unless it is there already."""
     check_schemas(spark, data_dir, API_RESPONSES)
@@ -62,6 +64,7 @@ def price_update_outbox(spark: SparkSession, data_dir: str, output_dir: str | No
     return store[PRICE_OUTBOX].read()
 
 
+@entry_point
 def price_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the update requests, the comparison of both snapshots as CSV, and each run's verdict.
 

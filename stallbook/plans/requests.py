@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.numbers import sku_to_long
 from stallbook.functions.payloads import ad_request_item, search_request_body
 from stallbook.operators.ordering import with_row_number
@@ -61,6 +62,7 @@ def plan_search_requests(store: Store, catalog: DataFrame, run_day: date, max_si
     return concurrently(store.spark, write_requests, lambda: store[QUARANTINED_SKUS].replace(rejects))[0]
 
 
+@entry_point
 def search_request_plan(
     spark: SparkSession,
     data_dir: str,
@@ -75,6 +77,7 @@ def search_request_plan(
     return plan_search_requests(Store(spark, output_dir), catalog, run_day, max_size)
 
 
+@entry_point
 def ad_request_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the statistics request entry of every active campaign in every usable campaign list."""
     check_schemas(spark, data_dir, API_RESPONSES)

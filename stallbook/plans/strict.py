@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.measures import exprs
 from stallbook.operators.keyed import first_per_key, last_per_key
 from stallbook.operators.validation import accepted, mark_first_error
@@ -34,6 +35,7 @@ def _rows_before(store: Store, readings: DataFrame, fatal: Column, history: Tabl
     return accepted(marked.where("reached")).select(*history.columns, *ROW_ORDER)
 
 
+@entry_point
 def positions_until_first_error(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -44,6 +46,7 @@ def positions_until_first_error(
     return first_per_key(kept, POSITION_HISTORY.key, ROW_ORDER).drop(*ROW_ORDER)
 
 
+@entry_point
 def offers_until_first_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The offers that come before their page's first row without usable prices, the last of each key."""
     readings = OFFERS.readings(OFFERS.scan(spark, data_dir), data_dir)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.clock import microseconds_between
 from stallbook.functions.measures import exprs, ratio
 from stallbook.operators.increments import IN_POLL_ORDER, SERIES, audit_against, received_during
@@ -54,6 +55,7 @@ def hourly_series(ledger: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def ad_hourly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's views and spend per clock hour, from its irregular polls."""
     return hourly_series(read_table(spark, data_dir, AD_LEDGER))
@@ -85,6 +87,7 @@ def spend_pacing(ledger: DataFrame) -> DataFrame:
     return polls.withColumn("pace", ratio("spent_so_far", "spent_day_before"))
 
 
+@entry_point
 def ad_spend_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each campaign is spending faster or slower than by the same time yesterday."""
     return spend_pacing(read_table(spark, data_dir, AD_LEDGER))
@@ -144,11 +147,13 @@ def idle_spells(ledger: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def ad_idle_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a polled campaign got no views, such as after its budget ran out."""
     return idle_spells(read_table(spark, data_dir, AD_LEDGER))
 
 
+@entry_point
 def ad_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check stored running totals against the polls behind them, to find lost or doubled increments."""
     snapshots = cut_lineage(load_ad_snapshots(spark, data_dir))

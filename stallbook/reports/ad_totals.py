@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.clock import periods_of
 from stallbook.functions.measures import exprs, ratio, totals
 from stallbook.operators.ordering import with_running_totals
@@ -40,6 +41,7 @@ def day_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def campaign_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The advertising dashboard's base table: daily totals and ratios per campaign."""
     return day_totals(read_table(spark, data_dir, AD_LEDGER))
@@ -69,6 +71,7 @@ def period_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def ad_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advertising totals over all campaigns by day, week and month, and overall."""
     return period_totals(read_table(spark, data_dir, AD_LEDGER))
@@ -90,6 +93,7 @@ def rolling_efficiency(ledger: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def campaign_rolling_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's last seven days of spend and revenue against the seven days before."""
     return rolling_efficiency(read_table(spark, data_dir, AD_LEDGER))
@@ -123,6 +127,7 @@ def spend_anomalies(
     )
 
 
+@entry_point
 def ad_spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a campaign's spend lies far outside its own recent range."""
     return spend_anomalies(read_table(spark, data_dir, AD_LEDGER))
@@ -145,6 +150,7 @@ def abc_classes(ledger: DataFrame, a_percent: int = 80, b_percent: int = 95) ->
     return ranked.select("campaign_id", "revenue", "spent", "revenue_rank", share, F.expr(abc_class))
 
 
+@entry_point
 def campaign_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaigns that bring the first 80, the next 15 and the last 5 percent of revenue."""
     return abc_classes(read_table(spark, data_dir, AD_LEDGER))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.measures import exprs, ratio
 from stallbook.operators.graph import ancestors
 from stallbook.operators.ordering import top_per_group
@@ -31,6 +32,7 @@ def concentration(history: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def category_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly a few sellers dominate each category each day."""
     return concentration(read_table(spark, data_dir, POSITION_HISTORY))
@@ -49,6 +51,7 @@ def tree_rollup(tree: DataFrame, history: DataFrame) -> DataFrame:
     return nodes.select(*node_day, "category", "revenue", "sellers", "categories")
 
 
+@entry_point
 def category_tree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Competitor revenue rolled up the category tree, through any number of levels."""
     tree = read_table(spark, data_dir, CATEGORY_TREE)

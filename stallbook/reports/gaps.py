@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook import schemas
+from stallbook.catalog import entry_point
 from stallbook.sources.tables import read_table
 
 # What each table should have a row for every day.
@@ -34,6 +35,7 @@ def missing_days(rows: DataFrame, entity: str) -> DataFrame:
     )
 
 
+@entry_point
 def stored_table_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backfill work list: the missing days of every campaign, SKU, category and offer."""
     gaps = (

@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.measures import exprs, totals
 from stallbook.operators.graph import connected_components
 from stallbook.operators.similarity import similar_sets
@@ -30,6 +31,7 @@ def sku_pairs(history: DataFrame, threshold: Fraction = LINK_THRESHOLD) -> DataF
     )
 
 
+@entry_point
 def similar_sku_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of SKUs that shares at least half of its search phrases."""
     return sku_pairs(read_table(spark, data_dir, SEARCH_HISTORY))
@@ -40,6 +42,7 @@ def nearest_skus(history: DataFrame, limit: int = 5, threshold: Fraction = LOOKA
     return nearest.toDF("sku", "neighbour_sku", "neighbour_no", "jaccard")
 
 
+@entry_point
 def approx_nearest_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five look-alikes per SKU. Its readers could bear a few misses, but the join has none."""
     return nearest_skus(read_table(spark, data_dir, SEARCH_HISTORY))
@@ -66,6 +69,7 @@ def sku_clusters(history: DataFrame, threshold: Fraction = LINK_THRESHOLD) -> Da
     return skus.join(sizes, "cluster_id").select("sku", "cluster_id", "cluster_size", "cluster_orders")
 
 
+@entry_point
 def sku_phrase_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of SKUs that mostly shared search phrases link, directly or through others."""
     return sku_clusters(read_table(spark, data_dir, SEARCH_HISTORY))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.measures import exprs
 from stallbook.operators.ordering import with_running_totals
 from stallbook.runtime import cut_lineage
@@ -42,6 +43,7 @@ def price_intervals(history: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def offer_price_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each seller price held, with the storefront's range meanwhile."""
     return price_intervals(read_table(spark, data_dir, OFFER_HISTORY))
@@ -65,6 +67,7 @@ def price_calendar(history: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def offer_price_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price for every offer and calendar day, also for the days that monitoring missed."""
     return price_calendar(read_table(spark, data_dir, OFFER_HISTORY))
@@ -89,6 +92,7 @@ def cofinancing_summary(history: DataFrame) -> DataFrame:
     return placed.join(days, "day").groupBy("day", *figures).agg(*exprs(*quantiles))
 
 
+@entry_point
 def cofinancing_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the seller's price the marketplace subsidises each day, across all offers."""
     return cofinancing_summary(read_table(spark, data_dir, OFFER_HISTORY))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.measures import exprs, totals
 from stallbook.operators.keyed import last_per_key
 from stallbook.operators.validation import accepted
@@ -71,6 +72,7 @@ def run_verdicts(readings: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def reconciliation_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether re-submitting left every price of a run unchanged, with the snapshots' row counts."""
     return run_verdicts(load_price_items(spark, data_dir))
@@ -99,6 +101,7 @@ def snapshot_changes(readings: DataFrame) -> DataFrame:
     return changes.where("change_kind IS NOT NULL")
 
 
+@entry_point
 def price_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What differs between a run's two snapshots, including the additions that the comparison hides."""
     return snapshot_changes(load_price_items(spark, data_dir))
@@ -116,6 +119,7 @@ def minimum_breaches(readings: DataFrame) -> DataFrame:
     return latest.where("problem IS NOT NULL").selectExpr("*", shortfall)
 
 
+@entry_point
 def min_price_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that are priced below their minimum price, or that have none to protect them."""
     return minimum_breaches(load_price_items(spark, data_dir))

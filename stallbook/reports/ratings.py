@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.catalog import entry_point
 from stallbook.functions.clock import week_start
 from stallbook.schemas import RATING_HISTORY, RATING_WORKBOOKS
 from stallbook.sources.tables import read_captures, read_table
@@ -26,6 +27,7 @@ def rating_drops(history: DataFrame) -> DataFrame:
     return compared.where("rating < previous_rating")
 
 
+@entry_point
 def rating_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fall in a product's rating, with the reviews that came with it and the earlier peak."""
     return rating_drops(read_table(spark, data_dir, RATING_HISTORY))
@@ -48,6 +50,7 @@ def review_growth(history: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def review_growth_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """New reviews per product and week, from the cumulative counts."""
     return review_growth(read_table(spark, data_dir, RATING_HISTORY))
@@ -59,6 +62,7 @@ def filled_ratings(readings: DataFrame) -> DataFrame:
     return borrowed.select("file_id", "row_no", "sku", "rating", "source_row_no", "source_sku")
 
 
+@entry_point
 def rating_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every rating filled in from a row above, since a fill can cross from one product to another."""
     return filled_ratings(read_ratings(read_captures(spark, data_dir, RATING_WORKBOOKS)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.measures import exprs
 from stallbook.functions.numbers import sku_to_long
 from stallbook.operators.validation import accepted
@@ -36,6 +37,7 @@ def failed_batches(classified: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> D
     )
 
 
+@entry_point
 def failed_search_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SKU batches that got no usable search report in three attempts, to be requested again."""
     responses = classify_responses(read_responses(spark, data_dir, "search_texts"), endpoints=["search_texts"])
@@ -63,6 +65,7 @@ def sku_coverage(readings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def search_sku_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """On how many days each SKU's search data arrived, came back empty or was lost to failed requests."""
     readings = read_search_items(read_responses(spark, data_dir, "search_texts"))
@@ -84,6 +87,7 @@ def poll_coverage(campaigns: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def campaign_poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's polls brought back the statistics of each active campaign."""
     return poll_coverage(
@@ -114,6 +118,7 @@ def snapshot_completeness(responses: DataFrame, page_size: int = PAGE_SIZE) -> D
     ).selectExpr("*", "missing_pages <=> 0 AS complete")
 
 
+@entry_point
 def price_page_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each price snapshot holds all the pages that its first page announced."""
     return snapshot_completeness(read_responses(spark, data_dir, *PRICE_ENDPOINTS))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.clock import week_start
 from stallbook.functions.measures import exprs, finite_positive, ratio, totals
 from stallbook.functions.payloads import PHRASES_PER_SKU
@@ -25,6 +26,7 @@ def best_phrases(items: DataFrame, limit: int = PHRASES_PER_SKU) -> DataFrame:
     return best.select("sku", "day", "keyword", "open_to_cart", "rank", "top_no", display_no)
 
 
+@entry_point
 def top_search_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's 30 best-converting search phrases per day, listed by average position."""
     return best_phrases(load_latest_search_items(spark, data_dir, "open_to_cart", "rank"))
@@ -50,6 +52,7 @@ def period_comparison(history: DataFrame) -> DataFrame:
     return compared.withColumn("clicks_growth", ratio("clicks_current - clicks_past", "clicks_past"))
 
 
+@entry_point
 def search_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU and phrase's last two days of search results against the two days before."""
     return period_comparison(read_table(spark, data_dir, SEARCH_HISTORY))
@@ -79,6 +82,7 @@ def weekly_funnel(history: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def search_funnel_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's weekly search funnel, from clicks to baskets to orders."""
     return weekly_funnel(read_table(spark, data_dir, SEARCH_HISTORY))
@@ -103,6 +107,7 @@ def own_competition(history: DataFrame) -> DataFrame:
     )
 
 
+@entry_point
 def phrase_sku_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases on which the seller's own SKUs compete, and how far each trails the best placed."""
     return own_competition(read_table(spark, data_dir, SEARCH_HISTORY))
@@ -129,6 +134,7 @@ def phrase_churn(history: DataFrame) -> DataFrame:
     return fates.where(in_range).groupBy("sku", "week_start").agg(*figures)
 
 
+@entry_point
 def search_phrase_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases that each SKU gained, kept and lost from week to week."""
     return phrase_churn(read_table(spark, data_dir, SEARCH_HISTORY))
@@ -147,6 +153,7 @@ def word_demand(history: DataFrame) -> DataFrame:
     return sums.join(skus, "word").select("word", "phrases", "skus", "demand", "clicks", "orders")
 
 
+@entry_point
 def search_word_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand, clicks and orders behind each word that shoppers type, for writing product titles."""
     return word_demand(read_table(spark, data_dir, SEARCH_HISTORY))

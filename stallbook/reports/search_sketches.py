@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.clock import periods_of, week_start
 from stallbook.functions.measures import exprs, finite_positive
 from stallbook.schemas import SEARCH_HISTORY, Table
@@ -36,6 +37,7 @@ def reach_by_period(summaries: DataFrame) -> DataFrame:
     return periods.agg(*exprs("sum(row_count) AS row_count", *estimates))
 
 
+@entry_point
 def approx_phrase_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Distinct phrases and SKU-phrase pairs per day, week and month, from written daily summaries."""
     summaries = daily_reach_summaries(read_table(spark, data_dir, SEARCH_HISTORY))
@@ -51,6 +53,7 @@ def rank_quantiles(history: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
+@entry_point
 def approx_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of search positions that the seller's SKUs hold for each phrase."""
     return rank_quantiles(read_table(spark, data_dir, SEARCH_HISTORY))
@@ -71,6 +74,7 @@ def frequent_phrases(history: DataFrame, share: float = 0.001) -> DataFrame:
     return frequent.select("week_start", "keyword", "week_rows", "estimated_rows")
 
 
+@entry_point
 def approx_frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's generic phrases, which show up for a large share of all SKUs."""
     return frequent_phrases(read_table(spark, data_dir, SEARCH_HISTORY))

@@ -25,21 +25,15 @@ from stallbook.runtime import leaves_cores_idle, scratch_folder, spread
 from stallbook.schemas import Table
 
 _COMMIT = re.compile(r"commit=(\d+)-(all|days|rows)(-\w+)?")
-_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-
-# Options under which text files give back exactly what was written, line feeds and outer spaces included.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {"timestampNTZFormat": _TIME_FORMAT, "mode": "FAILFAST"},
-    "csv": {
-        "header": "true",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    },
+
+# Options under which text files give back exactly what was written: line feeds, outer spaces, microseconds,
+# and an empty string (two quotes in CSV) as something other than null.
+_CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true", "lineSep": "\n"}
+_WRITE_OPTIONS = {
+    "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
+    "csv": {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
 }
+_READ_OPTIONS = {"json": {"mode": "FAILFAST"}, "csv": {**_CSV_DIALECT, "mode": "FAILFAST", "nullValue": "\0"}}
 
 
 def days_in(rows: DataFrame, column: str = "day") -> list[date]:
@@ -96,7 +90,7 @@ class StoredTable:
         if not folders:
             nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in table.types.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-        reader = self.spark.read.options(basePath=self.folder.path, **FORMAT_OPTIONS[table.file_format])
+        reader = self.spark.read.options(basePath=self.folder.path, **_READ_OPTIONS.get(table.file_format, {}))
         return reader.load(folders, table.file_format, table.ddl).selectExpr(*table.columns)
 
     def read_days_of(self, batch: DataFrame) -> DataFrame:
@@ -115,7 +109,7 @@ class StoredTable:
         number = max((number for number, _, _ in self._commits()), default=0) + 1
         name = f"commit={number:06d}-{kind}" + (f"-{uuid.uuid4().hex[:12]}" if table.shared else "")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.options(**FORMAT_OPTIONS[table.file_format]).save(
+        writer.options(**_WRITE_OPTIONS.get(table.file_format, {})).save(
             f"{self.folder.path}/{name}", table.file_format, "error", table.partition
         )
 

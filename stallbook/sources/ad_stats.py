@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.clock import business_day, business_time, parse_api_date, truncate_time
 from stallbook.functions.json_values import object_type, typed, typed_or_default
 from stallbook.operators.keyed import first_per_key
@@ -84,6 +85,7 @@ def load_ad_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_snapshots(accepted(read_ad_snapshots(read_responses(spark, data_dir, "ad_stats"))))
 
 
+@entry_point
 def ad_snapshot_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every polled campaign snapshot as a typed row, with a reason on the bad ones."""
     readings = read_ad_snapshots(read_responses(spark, data_dir, "ad_stats"))

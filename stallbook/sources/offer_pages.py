@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions import markup
 from stallbook.functions.clock import business_day
 from stallbook.functions.numbers import cofinancing_ratio, parse_digits, parse_price
@@ -99,12 +100,14 @@ def _distinct_rows(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where("row_no IS NOT NULL").select("page_id", "row_no", *columns).distinct()
 
 
+@entry_point
 def offer_row_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SKU, price texts and links of every offer on every saved page."""
     rows = extract_offer_rows(read_captures(spark, data_dir, OFFER_PAGES))
     return _distinct_rows(rows, "sku_seller", "price_text", "display_text", "hrefs")
 
 
+@entry_point
 def offer_price_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every offer's prices, co-financing ratio and product link, with a reason on the bad ones."""
     readings = read_offers(read_captures(spark, data_dir, OFFER_PAGES))

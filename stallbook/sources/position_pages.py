@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.clock import business_day
 from stallbook.functions.markup import has_class, rendered_text, selector, table_parts
 from stallbook.functions.numbers import parse_decimal_comma, parse_digits, parse_revenue
@@ -86,12 +87,14 @@ def read_positions(pages: DataFrame, aliases: DataFrame, tree: DataFrame) -> Dat
     return listed.withColumns({"day": ranking_day(), "error": error})
 
 
+@entry_point
 def position_cell_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell texts of every competitor row of every saved ranking."""
     rows = extract_table_cells(read_captures(spark, data_dir, POSITION_PAGES))
     return rows.select("page_id", "row_no", "category_id", "cells").distinct()
 
 
+@entry_point
 def position_row_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every competitor row as typed figures under a normalised name, with a reason on the bad ones."""
     rows = parse_position_rows(extract_table_cells(read_captures(spark, data_dir, POSITION_PAGES)))

@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.json_values import is_mistyped, object_type, typed, value_at
 from stallbook.operators.keyed import first_per_key
 from stallbook.operators.validation import with_error
@@ -76,6 +77,7 @@ def load_price_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_price_items(read_responses(spark, data_dir, *PRICE_ENDPOINTS))
 
 
+@entry_point
 def price_item_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product of both price snapshots as a typed row, with a reason on the bad ones."""
     items = load_price_items(spark, data_dir).where("item_no IS NOT NULL")

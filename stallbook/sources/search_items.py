@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.catalog import entry_point
 from stallbook.functions.clock import business_day
 from stallbook.functions.json_values import object_type, typed, typed_or_default
 from stallbook.operators.keyed import last_per_key
@@ -88,6 +89,7 @@ def load_latest_search_items(spark: SparkSession, data_dir: str, *values: str) -
     return last_per_key(narrow, SEARCH_HISTORY.key, ITEM_ORDER).drop(*ITEM_ORDER)
 
 
+@entry_point
 def search_item_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item of every search report as a typed row, with a reason on the bad ones."""
     readings = read_search_items(read_responses(spark, data_dir, "search_texts"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stallbook.catalog import entry_point
 from stallbook.functions.clock import truncate_time
 from stallbook.functions.measures import exprs
 from stallbook.operators.keyed import unseen_rows
@@ -64,6 +65,7 @@ def start_api_health(responses: DataFrame, store: Store, every: str | None = Non
     return start_query(entries.select(*REQUEST_LOG.columns), store, HOURLY_REQUESTS.name, commit, every)
 
 
+@entry_point
 def stream_api_error_windows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep hourly request counts per account and endpoint current. Late rows count in their own hour."""
     store = Store(spark, output_dir)

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stallbook.catalog import entry_point
 from stallbook.operators.increments import received_during, unstored_snapshots
 from stallbook.plans.loads import ADS, OFFERS, POSITIONS, RATINGS, SEARCH, Load
 from stallbook.runtime import cached
@@ -62,32 +63,38 @@ def _replay_load(load: Load, store: Store, data_dir: str, arrival: str, *, seede
     return load.result(store)
 
 
+@entry_point
 def stream_ad_increments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build a ledger of increments as polls arrive. Its sums carry the counters across restarts."""
     return _replay_load(STREAMS["ads"], Store(spark, output_dir), data_dir, "fetched_at", seeded=False)
 
 
+@entry_point
 def stream_ad_replay_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass each campaign snapshot on once, still cumulative, however often or late it is delivered."""
     store = Store(spark, output_dir)
     return _replay_load(STREAMS["ad_snapshots"], store, data_dir, "response_id", seeded=False)
 
 
+@entry_point
 def stream_search_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert search reports as they land. An older report that lands later doesn't win."""
     return _replay_load(STREAMS["search"], Store(spark, output_dir), data_dir, "response_id", seeded=True)
 
 
+@entry_point
 def stream_price_monitoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep offer prices, and each run's counts of good and failed pages, current as pages land."""
     return _replay_load(STREAMS["offers"], Store(spark, output_dir), data_dir, "page_id", seeded=True)
 
 
+@entry_point
 def stream_positions_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append competitor rows as ranking pages arrive, never changing a stored one."""
     return _replay_load(STREAMS["positions"], Store(spark, output_dir), data_dir, "fetched_at", seeded=True)
 
 
+@entry_point
 def stream_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each SKU's latest rating and review count current as workbooks land, with the file behind it."""
     load, store = STREAMS["latest_ratings"], Store(spark, output_dir)

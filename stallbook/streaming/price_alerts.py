@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stallbook.catalog import entry_point
 from stallbook.functions.clock import as_instant
 from stallbook.operators.validation import accepted
 from stallbook.schemas import API_RESPONSES, Table
@@ -17,8 +18,9 @@ from stallbook.sources.responses import PRICE_ENDPOINTS, of_endpoints
 from stallbook.sources.tables import read_table
 from stallbook.streaming.runner import LATENESS, replay, start_query
 
-# Readings further apart than this don't belong to one re-submission.
-MAX_GAP = "INTERVAL 24 HOURS"
+# Readings over 24 hours apart don't belong to one re-submission. Each side goes half of the way, because
+# Spark would add a whole day by the calendar of the session's zone, where it can be 23 or 25 hours long.
+_HALF_GAP = "INTERVAL 12 HOURS"
 
 PRICE_ALERTS = Table(
     "price_alerts",
@@ -44,12 +46,12 @@ def _side(responses: DataFrame, endpoint: str, suffix: str, lateness: str) -> Da
 def price_changes(responses: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """A stream-stream join of both sides, giving pairs in which a price differs or is null.
 
-    A reading waits for partners until the watermark is ``MAX_GAP`` past it, which bounds the state.
+    A reading waits for partners until the watermark is a day past it, which bounds the state.
     """
     before = _side(responses, "prices_before", "", lateness)
     after = _side(responses, "prices_after", "_after", lateness)
     pairs = before.join(after, _PRODUCT).where(
-        f"read_at_after >= read_at - {MAX_GAP} AND read_at_after <= read_at + {MAX_GAP}"
+        f"read_at_after + {_HALF_GAP} >= read_at - {_HALF_GAP} AND read_at_after - {_HALF_GAP} <= read_at + {_HALF_GAP}"
     )
     changed = pairs.where("(min_price = min_price_after AND price = price_after) IS NOT TRUE")
     return changed.select(*PRICE_ALERTS.columns)
@@ -67,6 +69,7 @@ def start_price_alerts(
     return start_query(price_changes(responses, lateness), store, PRICE_ALERTS.name, commit, every)
 
 
+@entry_point
 def stream_price_change_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
