@@ -1 +1 @@
-"""Column expressions: each takes columns and returns one, and none starts a Spark job."""
+"""Expressions made of Spark's built-in functions. None of them starts a Spark job."""

@@ -44,11 +44,6 @@ def as_utc_time(instant: Column) -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz") + F.unix_micros(instant) * timedelta(microseconds=1)
 
 
-def parse_api_date(text: Column) -> Column:
-    """A date written exactly as yyyy-MM-dd, else null. A plain cast would accept '2025' too."""
-    return F.when(text.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
-
-
 def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 

@@ -1,4 +1,4 @@
-"""Strictly typed access to JSON through Spark's variant type.
+"""Strictly typed access to JSON through Spark's variant type. These take and give SQL expressions.
 
 ``from_json`` gives null for an absent key, a JSON null and a value of the wrong type alike, and casts turn
 "7" into 7. The loads treat these cases differently, and a variant keeps them apart: an absent key is a
@@ -7,28 +7,25 @@ SQL null, whereas a JSON null is a value.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _END_MARK = "stallbook:end-of-document"
 
 
-def parse_document(text: Column) -> Column:
+def parse_document(text: str) -> str:
     """Parse a text for ``is_valid`` and ``value_at``.
 
     Spark's parser stops after the first value and would accept '[1] junk'. So the text is parsed as the
     first element of an array whose second element is only reached if nothing lies in between.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    return f"""try_parse_json('[' || {text} || ',"{_END_MARK}"]')"""
 
 
-def is_valid(document: Column) -> Column:
-    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK)
+def is_valid(document: str) -> str:
+    return f"(try_variant_get({document}, '$[1]', 'string') <=> '{_END_MARK}')"
 
 
-def value_at(document: Column, path: str, data_type: str = "variant") -> Column:
+def value_at(document: str, path: str, data_type: str = "variant") -> str:
     """The value at a path such as '$.data.items'; null if it is absent or doesn't fit ``data_type``."""
-    return F.try_variant_get(document, "$[0]" + path.removeprefix("$"), data_type)
+    return f"try_variant_get({document}, '$[0]{path.removeprefix('$')}', '{data_type}')"
 
 
 def object_type(*keys: str) -> str:
@@ -36,21 +33,22 @@ def object_type(*keys: str) -> str:
     return "struct<" + ",".join(f"`{key}`:variant" for key in keys) + ">"
 
 
-def typed(value: Column, data_type: str) -> Column:
+def typed(value: str, data_type: str) -> str:
     """A JSON string as 'string', an integer as 'bigint', or any number as another type; else null."""
-    kind = F.schema_of_variant(value)
-    if data_type in ("string", "bigint"):
-        fits = kind == data_type.upper()
-    else:
-        fits = kind.rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(fits, value.try_cast(data_type))
+    fits = f"= '{data_type.upper()}'" if data_type in ("string", "bigint") else "NOT IN ('STRING', 'BOOLEAN')"
+    return f"if(schema_of_variant({value}) {fits}, try_cast({value} AS {data_type}), NULL)"
 
 
-def typed_or_default(value: Column, data_type: str, default: int = 0) -> Column:
+def typed_or_default(value: str, data_type: str, default: str = "0") -> str:
     """Like ``typed``, but an absent key gives ``default``. A JSON null still gives null."""
-    return F.when(F.isnull(value), default).otherwise(typed(value, data_type))
+    return f"if({value} IS NULL, {default}, {typed(value, data_type)})"
+
+
+def is_mistyped(value: str, result: str) -> str:
+    """Whether reading ``value`` gave null as its ``result`` for any other reason than a JSON null."""
+    return f"({result} IS NULL AND NOT is_variant_null({value}))"
 
 
-def is_mistyped(value: Column, result: Column) -> Column:
-    """Whether ``typed`` gave null as its ``result`` although the JSON holds something other than null."""
-    return F.isnull(result) & F.isnotnull(value) & ~F.is_variant_null(value)
+def iso_date(text: str) -> str:
+    """A date written exactly as yyyy-MM-dd, else null. A plain cast would accept '2025' too."""
+    return rf"try_cast(regexp_extract({text}, r'\A(?!0000)\d\d\d\d-\d\d-\d\d\z', 0) AS date)"

@@ -1,9 +1,9 @@
 """Elements and text of saved HTML pages, with Spark's own regular expressions.
 
-Pages are the bulkiest input, so they stay in the JVM. Every pattern walks from the start of its input one
-token (text, tag, comment or script) at a time, so markup that is merely quoted in a comment, script or
-attribute is never taken for an element. Quantifiers are possessive: no backtracking, and no stack growth
-with the length of a page.
+Pages are the bulkiest input, so they stay in the JVM. ``tokenize`` goes over a page once and brackets each
+real tag with two reserved characters. Markup that is merely quoted in a comment, script or attribute gets
+no brackets, so the other functions, which all take tokenized HTML, can't mistake it for an element. Their
+repetitions are possessive, so the stack doesn't grow with the length of a page.
 
 This is made for pages as a browser saves them. It knows the named entities of HTML 4 and all numeric ones,
 and follows elements of one name ``NESTING`` levels into each other.
@@ -11,7 +11,6 @@ and follows elements of one name ``NESTING`` levels into each other.
 
 from __future__ import annotations
 
-import json
 import re
 from html.entities import entitydefs
 
@@ -20,43 +19,46 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.text import WHITE_SPACE, trim_text
 
-NESTING = 12
-ANY_NAME = r"[a-z][^\s/>]*+"
+NESTING = 16
 
-# Elements that have no content, and elements that break a line of rendered text.
+# Elements that have no content, that hold no visible text, and that break a line of text.
 _VOID_NAMES = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
+_HIDDEN_NAMES = "script|style"
 _LINE_BREAKING_NAMES = "br|div|p"
 
-_NAME_END = r"(?=[\s/>])"
-_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
-_TAG_END = rf"(?:[^>=]++|=\s*+{_QUOTED}?+)*+>?+"
-_MARKUP = (
-    rf"<(?>!--.*?(?:-->|\z)|script{_NAME_END}.*?(?:</script\s*>|\z)|style{_NAME_END}.*?(?:</style\s*>|\z)"
-    rf"|[a-z/!?]{_TAG_END})"
-)
-_FROM_LAST_MATCH = r"(?is)\G"
+# The brackets are Unicode noncharacters, which are reserved for use inside programs and occur in no text.
+_OPEN, _CLOSE = chr(0xFDD0), chr(0xFDD1)
 
-# A Unicode noncharacter, reserved for use inside programs. It marks where tags stood.
-_SEAM = chr(0xFDD0)
-_ENTITIES = json.dumps({f"&{name};": text for name, text in {"amp": "&", "apos": "'", **entitydefs}.items()})
+ANY_NAME = rf"(?>[a-z][^\s/{_CLOSE}]*)"
+_NAME_END = rf"(?=[\s/{_CLOSE}])"
+_TAG_END = f"[^{_CLOSE}]*{_CLOSE}"
+_QUOTED = r"""(?:"[^"]*"|'[^']*')"""
+_ENTITIES = ",".join(f"&{name};:{text}" for name, text in {"amp": "&", "apos": "'", **entitydefs}.items())
+
+
+def tokenize(html: Column) -> Column:
+    """Bracket the tags. Comments, scripts and styles become empty tags, which still separate text nodes."""
+    hidden = rf"!--.*?(?:-->|\z)|({_HIDDEN_NAMES})[\s/>].*?(?:</\1\s*>|\z)"
+    tag = rf"([a-z/!?][^>=]*(?:=\s*{_QUOTED}?[^>=]*)*+)>?"
+    bracketed = F.regexp_replace(html, f"(?is)<(?:(?=[!s])(?:{hidden})|{tag})", f"{_OPEN}$2{_CLOSE}")
+    # Decoding the commonest entity here spares most texts the general way.
+    return F.replace(bracketed, F.lit("&nbsp;"), F.lit("\N{NO-BREAK SPACE}"))
 
 
 def _until(stop: str, skipping: str | None = None) -> str:
-    """Whole tokens up to the first that matches ``stop``, passing over anything that ``skipping`` matches."""
-    skipped = f"{skipping}|" if skipping else ""
-    return rf"(?:[^<]++|{skipped}(?!{stop})(?:{_MARKUP}|<))*+"
+    """Everything up to the first tag that starts like ``stop``, passing over what ``skipping`` matches."""
+    other_tag = f"(?:{skipping}|(?!{stop}))" if skipping else f"(?!{stop})"
+    return f"[^{_OPEN}]*(?:{_OPEN}{other_tag}[^{_OPEN}]*)*+"
 
 
 def _whole_element(name: str, depth: int = NESTING) -> str:
-    end = f"</{name}{_NAME_END}"
     nested = _whole_element(name, depth - 1) if depth > 1 else None
-    return f"<{name}{_NAME_END}{_TAG_END}{_until(end, nested)}(?:{end}{_TAG_END})?+"
+    return f"{name}{_NAME_END}{_until(f'/{name}{_NAME_END}', nested)}{_OPEN}?"
 
 
 def _through_attribute_name(name: str) -> str:
-    wanted = rf"[\s/]*+{re.escape(name)}(?=[\s/>=])"
-    other = rf"[\s/]*+[^\s/>=]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
-    return f"(?:(?!{wanted}){other})*+{wanted}"
+    other = rf"(?>[\s/]*[^\s/={_CLOSE}]+(?:\s*=\s*(?:{_QUOTED}|[^\s{_CLOSE}]*))?)"
+    return rf"(?>{other}*?[\s/]*{re.escape(name)}(?=[\s/={_CLOSE}]))"
 
 
 def has_attribute(name: str) -> str:
@@ -65,75 +67,75 @@ def has_attribute(name: str) -> str:
 
 def attribute_equals(name: str, value: str) -> str:
     value = re.escape(value)
-    return rf"""(?={_through_attribute_name(name)}\s*+=\s*+(?-i:"{value}"|'{value}'|{value}[\s>]))"""
+    return rf"""(?={_through_attribute_name(name)}\s*=\s*(?-i:"{value}"|'{value}'|{value}[\s{_CLOSE}]))"""
 
 
 def has_class(name: str) -> str:
     name = re.escape(name)
-    listed = "|".join(rf"{quote}(?:[^{quote}]*?\s)??{name}[\s{quote}]" for quote in "\"'")
-    return rf"(?={_through_attribute_name('class')}\s*+=\s*+(?-i:{listed}|{name}[\s>]))"
+    listed = "|".join(rf"{quote}(?:[^{quote}]*\s)??{name}[\s{quote}]" for quote in "\"'")
+    return rf"(?={_through_attribute_name('class')}\s*=\s*(?-i:{listed}|{name}[\s{_CLOSE}]))"
 
 
 def selector(name: str, *conditions: str) -> str:
     """Selects the elements of a name that meet all conditions, such as ``has_class('row')``."""
-    return f"<{name}{_NAME_END}{''.join(conditions)}"
+    return name + (r"(?=[\s/])" + "".join(conditions) if conditions else _NAME_END)
 
 
 def table_parts(html: Column, wanted: str) -> Column:
     """The inner HTML of every selected table row or cell, in page order. End tags may be omitted."""
-    closers = "tr|thead|tbody|tfoot|table" + ("" if wanted.startswith("<tr") else "|td|th")
-    content = _until(f"</?(?:{closers}){_NAME_END}", skipping=_whole_element("table"))
-    pattern = f"{_FROM_LAST_MATCH}{_until(wanted)}<{_TAG_END}(?=({content}))"
-    return F.regexp_extract_all(html, F.lit(pattern), 1)
+    closers = "tr|thead|tbody|tfoot|table" + ("" if wanted.startswith("tr") else "|td|th")
+    content = _until(f"/?(?=t)(?:{closers}){_NAME_END}", skipping=_whole_element("table"))
+    return F.regexp_extract_all(html, F.lit(f"(?i){_OPEN}{wanted}{_TAG_END}(?=({content}))"), 1)
+
+
+def elements(html: Column, wanted: str) -> Column:
+    """The start tag and inner HTML of every selected element, in page order."""
+    content = _until(rf"/\2{_NAME_END}", skipping=_whole_element(r"\2"))
+    element = f"{_OPEN}(?={wanted})(?:(?:{_VOID_NAMES}){_NAME_END}{_TAG_END}|({ANY_NAME}){content})"
+    return F.regexp_extract_all(html, F.lit(f"(?i)({element})"), 1)
 
 
-def first_element(html: Column, wanted: str) -> Column:
-    """The inner HTML of the first selected element; null if there is none."""
-    content = _until(rf"</\1{_NAME_END}", skipping=_whole_element(r"\1"))
-    element = f"<(?:(?:{_VOID_NAMES}){_NAME_END}|({ANY_NAME}){_TAG_END}({content}))"
-    return F.get(F.regexp_extract_all(html, F.lit(f"{_FROM_LAST_MATCH}{_until(wanted)}{element}.*+"), 2), 0)
+def first_selected(found: Column, wanted: str) -> Column:
+    """The first of some ``elements`` that a narrower selector selects too; null if there is none."""
+    return F.get(F.filter(found, lambda element: F.rlike(element, F.lit(rf"(?i)\A{_OPEN}{wanted}"))), 0)
 
 
 def attribute_values(html: Column, element: str, attribute: str) -> Column:
     """The decoded attribute of every such element that has it, in page order."""
-    value = r"""(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+))?"""
-    before = _until(selector(element, has_attribute(attribute)))
-    tag = f"<{element}(?={_through_attribute_name(attribute)}{value}){_TAG_END}"
-    return F.transform(F.regexp_extract_all(html, F.lit(_FROM_LAST_MATCH + before + tag), 1), decode_entities)
+    value = rf"""(?:\s*=\s*["']?((?<=")[^"{_CLOSE}]*|(?<=')[^'{_CLOSE}]*|[^\s{_CLOSE}]*))?"""
+    pattern = f"(?i){_OPEN}{selector(element)}{_through_attribute_name(attribute)}{value}"
+    return F.transform(F.regexp_extract_all(html, F.lit(pattern), 1), decode_entities)
 
 
 def _decode_piece(piece: Column) -> Column:
-    number = F.btrim(piece, F.lit("&#;xX"))
-    code = F.when(piece.rlike("[xX]"), F.conv(number, 16, 10)).otherwise(number).try_cast("int")
-    is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-    named = F.try_element_at(F.from_json(F.lit(_ENTITIES), "map<string,string>"), piece)
-    return (
-        F.when(~piece.startswith("&"), piece)
-        .when(~piece.startswith("&#"), F.coalesce(named, piece))
-        .when(is_character, character)
-        .otherwise("\N{REPLACEMENT CHARACTER}")
-    )
+    base = F.when(F.rlike(piece, F.lit("[xX]")), 16).otherwise(10)
+    code = F.lpad(F.call_function("conv", F.btrim(piece, F.lit("&#;xX")), base, F.lit(16)), 8, "0")
+    # Up to 10FFFF, but neither 0 nor a surrogate.
+    is_character = F.rlike(code, F.lit(r"\A(?!0{8}|0000D[89A-F])00(0|10)"))
+    character = F.when(is_character, F.decode(F.unhex(code), "UTF-32")).otherwise("\N{REPLACEMENT CHARACTER}")
+    numeric = F.when(F.startswith(piece, F.lit("&#")), character)
+    named = F.when(F.startswith(piece, F.lit("&")), F.try_element_at(F.str_to_map(F.lit(_ENTITIES)), piece))
+    return F.coalesce(numeric, named, piece)
 
 
 def decode_entities(text: Column) -> Column:
     """Replace entities by their characters, once: '&amp;lt;' gives '&lt;'. Unknown names stay."""
-    spaced = F.replace(text, F.lit("&nbsp;"), F.lit("\N{NO-BREAK SPACE}"))
-    piece = r"[^&]++|&(?:#[0-9]{1,9};?|#[xX]\p{XDigit}{1,8};?|\w++;)?"
-    return F.array_join(F.transform(F.regexp_extract_all(spaced, F.lit(piece), 0), _decode_piece), "")
+    pieces = F.regexp_extract_all(text, F.lit(r"[^&]+|&(?:#[0-9]{1,9};?|#[xX]\p{XDigit}{1,8};?|\w++;)?"), 0)
+    return F.when(F.contains(text, F.lit("&")), F.array_join(F.transform(pieces, _decode_piece), "")).otherwise(text)
 
 
 def joined_text(html: Column) -> Column:
     """The text nodes, each stripped of white space, joined with nothing in between."""
-    nodes = decode_entities(F.regexp_replace(html, f"(?is){_MARKUP}", _SEAM))
-    edge = f"(?<![{WHITE_SPACE}])[{WHITE_SPACE}]*+{_SEAM}[{_SEAM}{WHITE_SPACE}]*+"
-    return F.regexp_replace(F.concat(F.lit(_SEAM), nodes, F.lit(_SEAM)), edge, "")
+    space = f"[{WHITE_SPACE}]"
+    edge = rf"(?:\A|(?<!{space}){space}*+(?={_OPEN}|\z))(?:{_OPEN}{_TAG_END}|{space})*+"
+    return F.regexp_replace(decode_entities(html), edge, "")
 
 
 def rendered_text(html: Column) -> Column:
     """The text as a browser lays it out: white space collapsed, one line per block, no empty lines."""
-    line_break = f"</?(?:{_LINE_BREAKING_NAMES}){_NAME_END}"
-    lines = F.regexp_replace(html, f"{_FROM_LAST_MATCH}({_until(line_break)})<{_TAG_END}", f"$1{_SEAM}")
-    text = decode_entities(F.regexp_replace(lines, f"(?is){_MARKUP}", ""))
-    collapsed = F.regexp_replace(text, r"[ \t\n\f\r]++", " ")
-    return trim_text(F.regexp_replace(collapsed, f" ?{_SEAM}[ {_SEAM}]*+", "\n"))
+    inline_tag = f"(?i){_OPEN}(?!/?(?:{_LINE_BREAKING_NAMES}){_NAME_END}){_TAG_END}"
+    collapsed = F.regexp_replace(F.regexp_replace(decode_entities(html), inline_tag, ""), r"[ \t\n\f\r]+", " ")
+    laid_out = trim_text(F.regexp_replace(collapsed, f" ?(?:{_OPEN}{_TAG_END} ?)++", "\n"))
+    word = f"[^{WHITE_SPACE}&{_OPEN}]+"
+    is_plain = F.rlike(html, F.lit(rf"\A(?>{word})(?:\p{{Zs}}{word})*+\z"))
+    return F.when(is_plain, html).otherwise(laid_out)

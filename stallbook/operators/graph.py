@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.measures import exprs
-from stallbook.runtime import cut_lineage
+from stallbook.runtime import cut_lineage, written_copy
 
 
 def ancestors(parents: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def ancestors(parents: DataFrame) -> DataFrame:
         ends = paths.where(f"steps = {reach}").selectExpr("node", "ancestor AS via")
         onward = paths.selectExpr("node AS via", f"steps + {reach} AS steps", "ancestor")
         longer = paths.unionByName(ends.join(onward, "via").drop("via"))
-        paths = cut_lineage(longer.groupBy("node", "ancestor").agg(F.min("steps").alias("steps")))
+        paths = written_copy(longer.groupBy("node", "ancestor").agg(F.min("steps").alias("steps")))
         reach *= 2
         if paths.where(f"steps = {reach}").isEmpty():
             return paths.select("node", "ancestor")
@@ -53,7 +53,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         greater = _with_least_neighbour(_both_ways(edges)).where("other > node")
         edges = greater.selectExpr("other AS node", "hub AS other").distinct()
         lesser = _with_least_neighbour(edges).selectExpr("if(other = hub, node, other) AS node", "hub AS other")
-        edges = cut_lineage(lesser.distinct())
+        edges = written_copy(lesser.distinct())
         if _are_stars(edges):
             return edges.withColumnRenamed("other", "component")
 
@@ -84,7 +84,7 @@ def _best_mixture(iterates: DataFrame, steps: int) -> tuple[list[float], float]:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, steps: int = 12
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, steps: int = 12
 ) -> DataFrame:
     """Each ``node``'s weighted PageRank ``strength``, with mean 1. ``edges``: node, target, weight.
 

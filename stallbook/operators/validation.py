@@ -11,13 +11,9 @@ from pyspark.sql import functions as F
 NO_ITEMS = "no_items"
 
 
-def first_that_applies(cases: Mapping[str, Column]) -> Column:
-    """The label of the first true condition, else null."""
-    (label, condition), *others = cases.items()
-    chosen = F.when(condition, label)
-    for label, condition in others:
-        chosen = chosen.when(condition, label)
-    return chosen
+def first_that_applies(cases: Mapping[str, str]) -> str:
+    """SQL for the label of the first true SQL condition, else null."""
+    return "CASE " + " ".join(f"WHEN {condition} THEN '{label}'" for label, condition in cases.items()) + " END"
 
 
 def with_fenced_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -30,9 +26,9 @@ def with_fenced_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return computed.selectExpr("* EXCEPT (_fenced)", f"explode(array(_fenced)) AS {name}")
 
 
-def with_error(rows: DataFrame, error: Column, values: Sequence[str]) -> DataFrame:
-    """Add the column ``error``, and blank the columns ``values`` wherever it is set."""
-    marked = with_fenced_column(rows, "error", error)
+def with_error(rows: DataFrame, error: str, values: Sequence[str]) -> DataFrame:
+    """Add the SQL expression ``error`` under that name, and blank the columns ``values`` wherever it is set."""
+    marked = with_fenced_column(rows, "error", F.expr(error))
     return marked.withColumns({name: F.expr(f"if(error IS NULL, {name}, NULL)") for name in values})
 
 

@@ -49,10 +49,11 @@ def ad_ledger_late_repair(spark: SparkSession, data_dir: str, output_dir: str |
     )
     ledger = store[AD_LEDGER]
     fresh = cut_lineage(unstored_snapshots(snapshots, received_during(ledger.read(), snapshots)))
-    stored = ledger.read_days_of(fresh)
+    days = days_in(fresh)
+    stored = ledger.read(days)
     changes = cut_lineage(repair_changes(stored, fresh))
     unchanged = stored.join(changes, list(AD_LEDGER.key), "left_anti")
-    ledger.replace_days(unchanged.unionByName(changes.drop("action")))
+    ledger.replace_days(unchanged.unionByName(changes.drop("action")), days)
     return changes
 
 

@@ -111,10 +111,9 @@ class Load:
 
 def append_increments(ledger: StoredTable, snapshots: DataFrame) -> None:
     """Append the increments of the snapshots that the ledger doesn't hold yet, in one commit."""
-    overlap, same_days = concurrently(
-        ledger.spark, lambda: received_during(ledger.read(), snapshots), lambda: ledger.read_days_of(snapshots)
-    )
-    ledger.append(increments_after(same_days, unstored_snapshots(first_snapshots(snapshots), overlap)))
+    days = ledger.days_of(snapshots)
+    fresh = unstored_snapshots(first_snapshots(snapshots), received_during(ledger.read(), snapshots))
+    ledger.append(increments_after(ledger.read(days), fresh), days)
 
 
 def _report_failed_batches(store: Store, readings: DataFrame) -> None:

@@ -39,6 +39,16 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_copy(rows: DataFrame) -> DataFrame:
+    """Like ``cut_lineage``, but as Parquet, so that the planner learns the true size.
+
+    Loops need this: a checkpoint keeps its plan's size estimate, which every self-join squares.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions inside the block. Lost blocks are recomputed from lineage."""

@@ -24,6 +24,12 @@ from stallbook.operators import keyed
 from stallbook.runtime import leaves_cores_idle, scratch_folder, spread
 from stallbook.schemas import Table
 
+# Some days of a table, or None for any.
+Days = Collection[date] | None
+
+# Rows of up to this many days are written by the tasks that hold them, without another shuffle.
+FEW_DAYS = 4
+
 _COMMIT = re.compile(r"commit=(\d+)-(all|days|rows)(-\w+)?")
 
 # Options under which text files give back exactly what was written: line feeds, outer spaces, microseconds,
@@ -65,7 +71,7 @@ class StoredTable:
     def exists(self) -> bool:
         return any(self._finished_commits())
 
-    def live_folders(self, days: Collection[date] | None = None) -> list[str]:
+    def live_folders(self, days: Days = None) -> list[str]:
         """The folders whose files make up the table, or some days of it, for any reader of the format."""
         wanted = None if days is None else {f"{self.table.partition}={day}" for day in days}
         live, replaced = [], set()
@@ -84,7 +90,7 @@ class StoredTable:
         written = {f"{self.folder.path}/{name}/{part}" for name in finished for part in self._parts(name)}
         return sorted(written - set(self.live_folders()))
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, days: Days = None) -> DataFrame:
         """The table, or some days of it, as of now. Later writes don't show in the result."""
         table, folders = self.table, self.live_folders(days)
         if not folders:
@@ -93,16 +99,19 @@ class StoredTable:
         reader = self.spark.read.options(basePath=self.folder.path, **_READ_OPTIONS.get(table.file_format, {}))
         return reader.load(folders, table.file_format, table.ddl).selectExpr(*table.columns)
 
-    def read_days_of(self, batch: DataFrame) -> DataFrame:
-        """The stored rows that ``batch`` can conflict with. This evaluates ``batch``, so cache it."""
-        if self.table.partition and self.exists():
-            return self.read(days_in(batch, self.table.partition))
-        return self.read()
+    def days_of(self, batch: DataFrame) -> Days:
+        """The days on which ``batch`` can meet stored rows. This evaluates ``batch``, so cache it."""
+        return days_in(batch, self.table.partition) if self.table.partition and self.exists() else None
 
-    def _by_day(self, rows: DataFrame) -> DataFrame:
-        """Few files per day; a rebalance, unlike a repartition, splits a day that is too big for a task."""
+    def _arranged(self, rows: DataFrame, days: Days = None) -> DataFrame:
+        """Every task writes a file for each of its days, so rows of many days are first gathered by day.
+
+        A rebalance, unlike a repartition, splits a day that is too big for one task.
+        """
         rows = rows.selectExpr(*self.table.columns)
-        return rows.hint("rebalance", self.table.partition) if self.table.partition else rows
+        if self.table.partition and (days is None or len(days) > FEW_DAYS):
+            return rows.hint("rebalance", self.table.partition)
+        return rows
 
     def _commit(self, rows: DataFrame, kind: str) -> None:
         table = self.table
@@ -114,14 +123,17 @@ class StoredTable:
         )
 
     def replace(self, rows: DataFrame) -> None:
-        self._commit(self._by_day(rows), "all")
+        self._commit(self._arranged(rows), "all")
+
+    def replace_days(self, rows: DataFrame, days: Days = None) -> None:
+        """Replace the days that occur in ``rows``. An unpartitioned table counts as a single day.
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``. An unpartitioned table counts as a single day."""
-        self._commit(self._by_day(rows), "days" if self.table.partition else "all")
+        Here and in ``append``, naming the ``days`` of the rows can save a shuffle.
+        """
+        self._commit(self._arranged(rows, days), "days" if self.table.partition else "all")
 
-    def append(self, rows: DataFrame) -> None:
-        self._commit(self._by_day(rows), "rows")
+    def append(self, rows: DataFrame, days: Days = None) -> None:
+        self._commit(self._arranged(rows, days), "rows")
 
     def seed(self, history: DataFrame) -> None:
         """Start the table as a copy of the scan ``history``, unless it has been started."""
@@ -129,17 +141,21 @@ class StoredTable:
             return
         rows = self.read().unionByName(history, allowMissingColumns=True).selectExpr(*self.table.columns)
         is_small = self.table.partition and leaves_cores_idle(history)
-        self._commit(spread(rows, self.table.partition) if is_small else self._by_day(rows), "all")
+        self._commit(spread(rows, self.table.partition) if is_small else self._arranged(rows), "all")
 
     def upsert(self, batch: DataFrame) -> None:
         """Merge ``batch`` in, the last row of a key winning. Only the days it touches are rewritten."""
-        table, stored = self.table, self.read_days_of(batch)
-        self.replace_days(keyed.upsert(stored, batch.selectExpr(*table.columns), table.key, table.order))
+        table, days = self.table, self.days_of(batch)
+        if days != []:
+            merged = keyed.upsert(self.read(days), batch.selectExpr(*table.columns), table.key, table.order)
+            self.replace_days(merged, days)
 
     def append_new(self, batch: DataFrame, order: Sequence[str] = ()) -> None:
         """Append the first row, by ``order``, of each key that isn't stored. Stored rows never change."""
-        rows = batch.selectExpr(*self.table.columns, *order)
-        self.append(keyed.unseen_rows(self.read_days_of(batch), rows, self.table.key, order))
+        table, days = self.table, self.days_of(batch)
+        if days != []:
+            unseen = keyed.unseen_rows(self.read(days), batch.selectExpr(*table.columns, *order), table.key, order)
+            self.append(unseen, days)
 
     def compact(self) -> None:
         """Rewrite the table as one commit, after a stream has left many small ones."""

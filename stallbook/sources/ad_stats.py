@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.catalog import entry_point
-from stallbook.functions.clock import business_day, business_time, parse_api_date, truncate_time
-from stallbook.functions.json_values import object_type, typed, typed_or_default
+from stallbook.functions.clock import business_day, business_time, truncate_time
+from stallbook.functions.json_values import iso_date, object_type, typed, typed_or_default
 from stallbook.operators.keyed import first_per_key
-from stallbook.operators.validation import accepted, with_error
+from stallbook.operators.validation import accepted
 from stallbook.schemas import AD_LEDGER
 from stallbook.sources.responses import (
     ITEM_ORDER,
     classify_responses,
     distinct_items,
     explode_items,
-    item_error,
+    item_readings,
     of_endpoints,
     read_responses,
 )
@@ -44,11 +44,11 @@ def active_campaigns(responses: DataFrame, status: int = ACTIVE_STATUS) -> DataF
         of_endpoints(responses, "campaign_list"), object_type("advertId", "status"), ["campaign_list"]
     )
     entries = explode_items(lists, "response_id", "run_id", "fetched_at")
-    active = entries.where(typed(F.col("item.status"), "double") == status).select(
+    active = entries.where(f"{typed('item.status', 'double')} = {status}").select(
         "response_id",
         "item_no",
         "run_id",
-        typed(F.col("item.advertId"), "bigint").alias("campaign_id"),
+        F.expr(typed("item.advertId", "bigint")).alias("campaign_id"),
         business_day(F.col("fetched_at")).alias("day"),
     )
     return active.where("campaign_id IS NOT NULL")
@@ -59,19 +59,10 @@ def read_ad_snapshots(responses: DataFrame) -> DataFrame:
     polls = classify_responses(
         of_endpoints(responses, "ad_stats"), object_type("dates", *SNAPSHOT_KEYS.values()), ["ad_stats"]
     ).withColumn("api_received_at", truncate_time(business_time(F.col("fetched_at")), "second"))
-    values = {
-        name: typed_or_default(F.col(f"item.{key}"), AD_LEDGER.types[name])
-        for name, key in SNAPSHOT_KEYS.items()
-    }
-    values["day"] = parse_api_date(F.try_variant_get("item.dates", "$[0]", "string"))
+    values = {name: typed_or_default(f"item.{key}", AD_LEDGER.types[name]) for name, key in SNAPSHOT_KEYS.items()}
+    checks = {"bad_day": "day IS NULL", "bad_number": " OR ".join(f"{name} IS NULL" for name in values)}
     items = explode_items(polls, "response_id", "run_id", "fetched_at", "api_received_at")
-    error = item_error(
-        {
-            "bad_day": F.isnull("day"),
-            "bad_number": F.expr(" OR ".join(f"{name} IS NULL" for name in SNAPSHOT_KEYS)),
-        }
-    )
-    return with_error(items.withColumns(values), error, list(values)).drop("item")
+    return item_readings(items, {**values, "day": iso_date("try_variant_get(item.dates, '$[0]', 'string')")}, checks)
 
 
 def first_snapshots(snapshots: DataFrame, order: Sequence[str] = ITEM_ORDER) -> DataFrame:

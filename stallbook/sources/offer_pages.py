@@ -40,23 +40,22 @@ LACKS_PRICE = "price_text IS NULL OR display_text IS NULL"
 def extract_offer_rows(pages: DataFrame, layout: OfferLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per offer, with its texts and links. A page without offers keeps one row of nulls."""
     page = [name for name in pages.columns if name != "html"]
-    offers = markup.table_parts(
-        F.col("html"), markup.selector("tr", markup.has_attribute(layout.row_attribute))
-    )
-    offer = F.col("row_html")
-
-    def text_of(marker: str) -> Column:
-        marked = markup.selector(markup.ANY_NAME, markup.attribute_equals(layout.marker_attribute, marker))
-        return markup.joined_text(markup.first_element(offer, marked))
-
-    return pages.select(*page, F.posexplode_outer(offers).alias("place", "row_html")).select(
-        *page,
-        F.expr("place + 1 AS row_no"),
-        text_of(layout.sku_marker).alias("sku_seller"),
-        text_of(layout.price_marker).alias("price_text"),
-        text_of(layout.display_marker).alias("display_text"),
-        markup.attribute_values(offer, "a", "href").alias("hrefs"),
+    offer_row = markup.selector("tr", markup.has_attribute(layout.row_attribute))
+    offers = markup.table_parts(markup.tokenize(F.col("html")), offer_row)
+    offer, markers = F.col("row_html"), (layout.sku_marker, layout.price_marker, layout.display_marker)
+    marked = markup.elements(offer, markup.selector(markup.ANY_NAME, markup.has_attribute(layout.marker_attribute)))
+
+    def first_marked(marker: str) -> Column:
+        element = markup.selector(markup.ANY_NAME, markup.attribute_equals(layout.marker_attribute, marker))
+        return markup.first_selected(F.col("marked"), element)
+
+    rows = (
+        pages.select(*page, F.posexplode_outer(offers).alias("place", "row_html"))
+        .withColumns({"marked": marked, "hrefs": markup.attribute_values(offer, "a", "href")})
+        .withColumn("texts", F.transform(F.array(*map(first_marked, markers)), markup.joined_text))
     )
+    texts = ["texts[0] AS sku_seller", "texts[1] AS price_text", "texts[2] AS display_text"]
+    return rows.selectExpr(*page, "place + 1 AS row_no", *texts, "hrefs")
 
 
 def parse_offer_rows(rows: DataFrame, layout: OfferLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -71,11 +70,11 @@ def parse_offer_rows(rows: DataFrame, layout: OfferLayout = DEFAULT_LAYOUT) -> D
     )
     error = first_that_applies(
         {
-            NO_ITEMS: F.isnull("row_no"),
-            "missing_price": F.expr(LACKS_PRICE),
-            "bad_price": F.expr("my_price IS NULL OR price_in_display IS NULL"),
-            "zero_price": F.expr("my_price = 0"),
-            "missing_sku": F.isnull("sku_seller"),
+            NO_ITEMS: "row_no IS NULL",
+            "missing_price": LACKS_PRICE,
+            "bad_price": "my_price IS NULL OR price_in_display IS NULL",
+            "zero_price": "my_price = 0",
+            "missing_sku": "sku_seller IS NULL",
         }
     )
     return (
@@ -91,7 +90,8 @@ def read_offers(pages: DataFrame, layout: OfferLayout = DEFAULT_LAYOUT) -> DataF
 
 def max_page_number(html: Column, layout: OfferLayout = DEFAULT_LAYOUT) -> Column:
     """The greatest numbered button of a page's first pagination block; null without one."""
-    block = markup.first_element(html, markup.selector("div", markup.has_class(layout.pagination_class)))
+    pagination = markup.selector("div", markup.has_class(layout.pagination_class))
+    block = F.get(markup.elements(markup.tokenize(html), pagination), 0)
     titles = markup.attribute_values(block, "button", "title")
     return F.array_max(F.transform(titles, lambda title: parse_digits(title, "int")))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.catalog import entry_point
 from stallbook.functions.clock import business_day
-from stallbook.functions.markup import has_class, rendered_text, selector, table_parts
+from stallbook.functions.markup import has_class, rendered_text, selector, table_parts, tokenize
 from stallbook.functions.numbers import parse_decimal_comma, parse_digits, parse_revenue
 from stallbook.functions.text import line_of
 from stallbook.operators.validation import first_that_applies, with_error, with_fenced_column
@@ -33,7 +33,7 @@ def ranking_day() -> Column:
 def extract_table_cells(pages: DataFrame, row_classes: Sequence[str] = ROW_CLASSES) -> DataFrame:
     """One row per table row that has all the classes, with the rendered text of its ``cells``."""
     page = [name for name in pages.columns if name != "html"]
-    table_rows = table_parts(F.col("html"), selector("tr", *map(has_class, row_classes)))
+    table_rows = table_parts(tokenize(F.col("html")), selector("tr", *map(has_class, row_classes)))
     cells = F.transform(table_parts(F.col("row_html"), selector("td")), rendered_text)
     rows = pages.select(*page, F.posexplode(table_rows).alias("place", "row_html"))
     return with_fenced_column(rows, "cells", cells).selectExpr(*page, "place + 1 AS row_no", "cells")
@@ -53,12 +53,12 @@ def parse_position_rows(rows: DataFrame) -> DataFrame:
     )
     error = first_that_applies(
         {
-            "short_row": F.size("cells") == 2,
-            "no_seller": F.isnull("seller"),
-            "bad_position": F.isnull("position"),
-            "bad_share": F.isnull("share"),
-            "bad_revenue": F.isnull("revenue"),
-            "bad_speed": F.isnull("speed"),
+            "short_row": "size(cells) = 2",
+            "no_seller": "seller IS NULL",
+            "bad_position": "position IS NULL",
+            "bad_share": "share IS NULL",
+            "bad_revenue": "revenue IS NULL",
+            "bad_speed": "speed IS NULL",
         }
     )
     return with_error(parsed, error, _VALUES).drop("cells")

@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.catalog import entry_point
 from stallbook.functions.json_values import is_mistyped, object_type, typed, value_at
 from stallbook.operators.keyed import first_per_key
-from stallbook.operators.validation import with_error
 from stallbook.sources.responses import (
     PRICE_ENDPOINTS,
     classify_responses,
     explode_items,
-    item_error,
+    item_readings,
     of_endpoints,
     read_responses,
 )
@@ -42,7 +38,7 @@ def price_pages(responses: DataFrame, item_type: str = _ITEM_TYPE) -> DataFrame:
         {
             "side": F.expr("if(endpoint = 'prices_before', 'before', 'after')"),
             "page_no": F.col("request_no"),
-            "total": typed(value_at(F.col("document"), "$.total"), "bigint"),
+            "total": F.expr(typed(value_at("document", "$.total"), "bigint")),
         }
     ).select(*_PAGE_COLUMNS, "attempt", "outcome", "total", "items")
 
@@ -56,16 +52,13 @@ def drop_superseded_pages(pages: DataFrame) -> DataFrame:
 
 def explode_price_pages(pages: DataFrame) -> DataFrame:
     """Readings of price pages. All four keys must be present in an item, but any may hold null."""
-    raw = {name: F.col(f"item.{path}") for name, (path, _) in PRICE_FIELDS.items()}
+    raw = {name: f"item.{path}" for name, (path, _) in PRICE_FIELDS.items()}
     values = {name: typed(raw[name], data_type) for name, (_, data_type) in PRICE_FIELDS.items()}
-    error = item_error(
-        {
-            "missing_key": reduce(or_, map(F.isnull, raw.values())),
-            "bad_value": reduce(or_, (is_mistyped(value, F.col(name)) for name, value in raw.items())),
-        }
-    )
-    items = explode_items(pages, *_PAGE_COLUMNS).withColumns(values)
-    return with_error(items, error, list(values)).drop("item")
+    checks = {
+        "missing_key": " OR ".join(f"{value} IS NULL" for value in raw.values()),
+        "bad_value": " OR ".join(is_mistyped(value, name) for name, value in raw.items()),
+    }
+    return item_readings(explode_items(pages, *_PAGE_COLUMNS), values, checks)
 
 
 def read_price_items(responses: DataFrame) -> DataFrame:

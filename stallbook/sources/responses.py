@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.json_values import is_valid, parse_document, value_at
-from stallbook.operators.validation import NO_ITEMS, first_that_applies, with_fenced_column
+from stallbook.operators.validation import NO_ITEMS, first_that_applies, with_error, with_fenced_column
 from stallbook.runtime import spread
 from stallbook.schemas import API_RESPONSES
 from stallbook.sources.tables import read_table
@@ -23,6 +23,9 @@ ITEM_PATHS = {
 }
 PRICE_ENDPOINTS = ("prices_before", "prices_after")
 
+# 200, or 204 from the price API. A request that got no answer has a null status.
+GOOD_STATUS = f"(status <=> 200 OR (status <=> 204 AND endpoint IN {PRICE_ENDPOINTS}))"
+
 # The order in which items were received.
 ITEM_ORDER = ("fetched_at", "response_id", "item_no")
 
@@ -44,11 +47,6 @@ def read_response_files(spark: SparkSession, *folders: str) -> DataFrame:
     return spark.read.schema(API_RESPONSES.ddl).json(list(folders))
 
 
-def has_good_status() -> Column:
-    """200, or 204 from the price API. A request that got no answer has a null status."""
-    return F.expr(f"status <=> 200 OR (status <=> 204 AND endpoint IN {PRICE_ENDPOINTS})")
-
-
 def classify_responses(
     responses: DataFrame, item_type: str = "boolean", endpoints: Iterable[str] = tuple(ITEM_PATHS)
 ) -> DataFrame:
@@ -59,17 +57,17 @@ def classify_responses(
     """
     # A key that is repeated within an object is valid JSON, and its last value counts.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    document, endpoint = F.col("document"), F.col("endpoint")
-    arrays = [
-        F.when(endpoint == name, value_at(document, ITEM_PATHS[name], f"array<{item_type}>"))
+    arrays = " ".join(
+        f"WHEN endpoint = '{name}' THEN {value_at('document', ITEM_PATHS[name], f'array<{item_type}>')}"
         for name in endpoints
-    ]
+    )
+    malformed = f"NOT {is_valid('document')}"
     outcome = first_that_applies(
-        {"bad_status": ~has_good_status(), "malformed": ~is_valid(document), "wrong_shape": F.isnull("items")}
+        {"bad_status": f"NOT {GOOD_STATUS}", "malformed": malformed, "wrong_shape": "items IS NULL", "usable": "true"}
     )
-    parsed = responses.withColumn("document", F.when(has_good_status(), parse_document(F.col("body"))))
-    listed = parsed.withColumn("items", F.when(is_valid(document), F.coalesce(*arrays)))
-    return with_fenced_column(listed, "outcome", outcome.otherwise("usable"))
+    parsed = responses.selectExpr("*", f"if({GOOD_STATUS}, {parse_document('body')}, NULL) AS document")
+    listed = parsed.selectExpr("*", f"CASE WHEN {malformed} THEN NULL {arrays} END AS items")
+    return with_fenced_column(listed, "outcome", F.expr(outcome))
 
 
 def explode_items(classified: DataFrame, *keep: str) -> DataFrame:
@@ -78,10 +76,15 @@ def explode_items(classified: DataFrame, *keep: str) -> DataFrame:
     return exploded.selectExpr(*keep, "outcome", "place + 1 AS item_no", "item")
 
 
-def item_error(checks: Mapping[str, Column]) -> Column:
-    """An item's first failed check. The row of a response without items says why it has none."""
-    why_none = F.expr(f"if(outcome = 'usable', '{NO_ITEMS}', outcome)")
-    return F.when(F.isnull("item_no"), why_none).otherwise(first_that_applies(checks))
+def item_readings(items: DataFrame, values: Mapping[str, str], checks: Mapping[str, str]) -> DataFrame:
+    """Replace each ``item`` by the SQL ``values`` read from it, or by the first of the ``checks`` they fail.
+
+    The row of a response without items gets the reason for that as its error.
+    """
+    why_none = f"if(outcome = 'usable', '{NO_ITEMS}', outcome)"
+    parsed = items.selectExpr("*", *(f"{sql} AS {name}" for name, sql in values.items()))
+    error = f"if(item_no IS NULL, {why_none}, {first_that_applies(checks)})"
+    return with_error(parsed, error, list(values)).drop("item")
 
 
 def distinct_items(readings: DataFrame, *columns: str) -> DataFrame:

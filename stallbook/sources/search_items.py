@@ -2,24 +2,21 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.catalog import entry_point
 from stallbook.functions.clock import business_day
-from stallbook.functions.json_values import object_type, typed, typed_or_default
+from stallbook.functions.json_values import is_mistyped, object_type, typed
 from stallbook.operators.keyed import last_per_key
-from stallbook.operators.validation import accepted, with_error
+from stallbook.operators.validation import accepted
 from stallbook.schemas import SEARCH_HISTORY
 from stallbook.sources.responses import (
     ITEM_ORDER,
     classify_responses,
     distinct_items,
     explode_items,
-    item_error,
+    item_readings,
     of_endpoints,
     read_responses,
 )
@@ -42,18 +39,15 @@ def report_day() -> Column:
     return business_day(F.col("fetched_at"), days_back=1)
 
 
-def _metric(key: str, data_type: str) -> Column:
-    """0 if the object or its current value is absent; null if either is null or of the wrong type."""
-    metric = F.col(f"item.{key}")
-    current = F.try_variant_get(metric, "$.current", "variant")
-    is_object = F.isnotnull(metric.try_cast(object_type("current")))
-    return F.when(F.isnotnull(current) | F.isnull(metric) | is_object, typed_or_default(current, data_type))
+def _current(key: str) -> str:
+    return f"try_variant_get(item.{key}, '$.current')"
 
 
-def _is_bad_metric(name: str) -> Column:
-    """The only good reason for a null metric is a current value that is a JSON null."""
-    current = f"try_variant_get(item.{METRIC_KEYS[name]}, '$.current')"
-    return F.expr(f"{name} IS NULL AND NOT is_variant_null({current})")
+def _metric(key: str, data_type: str) -> str:
+    """0 if the object or its current value is absent; null if either is null or of the wrong type."""
+    return f"""
+        CASE WHEN {_current(key)} IS NOT NULL THEN {typed(_current(key), data_type)}
+             WHEN item.{key} IS NULL OR schema_of_variant(item.{key}) LIKE 'OBJECT%' THEN 0 END"""
 
 
 def read_search_items(responses: DataFrame) -> DataFrame:
@@ -67,19 +61,16 @@ def read_search_items(responses: DataFrame) -> DataFrame:
         reports, "response_id", "run_id", "request_no", "attempt", "status", "fetched_at", "day", "asked_skus"
     )
     values = {
-        "sku": typed(F.col("item.nmId"), "bigint"),
-        "keyword": typed(F.col("item.text"), "string"),
+        "sku": typed("item.nmId", "bigint"),
+        "keyword": typed("item.text", "string"),
         "open_to_cart": _metric(CONVERSION_KEY, "double"),
         **{name: _metric(key, SEARCH_HISTORY.types[name]) for name, key in METRIC_KEYS.items()},
     }
-    parsed = items.withColumns({**values, "asked_skus": F.expr("if(item_no > 1, NULL, asked_skus)")})
-    error = item_error(
-        {
-            "bad_key": F.expr("sku IS NULL OR keyword IS NULL"),
-            "bad_metric": reduce(or_, map(_is_bad_metric, METRIC_KEYS)),
-        }
-    )
-    return with_error(parsed, error, list(values)).drop("item")
+    checks = {
+        "bad_key": "sku IS NULL OR keyword IS NULL",
+        "bad_metric": " OR ".join(is_mistyped(_current(key), name) for name, key in METRIC_KEYS.items()),
+    }
+    return item_readings(items.withColumn("asked_skus", F.expr("if(item_no > 1, NULL, asked_skus)")), values, checks)
 
 
 def load_latest_search_items(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:

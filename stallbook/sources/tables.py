@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stallbook.runtime import spread
+from stallbook.runtime import concurrently, spread
 from stallbook.schemas import Table
 from stallbook.sinks.store import StoredTable
 
@@ -26,18 +28,20 @@ def read_captures(spark: SparkSession, data_dir: str, table: Table) -> DataFrame
     return spread(read_table(spark, data_dir, table), *table.key)
 
 
+def _schema_problems(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
+    maintained = StoredTable(spark, data_dir, table)
+    if maintained.exists():
+        return []
+    found = dict(spark.read.parquet(f"{maintained.folder.path}.parquet").dtypes)
+    return [
+        f"{table.name}.{column} should be {expected} but is {found.get(column, 'missing')}"
+        for column, expected in table.types.items()
+        if found.get(column) != expected
+    ]
+
+
 def check_schemas(spark: SparkSession, data_dir: str, *tables: Table) -> None:
     """Fail before anything is written. A read with a declared schema takes a lost column for nulls."""
-    problems = []
-    for table in tables:
-        maintained = StoredTable(spark, data_dir, table)
-        if maintained.exists():
-            continue
-        found = dict(spark.read.parquet(f"{maintained.folder.path}.parquet").dtypes)
-        problems += [
-            f"{table.name}.{column} should be {expected} but is {found.get(column, 'missing')}"
-            for column, expected in table.types.items()
-            if found.get(column) != expected
-        ]
-    if problems:
+    per_table = concurrently(spark, *(partial(_schema_problems, spark, data_dir, table) for table in tables))
+    if problems := [problem for found in per_table for problem in found]:
         raise SchemaMismatch("; ".join(problems))

@@ -14,7 +14,7 @@ from stallbook.functions.measures import exprs
 from stallbook.operators.keyed import unseen_rows
 from stallbook.schemas import API_RESPONSES, Table
 from stallbook.sinks.store import Store, days_in
-from stallbook.sources.responses import has_good_status
+from stallbook.sources.responses import GOOD_STATUS
 from stallbook.sources.tables import read_table
 from stallbook.streaming.runner import replay, start_query
 
@@ -37,13 +37,13 @@ HOURLY_REQUESTS = Table(
 def hourly_counts(log: DataFrame) -> DataFrame:
     """A request without an answer counts as a timeout."""
     return log.groupBy(*HOURLY_REQUESTS.key, "utc_day").agg(
-        F.count_if(~has_good_status()).alias("failures"),
         *exprs(
             "count(*) AS responses",
+            f"count_if(NOT {GOOD_STATUS}) AS failures",
             "count_if(status = 429) AS throttled",
             "count_if(status = 504 OR status IS NULL) AS timeouts",
             "count_if(attempt > 1) AS retries",
-        ),
+        )
     )
 
 
@@ -56,8 +56,8 @@ def start_api_health(responses: DataFrame, store: Store, every: str | None = Non
 
     def commit(batch: DataFrame) -> None:
         log, days = store[REQUEST_LOG], days_in(batch, "utc_day")
-        log.append(unseen_rows(log.read(days), batch, REQUEST_LOG.key, order=()))
-        store[HOURLY_REQUESTS].replace_days(hourly_counts(log.read(days)))
+        log.append(unseen_rows(log.read(days), batch, REQUEST_LOG.key, order=()), days)
+        store[HOURLY_REQUESTS].replace_days(hourly_counts(log.read(days)), days)
 
     entries = responses.withColumns(
         {"hour_start": truncate_time(F.col("fetched_at"), "hour"), "utc_day": F.to_date("fetched_at")}

@@ -54,7 +54,6 @@ TEXT_CASES = {
         "7.0": None,
     },
     numbers.parse_plain_decimal: {"4.5": 4.5, "-3": -3.0, "4,5": None, "1e3": None, "NaN": None, "1d": None},
-    clock.parse_api_date: {"2024-02-29": date(2024, 2, 29), "2025-02-29": None, "2025-3-9": None, "2025": None},
     text.trim_text: {f"{NBSP} a {NBSP} b\n{NARROW_SPACE}": f"a {NBSP} b", " \t ": "", "a ": "a"},
     text.absolute_url: {"//a.example//b": "https://a.example//b", "/b": "/b"},
     text.letters_and_digits: {"ООО «А-1» ²": "ОООА1"},
@@ -110,12 +109,14 @@ def test_a_time_that_the_session_zone_skips_is_left_alone(spark):
     assert apply(lambda time: clock.as_utc_time(clock.as_instant(time))) == skipped
 
 
+def on_texts(spark, sql: str, texts) -> list:
+    return evaluate(spark, lambda _: F.expr(sql), "text string", zip(texts))
+
+
 def test_only_whole_json_texts_are_valid(spark):
     valid = ["null", " [1] ", '"a"', '{"a": {"b": []}}']
     invalid = [None, "", "[1] x", "[1][2]", "1,2", "1]", "[1", "[1,]", "['a']", "[NaN]", "[01]"]
-    found = evaluate(
-        spark, lambda body: json_values.is_valid(json_values.parse_document(body)), "body string", zip(valid + invalid)
-    )
+    found = on_texts(spark, json_values.is_valid(json_values.parse_document("text")), valid + invalid)
     assert found == [True] * len(valid) + [False] * len(invalid)
 
 
@@ -128,11 +129,13 @@ def test_only_whole_json_texts_are_valid(spark):
 )
 def test_absent_null_and_mistyped_json_values_differ(spark, data_type, expected):
     bodies = ["{}", *(f'{{"n": {value}}}' for value in ("null", "7", "2.675", '"7"', "true", 2**63))]
+    value = json_values.value_at(json_values.parse_document("text"), "$.n")
+    assert on_texts(spark, json_values.typed_or_default(value, data_type), bodies) == expected
 
-    def read(body):
-        return json_values.typed_or_default(json_values.value_at(json_values.parse_document(body), "$.n"), data_type)
 
-    assert evaluate(spark, read, "body string", zip(bodies)) == expected
+def test_dates_must_be_written_in_full(spark):
+    cases = {"2024-02-29": date(2024, 2, 29), "2025-02-29": None, "2025-3-9": None, "2025": None, None: None}
+    assert on_texts(spark, json_values.iso_date("text"), cases) == list(cases.values())
 
 
 def test_comparison_periods_cross_a_leap_day(spark):
