@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
@@ -15,6 +16,7 @@ from stallbook.catalog import entry_points
 from stallbook.plans.loads import LOADS
 from stallbook.session import build_session
 from stallbook.sinks.database import Database
+from stallbook.streaming.watch import STREAM_NAMES
 
 
 def _database(path: str) -> Database:
@@ -29,8 +31,12 @@ _OPTIONS = {
     "download_dir": {"help": "folder of XLSX files to read instead of the table of workbooks"},
     "database": {"type": _database, "metavar": "FILE", "help": "JSON file with the JDBC url and properties"},
     "jobs": {"nargs": "+", "choices": list(LOADS), "help": "the loads to run; all by default"},
-    "first_day": {**_DAY, "help": "first business day of captures to load"},
-    "last_day": {**_DAY, "help": "last business day of captures to load"},
+    "stream": {"choices": STREAM_NAMES, "help": "the stream to run"},
+    "inbox": {"help": "folder in which capture files land"},
+    "inbox_format": {"choices": ["parquet", "json", "xlsx"], "help": "their format; parquet by default"},
+    "every": {"metavar": "INTERVAL", "help": "such as '1 minute'; without it, stop once caught up"},
+    "first_day": {**_DAY, "help": "the first business day to take"},
+    "last_day": {**_DAY, "help": "the last business day to take"},
     "run_day": {**_DAY, "help": "the day on which the requests will be sent"},
     "max_days": {"type": int, "help": "stop each job after this many days"},
     "stop_after_days": {"type": int, "help": "days to load before the rehearsed stop"},
@@ -59,10 +65,12 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     function, save = arguments.pop("function"), arguments.pop("save")
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = function(build_session(), **arguments)
-    if not isinstance(result, DataFrame):
-        print(json.dumps(result, default=str))
-    elif save:
+    if isinstance(result, DataFrame) and save:
         result.write.parquet(save)
-    else:
+    elif isinstance(result, DataFrame):
         result.show(truncate=40)
+    elif result is not None:
+        print(json.dumps(result, default=str))

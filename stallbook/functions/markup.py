@@ -91,8 +91,9 @@ def table_parts(html: Column, wanted: str) -> Column:
 def elements(html: Column, wanted: str) -> Column:
     """The start tag and inner HTML of every selected element, in page order."""
     content = _until(rf"/\2{_NAME_END}", skipping=_whole_element(r"\2"))
-    element = f"{_OPEN}(?={wanted})(?:(?:{_VOID_NAMES}){_NAME_END}{_TAG_END}|({ANY_NAME}){content})"
-    return F.regexp_extract_all(html, F.lit(f"(?i)({element})"), 1)
+    element = f"{_OPEN}(?:(?:{_VOID_NAMES}){_NAME_END}{_TAG_END}|({ANY_NAME}){content})"
+    # Only the bracket is consumed, so that elements inside this one are found too.
+    return F.regexp_extract_all(html, F.lit(f"(?i){_OPEN}(?={wanted})(?<=(?=({element})){_OPEN})"), 1)
 
 
 def first_selected(found: Column, wanted: str) -> Column:

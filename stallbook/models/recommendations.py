@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.catalog import entry_point
 from stallbook.functions.measures import exprs
 from stallbook.operators.ordering import top_per_group, with_row_number
-from stallbook.operators.similarity import similar_sets
 from stallbook.runtime import concurrently, cut_lineage
 from stallbook.schemas import SEARCH_HISTORY, Table
 from stallbook.sinks.store import Store
@@ -18,9 +15,10 @@ from stallbook.sources.tables import read_table
 
 SUGGESTIONS = 10
 
-# A SKU learns from this many nearest neighbours, of at least this Jaccard similarity.
-NEIGHBOURS = 20
-NEIGHBOUR_THRESHOLD = Fraction(1, 5)
+# The hash functions by which each SKU joins circles.
+HASHES = 16
+# A circle vouches for the phrases that at least this share of its SKUs have.
+MIN_SUPPORT = 0.1
 
 HIT_RATES = Table(
     "recommendation_hit_rates", "hidden_phrases bigint, model_hit_rate double, baseline_hit_rate double"
@@ -29,16 +27,29 @@ HIT_RATES = Table(
 _PAIR = ["sku", "keyword"]
 
 
+def _circles(known: DataFrame) -> DataFrame:
+    """Each SKU joins the ``circle`` of its least phrase under each hash function.
+
+    Two SKUs pick the same phrase with a probability equal to their Jaccard similarity, so a SKU's circles
+    are a sample of its peers, weighted by likeness, for which no pair of SKUs is ever formed.
+    """
+    picks = ", ".join(f"min_by(xxhash64(keyword), xxhash64({seed}, keyword))" for seed in range(HASHES))
+    picked = known.groupBy("sku").agg(F.expr(f"array_distinct(array({picks})) AS circles"))
+    return picked.selectExpr("sku", "explode(circles) AS circle")
+
+
 def suggest_phrases(known: DataFrame, limit: int = SUGGESTIONS) -> DataFrame:
-    """Rank the phrases of each SKU's neighbours that it lacks. ``known`` holds distinct (sku, keyword).
+    """Rank the phrases that a SKU lacks by their support in its circles. ``known``: distinct (sku, keyword).
 
-    A neighbour votes with its squared similarity, so one near copy outweighs several loose relatives. A
-    SKU that resembles no other gets no suggestion.
+    Support is squared, so a phrase that a whole circle has outweighs several that a few members have.
     """
-    neighbours = similar_sets(known, "sku", "keyword", NEIGHBOUR_THRESHOLD).nearest(NEIGHBOURS)
-    votes = neighbours.withColumnRenamed("item", "sku").join(known.toDF("neighbour", "keyword"), "neighbour")
+    members = cut_lineage(_circles(known))
+    sizes = members.groupBy("circle").agg(F.expr("count(*) AS size")).where("size > 1")
+    counts = members.join(known, "sku").groupBy("circle", "keyword").count()
+    vouched = counts.join(sizes, "circle").where(f"count >= {MIN_SUPPORT} * size")
     # Whole numbers add up alike in any order, which keeps ties, and so the result, stable.
-    scores = votes.groupBy(*_PAIR).agg(F.expr("sum(bigint(1e6 * jaccard * jaccard)) AS score"))
+    votes = vouched.selectExpr("circle", "keyword", "bigint(1e6 * pow(count / size, 2)) AS vote")
+    scores = members.join(votes, "circle").groupBy(*_PAIR).agg(F.expr("sum(vote) AS score"))
     new = scores.join(known, _PAIR, "left_anti")
     return top_per_group(new, ["sku"], [F.desc("score"), "keyword"], limit, "suggestion_no").drop("score")
 

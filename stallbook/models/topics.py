@@ -50,7 +50,7 @@ def _content_words(phrases: DataFrame) -> DataFrame:
 
 
 def _sku_heads(listings: DataFrame, words: DataFrame) -> DataFrame:
-    """The (sku, word) in which the word heads the SKU. A SKU has only a few times as many as a phrase."""
+    """Each SKU's head words. They are few: its phrases' mean length / HEAD_SHARE at most."""
     sizes = listings.groupBy("sku").agg(F.expr("count(*) AS phrases"))
     uses = listings.join(words, "keyword").groupBy("sku", "word").agg(F.expr("count(*) AS uses"))
     return uses.join(sizes, "sku").where(f"uses >= greatest(2, {HEAD_SHARE} * phrases)").select("sku", "word")

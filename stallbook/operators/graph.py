@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.measures import exprs
-from stallbook.runtime import cut_lineage, written_copy
+from stallbook.runtime import written_copy
 
 
 def ancestors(parents: DataFrame) -> DataFrame:
@@ -56,51 +55,3 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = written_copy(lesser.distinct())
         if _are_stars(edges):
             return edges.withColumnRenamed("other", "component")
-
-
-def _power_steps(shares: DataFrame, ranks: DataFrame, damping: float, steps: int) -> DataFrame:
-    """Extend ``ranks`` from ``x0`` to ``x<steps>``. Earlier iterates travel along each node's loop."""
-    for step in range(steps):
-        kept = (f"max(if(node = target, x{earlier}, NULL)) AS x{earlier}" for earlier in range(step + 1))
-        received = f"{1 - damping}D + {damping}D * sum(share * x{step}) AS x{step + 1}"
-        passed_on = shares.join(ranks.hint("shuffle_hash"), "node")
-        ranks = passed_on.groupBy("target").agg(*exprs(*kept, received)).withColumnRenamed("target", "node")
-    return ranks
-
-
-def _best_mixture(iterates: DataFrame, steps: int) -> tuple[list[float], float]:
-    """The weights, summing to 1, under which the iterates' relative changes cancel best, and what is left."""
-    changes = iterates.selectExpr(*(f"(x{i + 1} - x{i}) / greatest(x{steps}, 1) AS d{i}" for i in range(steps)))
-    upper = np.triu_indices(steps)
-    products = np.zeros((steps, steps))
-    products[upper] = changes.selectExpr(*(f"coalesce(sum(d{i} * d{j}), 0)" for i, j in zip(*upper))).first()
-    products += np.triu(products, 1).T
-    lengths = np.sqrt(np.diag(products))
-    if lengths.min() == 0:
-        return np.eye(steps)[-1].tolist(), 0.0
-    cosines = products / np.outer(lengths, lengths) + 1e-13 * np.eye(steps)
-    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
-    return (weights / weights.sum()).tolist(), float(abs(weights.sum()) ** -0.5)
-
-
-def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, steps: int = 12
-) -> DataFrame:
-    """Each ``node``'s weighted PageRank ``strength``, with mean 1. ``edges``: node, target, weight.
-
-    A node without edges spreads its strength evenly. That only scales the solution, so it is left out
-    until the final division by the mean. After every ``steps`` power steps the iterates are mixed by
-    reduced rank extrapolation, which saves about two thirds of the shuffles; the only thing collected is a
-    ``steps`` × ``steps`` matrix. It stops when the residual's norm is below ``tolerance``.
-    """
-    cast = edges.groupBy("node").agg(F.sum("weight").alias("cast"))
-    loops = nodes.selectExpr("node", "node AS target", "0D AS share")
-    shares = cut_lineage(edges.join(cast, "node").selectExpr("node", "target", "weight / cast").union(loops))
-    shares = shares.toDF("node", "target", "share")
-    ranks, residual = nodes.selectExpr("node", "1D AS x0"), np.inf
-    while residual > tolerance:
-        iterates = cut_lineage(_power_steps(shares, ranks, damping, steps))
-        weights, residual = _best_mixture(iterates, steps)
-        mixture = " + ".join(f"{weight!r}D * x{i + 1}" for i, weight in enumerate(weights))
-        ranks = iterates.selectExpr("node", f"{mixture} AS x0")
-    return ranks.select("node", (F.col("x0") / ranks.agg(F.avg("x0")).scalar()).alias("strength"))

@@ -10,7 +10,7 @@ from stallbook.plans.loads import SEARCH
 from stallbook.schemas import SEARCH_HISTORY, SEARCH_METRICS, Table
 from stallbook.sinks.store import Store, days_in
 from stallbook.sources.search_items import load_latest_search_items, report_day
-from stallbook.sources.tables import check_schemas, read_table
+from stallbook.sources.tables import read_table
 
 SEARCH_CHANGES = Table("search_changes", f"{SEARCH_HISTORY.ddl}, action string, changed_metrics array<string>")
 
@@ -32,7 +32,7 @@ def search_changes(history: DataFrame, batch: DataFrame) -> DataFrame:
 @entry_point
 def search_upsert_change_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the rows that a search load would insert or change. The stored table is only read."""
-    check_schemas(spark, data_dir, *SEARCH.inputs)
+    SEARCH.check(spark, data_dir)
     days = days_in(SEARCH.scan(spark, data_dir).withColumn("day", report_day()))
     history = read_table(spark, data_dir, SEARCH_HISTORY).where(F.col("day").isin(days))
     batch = load_latest_search_items(spark, data_dir, *SEARCH_METRICS)

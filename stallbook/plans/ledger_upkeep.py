@@ -42,7 +42,7 @@ def ad_ledger_late_repair(spark: SparkSession, data_dir: str, output_dir: str |
     The plain load measures a late poll against totals that are already further on, which leaves a large
     negative increment. This splits the increment of the next stored poll instead.
     """
-    check_schemas(spark, data_dir, *ADS.inputs)
+    ADS.check(spark, data_dir)
     store = Store(spark, output_dir)
     snapshots, _ = concurrently(
         spark, lambda: cut_lineage(load_ad_snapshots(spark, data_dir)), lambda: ADS.seed(store, data_dir)
@@ -64,16 +64,16 @@ def ad_dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | N
     What is stale is found by comparing the dashboard with the ledger on the polls' days, not by
     remembering what was appended. So a run that stopped between its two writes is completed by the next.
     """
-    check_schemas(spark, data_dir, *ADS.inputs)
+    ADS.check(spark, data_dir)
     store = Store(spark, output_dir)
     dashboard = store[AD_DASHBOARD]
     history = read_table(spark, data_dir, AD_LEDGER)
 
-    with cached(ADS.readings(ADS.scan(spark, data_dir), data_dir)) as readings:
+    with cached(ADS.all_readings(spark, data_dir)) as readings:
         *_, days = concurrently(
             spark,
             lambda: dashboard.exists() or dashboard.replace(day_totals(history)),
-            lambda: ADS.commit(store, readings, history_dir=data_dir),
+            lambda: ADS.commit(store, readings, data_dir),
             lambda: days_in(accepted(readings)),
         )
     shown = dashboard.read(days).selectExpr(*SERIES, "polls AS shown_polls", "spent AS shown_spent")

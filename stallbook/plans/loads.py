@@ -26,7 +26,7 @@ from stallbook.sources.offer_pages import read_offers
 from stallbook.sources.position_pages import ROW_ORDER, read_positions
 from stallbook.sources.responses import of_endpoints
 from stallbook.sources.search_items import read_search_items
-from stallbook.sources.tables import check_schemas, read_table
+from stallbook.sources.tables import check_schemas, has_table, read_table
 from stallbook.sources.workbooks import read_ratings
 
 FAILED_SEARCH_BATCHES = Table(
@@ -63,35 +63,39 @@ class Load:
     provenance: str | None = None
     report: Callable[[Store, DataFrame], None] | None = None
 
-    @property
-    def inputs(self) -> tuple[Table, ...]:
-        return (self.captures, self.history, *self.lookups)
-
     @property
     def target(self) -> Table:
         return self.history.ordered_by(self.provenance) if self.provenance else self.history
 
+    def inputs(self, spark: SparkSession, data_dir: str) -> list[Table]:
+        history = [self.history] if has_table(spark, data_dir, self.history) else []
+        return [self.captures, *self.lookups, *history]
+
+    def check(self, spark: SparkSession, data_dir: str) -> None:
+        check_schemas(spark, data_dir, *self.inputs(spark, data_dir))
+
     def scan(self, spark: SparkSession, data_dir: str) -> DataFrame:
         captures = read_table(spark, data_dir, self.captures)
         return of_endpoints(captures, self.endpoint) if self.endpoint else captures
 
     def readings(self, captures: DataFrame, data_dir: str) -> DataFrame:
-        """The readings of a scan or stream of captures, with lookups from ``data_dir``."""
+        """The readings of a scan or micro-batch of captures, with lookups from ``data_dir``."""
         lookups = [read_table(captures.sparkSession, data_dir, table) for table in self.lookups]
         return self.read(spread(captures, *self.captures.key), *lookups)
 
-    def seed(self, store: Store, data_dir: str) -> None:
-        store[self.target].seed(read_table(store.spark, data_dir, self.history))
+    def all_readings(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return self.readings(self.scan(spark, data_dir), data_dir)
 
-    def commit(self, store: Store, readings: DataFrame, history_dir: str | None = None) -> None:
-        """Merge, quarantine and report cached readings. Doing so twice changes nothing.
+    def seed(self, store: Store, data_dir: str) -> None:
+        """Start the table as a copy of the history in ``data_dir``. Without one it starts empty."""
+        if not store[self.target].exists() and has_table(store.spark, data_dir, self.history):
+            store[self.target].seed(read_table(store.spark, data_dir, self.history))
 
-        A table that doesn't exist yet starts as the one in ``history_dir``, or else empty.
-        """
+    def commit(self, store: Store, readings: DataFrame, data_dir: str) -> None:
+        """Merge, quarantine and report cached readings. Doing so twice changes nothing."""
 
         def merge() -> None:
-            if history_dir:
-                self.seed(store, history_dir)
+            self.seed(store, data_dir)
             self.merge(store[self.target], accepted(readings))
 
         writers = [partial(write, store, readings) for write in (self.rejects.quarantine, self.report) if write]
@@ -102,10 +106,10 @@ class Load:
 
     def run(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
         """Load all captures in ``data_dir``, and return the whole table as read back."""
-        check_schemas(spark, data_dir, *self.inputs)
+        self.check(spark, data_dir)
         store = Store(spark, output_dir)
-        with cached(self.readings(self.scan(spark, data_dir), data_dir)) as readings:
-            self.commit(store, readings, history_dir=data_dir)
+        with cached(self.all_readings(spark, data_dir)) as readings:
+            self.commit(store, readings, data_dir)
         return self.result(store)
 
 

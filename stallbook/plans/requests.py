@@ -13,6 +13,7 @@ from stallbook.functions.payloads import ad_request_item, search_request_body
 from stallbook.operators.ordering import with_row_number
 from stallbook.runtime import concurrently, cut_lineage
 from stallbook.schemas import API_RESPONSES, SKU_CATALOG, Table
+from stallbook.sinks.database import Database
 from stallbook.sinks.store import Store
 from stallbook.sources.ad_stats import active_campaigns
 from stallbook.sources.responses import read_responses
@@ -70,10 +71,17 @@ def search_request_plan(
     *,
     run_day: date = TRIAL_RUN_DAY,
     max_size: int = MAX_BATCH_SKUS,
+    database: Database | None = None,
 ) -> DataFrame:
-    """Split the SKU catalogue into balanced batches and write each batch's search report request."""
-    check_schemas(spark, data_dir, SKU_CATALOG)
-    catalog = read_table(spark, data_dir, SKU_CATALOG)
+    """Split the SKU catalogue into balanced batches and write each batch's search report request.
+
+    With ``database`` the catalogue is read from there.
+    """
+    if database:
+        catalog = database.read(spark, SKU_CATALOG, split_by="account_id")
+    else:
+        check_schemas(spark, data_dir, SKU_CATALOG)
+        catalog = read_table(spark, data_dir, SKU_CATALOG)
     return plan_search_requests(Store(spark, output_dir), catalog, run_day, max_size)
 
 

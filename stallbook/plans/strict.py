@@ -40,7 +40,7 @@ def positions_until_first_error(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The competitor rows that come before their page's first bad row, the first of each key."""
-    readings = POSITIONS.readings(POSITIONS.scan(spark, data_dir), data_dir).where("category IS NOT NULL")
+    readings = POSITIONS.all_readings(spark, data_dir).where("category IS NOT NULL")
     store = Store(spark, output_dir)
     kept = _rows_before(store, readings, F.isnotnull("error"), POSITION_HISTORY, POSITION_PAGE_STOPS)
     return first_per_key(kept, POSITION_HISTORY.key, ROW_ORDER).drop(*ROW_ORDER)
@@ -49,7 +49,7 @@ def positions_until_first_error(
 @entry_point
 def offers_until_first_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The offers that come before their page's first row without usable prices, the last of each key."""
-    readings = OFFERS.readings(OFFERS.scan(spark, data_dir), data_dir)
+    readings = OFFERS.all_readings(spark, data_dir)
     store = Store(spark, output_dir)
     kept = _rows_before(store, readings, F.col("error").isin(*PRICE_ERRORS), OFFER_HISTORY, OFFER_PAGE_STOPS)
     return last_per_key(kept, OFFER_HISTORY.key, ROW_ORDER).drop(*ROW_ORDER)

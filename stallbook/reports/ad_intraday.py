@@ -21,10 +21,12 @@ _HOUR = 3600 * _SECOND
 
 def _accrued(amount: str, moment: str) -> str:
     """How much of an amount, growing evenly from ``since`` to ``until``, is there at a moment, floored."""
-    product = f"CAST({amount} AS decimal(20)) * ({moment} - since)"
+    elapsed, flooring = f"({moment} - since)", f"if({amount} < 0, until - since - 1, 0)"
+    in_longs = f"try_subtract(try_multiply({amount}, {elapsed}), {flooring}) DIV (until - since)"
+    on_overflow = f"(CAST({amount} AS decimal(20)) * {elapsed} - {flooring}) DIV (until - since)"
     return f"""
         CASE WHEN {moment} >= until THEN {amount} WHEN {moment} <= since THEN 0
-             ELSE ({product} - if({amount} < 0, until - since - 1, 0)) DIV (until - since) END"""
+             ELSE coalesce({in_longs}, {on_overflow}) END"""
 
 
 def hourly_series(ledger: DataFrame) -> DataFrame:

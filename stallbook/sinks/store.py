@@ -12,6 +12,7 @@ takes one writer at a time, unless it is declared as shared.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Collection, Iterator, Sequence
@@ -30,6 +31,8 @@ Days = Collection[date] | None
 # Rows of up to this many days are written by the tasks that hold them, without another shuffle.
 FEW_DAYS = 4
 
+_log = logging.getLogger(__name__)
+
 _COMMIT = re.compile(r"commit=(\d+)-(all|days|rows)(-\w+)?")
 
 # Options under which text files give back exactly what was written: line feeds, outer spaces, microseconds,
@@ -121,6 +124,7 @@ class StoredTable:
         writer.options(**_WRITE_OPTIONS.get(table.file_format, {})).save(
             f"{self.folder.path}/{name}", table.file_format, "error", table.partition
         )
+        _log.info("Wrote %s/%s", self.folder.path, name)
 
     def replace(self, rows: DataFrame) -> None:
         self._commit(self._arranged(rows), "all")
@@ -155,7 +159,7 @@ class StoredTable:
         table, days = self.table, self.days_of(batch)
         if days != []:
             unseen = keyed.unseen_rows(self.read(days), batch.selectExpr(*table.columns, *order), table.key, order)
-            self.append(unseen, days)
+            self.append(unseen)
 
     def compact(self) -> None:
         """Rewrite the table as one commit, after a stream has left many small ones."""

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.folders import Folder
 from stallbook.runtime import concurrently, spread
 from stallbook.schemas import Table
 from stallbook.sinks.store import StoredTable
@@ -15,6 +16,10 @@ class SchemaMismatch(ValueError):
     """An input table lacks a declared column or holds it in another type."""
 
 
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    return Folder(spark, data_dir).has(f"{table.name}.parquet") or StoredTable(spark, data_dir, table).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table in its declared schema. A maintained table is preferred to the file it started from."""
     maintained = StoredTable(spark, data_dir, table)

@@ -26,7 +26,7 @@ from stallbook.sinks.store import Store
 from stallbook.sources.ad_stats import read_ad_snapshots
 from stallbook.sources.responses import ITEM_ORDER, of_endpoints
 from stallbook.sources.tables import read_table
-from stallbook.streaming.runner import LATENESS, replay, start_query
+from stallbook.streaming.runner import LATENESS, replay_with_state, start_query
 
 AD_DELTAS = Table("ad_deltas", AD_LEDGER.ddl, key=(*SERIES, "api_received_at"), partition="day")
 
@@ -96,5 +96,5 @@ def stream_ad_deltas(spark: SparkSession, data_dir: str, output_dir: str | None
     store = Store(spark, output_dir)
     polls = of_endpoints(read_table(spark, data_dir, API_RESPONSES), "ad_stats")
     inbox = f"{store.root}/_inbox/{AD_DELTAS.name}"
-    replay(polls, API_RESPONSES, "fetched_at", inbox, partial(start_ad_deltas, store=store))
+    replay_with_state(polls, API_RESPONSES, inbox, partial(start_ad_deltas, store=store))
     return store[AD_DELTAS].read()

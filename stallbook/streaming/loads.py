@@ -21,6 +21,7 @@ from stallbook.sinks.store import Store, StoredTable
 from stallbook.sources.ad_stats import first_snapshots
 from stallbook.streaming.runner import replay, start_query
 
+AD_INCREMENTS = replace(AD_LEDGER, name="ad_increments")
 AD_SNAPSHOTS = replace(AD_LEDGER, name="ad_snapshots")
 LATEST_RATINGS = Table("latest_ratings", RATING_HISTORY.ddl, key=("sku",))
 
@@ -45,18 +46,16 @@ STREAMS = {
 def start_load(
     load: Load, captures: DataFrame, store: Store, data_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a load's table current from a stream of its captures. Lookups are read from ``data_dir``."""
+    """Keep a load's table current from a stream of its captures. Lookups and history come from ``data_dir``."""
 
     def commit(batch: DataFrame) -> None:
         with cached(load.readings(batch, data_dir)) as readings:
-            load.commit(store, readings)
+            load.commit(store, readings, data_dir)
 
     return start_query(captures, store, load.history.name, commit, every)
 
 
-def _replay_load(load: Load, store: Store, data_dir: str, arrival: str, *, seeded: bool) -> DataFrame:
-    if seeded:
-        load.seed(store, data_dir)
+def _replay_load(load: Load, store: Store, data_dir: str, arrival: str) -> DataFrame:
     start = partial(start_load, load, store=store, data_dir=data_dir)
     inbox = f"{store.root}/_inbox/{load.history.name}"
     replay(load.scan(store.spark, data_dir), load.captures, arrival, inbox, start)
@@ -65,38 +64,39 @@ def _replay_load(load: Load, store: Store, data_dir: str, arrival: str, *, seede
 
 @entry_point
 def stream_ad_increments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build a ledger of increments as polls arrive. Its sums carry the counters across restarts."""
-    return _replay_load(STREAMS["ads"], Store(spark, output_dir), data_dir, "fetched_at", seeded=False)
+    """Build a new ledger of increments as polls arrive. Its sums carry the counters across restarts."""
+    from_scratch = replace(STREAMS["ads"], history=AD_INCREMENTS)
+    return _replay_load(from_scratch, Store(spark, output_dir), data_dir, "fetched_at")
 
 
 @entry_point
 def stream_ad_replay_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass each campaign snapshot on once, still cumulative, however often or late it is delivered."""
     store = Store(spark, output_dir)
-    return _replay_load(STREAMS["ad_snapshots"], store, data_dir, "response_id", seeded=False)
+    return _replay_load(STREAMS["ad_snapshots"], store, data_dir, "response_id")
 
 
 @entry_point
 def stream_search_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert search reports as they land. An older report that lands later doesn't win."""
-    return _replay_load(STREAMS["search"], Store(spark, output_dir), data_dir, "response_id", seeded=True)
+    return _replay_load(STREAMS["search"], Store(spark, output_dir), data_dir, "response_id")
 
 
 @entry_point
 def stream_price_monitoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep offer prices, and each run's counts of good and failed pages, current as pages land."""
-    return _replay_load(STREAMS["offers"], Store(spark, output_dir), data_dir, "page_id", seeded=True)
+    return _replay_load(STREAMS["offers"], Store(spark, output_dir), data_dir, "page_id")
 
 
 @entry_point
 def stream_positions_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append competitor rows as ranking pages arrive, never changing a stored one."""
-    return _replay_load(STREAMS["positions"], Store(spark, output_dir), data_dir, "fetched_at", seeded=True)
+    return _replay_load(STREAMS["positions"], Store(spark, output_dir), data_dir, "fetched_at")
 
 
 @entry_point
 def stream_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each SKU's latest rating and review count current as workbooks land, with the file behind it."""
     load, store = STREAMS["latest_ratings"], Store(spark, output_dir)
-    _replay_load(load, store, data_dir, "file_id", seeded=False)
+    _replay_load(load, store, data_dir, "file_id")
     return store[load.target].read().select(*LATEST_RATINGS.columns, "file_id")

@@ -16,7 +16,7 @@ from stallbook.sinks.store import Store
 from stallbook.sources.price_items import explode_price_pages, price_pages
 from stallbook.sources.responses import PRICE_ENDPOINTS, of_endpoints
 from stallbook.sources.tables import read_table
-from stallbook.streaming.runner import LATENESS, replay, start_query
+from stallbook.streaming.runner import LATENESS, replay_with_state, start_query
 
 # Readings over 24 hours apart don't belong to one re-submission. Each side goes half of the way, because
 # Spark would add a whole day by the calendar of the session's zone, where it can be 23 or 25 hours long.
@@ -77,5 +77,5 @@ def stream_price_change_alerts(
     store = Store(spark, output_dir)
     responses = of_endpoints(read_table(spark, data_dir, API_RESPONSES), *PRICE_ENDPOINTS)
     inbox = f"{store.root}/_inbox/{PRICE_ALERTS.name}"
-    replay(responses, API_RESPONSES, "fetched_at", inbox, partial(start_price_alerts, store=store))
+    replay_with_state(responses, API_RESPONSES, inbox, partial(start_price_alerts, store=store))
     return store[PRICE_ALERTS].read()

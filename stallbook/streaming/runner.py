@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stallbook.runtime import spread
+from stallbook.runtime import session_settings
 from stallbook.schemas import Table
 from stallbook.sinks.store import Store
 
+Start = Callable[[DataFrame], StreamingQuery]
+
 DELIVERIES = 3
 
 # How long watermarked queries wait for a capture. Captures are known to land up to 30 hours late.
@@ -27,18 +28,6 @@ def watch_folder(
     return spark.readStream.load(inbox, table.file_format, table.ddl, **limit)
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def start_query(
     rows: DataFrame, store: Store, name: str, commit: Callable[[DataFrame], None], every: str | None = None
 ) -> StreamingQuery:
@@ -50,14 +39,14 @@ def start_query(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(lambda batch, _batch_id: commit(batch)).trigger(**trigger)
     # No query here emits rows when only the watermark moves, so expired state can wait for the next data.
-    with _settings(rows.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+    with session_settings(rows.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
         return writer.start(checkpointLocation=f"{store.root}/_progress/{name}")
 
 
 def split_deliveries(captures: DataFrame, arrival: str, deliveries: int) -> list[DataFrame]:
     """Cut captures into consecutive ranges of the column ``arrival``, of about equal size."""
     shares = [place / deliveries for place in range(1, deliveries)]
-    cuts = captures.agg(F.percentile_approx(arrival, shares).cast("array<string>")).first()[0] if shares else []
+    cuts = captures.agg(F.percentile_approx(arrival, shares).cast("array<string>")).first()[0]
     parts, rest = [], captures
     for cut in cuts or []:
         is_due = F.col(arrival) <= F.lit(cut).cast(captures.schema[arrival].dataType)
@@ -66,19 +55,22 @@ def split_deliveries(captures: DataFrame, arrival: str, deliveries: int) -> list
     return [*parts, rest]
 
 
-def replay(
-    captures: DataFrame,
-    table: Table,
-    arrival: str,
-    inbox: str,
-    start: Callable[[DataFrame], StreamingQuery],
-    deliveries: int = DELIVERIES,
-) -> None:
+def replay(captures: DataFrame, table: Table, arrival: str, inbox: str, start: Start) -> None:
     """Land archived captures in ``inbox`` in order of ``arrival``, in several deliveries.
 
     The query is started after each and stops when it has caught up, so it resumes from saved progress
     every time.
     """
-    for delivery in split_deliveries(captures, arrival, deliveries):
-        spread(delivery, *table.key).write.save(inbox, table.file_format, "append")
+    for delivery in split_deliveries(captures, arrival, DELIVERIES):
+        delivery.write.save(inbox, table.file_format, "append")
         start(watch_folder(captures.sparkSession, inbox, table)).awaitTermination()
+
+
+def replay_with_state(captures: DataFrame, table: Table, inbox: str, start: Start) -> None:
+    """Replay in time order through a stateful query, with about as many state partitions as input splits.
+
+    Spark fixes their number at the first start and never coalesces them, and each commits files per batch.
+    """
+    partitions = captures.rdd.getNumPartitions() + 1
+    with session_settings(captures.sparkSession, {"spark.sql.shuffle.partitions": str(partitions)}):
+        replay(captures, table, "fetched_at", inbox, start)

@@ -24,9 +24,16 @@ settings.load_profile("spark")
 
 def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.01", help="the folder under TEST_DATA_DIR to run on")
+    parser.addoption("--thorough", action="store_true", help="also run all jobs on the sample and on no rows")
     parser.addoption("--odd-seed", default=1, type=int, help="the seed of the generated odd tables")
 
 
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("--thorough"):
+        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("thorough")])
+        items[:] = [item for item in items if not item.get_closest_marker("thorough")]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """The session's zone changes to summer time within the tables' days, which must make no difference."""
@@ -34,6 +41,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Jobs this short are over before the optimising compiler or a large memory page pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -53,9 +63,9 @@ def odd_dir(request, tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"), request.config.getoption("--odd-seed"))
 
 
-@pytest.fixture(params=["sample", "odd"])
+@pytest.fixture(params=[pytest.param("sample", marks=pytest.mark.thorough), "odd"])
 def data_dir(request) -> str:
-    """Runs a test on the realistic sample and on small tables full of edge cases."""
+    """Runs a test on small tables full of edge cases and, in a thorough run, on the realistic sample."""
     return request.getfixturevalue(f"{request.param}_dir")
 
 

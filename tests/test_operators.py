@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.operators import cooccurrence, graph, ordering, similarity
+from stallbook.operators.page_rank import page_rank
 from stallbook.reports.competitors import competitor_strength
 from stallbook.schemas import POSITION_HISTORY
 from tests.support.builders import DAY, frame
@@ -61,7 +62,8 @@ def token_sets() -> list[set[str]]:
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(1, 2), Fraction(1)], ids=str)
-def test_similar_sets_miss_no_pair(spark, threshold):
+def test_similar_sets_miss_no_pair(spark, threshold, monkeypatch):
+    monkeypatch.setattr(similarity, "TILE_SIDE", 8)
     sets = token_sets()
     rows = frame(spark, "id bigint, word string", [(n, word) for n, words in enumerate(sets) for word in words] * 2)
     overlaps = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in permutations(range(len(sets)), 2)]
@@ -130,6 +132,18 @@ def exact_page_rank(weights: np.ndarray) -> np.ndarray:
     return np.linalg.solve(np.eye(size) - 0.85 * shares.T, np.full(size, 0.15))
 
 
+def test_page_rank_with_a_hub_a_cycle_and_a_loner(spark):
+    weights = np.zeros((40, 40), int)
+    weights[0, 1:39] = range(1, 39)
+    weights[range(1, 30), 0] = 1
+    weights[[35, 36, 37], [36, 37, 35]] = 5
+    listed = [(node, target, int(weight)) for (node, target), weight in np.ndenumerate(weights) if weight]
+    edges = frame(spark, "node bigint, target bigint, weight bigint", listed)
+    strengths = page_rank(spark.range(40).toDF("node"), edges, edges_per_task=30).collect()
+    assert [row.strength for row in sorted(strengths)] == pytest.approx(exact_page_rank(weights), rel=1e-6)
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_seller_strength_is_the_fixed_point(spark, data_dir):
     history = table_records(data_dir, POSITION_HISTORY)
     place = {seller: number for number, seller in enumerate({row["seller"] for row in history})}

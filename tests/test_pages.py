@@ -31,6 +31,11 @@ def test_offer_prices(spark, data_dir):
     assert_rows(offer_price_parse(spark, data_dir), naive.offer_rows(data_dir))
 
 
+def test_realistic_pages(spark, sample_dir):
+    assert_rows(position_row_parse(spark, sample_dir), naive.position_rows(sample_dir))
+    assert_rows(offer_price_parse(spark, sample_dir), naive.offer_rows(sample_dir))
+
+
 def test_another_page_layout(spark):
     layout = OfferLayout("data-row", "id", "sku", "mine", "shown", product_link="/item/")
     html = '<tr data-row><td id="sku">A</td><td id="mine">1000</td><td id="shown">850<a href="/item/1"></a></td></tr>'
