@@ -1,23 +1,24 @@
 """Order-dependent columns over groups of any size.
 
 A window sorts each group in one task, which fails when a group is the whole table or a third of it. Such
-input is range-partitioned into slices instead. The window then runs within each slice, and what the earlier
+groups are range-partitioned into slices instead. The window then runs within each slice, and what the earlier
 slices of a group contribute is joined back from a table with at most one row per slice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.runtime import cut_lineage
+from stallbook.runtime import cut_lineage, written_copy
 
 # The most rows of one group that a single task is asked to sort.
 MAX_GROUP_ROWS = 200_000
 
 Order = Sequence[Column | str]
+Transform = Callable[[DataFrame], DataFrame]
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, place: str) -> DataFrame:
@@ -26,16 +27,26 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
     return rows.withColumn(place, number).where(f"{place} <= {limit}")
 
 
-def _fits_windows(rows: DataFrame, keys: Sequence[str], max_group_rows: int) -> bool:
-    if not keys:
-        return False
-    (largest,) = rows.groupBy(*keys).count().agg(F.max("count")).first()
-    return (largest or 0) <= max_group_rows
+def _by_group_size(
+    rows: DataFrame, keys: Sequence[str], order: Order, max_group_rows: int, whole: Transform, sliced: Transform
+) -> DataFrame:
+    """Apply ``whole`` to the groups that fit a task, and ``sliced`` to the others, with their ``_slice``.
 
+    Range bounds come from a sample, so the slices are checkpointed for all their readers to see the same.
+    """
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Range bounds come from a sample, so the slices are checkpointed for all readers to see the same."""
-    return cut_lineage(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    def in_slices(large: DataFrame) -> DataFrame:
+        return sliced(cut_lineage(large.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())))
+
+    if not keys:
+        return in_slices(rows)
+    sizes = rows.groupBy(*keys).count()
+    oversized = written_copy(sizes.where(f"count > {max_group_rows}").select(F.struct(*keys).alias("_group")))
+    if oversized.isEmpty():
+        return whole(rows)
+    same_group = F.struct(*keys) == F.col("_group")
+    ordinary, large = (rows.join(oversized, same_group, how) for how in ("left_anti", "left_semi"))
+    return whole(ordinary).unionByName(in_slices(large))
 
 
 def _with_earlier_slices(sliced: DataFrame, keys: Sequence[str], summary: Column, fold: Column) -> DataFrame:
@@ -69,22 +80,18 @@ def with_running_totals(
         so_far = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
 
-    if _fits_windows(rows, keys, max_group_rows):
-        return rows.withColumns(sums(*keys))
+    def across_slices(sliced: DataFrame) -> DataFrame:
+        summary = F.struct(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        summary_type = sliced.select(summary).schema[0].dataType
+        fold = F.aggregate(
+            F.expr("slice(_earlier, 2, size(_earlier))"),
+            F.expr("_earlier[0]"),
+            lambda total, part: F.struct(*(total[name] + part[name] for name in amounts)).cast(summary_type),
+        )
+        totals = {name: own + F.expr(f"coalesce(_carried.{name}, 0)") for name, own in sums(*keys, "_slice").items()}
+        return _with_earlier_slices(sliced, keys, summary, fold).withColumns(totals).drop("_slice", "_carried")
 
-    summary = F.struct(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-    summary_type = rows.select(summary).schema[0].dataType
-    fold = F.aggregate(
-        F.expr("slice(_earlier, 2, n)"),
-        F.expr("_earlier[0]"),
-        lambda total, part: F.struct(*(total[name] + part[name] for name in amounts)).cast(summary_type),
-    )
-    totals = {
-        name: within_slice + F.expr(f"coalesce(_carried.{name}, 0)")
-        for name, within_slice in sums(*keys, "_slice").items()
-    }
-    sliced = _with_earlier_slices(_sliced(rows, keys, order), keys, summary, fold)
-    return sliced.withColumns(totals).drop("_slice", "_carried")
+    return _by_group_size(rows, keys, order, max_group_rows, lambda part: part.withColumns(sums(*keys)), across_slices)
 
 
 def with_row_number(
@@ -103,9 +110,14 @@ def with_previous(
     max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Add the non-null ``column`` of the group's previous row, by ascending ``order``; null for the first."""
-    if _fits_windows(rows, keys, max_group_rows):
-        return rows.withColumn(name, F.lag(column).over(Window.partitionBy(*keys).orderBy(*order)))
-    last_value = F.max_by(column, F.struct(*order))
-    sliced = _with_earlier_slices(_sliced(rows, keys, order), keys, last_value, F.element_at("_earlier", -1))
-    within_slice = F.lag(column).over(Window.partitionBy(*keys, "_slice").orderBy(*order))
-    return sliced.withColumn(name, F.coalesce(within_slice, "_carried")).drop("_slice", "_carried")
+
+    def previous(*partition: str) -> Column:
+        return F.lag(column).over(Window.partitionBy(*partition).orderBy(*order))
+
+    def across_slices(sliced: DataFrame) -> DataFrame:
+        carried = _with_earlier_slices(sliced, keys, F.max_by(column, F.struct(*order)), F.element_at("_earlier", -1))
+        return carried.withColumn(name, F.coalesce(previous(*keys, "_slice"), "_carried")).drop("_slice", "_carried")
+
+    return _by_group_size(
+        rows, keys, order, max_group_rows, lambda part: part.withColumn(name, previous(*keys)), across_slices
+    )

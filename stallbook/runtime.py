@@ -42,7 +42,8 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 def written_copy(rows: DataFrame) -> DataFrame:
     """Like ``cut_lineage``, but as Parquet, so that the planner learns the true size.
 
-    Loops need this: a checkpoint keeps its plan's size estimate, which every self-join squares.
+    A checkpoint keeps its plan's size estimate, which every join multiplies. That runs away in loops, and
+    it makes Spark shuffle a hot key to meet a table that is in fact small enough to broadcast.
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
