@@ -35,9 +35,10 @@ _OPTIONS = {
     "inbox": {"help": "folder in which capture files land"},
     "inbox_format": {"choices": ["parquet", "json", "xlsx"], "help": "their format; parquet by default"},
     "every": {"metavar": "INTERVAL", "help": "such as '1 minute'; without it, stop once caught up"},
+    "max_files": {"type": int, "help": "the most files in one micro-batch"},
     "first_day": {**_DAY, "help": "the first business day to take"},
     "last_day": {**_DAY, "help": "the last business day to take"},
-    "run_day": {**_DAY, "help": "the day on which the requests will be sent"},
+    "run_day": {**_DAY, "help": "the day on which the requests will be sent; a fixed trial day by default"},
     "max_days": {"type": int, "help": "stop each job after this many days"},
     "stop_after_days": {"type": int, "help": "days to load before the rehearsed stop"},
     "max_size": {"type": int, "help": "the most SKUs in one request"},

@@ -40,12 +40,12 @@ def _by_group_size(
 
     if not keys:
         return in_slices(rows)
-    sizes = rows.groupBy(*keys).count()
-    oversized = written_copy(sizes.where(f"count > {max_group_rows}").select(F.struct(*keys).alias("_group")))
+    oversized = rows.groupBy(*keys).count().where(f"count > {max_group_rows}")
     if oversized.isEmpty():
         return whole(rows)
+    groups = written_copy(oversized.select(F.struct(*keys).alias("_group")))
     same_group = F.struct(*keys) == F.col("_group")
-    ordinary, large = (rows.join(oversized, same_group, how) for how in ("left_anti", "left_semi"))
+    ordinary, large = (rows.join(groups, same_group, how) for how in ("left_anti", "left_semi"))
     return whole(ordinary).unionByName(in_slices(large))
 
 

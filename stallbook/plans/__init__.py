@@ -1,5 +1,5 @@
 """Batch jobs that write. Each is safe to run again, also after it was stopped midway.
 
-A job takes ``(spark, data_dir, output_dir=None)``. Without ``output_dir`` it makes a trial run in a new
+Most take ``(spark, data_dir, output_dir=None)``, and without ``output_dir`` make a trial run in a new
 folder under ``spark.checkpoint.dir``.
 """

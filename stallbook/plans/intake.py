@@ -48,7 +48,7 @@ def all_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def of_other_endpoints() -> DataFrame:
         has_reader = F.col("endpoint").isin("ad_stats", "search_texts", *PRICE_ENDPOINTS)
-        others = spread(read_table(spark, data_dir, API_RESPONSES).where(~has_reader), "response_id")
+        others = spread(read_table(spark, data_dir, API_RESPONSES).where(~has_reader))
         return quarantine.unusable_responses(classify_responses(others, endpoints=["campaign_list"]))
 
     def of_rankings() -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from stallbook.runtime import cached, concurrently, cut_lineage
 from stallbook.schemas import AD_LEDGER, AD_MEASURES, Table
 from stallbook.sinks.store import Store, days_in
 from stallbook.sources.ad_stats import load_ad_snapshots
-from stallbook.sources.tables import check_schemas, read_table
+from stallbook.sources.tables import check_schemas
 
 AD_DASHBOARD = Table(
     "ad_dashboard",
@@ -66,18 +68,15 @@ def ad_dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     ADS.check(spark, data_dir)
     store = Store(spark, output_dir)
-    dashboard = store[AD_DASHBOARD]
-    history = read_table(spark, data_dir, AD_LEDGER)
-
+    ledger, dashboard = store[AD_LEDGER], store[AD_DASHBOARD]
     with cached(ADS.all_readings(spark, data_dir)) as readings:
-        *_, days = concurrently(
-            spark,
-            lambda: dashboard.exists() or dashboard.replace(day_totals(history)),
-            lambda: ADS.commit(store, readings, data_dir),
-            lambda: days_in(accepted(readings)),
-        )
+        days, _ = concurrently(spark, lambda: days_in(accepted(readings)), lambda: ADS.seed(store, data_dir))
+        writes = [partial(ADS.commit, store, readings, data_dir)]
+        if not dashboard.exists():
+            writes.append(partial(dashboard.replace, day_totals(ledger.read())))
+        concurrently(spark, *writes)
     shown = dashboard.read(days).selectExpr(*SERIES, "polls AS shown_polls", "spent AS shown_spent")
-    compared = day_totals(store[AD_LEDGER].read(days)).join(shown, SERIES, "left")
+    compared = day_totals(ledger.read(days)).join(shown, SERIES, "left")
     current = cut_lineage(compared.withColumn("new_polls", F.expr("polls - coalesce(shown_polls, 0)")))
     gained = current.where("new_polls > 0")
     dashboard.replace_days(current.where(F.col("day").isin(days_in(gained))))

@@ -81,7 +81,7 @@ class Load:
     def readings(self, captures: DataFrame, data_dir: str) -> DataFrame:
         """The readings of a scan or micro-batch of captures, with lookups from ``data_dir``."""
         lookups = [read_table(captures.sparkSession, data_dir, table) for table in self.lookups]
-        return self.read(spread(captures, *self.captures.key), *lookups)
+        return self.read(spread(captures), *lookups)
 
     def all_readings(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return self.readings(self.scan(spark, data_dir), data_dir)

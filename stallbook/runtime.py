@@ -87,7 +87,7 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
 
 
 def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Deal a scan of few splits out to all cores, ahead of costly work per row.
+    """Deal a scan of few splits out to all cores, evenly or by ``key``, ahead of costly work.
 
     Captures compress so well that one split can hold minutes of parsing. A scan with enough splits is
     returned as it is, so raw bodies are never shuffled in bulk.

@@ -2,5 +2,5 @@
 
 A reader returns *readings*: one row per item of a capture, with the capture's id and ``fetched_at``, the
 item's place in it, the typed values, and an ``error`` that is null for a good item. Bad input never
-raises. Readers don't remove repeated captures, because the keyed loads that follow do so at no cost.
+raises. Most readers leave repeated captures in, because the keyed loads that follow drop them for free.
 """

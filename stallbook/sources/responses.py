@@ -36,7 +36,7 @@ def of_endpoints(responses: DataFrame, *endpoints: str) -> DataFrame:
 
 def read_responses(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame:
     """The responses of some endpoints, in enough partitions to be parsed on all cores."""
-    return spread(of_endpoints(read_table(spark, data_dir, API_RESPONSES), *endpoints), "response_id")
+    return spread(of_endpoints(read_table(spark, data_dir, API_RESPONSES), *endpoints))
 
 
 def read_response_files(spark: SparkSession, *folders: str) -> DataFrame:

@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def read_captures(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table of captures, in enough partitions to be parsed on all cores."""
-    return spread(read_table(spark, data_dir, table), *table.key)
+    return spread(read_table(spark, data_dir, table))
 
 
 def _schema_problems(spark: SparkSession, data_dir: str, table: Table) -> list[str]:

@@ -20,11 +20,9 @@ DELIVERIES = 3
 LATENESS = "48 hours"
 
 
-def watch_folder(
-    spark: SparkSession, inbox: str, table: Table, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the capture files that land in a folder."""
-    limit = {"maxFilesPerTrigger": max_files_per_batch} if max_files_per_batch else {}
+def watch_folder(spark: SparkSession, inbox: str, table: Table, max_files: int | None = None) -> DataFrame:
+    """A stream of the capture files that land in a folder, at most ``max_files`` to a micro-batch."""
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
     return spark.readStream.load(inbox, table.file_format, table.ddl, **limit)
 
 

@@ -31,14 +31,15 @@ def watch(
     inbox: str,
     inbox_format: str = "parquet",
     every: str | None = None,
+    max_files: int | None = None,
 ) -> None:
     """Run a stream on the capture files that land in a folder, resuming from its saved progress."""
     store, load = Store(spark, output_dir), STREAMS.get(stream)
     if inbox_format == "xlsx":
-        captures = read_workbook_folder(spark, inbox, streaming=True)
+        captures = read_workbook_folder(spark, inbox, streaming=True, max_files=max_files)
     else:
         table = load.captures if load else API_RESPONSES
-        captures = watch_folder(spark, inbox, replace(table, file_format=inbox_format))
+        captures = watch_folder(spark, inbox, replace(table, file_format=inbox_format), max_files)
     if load:
         query = start_load(load, captures, store, data_dir, every)
     else:

@@ -69,4 +69,4 @@ def test_top_phrases_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
 
 def test_input_with_enough_splits_is_not_shuffled_for_parsing(spark):
     ample = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread(ample, "id") is ample
+    assert spread(ample) is ample
