@@ -93,13 +93,10 @@ class Load:
 
     def commit(self, store: Store, readings: DataFrame, data_dir: str) -> None:
         """Merge, quarantine and report cached readings. Doing so twice changes nothing."""
-
-        def merge() -> None:
-            self.seed(store, data_dir)
-            self.merge(store[self.target], accepted(readings))
-
-        writers = [partial(write, store, readings) for write in (self.rejects.quarantine, self.report) if write]
-        concurrently(store.spark, merge, *writers)
+        # Counting fills the cache, so that the writers don't each set out to parse the captures.
+        concurrently(store.spark, readings.count, partial(self.seed, store, data_dir))
+        others = [partial(write, store, readings) for write in (self.rejects.quarantine, self.report) if write]
+        concurrently(store.spark, partial(self.merge, store[self.target], accepted(readings)), *others)
 
     def result(self, store: Store) -> DataFrame:
         return store[self.history].read()

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from stallbook.catalog import entry_point
 from stallbook.functions.measures import exprs, ratio
+from stallbook.operators.cooccurrence import day_bitmaps, members_per_day
 from stallbook.operators.graph import ancestors
 from stallbook.operators.ordering import top_per_group
 from stallbook.reports.competitors import RANKING
-from stallbook.runtime import cut_lineage
+from stallbook.runtime import written_copy
 from stallbook.schemas import CATEGORY_TREE, POSITION_HISTORY
 from stallbook.sources.tables import read_table
 
@@ -42,11 +43,13 @@ def tree_rollup(tree: DataFrame, history: DataFrame) -> DataFrame:
     """Daily totals of each node over all the category names at or below it, each name counted once."""
     above = ancestors(tree.selectExpr("category_id AS node", "parent_id AS parent"))
     names = above.join(tree.selectExpr("category_id AS node", "category"), "node")
-    covered = cut_lineage(names.selectExpr("ancestor AS category_id", "category").distinct())
+    covered = written_copy(names.selectExpr("ancestor AS category_id", "category").distinct())
     node_day = ["category_id", "day"]
     rankings = history.groupBy(*RANKING).agg(F.sum("revenue").alias("revenue")).join(covered, "category")
     sums = rankings.groupBy(*node_day).agg(*exprs("sum(revenue) AS revenue", "count(*) AS categories"))
-    sellers = history.join(covered, "category").groupBy(*node_day).agg(F.expr("count(DISTINCT seller) AS sellers"))
+    in_categories = day_bitmaps(history, "seller", "category").withColumnRenamed("venue", "category")
+    in_nodes = in_categories.join(covered, "category").withColumnRenamed("category_id", "venue")
+    sellers = members_per_day(in_nodes).toDF(*node_day, "sellers")
     nodes = sums.join(sellers, node_day).join(tree.select("category_id", "category"), "category_id")
     return nodes.select(*node_day, "category", "revenue", "sellers", "categories")
 

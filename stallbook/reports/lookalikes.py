@@ -5,11 +5,9 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stallbook.catalog import entry_point
 from stallbook.functions.measures import exprs, totals
-from stallbook.operators.graph import connected_components
 from stallbook.operators.similarity import similar_sets
 from stallbook.runtime import cut_lineage
 from stallbook.schemas import SEARCH_HISTORY
@@ -49,22 +47,9 @@ def approx_nearest_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sku_clusters(history: DataFrame, threshold: Fraction = LINK_THRESHOLD) -> DataFrame:
-    """Each SKU with the least SKU that a chain of links leads to, and that cluster's size and orders.
-
-    Components are found among profiles. A profile with any link, if only to itself, has all its members
-    in one cluster; the members of any other stand alone.
-    """
-    similar = similar_sets(history, "sku", "keyword", threshold)
-    links = cut_lineage(similar.links.select("profile_a", "profile_b"))
-    alone = links.selectExpr("explode(array(profile_a, profile_b)) AS node").selectExpr("node", "node")
-    labels = connected_components(links).union(alone).toDF("profile", "component")
-    linked = labels.groupBy("profile").agg(F.min("component").alias("component"))
-    skus = cut_lineage(
-        similar.members.withColumnRenamed("item", "sku")
-        .join(history.groupBy("sku").agg(*totals("orders")), "sku")
-        .join(linked, "profile", "left")
-        .selectExpr("sku", "coalesce(component, sku) AS cluster_id", "orders")
-    )
+    """Each SKU with the least SKU that a chain of links leads to, and that cluster's size and orders."""
+    clusters = similar_sets(history, "sku", "keyword", threshold).clusters().toDF("sku", "cluster_id")
+    skus = cut_lineage(clusters.join(history.groupBy("sku").agg(*totals("orders")), "sku"))
     sizes = skus.groupBy("cluster_id").agg(*exprs("count(*) AS cluster_size", "sum(orders) AS cluster_orders"))
     return skus.join(sizes, "cluster_id").select("sku", "cluster_id", "cluster_size", "cluster_orders")
 

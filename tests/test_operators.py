@@ -64,6 +64,7 @@ def token_sets() -> list[set[str]]:
 @pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(1, 2), Fraction(1)], ids=str)
 def test_similar_sets_miss_no_pair(spark, threshold, monkeypatch):
     monkeypatch.setattr(similarity, "TILE_SIDE", 8)
+    monkeypatch.setattr(similarity, "MAX_TOKEN_HOLDERS", 20)
     sets = token_sets()
     rows = frame(spark, "id bigint, word string", [(n, word) for n, words in enumerate(sets) for word in words] * 2)
     overlaps = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in permutations(range(len(sets)), 2)]
@@ -78,10 +79,25 @@ def test_similar_sets_miss_no_pair(spark, threshold, monkeypatch):
     assert_rows(found.nearest(3), nearest)
 
 
+@pytest.mark.parametrize("max_holders", [2, 1000], ids=["crowded", "uncrowded"])
+def test_clusters_follow_every_chain_of_similar_sets(spark, max_holders, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_TOKEN_HOLDERS", max_holders)
+    random = Random(6)
+    family = [{f"kin {number}" for number in random.sample(range(14), 12)} for _ in range(40)]
+    sets, threshold = token_sets() + family, Fraction(2, 3)
+    clusters = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
+            merged = {clusters[a], clusters[b]}
+            clusters = [min(merged) if cluster in merged else cluster for cluster in clusters]
+    rows = frame(spark, "id bigint, word string", [(n, word) for n, words in enumerate(sets) for word in words])
+    assert_rows(similarity.similar_sets(rows, "id", "word", threshold).clusters(), enumerate(clusters))
+
+
 def test_many_copies_of_a_set_cost_one_link(spark):
     rows = spark.range(50_000).selectExpr("id", "explode(array('a', 'b', string(id))) AS word")
     found = similarity.similar_sets(rows, "id", "word", Fraction(1, 2))
-    assert_rows(found.links, [(0, 0, 2, 4)])
+    assert_rows(found.links(), [(0, 0, 2, 4)])
     assert found.nearest(2).count() == 100_000
 
 

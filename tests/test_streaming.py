@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from stallbook import schemas
 from stallbook.plans.loads import OFFER_RUN_OUTCOMES, Load
+from stallbook.runtime import session_settings
 from stallbook.sinks.quarantine import QUARANTINE
 from stallbook.sources.workbooks import HEADERS, read_workbook_folder
 from stallbook.streaming import ad_deltas, loads, price_alerts
@@ -19,6 +20,13 @@ from tests.support.builders import DAY, at, land, poll, price_item, response, wo
 from tests.support.compare import assert_matches_sql, assert_rows, table_records
 
 
+@pytest.fixture
+def one_state_partition(spark):
+    """Expiring and emitting keys then share a task, and so a batch of rows."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        yield
+
+
 def deliver(spark, inbox, start, *deliveries):
     """Land each list of responses and run the query until it has caught up. Returns its last run."""
     for responses in deliveries:
@@ -85,22 +93,25 @@ def test_a_crash_between_commit_and_saved_progress_counts_nothing_twice(spark, t
     assert store[QUARANTINE].read().count() == 1
 
 
-def test_alerts_pair_readings_up_to_a_day_apart_and_come_once(spark, tmp_path, store):
+def test_alerts_pair_readings_within_a_day_once_and_let_old_state_go(spark, tmp_path, store, one_state_partition):
     def page(number, side, hours, *products):
         items = [price_item("A", product, 90, price) for product, price in products]
         return response(number, f"prices_{side}", {"items": items}, fetched_at=at(hours))
 
-    deliver(
+    query = deliver(
         spark,
         tmp_path / "inbox",
         lambda stream: price_alerts.start_price_alerts(stream, store),
         [page(1, "after", 0, (1, 110), (2, 110), (3, 110), (4, 100)), page(2, "before", 1, (1, 100), (4, 100))],
         [page(3, "before", 24, (1, 100), (2, 100), (2, 100)), page(4, "before", 24.001, (3, 100))],
+        [page(5, "before", 240, (5, 100)), page(6, "after", 240, (5, 100))],
+        [page(7, "before", 241)],
     )
     assert_rows(store[price_alerts.PRICE_ALERTS].read().select("product_id"), [(1,), (2,)])
+    assert sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == [1, 1, 2]
 
 
-def test_stateful_deltas_skip_stale_polls_and_let_old_state_go(spark, tmp_path, store):
+def test_stateful_deltas_skip_stale_polls_and_let_old_state_go(spark, tmp_path, store, one_state_partition):
     later = DAY + timedelta(days=10)
     query = deliver(
         spark,
@@ -108,8 +119,8 @@ def test_stateful_deltas_skip_stale_polls_and_let_old_state_go(spark, tmp_path,
         lambda stream: ad_deltas.start_ad_deltas(stream, store),
         [poll(1, 10, 100), poll(1, 10, 100), poll(2, 12, 150)],
         [poll(3, 11, 120), poll(4, 13, 160), poll(5, 250, 7, day=later)],
-        [poll(6, 251, 9, day=later)],
+        [poll(6, 251, 2**60, day=later)],
     )
-    assert_rows(store[ad_deltas.AD_DELTAS].read().select("views"), [(100,), (50,), (10,), (7,), (2,)])
+    assert_rows(store[ad_deltas.AD_DELTAS].read().select("views"), [(100,), (50,), (10,), (7,), (2**60 - 7,)])
     states = {operator.operatorName: operator.numRowsTotal for operator in query.lastProgress.stateOperators}
     assert states["applyInPandasWithState"] == 1
