@@ -27,7 +27,7 @@ def _database(path: str) -> Database:
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "data_dir": {"help": "folder of the input tables"},
-    "output_dir": {"help": "folder of the written tables; without it, a trial run in a scratch folder"},
+    "output_dir": {"help": "folder of the written tables; where optional, the default is a scratch folder"},
     "download_dir": {"help": "folder of XLSX files to read instead of the table of workbooks"},
     "database": {"type": _database, "metavar": "FILE", "help": "JSON file with the JDBC url and properties"},
     "jobs": {"nargs": "+", "choices": list(LOADS), "help": "the loads to run; all by default"},

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stallbook.catalog import entry_point
-from stallbook.functions.clock import as_instant
+from stallbook.functions.clock import as_instant, as_utc_time
 from stallbook.operators.increments import SERIES
 from stallbook.operators.validation import accepted
 from stallbook.runtime import cached
@@ -47,39 +47,40 @@ def ad_deltas(snapshots: DataFrame, lateness: str = LATENESS) -> DataFrame:
     A poll no newer than the state is skipped, which loses nothing of the total since counters are
     cumulative. State is dropped once the watermark is a day past the series' last poll.
     """
-    # Closed over by value, so executors don't need the package installed.
-    measures, order, retention = list(AD_MEASURES), list(ITEM_ORDER), _DAY_IN_MILLISECONDS
 
+    # Defined here, so that it is sent by value and executors don't need the package installed.
     def advance(key: tuple[date, int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        polls = pd.concat(frames).sort_values(order).drop_duplicates("received")
-        last_received, *last_counters = state.get if state.exists else (float("-inf"), 0)
-        polls = polls[polls["received"] > last_received]
-        if len(polls):
-            counters, last_received = polls[measures].to_numpy(), int(polls["received"].iloc[-1])
-            gains = counters - last_counters
-            gains[1:] = counters[1:] - counters[:-1]
-            state.update((last_received, *counters[-1].tolist()))
-            series = {"day": key[0], "campaign_id": key[1], "api_received_at": polls["api_received_at"].to_numpy()}
-            yield pd.DataFrame({**series, **dict(zip(measures, gains.T))})
-        state.setTimeoutTimestamp(max(last_received, state.getCurrentWatermarkMs()) + retention)
-
-    # Money travels as whole kopecks, so the arithmetic in between is exact.
-    in_kopecks = {name: F.expr(f"bigint({name} * 100)") for name in _MONEY}
-    in_roubles = {name: F.expr(f"CAST({name} * 0.01 AS decimal(18,2))") for name in _MONEY}
-    counter_columns = ", ".join(f"{name} bigint" for name in measures)
-    polls = drop_replays(snapshots, lateness).withColumns({**in_kopecks, "received": F.unix_millis("event_time")})
-    series = polls.select(*AD_LEDGER.columns, *order, "received", "event_time").groupBy(*SERIES)
-    gains = series.applyInPandasWithState(
+        last_received, last_counters = state.get if state.exists else (float("-inf"), [0] * len(AD_MEASURES))
+        rows = []
+        for received, _, _, _, *counters in sorted(poll.tolist() for frame in frames for poll in frame["poll"]):
+            if received > last_received:
+                rows.append((*key, received, [now - then for now, then in zip(counters, last_counters)]))
+                last_received, last_counters = received, counters
+        state.update((last_received, last_counters))
+        state.setTimeoutTimestamp(max(last_received, state.getCurrentWatermarkMs()) + _DAY_IN_MILLISECONDS)
+        yield pd.DataFrame(rows, columns=[*SERIES, "received", "gains"])
+
+    # Python is charged per column and group, so a poll crosses as one array of whole numbers that sorts by
+    # arrival: its second, its exact time, its place, and then its counters, money in kopecks.
+    arrival = [F.unix_millis("event_time"), F.unix_micros(as_instant(F.col("fetched_at"))), "response_id", "item_no"]
+    counters = [F.expr(f"bigint({name} * 100)") if name in _MONEY else name for name in AD_MEASURES]
+    polls = drop_replays(snapshots, lateness).select(*SERIES, "event_time", F.array(*arrival, *counters).alias("poll"))
+    gains = polls.groupBy(*SERIES).applyInPandasWithState(
         advance,
-        outputStructType=f"day date, campaign_id bigint, api_received_at timestamp_ntz, {counter_columns}",
-        stateStructType=f"received bigint, {counter_columns}",
+        outputStructType="day date, campaign_id bigint, received bigint, gains array<bigint>",
+        stateStructType="received bigint, counters array<bigint>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
-    return gains.withColumns(in_roubles).select(*AD_LEDGER.columns)
+    unpacked = {
+        name: F.expr(f"CAST(gains[{place}] * 0.01 AS decimal(18,2))" if name in _MONEY else f"gains[{place}]")
+        for place, name in enumerate(AD_MEASURES)
+    }
+    unpacked["api_received_at"] = as_utc_time(F.timestamp_millis("received"))
+    return gains.withColumns(unpacked).select(*AD_LEDGER.columns)
 
 
 def start_ad_deltas(responses: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -96,5 +97,6 @@ def stream_ad_deltas(spark: SparkSession, data_dir: str, output_dir: str | None
     store = Store(spark, output_dir)
     polls = of_endpoints(read_table(spark, data_dir, API_RESPONSES), "ad_stats")
     inbox = f"{store.root}/_inbox/{AD_DELTAS.name}"
-    replay_with_state(polls, API_RESPONSES, inbox, partial(start_ad_deltas, store=store))
+    start = partial(start_ad_deltas, store=store)
+    replay_with_state(polls, API_RESPONSES, inbox, start, min_partitions=spark.sparkContext.defaultParallelism)
     return store[AD_DELTAS].read()

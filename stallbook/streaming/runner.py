@@ -64,11 +64,11 @@ def replay(captures: DataFrame, table: Table, arrival: str, inbox: str, start: S
         start(watch_folder(captures.sparkSession, inbox, table)).awaitTermination()
 
 
-def replay_with_state(captures: DataFrame, table: Table, inbox: str, start: Start) -> None:
-    """Replay in time order through a stateful query, with about as many state partitions as input splits.
+def replay_with_state(captures: DataFrame, table: Table, inbox: str, start: Start, min_partitions: int = 2) -> None:
+    """Replay in time order through a stateful query, with as many state partitions as input splits.
 
     Spark fixes their number at the first start and never coalesces them, and each commits files per batch.
     """
-    partitions = captures.rdd.getNumPartitions() + 1
+    partitions = max(captures.rdd.getNumPartitions(), min_partitions)
     with session_settings(captures.sparkSession, {"spark.sql.shuffle.partitions": str(partitions)}):
         replay(captures, table, "fetched_at", inbox, start)
