@@ -50,7 +50,7 @@ def _content_words(phrases: DataFrame) -> DataFrame:
 
 
 def _sku_heads(listings: DataFrame, words: DataFrame) -> DataFrame:
-    """Each SKU's head words. They are few: its phrases' mean length / HEAD_SHARE at most."""
+    """Each SKU's head words. Only a few words can be in so many of its phrases, however many it has."""
     sizes = listings.groupBy("sku").agg(F.expr("count(*) AS phrases"))
     uses = listings.join(words, "keyword").groupBy("sku", "word").agg(F.expr("count(*) AS uses"))
     return uses.join(sizes, "sku").where(f"uses >= greatest(2, {HEAD_SHARE} * phrases)").select("sku", "word")
