@@ -10,6 +10,7 @@ from typing import TypeVar
 
 EntryPoint = TypeVar("EntryPoint", bound=Callable)
 
+_PACKAGES = ("models", "plans", "reports", "sources", "streaming")
 _ENTRY_POINTS: dict[str, Callable] = {}
 
 
@@ -20,6 +21,7 @@ def entry_point(function: EntryPoint) -> EntryPoint:
 
 
 def entry_points() -> dict[str, Callable]:
-    for module in pkgutil.walk_packages([str(Path(__file__).parent)], f"{__package__}."):
-        importlib.import_module(module.name)
+    for package in _PACKAGES:
+        for module in pkgutil.iter_modules([str(Path(__file__).parent / package)], f"{__package__}.{package}."):
+            importlib.import_module(module.name)
     return dict(sorted(_ENTRY_POINTS.items()))

@@ -26,3 +26,16 @@ class Folder:
     def touch(self, name: str) -> None:
         """Make an empty marker file, unless it exists."""
         self._files.createNewFile(self._to_path(f"{self.path}/{name}"))
+
+    def uri(self) -> str:
+        """The path with its scheme and authority, as Spark resolves it."""
+        return self._files.makeQualified(self._to_path(self.path)).toString()
+
+    def write(self, name: str, content: bytes) -> str:
+        """Make a new small file, and tell its URI."""
+        stream = self._files.create(self._to_path(f"{self.path}/{name}"), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return f"{self.uri()}/{name}"
