@@ -59,9 +59,10 @@ def word_vectors(docs: DataFrame, slots: int = 1 << 15, dimensions: int = 64) ->
 
 
 def pooled_features(texts: pa.StringArray, vectors: np.ndarray) -> np.ndarray:
-    """Per text, the mean and spread of its word vectors, the mean's length, and how many words and kinds it pools."""
+    """Per text, the mean and spread of its word vectors, and a few measures of how many and how alike they are."""
     hashes, bounds = hashed_words(texts, verbatim=True)
-    cells, counts = np.unique(owners(bounds) << 32 | _slots(hashes, len(vectors)), return_counts=True)
+    placed = owners(bounds) << 32 | _slots(hashes, len(vectors))
+    cells, counts = np.unique(placed, return_counts=True)
     words, slots, edges = np.diff(bounds), cells & 0xFFFFFFFF, np.searchsorted(cells >> 32, np.arange(len(bounds)))
     shares = (counts / words[cells >> 32]).astype(np.float32)
     means, squares = np.zeros((2, len(texts), vectors.shape[1]), np.float32)
@@ -70,7 +71,8 @@ def pooled_features(texts: pa.StringArray, vectors: np.ndarray) -> np.ndarray:
         means[text], squares[text] = shares[start:stop] @ own, shares[start:stop] @ (own * own)
     spreads = np.sqrt(np.maximum(squares - means * means, 0))
     sizes = [np.linalg.norm(means, axis=1), np.log1p(words), np.log1p(np.diff(edges)) - np.log1p(words)]
-    return np.column_stack([means, spreads, *sizes]).astype(np.float32)
+    echoes = [np.bincount(placed[lag:][placed[lag:] == placed[:-lag]] >> 32, minlength=len(texts)) for lag in (1, 2)]
+    return np.column_stack([means, spreads, *sizes, *(echoes / np.maximum(words, 1))]).astype(np.float32)
 
 
 @dataclass(frozen=True)

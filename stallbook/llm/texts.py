@@ -80,12 +80,8 @@ def _span_hashes(points: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> n
     return mix(shifted * np.uint64(pow(_MULTIPLIER, -len(points), 1 << 64)))
 
 
-def hashed_words(texts: pa.StringArray, verbatim: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit hashes of all texts' words, and the texts' bounds in them.
-
-    A word is a lower-cased run of letters and digits, or one ideograph. With ``verbatim``, case is kept
-    and runs of punctuation are words too.
-    """
+def _words(texts: pa.StringArray, verbatim: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' characters, where each word starts and stops in them, and the texts' bounds among the words."""
     points, bounds = code_points(texts if verbatim else pc.utf8_lower(texts))
     kinds = _character_kinds().take(points)
     edges = np.ones(len(points) + 1, bool)
@@ -95,4 +91,23 @@ def hashed_words(texts: pa.StringArray, verbatim: bool = False) -> tuple[np.ndar
     kinds = kinds[edges[:-1]]
     words = np.flatnonzero((kinds != _SPACE) & (verbatim | (kinds != _SYMBOL)))
     starts = edges[words]
-    return _span_hashes(points, starts, edges[words + 1]), np.searchsorted(starts, bounds)
+    return points, starts, edges[words + 1], np.searchsorted(starts, bounds)
+
+
+def hashed_words(texts: pa.StringArray, verbatim: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of all texts' words, and the texts' bounds in them.
+
+    A word is a lower-cased run of letters and digits, or one ideograph. With ``verbatim``, case is kept
+    and runs of punctuation are words too.
+    """
+    points, starts, stops, bounds = _words(texts, verbatim)
+    return _span_hashes(points, starts, stops), bounds
+
+
+def hashed_words_and_stems(texts: pa.StringArray, stem_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``hashed_words``, with each longer word preceded by its first ``stem_length`` characters."""
+    points, starts, stops, bounds = _words(texts, verbatim=False)
+    forms = 1 + (stops - starts > stem_length)
+    firsts, form_stops = bounds_of(forms), np.repeat(stops, forms)
+    form_stops[firsts[:-1]] = np.minimum(stops, starts + stem_length)
+    return _span_hashes(points, np.repeat(starts, forms), form_stops), firsts[bounds]

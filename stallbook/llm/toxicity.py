@@ -1,8 +1,8 @@
 """Toxicity categories from a chain of linear classifiers (Read et al., "Classifier chains", 2011).
 
-Each link is a logistic regression on a document's words and on the probabilities that the links before it
-gave. It is trained on their out-of-fold probabilities, so it trusts them only as far as they hold for
-documents that they have not seen.
+Each link is a logistic regression on a document's words and stems, and on the probabilities that the links
+before it gave. It is trained on their out-of-fold probabilities, so it trusts them only as far as they hold
+for documents that they have not seen.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from stallbook.llm.arrays import list_array, list_values, owners, sigmoid, struct_array
 from stallbook.llm.execution import over_texts
 from stallbook.llm.frames import labelled_sample, with_fields
-from stallbook.llm.texts import hashed_words
+from stallbook.llm.texts import hashed_words, hashed_words_and_stems
 from stallbook.runtime import written_copy
 
 # Common English words of abuse by kind. They only sort the toxic examples of a coarse label into categories.
@@ -30,8 +30,10 @@ SEED_WORDS = {
     "threat": ("destroy", "hurt", "kill", "murder", "punch", "shoot", "stab", "strangle"),
 }
 # A word enters a link if it is this many standard errors more frequent among the positive examples.
-_MIN_EVIDENCE = 3.0
-_PENALTY = 0.3
+_MIN_EVIDENCE = 4.0
+_PENALTY = 0.1
+# A word's beginning counts as a word too, which carries what is learned over to its other forms.
+_STEM_LENGTH = 5
 
 
 class Matrix(NamedTuple):
@@ -83,12 +85,12 @@ class ToxicityChain:
 
 
 def _word_features(texts: pa.StringArray, vocabulary: pd.Index) -> Matrix:
-    """Damped word counts. A mention weighs less in a long text, but not so much less that abuse can hide there."""
-    hashes, bounds = hashed_words(texts)
+    """The roots of the words' frequencies. A text counts as a little longer, so that a short one isn't extreme."""
+    hashes, bounds = hashed_words_and_stems(texts, _STEM_LENGTH)
     words = vocabulary.get_indexer(hashes)
     cells, counts = np.unique((owners(bounds) << 32 | words)[words >= 0], return_counts=True)
     rows = cells >> 32
-    values = np.sqrt(counts) / (1 + np.diff(bounds)[rows] / 200) ** 0.25
+    values = np.sqrt(counts / (1 + np.diff(bounds)[rows] / 300))
     return Matrix(rows, cells.astype(np.int32), values.astype(np.float32), (len(texts), len(vocabulary)))
 
 
@@ -155,7 +157,7 @@ def _common_words(sample: DataFrame, max_words: int) -> np.ndarray:
     """The hashes of the words that most texts hold, and at least three do."""
 
     def words(texts):
-        hashes, bounds = hashed_words(texts)
+        hashes, bounds = hashed_words_and_stems(texts, _STEM_LENGTH)
         return list_array(bounds, hashes.view(np.int64))
 
     listed = sample.select(over_texts(sample.sparkSession, words, "array<long>").alias("words"))
