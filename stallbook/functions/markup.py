@@ -5,22 +5,22 @@ real tag with two reserved characters. Markup that is merely quoted in a comment
 no brackets, so the other functions, which all take tokenized HTML, can't mistake it for an element. Their
 repetitions are possessive, so the stack doesn't grow with the length of a page.
 
-This is made for pages as a browser saves them. It knows the named entities of HTML 4 and all numeric ones,
-and follows elements of one name ``NESTING`` levels into each other.
+Where an element ends is found by counting depth, so elements may nest to any depth. Entities are those of
+the HTML standard.
 """
 
 from __future__ import annotations
 
 import re
-from html.entities import entitydefs
+from collections.abc import Callable, Mapping
+from html import unescape
+from html.entities import entitydefs, html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stallbook.functions.text import WHITE_SPACE, trim_text
 
-NESTING = 16
-
 # Elements that have no content, that hold no visible text, and that break a line of text.
 _VOID_NAMES = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 _HIDDEN_NAMES = "script|style"
@@ -33,7 +33,49 @@ ANY_NAME = rf"(?>[a-z][^\s/{_CLOSE}]*)"
 _NAME_END = rf"(?=[\s/{_CLOSE}])"
 _TAG_END = f"[^{_CLOSE}]*{_CLOSE}"
 _QUOTED = r"""(?:"[^"]*"|'[^']*')"""
-_ENTITIES = ",".join(f"&{name};:{text}" for name, text in {"amp": "&", "apos": "'", **entitydefs}.items())
+_TABLE_PARTS = "tr|thead|tbody|tfoot|table"
+
+# Spark searches a map from its start, so the entities of HTML 4, which pages mostly use, come first.
+_NAMED = {f"&{name}": html5[name] for name in sorted(html5, key=lambda name: name[:-1] not in entitydefs)}
+_WITHOUT_SEMICOLON = {name: text for name, text in _NAMED.items() if not name.endswith(";")}
+# The numbers that don't stand for their own code point: controls, Windows-1252 characters and noncharacters.
+_SUSPECT_CODES = [*range(0xA0), *range(0xFDD0, 0xFDF0), *(n << 16 | end for n in range(17) for end in (0xFFFE, 0xFFFF))]
+_RENUMBERED = {f"{code:08X}": unescape(f"&#{code};") for code in _SUSPECT_CODES if unescape(f"&#{code};") != chr(code)}
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute ``value`` once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _until(stop: str) -> str:
+    """Everything up to the first tag that starts like ``stop``."""
+    return f"[^{_OPEN}]*(?:{_OPEN}(?!{stop})[^{_OPEN}]*)*+"
+
+
+def _mark_table_depths(html: Column) -> Column:
+    """Follow each table tag by an empty tag that tells how many tables deep it lies, unless that is one."""
+    start, end = (f"{_OPEN}{slash}table{_NAME_END}{_TAG_END}" for slash in ("", "/"))
+    part = f"(?i){_OPEN}/?(?:{_TABLE_PARTS}|td|th){_NAME_END}{_TAG_END}"
+
+    def opens(stretch: Column) -> Column:
+        return F.rlike(stretch, F.lit(rf"(?i)\A{start}")).cast("int")
+
+    def next_depth(depths: Column, stretch: Column) -> Column:
+        closes = F.rlike(F.substring_index(stretch, _OPEN, -1), F.lit(rf"(?i)\A{end[1:]}")).cast("int")
+        return F.array_append(depths, F.element_at(depths, -1) + opens(stretch) - closes)
+
+    def marked(stretch: Column, outside: Column) -> Column:
+        depth = outside + opens(stretch)
+        with_marks = F.regexp_replace(stretch, F.lit(part), F.format_string(f"$0{_OPEN}#%d{_CLOSE}", depth))
+        return F.when(depth == 1, stretch).otherwise(with_marks)
+
+    def joined(stretches: Column) -> Column:
+        depths = F.aggregate(stretches, F.array(F.lit(0)).cast("array<int>"), next_depth)
+        return F.array_join(F.zip_with(stretches, depths, marked), "")
+
+    one_depth = f"(?i)(?:{start})?{_until('/?table' + _NAME_END)}(?:{end})?"
+    return _let(F.regexp_extract_all(html, F.lit(one_depth), 0), joined)
 
 
 def tokenize(html: Column) -> Column:
@@ -42,18 +84,7 @@ def tokenize(html: Column) -> Column:
     tag = rf"([a-z/!?][^>=]*(?:=\s*{_QUOTED}?[^>=]*)*+)>?"
     bracketed = F.regexp_replace(html, f"(?is)<(?:(?=[!s])(?:{hidden})|{tag})", f"{_OPEN}$2{_CLOSE}")
     # Decoding the commonest entity here spares most texts the general way.
-    return F.replace(bracketed, F.lit("&nbsp;"), F.lit("\N{NO-BREAK SPACE}"))
-
-
-def _until(stop: str, skipping: str | None = None) -> str:
-    """Everything up to the first tag that starts like ``stop``, passing over what ``skipping`` matches."""
-    other_tag = f"(?:{skipping}|(?!{stop}))" if skipping else f"(?!{stop})"
-    return f"[^{_OPEN}]*(?:{_OPEN}{other_tag}[^{_OPEN}]*)*+"
-
-
-def _whole_element(name: str, depth: int = NESTING) -> str:
-    nested = _whole_element(name, depth - 1) if depth > 1 else None
-    return f"{name}{_NAME_END}{_until(f'/{name}{_NAME_END}', nested)}{_OPEN}?"
+    return _mark_table_depths(F.replace(bracketed, F.lit("&nbsp;"), F.lit("\N{NO-BREAK SPACE}")))
 
 
 def _through_attribute_name(name: str) -> str:
@@ -83,22 +114,34 @@ def selector(name: str, *conditions: str) -> str:
 
 def table_parts(html: Column, wanted: str) -> Column:
     """The inner HTML of every selected table row or cell, in page order. End tags may be omitted."""
-    closers = "tr|thead|tbody|tfoot|table" + ("" if wanted.startswith("tr") else "|td|th")
-    content = _until(f"/?(?=t)(?:{closers}){_NAME_END}", skipping=_whole_element("table"))
-    return F.regexp_extract_all(html, F.lit(f"(?i){_OPEN}{wanted}{_TAG_END}(?=({content}))"), 1)
+    closers = _TABLE_PARTS + ("" if wanted.startswith("tr") else "|td|th")
+    depth, same_depth = f"((?:{_OPEN}#{_TAG_END})?+)", rf"\1(?!{_OPEN}#)"
+    content = _until(f"/?(?=t)(?:{closers}){_NAME_END}{_TAG_END}{same_depth}")
+    return F.regexp_extract_all(html, F.lit(f"(?i){_OPEN}{wanted}{_TAG_END}{depth}(?=({content}))"), 2)
+
+
+def _leading_element(html: Column) -> Column:
+    """The element with which ``html`` starts, up to the end tag that brings its name's depth back to 0."""
 
+    def tags_inside(names: Column) -> Column:
+        own = F.get(names, 0)
 
-def elements(html: Column, wanted: str) -> Column:
-    """The start tag and inner HTML of every selected element, in page order."""
-    content = _until(rf"/\2{_NAME_END}", skipping=_whole_element(r"\2"))
-    element = f"{_OPEN}(?:(?:{_VOID_NAMES}){_NAME_END}{_TAG_END}|({ANY_NAME}){content})"
-    # Only the bracket is consumed, so that elements inside this one are found too.
-    return F.regexp_extract_all(html, F.lit(f"(?i){_OPEN}(?={wanted})(?<=(?=({element})){_OPEN})"), 1)
+        def advance(state: Column, name: Column) -> Column:
+            depth = state[0] + F.when(name == own, 1).when(name == F.concat(F.lit("/"), own), -1).otherwise(0)
+            return F.when(state[0] == 0, state).otherwise(F.array(depth, state[1] + 1))
 
+        # The end of the text counts as one more tag, for an element that is never closed.
+        later = F.array_append(F.slice(names, 2, F.size(names)), F.lit(""))
+        return F.aggregate(later, F.array(F.lit(1), F.lit(0)).cast("array<int>"), advance)[1]
 
-def first_selected(found: Column, wanted: str) -> Column:
-    """The first of some ``elements`` that a narrower selector selects too; null if there is none."""
-    return F.get(F.filter(found, lambda element: F.rlike(element, F.lit(rf"(?i)\A{_OPEN}{wanted}"))), 0)
+    tags = _let(F.regexp_extract_all(F.lower(html), F.lit(rf"{_OPEN}(/?[^\s/{_CLOSE}]*)"), 1), tags_inside)
+    is_void = F.rlike(html, F.lit(rf"(?i)\A{_OPEN}(?:{_VOID_NAMES}){_NAME_END}"))
+    return F.when(is_void, "").when(html != "", F.call_function("substring_index", html, F.lit(_OPEN), tags + 1))
+
+
+def first_element(html: Column, wanted: str) -> Column:
+    """The HTML of the first selected element, without its end tag; null if there is none."""
+    return _let(F.regexp_extract(html, f"(?is){_OPEN}(?={wanted}).*", 0), _leading_element)
 
 
 def attribute_values(html: Column, element: str, attribute: str) -> Column:
@@ -108,20 +151,40 @@ def attribute_values(html: Column, element: str, attribute: str) -> Column:
     return F.transform(F.regexp_extract_all(html, F.lit(pattern), 1), decode_entities)
 
 
-def _decode_piece(piece: Column) -> Column:
+def _look_up(table: Mapping[str, str], key: Column) -> Column:
+    entries = _OPEN.join(f"{name}{_CLOSE}{text}" for name, text in table.items())
+    return F.try_element_at(F.str_to_map(F.lit(entries), F.lit(_OPEN), F.lit(_CLOSE)), key)
+
+
+def _numbered_character(piece: Column) -> Column:
+    def character(code: Column) -> Column:
+        # Up to 10FFFF, but no surrogate.
+        is_character = F.rlike(code, F.lit(r"\A(?!0000D[89A-F])00(0|10)"))
+        own = F.when(is_character, F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), F.unhex(code)), "UTF-32"))
+        return F.coalesce(_look_up(_RENUMBERED, code), own, F.lit("\N{REPLACEMENT CHARACTER}"))
+
+    # Eight digits are out of range in either base, so further ones change nothing.
+    digits = F.regexp_extract(piece, r"0*(\p{XDigit}{1,8})", 1)
     base = F.when(F.rlike(piece, F.lit("[xX]")), 16).otherwise(10)
-    code = F.lpad(F.call_function("conv", F.btrim(piece, F.lit("&#;xX")), base, F.lit(16)), 8, "0")
-    # Up to 10FFFF, but neither 0 nor a surrogate.
-    is_character = F.rlike(code, F.lit(r"\A(?!0{8}|0000D[89A-F])00(0|10)"))
-    character = F.when(is_character, F.decode(F.unhex(code), "UTF-32")).otherwise("\N{REPLACEMENT CHARACTER}")
-    numeric = F.when(F.startswith(piece, F.lit("&#")), character)
-    named = F.when(F.startswith(piece, F.lit("&")), F.try_element_at(F.str_to_map(F.lit(_ENTITIES)), piece))
-    return F.coalesce(numeric, named, piece)
+    return _let(F.lpad(F.call_function("conv", digits, base, F.lit(16)), 8, "0"), character)
+
+
+def _with_leading_name_decoded(piece: Column) -> Column:
+    """Some old names need no semicolon, even where more letters follow."""
+    longest_first = "|".join(sorted(_WITHOUT_SEMICOLON, key=len, reverse=True))
+    name = F.regexp_extract(piece, longest_first, 0)
+    return F.replace(piece, name, _look_up(_WITHOUT_SEMICOLON, name))
+
+
+def _decode_piece(piece: Column) -> Column:
+    named = F.coalesce(_look_up(_NAMED, piece), _with_leading_name_decoded(piece), piece)
+    numbered = F.when(F.startswith(piece, F.lit("&#")), _numbered_character(piece))
+    return numbered.when(F.startswith(piece, F.lit("&")), named).otherwise(piece)
 
 
 def decode_entities(text: Column) -> Column:
     """Replace entities by their characters, once: '&amp;lt;' gives '&lt;'. Unknown names stay."""
-    pieces = F.regexp_extract_all(text, F.lit(r"[^&]+|&(?:#[0-9]{1,9};?|#[xX]\p{XDigit}{1,8};?|\w++;)?"), 0)
+    pieces = F.regexp_extract_all(text, F.lit(r"[^&]+|&(?:(?:#[0-9]++|#[xX]\p{XDigit}++|\p{Alnum}++);?)?"), 0)
     return F.when(F.contains(text, F.lit("&")), F.array_join(F.transform(pieces, _decode_piece), "")).otherwise(text)
 
 

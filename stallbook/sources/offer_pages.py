@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,51 +12,32 @@ from stallbook.functions.numbers import cofinancing_ratio, parse_digits, parse_p
 from stallbook.functions.text import absolute_url, first_containing
 from stallbook.operators.validation import NO_ITEMS, first_that_applies, with_error
 from stallbook.schemas import OFFER_HISTORY, OFFER_PAGES
+from stallbook.sources.layout import DEFAULT_LAYOUT, PageLayout
 from stallbook.sources.tables import read_captures
 
-
-@dataclass(frozen=True)
-class OfferLayout:
-    """The attributes, class and link that mark the parts of a price list page."""
-
-    row_attribute: str = "data-e2e-row-offer-id"
-    marker_attribute: str = "data-e2e"
-    sku_marker: str = "offer-id"
-    price_marker: str = "price-cell"
-    display_marker: str = "showcase-cell"
-    pagination_class: str = "___pages___n7lSe"
-    product_link: str = "market.example/product"
-
-
-DEFAULT_LAYOUT = OfferLayout()
-
 # Errors that leave a row without usable prices.
 PRICE_ERRORS = ("missing_price", "bad_price", "zero_price")
 LACKS_PRICE = "price_text IS NULL OR display_text IS NULL"
 
 
-def extract_offer_rows(pages: DataFrame, layout: OfferLayout = DEFAULT_LAYOUT) -> DataFrame:
+def extract_offer_rows(pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per offer, with its texts and links. A page without offers keeps one row of nulls."""
     page = [name for name in pages.columns if name != "html"]
     offer_row = markup.selector("tr", markup.has_attribute(layout.row_attribute))
     offers = markup.table_parts(markup.tokenize(F.col("html")), offer_row)
     offer, markers = F.col("row_html"), (layout.sku_marker, layout.price_marker, layout.display_marker)
-    marked = markup.elements(offer, markup.selector(markup.ANY_NAME, markup.has_attribute(layout.marker_attribute)))
-
-    def first_marked(marker: str) -> Column:
-        element = markup.selector(markup.ANY_NAME, markup.attribute_equals(layout.marker_attribute, marker))
-        return markup.first_selected(F.col("marked"), element)
-
+    conditions = [markup.attribute_equals(layout.marker_attribute, marker) for marker in markers]
+    marked = [markup.first_element(offer, markup.selector(markup.ANY_NAME, each)) for each in conditions]
     rows = (
         pages.select(*page, F.posexplode_outer(offers).alias("place", "row_html"))
-        .withColumns({"marked": marked, "hrefs": markup.attribute_values(offer, "a", "href")})
-        .withColumn("texts", F.transform(F.array(*map(first_marked, markers)), markup.joined_text))
+        .withColumn("hrefs", markup.attribute_values(offer, "a", "href"))
+        .withColumn("texts", F.transform(F.array(*marked), markup.joined_text))
     )
     texts = ["texts[0] AS sku_seller", "texts[1] AS price_text", "texts[2] AS display_text"]
     return rows.selectExpr(*page, "place + 1 AS row_no", *texts, "hrefs")
 
 
-def parse_offer_rows(rows: DataFrame, layout: OfferLayout = DEFAULT_LAYOUT) -> DataFrame:
+def parse_offer_rows(rows: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Readings of offer rows. Bad rows keep their SKU and link, which is how a person finds them."""
     parsed = rows.withColumns(
         {
@@ -84,14 +63,14 @@ def parse_offer_rows(rows: DataFrame, layout: OfferLayout = DEFAULT_LAYOUT) -> D
     )
 
 
-def read_offers(pages: DataFrame, layout: OfferLayout = DEFAULT_LAYOUT) -> DataFrame:
+def read_offers(pages: DataFrame, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     return parse_offer_rows(extract_offer_rows(pages, layout), layout)
 
 
-def max_page_number(html: Column, layout: OfferLayout = DEFAULT_LAYOUT) -> Column:
+def max_page_number(html: Column, layout: PageLayout = DEFAULT_LAYOUT) -> Column:
     """The greatest numbered button of a page's first pagination block; null without one."""
     pagination = markup.selector("div", markup.has_class(layout.pagination_class))
-    block = F.get(markup.elements(markup.tokenize(html), pagination), 0)
+    block = markup.first_element(markup.tokenize(html), pagination)
     titles = markup.attribute_values(block, "button", "title")
     return F.array_max(F.transform(titles, lambda title: parse_digits(title, "int")))
 
@@ -101,14 +80,14 @@ def _distinct_rows(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 @entry_point
-def offer_row_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_row_extract(spark: SparkSession, data_dir: str, *, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The SKU, price texts and links of every offer on every saved page."""
-    rows = extract_offer_rows(read_captures(spark, data_dir, OFFER_PAGES))
+    rows = extract_offer_rows(read_captures(spark, data_dir, OFFER_PAGES), layout)
     return _distinct_rows(rows, "sku_seller", "price_text", "display_text", "hrefs")
 
 
 @entry_point
-def offer_price_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def offer_price_parse(spark: SparkSession, data_dir: str, *, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Every offer's prices, co-financing ratio and product link, with a reason on the bad ones."""
-    readings = read_offers(read_captures(spark, data_dir, OFFER_PAGES))
+    readings = read_offers(read_captures(spark, data_dir, OFFER_PAGES), layout)
     return _distinct_rows(readings, *OFFER_HISTORY.columns, "error")

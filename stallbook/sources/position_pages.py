@@ -14,14 +14,15 @@ from stallbook.functions.numbers import parse_decimal_comma, parse_digits, parse
 from stallbook.functions.text import line_of
 from stallbook.operators.validation import first_that_applies, with_error, with_fenced_column
 from stallbook.schemas import POSITION_PAGES, SELLER_ALIASES
+from stallbook.sources.layout import DEFAULT_LAYOUT, ROW_CLASSES, PageLayout
 from stallbook.sources.tables import read_captures, read_table
 
-# The CSS classes that mark a seller's row in the ranking table.
-ROW_CLASSES = ("table-row-module_row_tR-2M", "table-row-module_hoverable_1BGOb")
-
 # The order in which page rows were received.
 ROW_ORDER = ("fetched_at", "page_id", "row_no")
 
+# The error of a sound row whose category has no name in the tree.
+UNNAMED_CATEGORY = "unnamed_category"
+
 _VALUES = ("position", "seller", "share", "revenue", "speed")
 
 
@@ -76,27 +77,25 @@ def listed_categories(tree: DataFrame) -> DataFrame:
     return leaves.join(tree.select("category_id", "category"), "category_id", "left")
 
 
-def read_positions(pages: DataFrame, aliases: DataFrame, tree: DataFrame) -> DataFrame:
-    """Readings of the listed categories' pages.
-
-    Lookups are joined to parsed rows, so no HTML is shuffled should one outgrow an automatic broadcast.
-    """
-    rows = normalise_sellers(parse_position_rows(extract_table_cells(pages)), aliases)
-    error = F.expr("coalesce(error, if(category IS NULL, 'unnamed_category', NULL))")
-    listed = rows.join(listed_categories(tree), "category_id")
-    return listed.withColumns({"day": ranking_day(), "error": error})
+def read_positions(
+    pages: DataFrame, aliases: DataFrame, tree: DataFrame, layout: PageLayout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """Readings of the listed categories' pages. Other pages aren't parsed."""
+    cells = extract_table_cells(pages.join(listed_categories(tree), "category_id"), layout.ranking_row_classes)
+    error = F.expr(f"coalesce(error, if(category IS NULL, '{UNNAMED_CATEGORY}', NULL))")
+    return normalise_sellers(parse_position_rows(cells), aliases).withColumns({"day": ranking_day(), "error": error})
 
 
 @entry_point
-def position_cell_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_cell_extract(spark: SparkSession, data_dir: str, *, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The cell texts of every competitor row of every saved ranking."""
-    rows = extract_table_cells(read_captures(spark, data_dir, POSITION_PAGES))
+    rows = extract_table_cells(read_captures(spark, data_dir, POSITION_PAGES), layout.ranking_row_classes)
     return rows.select("page_id", "row_no", "category_id", "cells").distinct()
 
 
 @entry_point
-def position_row_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_row_parse(spark: SparkSession, data_dir: str, *, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Every competitor row as typed figures under a normalised name, with a reason on the bad ones."""
-    rows = parse_position_rows(extract_table_cells(read_captures(spark, data_dir, POSITION_PAGES)))
-    named = normalise_sellers(rows, read_table(spark, data_dir, SELLER_ALIASES))
+    rows = extract_table_cells(read_captures(spark, data_dir, POSITION_PAGES), layout.ranking_row_classes)
+    named = normalise_sellers(parse_position_rows(rows), read_table(spark, data_dir, SELLER_ALIASES))
     return named.select("page_id", "row_no", *_VALUES, "error").distinct()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from stallbook import schemas
 from stallbook.schemas import Table
-from stallbook.sources.position_pages import ROW_CLASSES
+from stallbook.sources.layout import ROW_CLASSES
 
 DAY = date(2025, 3, 20)
 INPUT_TABLES = {table.name: table for table in vars(schemas).values() if isinstance(table, Table)}

@@ -16,7 +16,7 @@ from zipfile import BadZipFile, ZipFile
 
 from stallbook import schemas
 from stallbook.schemas import Table
-from stallbook.sources.position_pages import ROW_CLASSES
+from stallbook.sources.layout import ROW_CLASSES
 from stallbook.sources.workbooks import HEADERS
 from tests.support.compare import table_records
 

@@ -8,7 +8,8 @@ from datetime import timedelta
 from stallbook import schemas
 from stallbook.plans import strict
 from stallbook.reports.page_coverage import category_crawl_coverage, offer_page_outcomes, offer_pagination_coverage
-from stallbook.sources.offer_pages import PRICE_ERRORS, OfferLayout, offer_price_parse, offer_row_extract, read_offers
+from stallbook.sources.layout import PageLayout
+from stallbook.sources.offer_pages import PRICE_ERRORS, offer_price_parse, offer_row_extract, read_offers
 from stallbook.sources.position_pages import position_cell_extract, position_row_parse
 from tests.support import naive
 from tests.support.builders import at, frame, offer_html, write_tables
@@ -37,7 +38,7 @@ def test_realistic_pages(spark, sample_dir):
 
 
 def test_another_page_layout(spark):
-    layout = OfferLayout("data-row", "id", "sku", "mine", "shown", product_link="/item/")
+    layout = PageLayout("data-row", "id", "sku", "mine", "shown", product_link="/item/")
     html = '<tr data-row><td id="sku">A</td><td id="mine">1000</td><td id="shown">850<a href="/item/1"></a></td></tr>'
     offers = read_offers(frame(spark, schemas.OFFER_PAGES, [(1, 1, 1, 1, at(9), html)]), layout)
     assert_rows(offers.select("sku_seller", "cofinancing", "link"), [("A", 0.15, "/item/1")])
