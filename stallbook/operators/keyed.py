@@ -40,3 +40,12 @@ def unseen_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str], order:
     """
     firsts = first_per_key(batch, key, order) if order else batch.distinct()
     return firsts.join(stored.select(*key), list(key), "left_anti").select(*batch.columns)
+
+
+def sharing_values(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose integer ``column`` occurs in ``batch``, which this evaluates.
+
+    The batch's range reaches the scan, where the files' statistics rule out most of a long history.
+    """
+    low, high = batch.agg(F.min(column), F.max(column)).first()
+    return stored.where(F.col(column).between(low, high)).join(batch.select(column).distinct(), column, "left_semi")

@@ -15,6 +15,7 @@ from stallbook.schemas import API_RESPONSES, OFFER_PAGES, POSITION_PAGES, RATING
 from stallbook.sinks import quarantine
 from stallbook.sinks.store import Store
 from stallbook.sources.ad_stats import read_ad_snapshots
+from stallbook.sources.layout import DEFAULT_LAYOUT, PageLayout
 from stallbook.sources.offer_pages import read_offers
 from stallbook.sources.position_pages import extract_table_cells, parse_position_rows
 from stallbook.sources.price_items import load_price_items
@@ -40,7 +41,7 @@ def response_file_scan(spark: SparkSession, data_dir: str, output_dir: str | Non
     return response_outcomes(read_response_files(spark, *files.live_folders()))
 
 
-def all_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_rejects(spark: SparkSession, data_dir: str, layout: PageLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The rejects of every reader. Each capture is parsed once, by the reader of its kind."""
 
     def responses(*endpoints: str) -> DataFrame:
@@ -52,17 +53,20 @@ def all_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         return quarantine.unusable_responses(classify_responses(others, endpoints=["campaign_list"]))
 
     def of_rankings() -> DataFrame:
-        rows = extract_table_cells(read_captures(spark, data_dir, POSITION_PAGES))
+        rows = extract_table_cells(read_captures(spark, data_dir, POSITION_PAGES), layout.ranking_row_classes)
         return quarantine.POSITION_ROWS.rejects(parse_position_rows(rows))
 
+    def of_offers() -> DataFrame:
+        return quarantine.OFFER_ROWS.rejects(read_offers(read_captures(spark, data_dir, OFFER_PAGES), layout))
+
     readers = [
         of_other_endpoints,
         of_rankings,
+        of_offers,
         lambda: quarantine.AD_SNAPSHOTS.rejects(read_ad_snapshots(responses("ad_stats"))),
         lambda: quarantine.SEARCH_ITEMS.rejects(read_search_items(responses("search_texts"))),
         lambda: quarantine.PRICE_ITEMS.rejects(load_price_items(spark, data_dir)),
         lambda: quarantine.WORKBOOK_ROWS.rejects(scan_workbooks(read_captures(spark, data_dir, RATING_WORKBOOKS))),
-        lambda: quarantine.OFFER_ROWS.rejects(read_offers(read_captures(spark, data_dir, OFFER_PAGES))),
     ]
     parts = concurrently(spark, *(lambda read=read: cut_lineage(read()) for read in readers))
     return reduce(DataFrame.union, parts)
@@ -80,9 +84,15 @@ def count_rejects(rejects: DataFrame) -> DataFrame:
 
 
 @entry_point
-def quarantine_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Quarantine everything that the readers reject, and count it by source, day and reason."""
+def quarantine_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, layout: PageLayout = DEFAULT_LAYOUT
+) -> DataFrame:
+    """Quarantine everything that the readers reject, and count it by source, day and reason.
+
+    What other jobs have put into the same quarantine, by their own rules or from other captures, isn't counted.
+    """
     check_schemas(spark, data_dir, API_RESPONSES, RATING_WORKBOOKS, POSITION_PAGES, OFFER_PAGES)
     table = Store(spark, output_dir)[quarantine.QUARANTINE]
-    table.append_new(all_rejects(spark, data_dir))
-    return count_rejects(table.read())
+    rejects = all_rejects(spark, data_dir, layout)
+    table.append_new(rejects)
+    return count_rejects(table.read().join(rejects, list(quarantine.QUARANTINE.key), "left_semi"))

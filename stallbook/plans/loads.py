@@ -6,22 +6,24 @@ Each is described once, as a ``Load``, and runs unchanged as one batch, day by d
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook import schemas
 from stallbook.catalog import entry_point
-from stallbook.operators.increments import increments_after, received_during, unstored_snapshots
+from stallbook.functions.clock import BUSINESS_UTC_OFFSET
 from stallbook.operators.validation import accepted
-from stallbook.reports.page_coverage import offer_page_states, run_outcomes
-from stallbook.reports.request_coverage import failed_batches
+from stallbook.plans.run_reports import list_failed_batches, report_offer_runs, report_search_runs
 from stallbook.runtime import cached, concurrently, spread
 from stallbook.schemas import Table
 from stallbook.sinks import quarantine
+from stallbook.sinks.ledger import append_increments
 from stallbook.sinks.store import Store, StoredTable
-from stallbook.sources.ad_stats import first_snapshots, read_ad_snapshots
+from stallbook.sources.ad_stats import read_ad_snapshots
+from stallbook.sources.layout import DEFAULT_LAYOUT, PageLayout
 from stallbook.sources.offer_pages import read_offers
 from stallbook.sources.position_pages import ROW_ORDER, read_positions
 from stallbook.sources.responses import of_endpoints
@@ -29,28 +31,29 @@ from stallbook.sources.search_items import read_search_items
 from stallbook.sources.tables import check_schemas, has_table, read_table
 from stallbook.sources.workbooks import read_ratings
 
-FAILED_SEARCH_BATCHES = Table(
-    "failed_search_batches",
-    "run_id bigint, request_no int, day date, attempts int, last_status int, skipped_skus array<bigint>",
-)
-OFFER_PAGE_STATES = Table(
-    "offer_page_states",
-    "page_id bigint, run_id bigint, page_no int, fetched_at timestamp_ntz, failed boolean, empty boolean",
-    key=("page_id",),
-)
-OFFER_RUN_OUTCOMES = Table(
-    "offer_run_outcomes",
-    "run_id bigint, ok_pages bigint, failed_count bigint, empty_pages bigint, failed_pages array<int>",
-)
+Report = Callable[[Store, DataFrame], None]
+
+
+def fetched_between(captures: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
+    """Filter on the business day as a range of ``fetched_at``, a form that reaches the scan."""
+
+    def start_of(day: date) -> str:
+        return f"TIMESTAMP_NTZ '{datetime.combine(day, time()) - BUSINESS_UTC_OFFSET}'"
+
+    if first_day:
+        captures = captures.where(f"fetched_at >= {start_of(first_day)}")
+    if last_day:
+        captures = captures.where(f"fetched_at < {start_of(last_day + timedelta(days=1))}")
+    return captures
 
 
 @dataclass(frozen=True)
 class Load:
     """How one kind of capture reaches its table.
 
-    ``read`` takes the captures and the ``lookups`` and gives readings. ``merge`` commits the good ones to
-    the table. ``provenance`` declares the columns by which a last-wins table ranks rival rows; they are
-    stored, so captures may arrive in any order. ``report`` writes what an operator should hear of the run.
+    ``read`` takes the captures, the ``lookups`` and, for pages, their ``layout``, and gives readings.
+    ``merge`` commits the good ones to the table. A last-wins table stores where each row came from, so
+    captures may arrive in any order. ``reports`` write what an operator should hear of the runs.
     """
 
     captures: Table
@@ -60,12 +63,16 @@ class Load:
     rejects: quarantine.RejectSource
     endpoint: str | None = None
     lookups: tuple[Table, ...] = ()
-    provenance: str | None = None
-    report: Callable[[Store, DataFrame], None] | None = None
+    layout: PageLayout | None = None
+    reports: tuple[Report, ...] = ()
 
     @property
     def target(self) -> Table:
-        return self.history.ordered_by(self.provenance) if self.provenance else self.history
+        return self.history.written
+
+    def with_layout(self, layout: PageLayout) -> Load:
+        """This load for other page markers. A load that reads no pages stays as it is."""
+        return replace(self, layout=layout) if self.layout else self
 
     def inputs(self, spark: SparkSession, data_dir: str) -> list[Table]:
         history = [self.history] if has_table(spark, data_dir, self.history) else []
@@ -81,7 +88,7 @@ class Load:
     def readings(self, captures: DataFrame, data_dir: str) -> DataFrame:
         """The readings of a scan or micro-batch of captures, with lookups from ``data_dir``."""
         lookups = [read_table(captures.sparkSession, data_dir, table) for table in self.lookups]
-        return self.read(spread(captures), *lookups)
+        return self.read(spread(captures), *lookups, *filter(None, [self.layout]))
 
     def all_readings(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return self.readings(self.scan(spark, data_dir), data_dir)
@@ -95,40 +102,28 @@ class Load:
         """Merge, quarantine and report cached readings. Doing so twice changes nothing."""
         # Counting fills the cache, so that the writers don't each set out to parse the captures.
         concurrently(store.spark, readings.count, partial(self.seed, store, data_dir))
-        others = [partial(write, store, readings) for write in (self.rejects.quarantine, self.report) if write]
+        others = [partial(write, store, readings) for write in (self.rejects.quarantine, *self.reports)]
         concurrently(store.spark, partial(self.merge, store[self.target], accepted(readings)), *others)
 
     def result(self, store: Store) -> DataFrame:
         return store[self.history].read()
 
-    def run(self, spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-        """Load all captures in ``data_dir``, and return the whole table as read back."""
+    def run(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None = None,
+        first_day: date | None = None,
+        last_day: date | None = None,
+    ) -> DataFrame:
+        """Load the captures of some days, or all, and return the whole table as read back."""
         self.check(spark, data_dir)
-        store = Store(spark, output_dir)
-        with cached(self.all_readings(spark, data_dir)) as readings:
+        store, captures = Store(spark, output_dir), fetched_between(self.scan(spark, data_dir), first_day, last_day)
+        with cached(self.readings(captures, data_dir)) as readings:
             self.commit(store, readings, data_dir)
         return self.result(store)
 
 
-def append_increments(ledger: StoredTable, snapshots: DataFrame) -> None:
-    """Append the increments of the snapshots that the ledger doesn't hold yet, in one commit."""
-    days = ledger.days_of(snapshots)
-    fresh = unstored_snapshots(first_snapshots(snapshots), received_during(ledger.read(), snapshots))
-    ledger.append(increments_after(ledger.read(days), fresh), days)
-
-
-def _report_failed_batches(store: Store, readings: DataFrame) -> None:
-    one_per_response = readings.where("coalesce(item_no, 1) = 1")
-    store[FAILED_SEARCH_BATCHES].replace(failed_batches(one_per_response))
-
-
-def _report_page_outcomes(store: Store, readings: DataFrame) -> None:
-    """A run's pages may come in several batches, so each page's state is kept and the runs are recounted."""
-    states = store[OFFER_PAGE_STATES]
-    states.append_new(offer_page_states(readings))
-    store[OFFER_RUN_OUTCOMES].replace(run_outcomes(states.read()))
-
-
 ADS = Load(
     captures=schemas.API_RESPONSES,
     endpoint="ad_stats",
@@ -141,16 +136,14 @@ SEARCH = Load(
     captures=schemas.API_RESPONSES,
     endpoint="search_texts",
     history=schemas.SEARCH_HISTORY,
-    provenance="fetched_at timestamp_ntz, response_id bigint, item_no int",
     read=read_search_items,
     merge=StoredTable.upsert,
     rejects=quarantine.SEARCH_ITEMS,
-    report=_report_failed_batches,
+    reports=(report_search_runs,),
 )
 RATINGS = Load(
     captures=schemas.RATING_WORKBOOKS,
     history=schemas.RATING_HISTORY,
-    provenance="fetched_at timestamp_ntz, file_id bigint, row_no int",
     read=read_ratings,
     merge=StoredTable.upsert,
     rejects=quarantine.WORKBOOK_ROWS,
@@ -158,6 +151,7 @@ RATINGS = Load(
 POSITIONS = Load(
     captures=schemas.POSITION_PAGES,
     lookups=(schemas.SELLER_ALIASES, schemas.CATEGORY_TREE),
+    layout=DEFAULT_LAYOUT,
     history=schemas.POSITION_HISTORY,
     read=read_positions,
     merge=partial(StoredTable.append_new, order=ROW_ORDER),
@@ -165,42 +159,80 @@ POSITIONS = Load(
 )
 OFFERS = Load(
     captures=schemas.OFFER_PAGES,
+    layout=DEFAULT_LAYOUT,
     history=schemas.OFFER_HISTORY,
-    provenance="fetched_at timestamp_ntz, page_id bigint, row_no int",
     read=read_offers,
     merge=StoredTable.upsert,
     rejects=quarantine.OFFER_ROWS,
-    report=_report_page_outcomes,
+    reports=(report_offer_runs,),
 )
 
 LOADS = {"ads": ADS, "search": SEARCH, "ratings": RATINGS, "positions": POSITIONS, "offers": OFFERS}
 
 
 @entry_point
-def ads_ledger_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ads_ledger_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """Append polled campaign counters to the ledger as increments. A replayed poll counts once."""
-    return ADS.run(spark, data_dir, output_dir)
+    return ADS.run(spark, data_dir, output_dir, first_day, last_day)
 
 
 @entry_point
-def search_metrics_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def search_metrics_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """Upsert search reports into the daily metrics per SKU and phrase, and list the failed SKU batches."""
-    return SEARCH.run(spark, data_dir, output_dir)
+    load = replace(SEARCH, reports=(*SEARCH.reports, list_failed_batches))
+    return load.run(spark, data_dir, output_dir, first_day, last_day)
 
 
 @entry_point
-def ratings_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ratings_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
     """Upsert rating workbooks into the daily rating and review count per SKU."""
-    return RATINGS.run(spark, data_dir, output_dir)
+    return RATINGS.run(spark, data_dir, output_dir, first_day, last_day)
 
 
 @entry_point
-def positions_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def positions_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    layout: PageLayout = DEFAULT_LAYOUT,
+) -> DataFrame:
     """Append the listed categories' competitor rankings. The first row of a seller's day stays."""
-    return POSITIONS.run(spark, data_dir, output_dir)
+    return POSITIONS.with_layout(layout).run(spark, data_dir, output_dir, first_day, last_day)
 
 
 @entry_point
-def price_monitoring_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def price_monitoring_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    layout: PageLayout = DEFAULT_LAYOUT,
+) -> DataFrame:
     """Upsert offer pages into the daily prices and co-financing, and count each run's failed pages."""
-    return OFFERS.run(spark, data_dir, output_dir)
+    return OFFERS.with_layout(layout).run(spark, data_dir, output_dir, first_day, last_day)

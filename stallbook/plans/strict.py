@@ -13,6 +13,7 @@ from stallbook.plans.loads import OFFERS, POSITIONS
 from stallbook.runtime import cut_lineage
 from stallbook.schemas import OFFER_HISTORY, POSITION_HISTORY, Table
 from stallbook.sinks.store import Store
+from stallbook.sources.layout import DEFAULT_LAYOUT, PageLayout
 from stallbook.sources.offer_pages import PRICE_ERRORS
 from stallbook.sources.position_pages import ROW_ORDER
 
@@ -37,19 +38,21 @@ def _rows_before(store: Store, readings: DataFrame, fatal: Column, history: Tabl
 
 @entry_point
 def positions_until_first_error(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, layout: PageLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """The competitor rows that come before their page's first bad row, the first of each key."""
-    readings = POSITIONS.all_readings(spark, data_dir).where("category IS NOT NULL")
+    readings = POSITIONS.with_layout(layout).all_readings(spark, data_dir).where("category IS NOT NULL")
     store = Store(spark, output_dir)
     kept = _rows_before(store, readings, F.isnotnull("error"), POSITION_HISTORY, POSITION_PAGE_STOPS)
     return first_per_key(kept, POSITION_HISTORY.key, ROW_ORDER).drop(*ROW_ORDER)
 
 
 @entry_point
-def offers_until_first_error(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def offers_until_first_error(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, layout: PageLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """The offers that come before their page's first row without usable prices, the last of each key."""
-    readings = OFFERS.all_readings(spark, data_dir)
+    readings = OFFERS.with_layout(layout).all_readings(spark, data_dir)
     store = Store(spark, output_dir)
     kept = _rows_before(store, readings, F.col("error").isin(*PRICE_ERRORS), OFFER_HISTORY, OFFER_PAGE_STOPS)
     return last_per_key(kept, OFFER_HISTORY.key, ROW_ORDER).drop(*ROW_ORDER)

@@ -12,7 +12,8 @@ class Table:
 
     ``key`` identifies a row. ``order`` ranks rival rows of one key, oldest first. ``partition`` names the
     date column by which a written copy is divided into folders. A ``shared`` table is one to which
-    several jobs append at the same time, each under keys of its own.
+    several jobs append at the same time, each under keys of its own. ``provenance`` declares further
+    columns that only a written copy has, and by which it ranks rival rows.
     """
 
     name: str
@@ -22,6 +23,7 @@ class Table:
     partition: str | None = None
     file_format: str = "parquet"
     shared: bool = False
+    provenance: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -33,7 +35,12 @@ class Table:
 
     def ordered_by(self, ddl: str) -> Table:
         """This table with extra columns that record where each row came from and rank rival rows."""
-        return replace(self, ddl=f"{self.ddl}, {ddl}", order=tuple(Table(self.name, ddl).columns))
+        return replace(self, ddl=f"{self.ddl}, {ddl}", order=tuple(Table(self.name, ddl).columns), provenance=None)
+
+    @property
+    def written(self) -> Table:
+        """This table with its ``provenance``, as it lies in the files."""
+        return self.ordered_by(self.provenance) if self.provenance else self
 
 
 # Raw captures. fetched_at is UTC. Rows that are equal in the key are copies of each other.
@@ -82,12 +89,14 @@ SEARCH_HISTORY = Table(
     "orders bigint, visibility_in_search double",
     key=("sku", "keyword", "day"),
     partition="day",
+    provenance="fetched_at timestamp_ntz, response_id bigint, item_no int",
 )
 RATING_HISTORY = Table(
     "rating_history",
     "sku string, reviews_qty bigint, rating double, day date",
     key=("day", "sku"),
     partition="day",
+    provenance="fetched_at timestamp_ntz, file_id bigint, row_no int",
 )
 POSITION_HISTORY = Table(
     "position_history",
@@ -100,7 +109,11 @@ OFFER_HISTORY = Table(
     "sku_seller string, my_price bigint, price_in_display bigint, cofinancing double, day date, link string",
     key=("sku_seller", "day"),
     partition="day",
+    provenance="fetched_at timestamp_ntz, page_id bigint, row_no int",
 )
 
+# Daily metrics of rarely typed phrases. No load writes it.
+SEARCH_TAIL = Table("search_tail", SEARCH_HISTORY.ddl, key=SEARCH_HISTORY.key)
+
 AD_MEASURES = ("views", "clicks", "spent", "baskets", "orders", "revenue")
 SEARCH_METRICS = ("frequency", "rank", "clicks", "baskets", "orders", "visibility_in_search")

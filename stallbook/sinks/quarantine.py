@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.clock import business_day
-from stallbook.operators.validation import NO_ITEMS
+from stallbook.operators.validation import NO_ITEMS, first_that_applies
 from stallbook.schemas import Table
 from stallbook.sinks.store import Store
+from stallbook.sources.position_pages import UNNAMED_CATEGORY
 
 # place is the item's or row's number in its capture, and 0 where the whole capture is rejected.
 QUARANTINE = Table(
@@ -23,6 +24,8 @@ QUARANTINE = Table(
 
 # An unusable response has this source, whichever reader met it.
 RESPONSE_SOURCE = "response_file_scan"
+# A sound ranking row whose category has no name is rejected by the load, not by the reader.
+CATEGORY_SOURCE = "positions_load"
 
 
 @dataclass(frozen=True)
@@ -35,8 +38,10 @@ class RejectSource:
 
     def rejects(self, readings: DataFrame) -> DataFrame:
         bad = readings.where(f"error <> '{NO_ITEMS}'")
+        sources = {RESPONSE_SOURCE: f"{self.place} IS NULL", CATEGORY_SOURCE: f"error = '{UNNAMED_CATEGORY}'"}
+        sources[self.name] = "true"
         return bad.withColumn("fetch_day", business_day(F.col("fetched_at"))).selectExpr(
-            f"if({self.place} IS NULL, '{RESPONSE_SOURCE}', '{self.name}') AS source",
+            f"{first_that_applies(sources)} AS source",
             f"{self.capture_id} AS capture_id",
             f"coalesce({self.place}, 0) AS place",
             "error AS reason",
@@ -51,11 +56,15 @@ class RejectSource:
 AD_SNAPSHOTS = RejectSource("ad_snapshot_extract", "response_id", "item_no")
 SEARCH_ITEMS = RejectSource("search_item_extract", "response_id", "item_no")
 PRICE_ITEMS = RejectSource("price_item_extract", "response_id", "item_no")
-PRICE_UPDATES = RejectSource("price_update_outbox", "response_id", "item_no")
 WORKBOOK_ROWS = RejectSource("workbook_row_scan", "file_id", "row_no")
 POSITION_ROWS = RejectSource("position_row_parse", "page_id", "row_no")
 OFFER_ROWS = RejectSource("offer_price_parse", "page_id", "row_no")
 
+# What single jobs reject by rules of their own.
+PRICE_UPDATES = RejectSource("price_update_outbox", "response_id", "item_no")
+STREAMED_PRICE_ITEMS = RejectSource("stream_price_change_alerts", "response_id", "item_no")
+LATE_POLLS = RejectSource("stream_ad_deltas", "response_id", "item_no")
+
 
 def unusable_responses(classified: DataFrame) -> DataFrame:
     """The rejects among responses whose items no reader checks."""

@@ -1,8 +1,12 @@
 """Written tables. Every write goes to a new numbered folder and counts once Spark marks it ``_SUCCESS``::
 
-    search_history/commit=000001-all/day=2025-03-08/...     the whole table
-    search_history/commit=000002-days/day=2025-03-09/...    replaces the days that it holds
-    search_history/commit=000003-rows/day=2025-03-09/...    adds rows
+    search_history/commit=000001-all/day=2025-03-08/...                      the whole table
+    search_history/commit=000002-days-20250309-20250309/day=2025-03-09/...   replaces the days that it holds
+    search_history/commit=000003-rows-20250309-20250310/day=2025-03-09/...   adds rows
+
+A name tells the first and last day where the writer knew them, so a reader opens only the commits of its
+days. Added rows may be rivals of stored ones, which is settled on reading. A day that has gathered many
+commits is folded into one.
 
 Overwriting Parquet in place deletes a day before its replacement is there, so a job that dies in between
 loses stored rows. Here a failed write leaves a folder that readers ignore, and a job can read the days it
@@ -15,14 +19,16 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Collection, Iterator, Sequence
-from datetime import date
+from collections import defaultdict
+from collections.abc import Collection, Sequence
+from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.folders import Folder
 from stallbook.operators import keyed
-from stallbook.runtime import leaves_cores_idle, scratch_folder, spread
+from stallbook.runtime import cached, leaves_cores_idle, scratch_folder, spread
 from stallbook.schemas import Table
 
 # Some days of a table, or None for any.
@@ -30,10 +36,12 @@ Days = Collection[date] | None
 
 # Rows of up to this many days are written by the tasks that hold them, without another shuffle.
 FEW_DAYS = 4
+# A day is folded into one commit once it lies in more than this many.
+MAX_COMMITS_PER_DAY = 32
 
 _log = logging.getLogger(__name__)
 
-_COMMIT = re.compile(r"commit=(\d+)-(all|days|rows)(-\w+)?")
+_COMMIT = re.compile(r"commit=(\d+)-(all|days|rows)(?:-(\d{8})-(\d{8}))?(?:-\w+)?")
 
 # Options under which text files give back exactly what was written: line feeds, outer spaces, microseconds,
 # and an empty string (two quotes in CSV) as something other than null.
@@ -50,6 +58,20 @@ def days_in(rows: DataFrame, column: str = "day") -> list[date]:
     return sorted(day for (day,) in rows.select(column).distinct().collect())
 
 
+class _Commit(NamedTuple):
+    number: int
+    kind: str
+    name: str
+    first: str | None
+    last: str | None
+
+    def possible_days(self) -> set[str] | None:
+        if not self.first:
+            return None
+        first, last = (date(int(day[:4]), int(day[4:6]), int(day[6:])) for day in (self.first, self.last))
+        return {str(first + timedelta(days=ahead)) for ahead in range((last - first).days + 1)}
+
+
 class StoredTable:
     """One table's folder of commits."""
 
@@ -58,50 +80,79 @@ class StoredTable:
         self.table = table
         self.folder = Folder(spark, f"{root.rstrip('/')}/{table.name}")
 
-    def _commits(self) -> list[tuple[int, str, str]]:
-        """The number, kind and name of every commit, finished or not, newest first."""
+    def _commits(self) -> list[_Commit]:
+        """Every commit, finished or not, newest first."""
         matches = filter(None, map(_COMMIT.fullmatch, self.folder.names()))
-        return sorted(((int(match[1]), match[2], match[0]) for match in matches), reverse=True)
+        return sorted((_Commit(int(match[1]), *match.group(2, 0, 3, 4)) for match in matches), reverse=True)
 
-    def _finished_commits(self) -> Iterator[tuple[str, str]]:
-        return ((kind, name) for _, kind, name in self._commits() if self.folder.has(f"{name}/_SUCCESS"))
+    def _is_finished(self, commit: _Commit) -> bool:
+        return self.folder.has(f"{commit.name}/_SUCCESS")
 
-    def _parts(self, commit: str) -> list[str]:
+    def _folders(self, commit: _Commit) -> dict[str, str]:
+        """A commit's folder for each day. An unpartitioned table counts as a single day without a name."""
+        path, prefix = f"{self.folder.path}/{commit.name}/", f"{self.table.partition}="
         if not self.table.partition:
-            return [""]
-        return [name for name in self.folder.names(commit) if name.startswith(f"{self.table.partition}=")]
+            return {"": path}
+        names = (name for name in self.folder.names(commit.name) if name.startswith(prefix))
+        return {name.removeprefix(prefix): path + name for name in names}
+
+    def version(self) -> int:
+        """The number of the last finished commit, or 0."""
+        return next((commit.number for commit in filter(self._is_finished, self._commits())), 0)
 
     def exists(self) -> bool:
-        return any(self._finished_commits())
+        return self.version() > 0
+
+    def _live_by_day(self, days: Days) -> dict[str, list[str]]:
+        wanted = None if days is None or not self.table.partition else set(map(str, days))
+        live, replaced = defaultdict(list), set()
+
+        def still_open(some: Collection[str]) -> set[str]:
+            return {day for day in some if wanted is None or day in wanted} - replaced
+
+        for commit in self._commits():
+            if (commit.first and not still_open(commit.possible_days())) or not self._is_finished(commit):
+                continue
+            folders = self._folders(commit)
+            for day in (held := still_open(folders)):
+                live[day].append(folders[day])
+            if commit.kind == "days":
+                replaced |= held
+            if commit.kind == "all" or replaced == wanted:
+                break
+        return dict(sorted(live.items()))
 
     def live_folders(self, days: Days = None) -> list[str]:
-        """The folders whose files make up the table, or some days of it, for any reader of the format."""
-        wanted = None if days is None else {f"{self.table.partition}={day}" for day in days}
-        live, replaced = [], set()
-        for kind, name in self._finished_commits():
-            parts = {part for part in self._parts(name) if wanted is None or part in wanted} - replaced
-            live += [f"{self.folder.path}/{name}/{part}" for part in sorted(parts)]
-            if kind == "days":
-                replaced |= parts
-            if kind == "all" or replaced == wanted:
-                break
-        return live
+        """The folders whose files make up the table, or some days of it, for any reader of the format.
+
+        After ``add_versions`` they hold rival rows too, until the table is compacted.
+        """
+        return [folder for folders in self._live_by_day(days).values() for folder in folders]
 
     def superseded_folders(self) -> list[str]:
         """The folders of finished commits that no new reader will open."""
-        finished = [name for _, name in self._finished_commits()]
-        written = {f"{self.folder.path}/{name}/{part}" for name in finished for part in self._parts(name)}
+        finished = filter(self._is_finished, self._commits())
+        written = {path for commit in finished for path in self._folders(commit).values()}
         return sorted(written - set(self.live_folders()))
 
-    def read(self, days: Days = None) -> DataFrame:
-        """The table, or some days of it, as of now. Later writes don't show in the result."""
-        table, folders = self.table, self.live_folders(days)
+    def _scan(self, folders: list[str]) -> DataFrame:
+        table = self.table.written
         if not folders:
             nulls = (f"CAST(NULL AS {data_type}) AS {name}" for name, data_type in table.types.items())
             return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
         reader = self.spark.read.options(basePath=self.folder.path, **_READ_OPTIONS.get(table.file_format, {}))
         return reader.load(folders, table.file_format, table.ddl).selectExpr(*table.columns)
 
+    def read(self, days: Days = None) -> DataFrame:
+        """The table, or some days of it, as of now. Later writes don't show in the result."""
+        table, settled, contested = self.table.written, [], []
+        for folders in self._live_by_day(days).values():
+            (contested if table.order and len(folders) > 1 else settled).extend(folders)
+        rows = self._scan(settled)
+        if contested:
+            rows = rows.union(keyed.last_per_key(self._scan(contested), table.key, table.order))
+        return rows.selectExpr(*self.table.columns)
+
     def days_of(self, batch: DataFrame) -> Days:
         """The days on which ``batch`` can meet stored rows. This evaluates ``batch``, so cache it."""
         return days_in(batch, self.table.partition) if self.table.partition and self.exists() else None
@@ -116,15 +167,17 @@ class StoredTable:
             return rows.hint("rebalance", self.table.partition)
         return rows
 
-    def _commit(self, rows: DataFrame, kind: str) -> None:
+    def _commit(self, rows: DataFrame, kind: str, days: Days = None) -> None:
         table = self.table
-        number = max((number for number, _, _ in self._commits()), default=0) + 1
-        name = f"commit={number:06d}-{kind}" + (f"-{uuid.uuid4().hex[:12]}" if table.shared else "")
+        name = [f"commit={max((commit.number for commit in self._commits()), default=0) + 1:06d}", kind]
+        if days and table.partition and max(days) - min(days) < timedelta(days=366):
+            name += [str(day).replace("-", "") for day in (min(days), max(days))]
+        if table.shared:
+            name.append(uuid.uuid4().hex[:12])
+        path = f"{self.folder.path}/{'-'.join(name)}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.options(**_WRITE_OPTIONS.get(table.file_format, {})).save(
-            f"{self.folder.path}/{name}", table.file_format, "error", table.partition
-        )
-        _log.info("Wrote %s/%s", self.folder.path, name)
+        writer.save(path, table.file_format, "error", table.partition, **_WRITE_OPTIONS.get(table.file_format, {}))
+        _log.info("Wrote %s", path)
 
     def replace(self, rows: DataFrame) -> None:
         self._commit(self._arranged(rows), "all")
@@ -132,12 +185,33 @@ class StoredTable:
     def replace_days(self, rows: DataFrame, days: Days = None) -> None:
         """Replace the days that occur in ``rows``. An unpartitioned table counts as a single day.
 
-        Here and in ``append``, naming the ``days`` of the rows can save a shuffle.
+        Here and in ``append``, ``days`` must hold all days of the rows. Naming them can save a shuffle.
         """
-        self._commit(self._arranged(rows, days), "days" if self.table.partition else "all")
+        self._commit(self._arranged(rows, days), "days" if self.table.partition else "all", days)
 
     def append(self, rows: DataFrame, days: Days = None) -> None:
-        self._commit(self._arranged(rows, days), "rows")
+        self._commit(self._arranged(rows, days), "rows", days)
+        # Folding a shared table could hide what another job is appending at that moment.
+        if not self.table.shared:
+            self._fold(days)
+
+    def _fold(self, days: Days) -> None:
+        scattered = [day for day, folders in self._live_by_day(days).items() if len(folders) > MAX_COMMITS_PER_DAY]
+        if scattered:
+            days, whole = list(map(date.fromisoformat, filter(None, scattered))), self._with_provenance()
+            whole.replace_days(whole.read(days).hint("rebalance"), days)
+
+    def _with_provenance(self) -> StoredTable:
+        return StoredTable(self.spark, self.folder.path.removesuffix(self.table.name), self.table.written)
+
+    def append_if_any(self, rows: DataFrame, days: Days = None) -> None:
+        """Like ``append``, but a replayed or empty batch leaves no commit behind."""
+        if not self.exists():
+            self.append(rows, days)
+            return
+        with cached(rows):
+            if rows.count():
+                self.append(rows, days)
 
     def seed(self, history: DataFrame) -> None:
         """Start the table as a copy of the scan ``history``, unless it has been started."""
@@ -154,16 +228,23 @@ class StoredTable:
             merged = keyed.upsert(self.read(days), batch.selectExpr(*table.columns), table.key, table.order)
             self.replace_days(merged, days)
 
+    def add_versions(self, batch: DataFrame) -> None:
+        """Like ``upsert``, at a cost that follows the batch: its winners are appended, and readers pick the last."""
+        table, days = self.table, self.days_of(batch)
+        if days or (days is None and not batch.isEmpty()):
+            self.append(keyed.last_per_key(batch.selectExpr(*table.columns), table.key, table.order), days)
+
     def append_new(self, batch: DataFrame, order: Sequence[str] = ()) -> None:
         """Append the first row, by ``order``, of each key that isn't stored. Stored rows never change."""
         table, days = self.table, self.days_of(batch)
         if days != []:
             unseen = keyed.unseen_rows(self.read(days), batch.selectExpr(*table.columns, *order), table.key, order)
-            self.append(unseen)
+            self.append_if_any(unseen, days)
 
     def compact(self) -> None:
-        """Rewrite the table as one commit, after a stream has left many small ones."""
-        self.replace(self.read())
+        """Rewrite the table as one commit without rival rows, for readers that know only the file format."""
+        whole = self._with_provenance()
+        whole.replace(whole.read())
 
 
 class Store:

@@ -1,14 +1,13 @@
 """Campaign increments as a streaming DataFrame, for sinks that can't be read back, such as a message queue.
 
 The counters live in Spark's state store, so a micro-batch costs the same however long the ledger is. The
-price is a watermark: polls behind it are left to the batch load or the late repair.
+price is a watermark: a poll behind it goes to the quarantine as 'too_late', for the late repair to take up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import date
-from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,32 +19,29 @@ from stallbook.catalog import entry_point
 from stallbook.functions.clock import as_instant, as_utc_time
 from stallbook.operators.increments import SERIES
 from stallbook.operators.validation import accepted
-from stallbook.runtime import cached
+from stallbook.runtime import cached, concurrently, session_settings
 from stallbook.schemas import AD_LEDGER, AD_MEASURES, API_RESPONSES, Table
+from stallbook.sinks.quarantine import AD_SNAPSHOTS, LATE_POLLS, QUARANTINE
 from stallbook.sinks.store import Store
 from stallbook.sources.ad_stats import read_ad_snapshots
 from stallbook.sources.responses import ITEM_ORDER, of_endpoints
 from stallbook.sources.tables import read_table
-from stallbook.streaming.runner import LATENESS, replay_with_state, start_query
+from stallbook.streaming.runner import replay, start_query
 
 AD_DELTAS = Table("ad_deltas", AD_LEDGER.ddl, key=(*SERIES, "api_received_at"), partition="day")
 
+# How long the state waits for a poll by default. Captures are known to land up to 30 hours late.
+LATENESS = "48 hours"
+
 _MONEY = ("spent", "revenue")
 _DAY_IN_MILLISECONDS = 86_400_000
 
 
-def drop_replays(snapshots: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Watermark a stream of good snapshots, and drop those that repeat an earlier one exactly."""
-    timed = snapshots.withColumn("event_time", as_instant(F.col("api_received_at")))
-    identity = [*AD_LEDGER.columns, *ITEM_ORDER]
-    return timed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(identity)
-
-
 def ad_deltas(snapshots: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Each snapshot's counters minus those of the previous one of its campaign and day.
+    """Each snapshot's counters minus all that its campaign has gained that day, as in the ledger load.
 
-    A poll no newer than the state is skipped, which loses nothing of the total since counters are
-    cumulative. State is dropped once the watermark is a day past the series' last poll.
+    So a late poll has its increment too, which the next poll makes up for. A snapshot whose second the state
+    knows already comes out with null measures. State is dropped a day after the watermark passes its last poll.
     """
 
     # Defined here, so that it is sent by value and executors don't need the package installed.
@@ -53,25 +49,29 @@ def ad_deltas(snapshots: DataFrame, lateness: str = LATENESS) -> DataFrame:
         if state.hasTimedOut:
             state.remove()
             return
-        last_received, last_counters = state.get if state.exists else (float("-inf"), [0] * len(AD_MEASURES))
-        rows = []
+        seconds, totals = state.get if state.exists else ([], [0] * len(AD_MEASURES))
+        known, gains = set(seconds), {}
         for received, _, _, _, *counters in sorted(poll.tolist() for frame in frames for poll in frame["poll"]):
-            if received > last_received:
-                rows.append((*key, received, [now - then for now, then in zip(counters, last_counters)]))
-                last_received, last_counters = received, counters
-        state.update((last_received, last_counters))
-        state.setTimeoutTimestamp(max(last_received, state.getCurrentWatermarkMs()) + _DAY_IN_MILLISECONDS)
-        yield pd.DataFrame(rows, columns=[*SERIES, "received", "gains"])
+            if received in known:
+                gains.setdefault(received, None)
+            else:
+                known.add(received)
+                gains[received], totals = [now - then for now, then in zip(counters, totals)], counters
+        state.update((sorted(known), totals))
+        state.setTimeoutTimestamp(max(*known, state.getCurrentWatermarkMs()) + _DAY_IN_MILLISECONDS)
+        yield pd.DataFrame([(*key, *poll) for poll in gains.items()], columns=[*SERIES, "received", "gains"])
 
     # Python is charged per column and group, so a poll crosses as one array of whole numbers that sorts by
     # arrival: its second, its exact time, its place, and then its counters, money in kopecks.
     arrival = [F.unix_millis("event_time"), F.unix_micros(as_instant(F.col("fetched_at"))), "response_id", "item_no"]
     counters = [F.expr(f"bigint({name} * 100)") if name in _MONEY else name for name in AD_MEASURES]
-    polls = drop_replays(snapshots, lateness).select(*SERIES, "event_time", F.array(*arrival, *counters).alias("poll"))
+    timed = snapshots.withColumn("event_time", as_instant(F.col("api_received_at")))
+    poll = F.array(*arrival, *counters).alias("poll")
+    polls = timed.withWatermark("event_time", lateness).select(*SERIES, "event_time", poll)
     gains = polls.groupBy(*SERIES).applyInPandasWithState(
         advance,
         outputStructType="day date, campaign_id bigint, received bigint, gains array<bigint>",
-        stateStructType="received bigint, counters array<bigint>",
+        stateStructType="seconds array<bigint>, totals array<bigint>",
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
@@ -83,20 +83,50 @@ def ad_deltas(snapshots: DataFrame, lateness: str = LATENESS) -> DataFrame:
     return gains.withColumns(unpacked).select(*AD_LEDGER.columns)
 
 
-def start_ad_deltas(responses: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def start_ad_deltas(
+    responses: DataFrame, store: Store, every: str | None = None, lateness: str = LATENESS
+) -> StreamingQuery:
+    """Append the increments. Every snapshot ends as one of them, as a repeat of one, or in the quarantine.
+
+    Spark drops rows behind the watermark without a trace. So the readings also bypass the state, and those
+    that it gave no answer for are the ones that came too late.
+    """
+
     def commit(batch: DataFrame) -> None:
         with cached(batch):
-            store[AD_DELTAS].append_new(batch)
+            batch.count()
+            answers, read = batch.where("response_id IS NULL"), batch.where("response_id IS NOT NULL")
+            late = accepted(read).join(answers, list(AD_DELTAS.key), "left_anti").withColumn("error", F.lit("too_late"))
+            concurrently(
+                store.spark,
+                lambda: store[AD_DELTAS].append_new(answers.where("views IS NOT NULL")),
+                lambda: store[QUARANTINE].append_new(AD_SNAPSHOTS.rejects(read).union(LATE_POLLS.rejects(late))),
+            )
 
-    return start_query(ad_deltas(accepted(read_ad_snapshots(responses))), store, AD_DELTAS.name, commit, every)
+    readings = read_ad_snapshots(responses)
+    bypassing = readings.select(*AD_DELTAS.key, *ITEM_ORDER, "error")
+    rows = ad_deltas(accepted(readings), lateness).unionByName(bypassing, allowMissingColumns=True)
+    return start_query(rows, store, AD_DELTAS.name, commit, every)
 
 
 @entry_point
-def stream_ad_deltas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_ad_deltas(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    arrival: str = "fetched_at",
+    lateness: str = LATENESS,
+) -> DataFrame:
     """Emit campaign increments from counters kept in Spark's state store, without reading a ledger."""
     store = Store(spark, output_dir)
     polls = of_endpoints(read_table(spark, data_dir, API_RESPONSES), "ad_stats")
-    inbox = f"{store.root}/_inbox/{AD_DELTAS.name}"
-    start = partial(start_ad_deltas, store=store)
-    replay_with_state(polls, API_RESPONSES, inbox, start, min_partitions=spark.sparkContext.defaultParallelism)
+    # Spark fixes the number of state partitions at the first start, and each commits files with every batch.
+    partitions = str(max(polls.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism))
+
+    def start(responses: DataFrame) -> StreamingQuery:
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            return start_ad_deltas(responses, store, lateness=lateness)
+
+    replay(polls, API_RESPONSES, arrival, f"{store.root}/_inbox/{AD_DELTAS.name}", start)
     return store[AD_DELTAS].read()

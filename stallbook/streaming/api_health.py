@@ -56,8 +56,9 @@ def start_api_health(responses: DataFrame, store: Store, every: str | None = Non
 
     def commit(batch: DataFrame) -> None:
         log, days = store[REQUEST_LOG], days_in(batch, "utc_day")
-        log.append(unseen_rows(log.read(days), batch, REQUEST_LOG.key, order=()), days)
-        store[HOURLY_REQUESTS].replace_days(hourly_counts(log.read(days)), days)
+        if days:
+            log.append_if_any(unseen_rows(log.read(days), batch, REQUEST_LOG.key, order=()), days)
+            store[HOURLY_REQUESTS].replace_days(hourly_counts(log.read(days)), days)
 
     entries = responses.withColumns(
         {"hour_start": truncate_time(F.col("fetched_at"), "hour"), "utc_day": F.to_date("fetched_at")}

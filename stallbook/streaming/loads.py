@@ -1,6 +1,6 @@
 """The loads as streams.
 
-Their state is the written table itself. Each micro-batch is merged by key in one commit, so a repeated
+Their state is the written table itself. Each micro-batch adds one commit of its own size, a repeated
 batch changes nothing, and no watermark decides that a capture is too late.
 """
 
@@ -13,33 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.catalog import entry_point
-from stallbook.operators.increments import received_during, unstored_snapshots
 from stallbook.plans.loads import ADS, OFFERS, POSITIONS, RATINGS, SEARCH, Load
 from stallbook.runtime import cached
 from stallbook.schemas import AD_LEDGER, RATING_HISTORY, Table
+from stallbook.sinks.ledger import append_snapshots
 from stallbook.sinks.store import Store, StoredTable
-from stallbook.sources.ad_stats import first_snapshots
+from stallbook.sources.layout import DEFAULT_LAYOUT, PageLayout
 from stallbook.streaming.runner import replay, start_query
 
 AD_INCREMENTS = replace(AD_LEDGER, name="ad_increments")
 AD_SNAPSHOTS = replace(AD_LEDGER, name="ad_snapshots")
-LATEST_RATINGS = Table("latest_ratings", RATING_HISTORY.ddl, key=("sku",))
-
-
-def _append_unseen_snapshots(table: StoredTable, snapshots: DataFrame) -> None:
-    firsts = first_snapshots(snapshots, order=("response_id", "item_no"))
-    table.append(unstored_snapshots(firsts, received_during(table.read(), snapshots)))
-
+LATEST_RATINGS = Table("latest_ratings", RATING_HISTORY.ddl, key=("sku",), provenance=RATING_HISTORY.provenance)
 
 STREAMS = {
     "ads": ADS,
-    # A request's attempts can fall into different micro-batches, so none of them can say that it failed.
-    "search": replace(SEARCH, report=None),
-    "ratings": RATINGS,
+    "search": replace(SEARCH, merge=StoredTable.add_versions),
+    "ratings": replace(RATINGS, merge=StoredTable.add_versions),
     "positions": POSITIONS,
-    "offers": OFFERS,
-    "ad_snapshots": replace(ADS, history=AD_SNAPSHOTS, merge=_append_unseen_snapshots),
-    "latest_ratings": replace(RATINGS, history=LATEST_RATINGS),
+    "offers": replace(OFFERS, merge=StoredTable.add_versions),
+    "ad_snapshots": replace(ADS, history=AD_SNAPSHOTS, merge=append_snapshots),
+    "latest_ratings": replace(RATINGS, history=LATEST_RATINGS, merge=StoredTable.add_versions),
 }
 
 
@@ -55,7 +48,8 @@ def start_load(
     return start_query(captures, store, load.history.name, commit, every)
 
 
-def _replay_load(load: Load, store: Store, data_dir: str, arrival: str) -> DataFrame:
+def replay_load(load: Load, store: Store, data_dir: str, arrival: str) -> DataFrame:
+    """Stream a folder's archived captures into a load's table in order of ``arrival``, and read it back."""
     start = partial(start_load, load, store=store, data_dir=data_dir)
     inbox = f"{store.root}/_inbox/{load.history.name}"
     replay(load.scan(store.spark, data_dir), load.captures, arrival, inbox, start)
@@ -66,37 +60,41 @@ def _replay_load(load: Load, store: Store, data_dir: str, arrival: str) -> DataF
 def stream_ad_increments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build a new ledger of increments as polls arrive. Its sums carry the counters across restarts."""
     from_scratch = replace(STREAMS["ads"], history=AD_INCREMENTS)
-    return _replay_load(from_scratch, Store(spark, output_dir), data_dir, "fetched_at")
+    return replay_load(from_scratch, Store(spark, output_dir), data_dir, "fetched_at")
 
 
 @entry_point
 def stream_ad_replay_filter(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pass each campaign snapshot on once, still cumulative, however often or late it is delivered."""
     store = Store(spark, output_dir)
-    return _replay_load(STREAMS["ad_snapshots"], store, data_dir, "response_id")
+    return replay_load(STREAMS["ad_snapshots"], store, data_dir, "response_id")
 
 
 @entry_point
 def stream_search_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert search reports as they land. An older report that lands later doesn't win."""
-    return _replay_load(STREAMS["search"], Store(spark, output_dir), data_dir, "response_id")
+    return replay_load(STREAMS["search"], Store(spark, output_dir), data_dir, "response_id")
 
 
 @entry_point
-def stream_price_monitoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_price_monitoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, layout: PageLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Keep offer prices, and each run's counts of good and failed pages, current as pages land."""
-    return _replay_load(STREAMS["offers"], Store(spark, output_dir), data_dir, "page_id")
+    return replay_load(STREAMS["offers"].with_layout(layout), Store(spark, output_dir), data_dir, "page_id")
 
 
 @entry_point
-def stream_positions_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_positions_append(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, layout: PageLayout = DEFAULT_LAYOUT
+) -> DataFrame:
     """Append competitor rows as ranking pages arrive, never changing a stored one."""
-    return _replay_load(STREAMS["positions"], Store(spark, output_dir), data_dir, "fetched_at")
+    return replay_load(STREAMS["positions"].with_layout(layout), Store(spark, output_dir), data_dir, "fetched_at")
 
 
 @entry_point
 def stream_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each SKU's latest rating and review count current as workbooks land, with the file behind it."""
     load, store = STREAMS["latest_ratings"], Store(spark, output_dir)
-    _replay_load(load, store, data_dir, "file_id")
+    replay_load(load, store, data_dir, "file_id")
     return store[load.target].read().select(*LATEST_RATINGS.columns, "file_id")

@@ -1,7 +1,12 @@
-"""Alerts on prices that re-submitting changed, raised as soon as both readings have arrived."""
+"""Alerts on prices that re-submitting changed, raised as soon as both readings have arrived.
+
+Readings wait for their partners in a written table and not in a stream-stream join, whose watermark would
+drop late pages. A batch opens only the days around its own, so no page is ever too late.
+"""
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +14,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.catalog import entry_point
-from stallbook.functions.clock import as_instant
+from stallbook.operators.keyed import sharing_values
 from stallbook.operators.validation import accepted
+from stallbook.runtime import cached, concurrently, spread
 from stallbook.schemas import API_RESPONSES, Table
-from stallbook.sinks.store import Store
+from stallbook.sinks.quarantine import STREAMED_PRICE_ITEMS
+from stallbook.sinks.store import Store, days_in
 from stallbook.sources.price_items import explode_price_pages, price_pages
 from stallbook.sources.responses import PRICE_ENDPOINTS, of_endpoints
 from stallbook.sources.tables import read_table
-from stallbook.streaming.runner import LATENESS, replay_with_state, start_query
-
-# Readings over 24 hours apart don't belong to one re-submission. Each side goes half of the way, because
-# Spark would add a whole day by the calendar of the session's zone, where it can be 23 or 25 hours long.
-_HALF_GAP = "INTERVAL 12 HOURS"
+from stallbook.streaming.runner import replay, start_query
 
+PRICE_READINGS = Table(
+    "price_readings",
+    "run_id bigint, offer_id string, product_id bigint, min_price decimal(18,2), price decimal(18,2), "
+    "side string, fetched_at timestamp_ntz, utc_day date",
+    partition="utc_day",
+)
 PRICE_ALERTS = Table(
     "price_alerts",
     "run_id bigint, offer_id string, product_id bigint, min_price decimal(18,2), price decimal(18,2), "
@@ -31,51 +40,47 @@ PRICE_ALERTS = Table(
 _PRODUCT = ["run_id", "offer_id", "product_id"]
 
 
-def _side(responses: DataFrame, endpoint: str, suffix: str, lateness: str) -> DataFrame:
-    items = accepted(explode_price_pages(price_pages(of_endpoints(responses, endpoint))))
-    readings = items.dropna(subset=_PRODUCT).select(
-        *_PRODUCT,
-        F.col("min_price").alias(f"min_price{suffix}"),
-        F.col("price").alias(f"price{suffix}"),
-        as_instant(F.col("fetched_at")).alias(f"read_at{suffix}"),
-    )
-    # Copies of a reading would multiply in the join.
-    return readings.withWatermark(f"read_at{suffix}", lateness).dropDuplicates()
-
-
-def price_changes(responses: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """A stream-stream join of both sides, giving pairs in which a price differs or is null.
-
-    A reading waits for partners until the watermark is a day past it, which bounds the state.
-    """
-    before = _side(responses, "prices_before", "", lateness)
-    after = _side(responses, "prices_after", "_after", lateness)
-    pairs = before.join(after, _PRODUCT).where(
-        f"read_at_after + {_HALF_GAP} >= read_at - {_HALF_GAP} AND read_at_after - {_HALF_GAP} <= read_at + {_HALF_GAP}"
-    )
+def price_changes(readings: DataFrame) -> DataFrame:
+    """The pairs of a 'before' and an 'after' reading, at most 24 hours apart, in which a price differs or is null."""
+    renamed = (f"{name} AS {name}_after" for name in ("min_price", "price", "fetched_at"))
+    after = readings.where("side = 'after'").selectExpr(*_PRODUCT, *renamed)
+    pairs = readings.where("side = 'before'").join(after, _PRODUCT)
     changed = pairs.where("(min_price = min_price_after AND price = price_after) IS NOT TRUE")
-    return changed.select(*PRICE_ALERTS.columns)
-
-
-def start_price_alerts(
-    responses: DataFrame, store: Store, every: str | None = None, lateness: str = LATENESS
-) -> StreamingQuery:
+    return changed.where("abs(fetched_at_after - fetched_at) <= INTERVAL 24 HOURS").select(*PRICE_ALERTS.columns)
+
+
+def _raise_alerts(store: Store, items: DataFrame) -> None:
+    """Store the batch's readings and pair up those of its runs. A repeated batch finds nothing new in either."""
+    dated = items.dropna(subset=_PRODUCT).withColumn("utc_day", F.to_date("fetched_at"))
+    batch, waiting, alerts = dated.select(*PRICE_READINGS.columns), store[PRICE_READINGS], store[PRICE_ALERTS]
+    if days := days_in(batch, "utc_day"):
+        nearby = {day + timedelta(days=ahead) for day in days for ahead in (-1, 0, 1)}
+        earlier, raised = (sharing_values(stored, batch, "run_id") for stored in (waiting.read(nearby), alerts.read()))
+        partners = earlier.join(batch, _PRODUCT, "left_semi")
+        changes = price_changes(partners.unionByName(batch).distinct())
+        concurrently(
+            store.spark,
+            lambda: waiting.append_if_any(batch.subtract(earlier), days),
+            lambda: alerts.append_if_any(changes.subtract(raised)),
+        )
+
+
+def start_price_alerts(responses: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append each distinct alert once. A later reading of the same prices raises no second one."""
-    alerts = store[PRICE_ALERTS]
 
     def commit(batch: DataFrame) -> None:
-        alerts.append(batch.subtract(alerts.read()))
+        with cached(explode_price_pages(price_pages(spread(batch)))) as readings:
+            STREAMED_PRICE_ITEMS.quarantine(store, readings)
+            _raise_alerts(store, accepted(readings))
 
-    return start_query(price_changes(responses, lateness), store, PRICE_ALERTS.name, commit, every)
+    return start_query(responses, store, PRICE_ALERTS.name, commit, every)
 
 
 @entry_point
-def stream_price_change_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def stream_price_change_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alert on every product whose 'before' and 'after' readings disagree, as the pages arrive."""
     store = Store(spark, output_dir)
     responses = of_endpoints(read_table(spark, data_dir, API_RESPONSES), *PRICE_ENDPOINTS)
     inbox = f"{store.root}/_inbox/{PRICE_ALERTS.name}"
-    replay_with_state(responses, API_RESPONSES, inbox, partial(start_price_alerts, store=store))
+    replay(responses, API_RESPONSES, "fetched_at", inbox, partial(start_price_alerts, store=store))
     return store[PRICE_ALERTS].read()

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stallbook.folders import Folder
 from stallbook.runtime import session_settings
 from stallbook.schemas import Table
 from stallbook.sinks.store import Store
@@ -16,9 +18,6 @@ Start = Callable[[DataFrame], StreamingQuery]
 
 DELIVERIES = 3
 
-# How long watermarked queries wait for a capture. Captures are known to land up to 30 hours late.
-LATENESS = "48 hours"
-
 
 def watch_folder(spark: SparkSession, inbox: str, table: Table, max_files: int | None = None) -> DataFrame:
     """A stream of the capture files that land in a folder, at most ``max_files`` to a micro-batch."""
@@ -41,34 +40,33 @@ def start_query(
         return writer.start(checkpointLocation=f"{store.root}/_progress/{name}")
 
 
-def split_deliveries(captures: DataFrame, arrival: str, deliveries: int) -> list[DataFrame]:
-    """Cut captures into consecutive ranges of the column ``arrival``, of about equal size."""
+def split_deliveries(captures: DataFrame, table: Table, arrival: str, deliveries: int) -> dict[str, DataFrame]:
+    """Cut captures into consecutive ranges of the column ``arrival``, of about equal size.
+
+    Each gets a name that stays the same as long as the captures and the cuts do.
+    """
     shares = [place / deliveries for place in range(1, deliveries)]
-    cuts = captures.agg(F.percentile_approx(arrival, shares).cast("array<string>")).first()[0]
+    cuts, count, checksum = captures.agg(
+        F.percentile_approx(arrival, shares).cast("array<string>"), F.count("*"), F.bit_xor(F.xxhash64(*table.key))
+    ).first()
     parts, rest = [], captures
     for cut in cuts or []:
         is_due = F.col(arrival) <= F.lit(cut).cast(captures.schema[arrival].dataType)
         parts.append(rest.where(is_due))
         rest = rest.where(~is_due)
-    return [*parts, rest]
+    archive = hashlib.sha256(repr((cuts, count, checksum)).encode()).hexdigest()[:16]
+    return {f"{archive}-{place}": part for place, part in enumerate([*parts, rest], 1)}
 
 
 def replay(captures: DataFrame, table: Table, arrival: str, inbox: str, start: Start) -> None:
     """Land archived captures in ``inbox`` in order of ``arrival``, in several deliveries.
 
     The query is started after each and stops when it has caught up, so it resumes from saved progress
-    every time.
+    every time. Deliveries are recorded, so running this again lands none of them twice.
     """
-    for delivery in split_deliveries(captures, arrival, DELIVERIES):
-        delivery.write.save(inbox, table.file_format, "append")
+    landed = Folder(captures.sparkSession, f"{inbox}.landed")
+    for name, delivery in split_deliveries(captures, table, arrival, DELIVERIES).items():
+        if not landed.has(name):
+            delivery.write.save(inbox, table.file_format, "append")
+            landed.touch(name)
         start(watch_folder(captures.sparkSession, inbox, table)).awaitTermination()
-
-
-def replay_with_state(captures: DataFrame, table: Table, inbox: str, start: Start, min_partitions: int = 2) -> None:
-    """Replay in time order through a stateful query, with as many state partitions as input splits.
-
-    Spark fixes their number at the first start and never coalesces them, and each commits files per batch.
-    """
-    partitions = max(captures.rdd.getNumPartitions(), min_partitions)
-    with session_settings(captures.sparkSession, {"spark.sql.shuffle.partitions": str(partitions)}):
-        replay(captures, table, "fetched_at", inbox, start)

@@ -9,16 +9,17 @@ from pyspark.sql import SparkSession
 from stallbook.catalog import entry_point
 from stallbook.schemas import API_RESPONSES
 from stallbook.sinks.store import Store
+from stallbook.sources.layout import DEFAULT_LAYOUT, PageLayout
 from stallbook.sources.workbooks import read_workbook_folder
-from stallbook.streaming.ad_deltas import start_ad_deltas
+from stallbook.streaming.ad_deltas import LATENESS, start_ad_deltas
 from stallbook.streaming.api_health import start_api_health
 from stallbook.streaming.loads import STREAMS, start_load
 from stallbook.streaming.price_alerts import start_price_alerts
 from stallbook.streaming.runner import watch_folder
 
-_RESPONSE_MONITORS = {"ad_deltas": start_ad_deltas, "api_health": start_api_health, "price_alerts": start_price_alerts}
+_RESPONSE_MONITORS = {"api_health": start_api_health, "price_alerts": start_price_alerts}
 
-STREAM_NAMES = [*STREAMS, *_RESPONSE_MONITORS]
+STREAM_NAMES = [*STREAMS, "ad_deltas", *_RESPONSE_MONITORS]
 
 
 @entry_point
@@ -32,6 +33,8 @@ def watch(
     inbox_format: str = "parquet",
     every: str | None = None,
     max_files: int | None = None,
+    lateness: str = LATENESS,
+    layout: PageLayout = DEFAULT_LAYOUT,
 ) -> None:
     """Run a stream on the capture files that land in a folder, resuming from its saved progress."""
     store, load = Store(spark, output_dir), STREAMS.get(stream)
@@ -41,7 +44,9 @@ def watch(
         table = load.captures if load else API_RESPONSES
         captures = watch_folder(spark, inbox, replace(table, file_format=inbox_format), max_files)
     if load:
-        query = start_load(load, captures, store, data_dir, every)
+        query = start_load(load.with_layout(layout), captures, store, data_dir, every)
+    elif stream == "ad_deltas":
+        query = start_ad_deltas(captures, store, every, lateness)
     else:
         query = _RESPONSE_MONITORS[stream](captures, store, every)
     query.awaitTermination()

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
+import shutil
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from stallbook import schemas
-from stallbook.plans import loads
+from stallbook.plans import loads, run_reports
 from stallbook.reports.ad_totals import campaign_day_totals
 from stallbook.sinks.quarantine import QUARANTINE
+from stallbook.sinks.store import StoredTable
 from stallbook.sources.tables import SchemaMismatch
 from tests.support import naive
 from tests.support.builders import DAY, at, poll, ranking_html, response, write_tables
@@ -26,12 +29,12 @@ def test_positions(spark, data_dir):
 def test_offers_and_their_run_outcomes(spark, data_dir, store):
     table = loads.price_monitoring_load(spark, data_dir, store.root)
     assert_rows(table, naive.loaded_table(data_dir, schemas.OFFER_HISTORY))
-    assert_rows(store[loads.OFFER_RUN_OUTCOMES].read(), naive.run_outcomes(data_dir))
+    assert_rows(store[run_reports.OFFER_RUN_OUTCOMES].read(), naive.run_outcomes(data_dir))
 
 
 def test_the_search_load_lists_failed_batches(spark, odd_dir, store):
     loads.search_metrics_load(spark, odd_dir, store.root)
-    assert_matches_sql(store[loads.FAILED_SEARCH_BATCHES].read(), odd_dir, "failed_search_batches")
+    assert_matches_sql(store[run_reports.FAILED_SEARCH_BATCHES].read(), odd_dir, "failed_search_batches")
 
 
 @pytest.mark.parametrize("job", loads.LOADS)
@@ -70,6 +73,30 @@ def test_a_stored_key_blocks_a_poll_of_any_day(spark, tmp_path):
     assert_rows(loads.ads_ledger_load(spark, data_dir).select("views"), [(3,)])
 
 
+def test_after_a_thousand_commits_a_batch_opens_only_its_days_and_a_replay_writes_none(
+    spark, tmp_path, store, monkeypatch
+):
+    long_ago, ledger = DAY - timedelta(days=30), store[schemas.AD_LEDGER]
+    stored = [{"day": day, "api_received_at": at(9, day), "campaign_id": 1, "views": 3} for day in (long_ago, DAY)]
+    polls = [poll(1, 10 - 30 * 24, 5, day=long_ago), poll(2, 10, 100)]
+    data_dir = write_tables(tmp_path / "in", ad_ledger=stored, api_responses=polls)
+    loads.ads_ledger_load(spark, data_dir, store.root, last_day=long_ago)
+    (second,) = Path(ledger.folder.path).glob("commit=000002-*")
+    for number in range(3, 1001):
+        shutil.copytree(second, second.with_name(second.name.replace("000002", f"{number:06d}")))
+    ledger.folder.touch("_received/complete/1000")
+
+    scanned, opened, scan, folders = [], set(), StoredTable._scan, StoredTable._folders
+    monkeypatch.setattr(StoredTable, "_scan", lambda table, paths: scanned.extend(paths) or scan(table, paths))
+    monkeypatch.setattr(StoredTable, "_folders", lambda table, each: opened.add(each.number) or folders(table, each))
+    readings = loads.ADS.all_readings(spark, data_dir)
+    for batch in ("response_id = 2", "response_id = 2", "false"):
+        loads.ADS.merge(ledger, readings.where(batch))
+    assert {Path(folder).name for folder in scanned} == {f"day={DAY}"}
+    assert opened == {1, 1001} and ledger.version() == 1001
+    assert_rows(ledger.read([DAY]).select("views"), [(3,), (97,)])
+
+
 def test_unusable_responses_and_bad_items_are_quarantined_but_empty_ones_are_not(spark, tmp_path, store):
     bodies = [[], "[{", {}, [{"dates": ["2025-03-20"]}, {"dates": []}]]
     responses = [response(number, "ad_stats", body) for number, body in enumerate(bodies)]
@@ -92,7 +119,7 @@ def test_unnamed_categories_are_quarantined_and_unlisted_ones_ignored(spark, tmp
         category_tree=[("root", None, "Root", ["unnamed"])],
     )
     assert loads.positions_load(spark, data_dir, store.root).isEmpty()
-    assert_rows(store[QUARANTINE].read(), [("position_row_parse", 1, 1, "unnamed_category", DAY)])
+    assert_rows(store[QUARANTINE].read(), [("positions_load", 1, 1, "unnamed_category", DAY)])
 
 
 def test_a_lost_column_fails_before_anything_is_written(spark, tmp_path, store):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.schemas import Table
+from stallbook.sinks import store as store_module
 from tests.support.builders import frame
 from tests.support.compare import assert_rows
 
@@ -64,3 +65,24 @@ def test_files_of_a_commit_without_its_marker_do_not_count(spark, notes):
     half_done.parquet(f"{notes.folder.path}/commit=000002-days")
     notes.upsert(frame(spark, VERSIONED_NOTES, [(TUESDAY, "a", "new", 1)]))
     assert_rows(notes.read().drop("version"), [HISTORY[0], (TUESDAY, "a", "new")])
+
+
+def test_a_one_row_batch_does_not_rewrite_a_large_day(spark, store):
+    table = store[VERSIONED_NOTES]
+    table.seed(spark.range(50_000).selectExpr(f"DATE '{MONDAY}' AS day", "string(id) AS name", "'old' AS note"))
+    (large,) = table.live_folders()
+    for note, version in (("new", 2), ("late", 1)):
+        table.add_versions(frame(spark, VERSIONED_NOTES, [(MONDAY, "7", note, version)]))
+    table.add_versions(frame(spark, VERSIONED_NOTES, []))
+    assert table.version() == 3 and table.superseded_folders() == []
+    assert [spark.read.parquet(folder).count() for folder in table.live_folders() if folder != large] == [1, 1]
+    assert_rows(table.read().groupBy("note").count(), [("old", 49_999), ("new", 1)])
+
+
+def test_a_day_of_many_commits_is_folded_and_other_days_are_left_alone(spark, notes, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_COMMITS_PER_DAY", 3)
+    monday = notes.live_folders([MONDAY])
+    for version in (5, 1, 2, 3):
+        notes.add_versions(frame(spark, VERSIONED_NOTES, [(TUESDAY, "a", f"note {version}", version)]))
+    assert notes.live_folders([MONDAY]) == monday and len(notes.live_folders([TUESDAY])) == 2
+    assert_rows(notes.read(), [(MONDAY, "a", "old", None), (TUESDAY, "a", "note 5", 5)])

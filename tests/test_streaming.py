@@ -9,15 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stallbook import schemas
-from stallbook.plans.loads import OFFER_RUN_OUTCOMES, Load
+from stallbook.plans.loads import Load
+from stallbook.plans.run_reports import OFFER_RUN_OUTCOMES
 from stallbook.runtime import session_settings
 from stallbook.sinks.quarantine import QUARANTINE
 from stallbook.sources.workbooks import HEADERS, read_workbook_folder
 from stallbook.streaming import ad_deltas, loads, price_alerts
 from stallbook.streaming.runner import watch_folder
 from tests.support import naive
-from tests.support.builders import DAY, at, land, poll, price_item, response, workbook
-from tests.support.compare import assert_matches_sql, assert_rows, table_records
+from tests.support.builders import DAY, at, land, poll, price_item, response, workbook, write_tables
+from tests.support.compare import assert_matches_sql, assert_rows, sql_records, table_records
 
 
 @pytest.fixture
@@ -93,12 +94,12 @@ def test_a_crash_between_commit_and_saved_progress_counts_nothing_twice(spark, t
     assert store[QUARANTINE].read().count() == 1
 
 
-def test_alerts_pair_readings_within_a_day_once_and_let_old_state_go(spark, tmp_path, store, one_state_partition):
+def test_alerts_pair_readings_within_a_day_once_however_late_they_land(spark, tmp_path, store):
     def page(number, side, hours, *products):
         items = [price_item("A", product, 90, price) for product, price in products]
         return response(number, f"prices_{side}", {"items": items}, fetched_at=at(hours))
 
-    query = deliver(
+    deliver(
         spark,
         tmp_path / "inbox",
         lambda stream: price_alerts.start_price_alerts(stream, store),
@@ -106,12 +107,12 @@ def test_alerts_pair_readings_within_a_day_once_and_let_old_state_go(spark, tmp_
         [page(3, "before", 24, (1, 100), (2, 100), (2, 100)), page(4, "before", 24.001, (3, 100))],
         [page(5, "before", 240, (5, 100)), page(6, "after", 240, (5, 100))],
         [page(7, "before", 241)],
+        [page(8, "after", -23, (4, 101)), page(9, "before", 2, (1, 100))],
     )
-    assert_rows(store[price_alerts.PRICE_ALERTS].read().select("product_id"), [(1,), (2,)])
-    assert sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == [1, 1, 2]
+    assert_rows(store[price_alerts.PRICE_ALERTS].read().select("product_id"), [(1,), (2,), (4,)])
 
 
-def test_stateful_deltas_skip_stale_polls_and_let_old_state_go(spark, tmp_path, store, one_state_partition):
+def test_stateful_deltas_take_late_polls_and_let_old_state_go(spark, tmp_path, store, one_state_partition):
     later = DAY + timedelta(days=10)
     query = deliver(
         spark,
@@ -120,7 +121,27 @@ def test_stateful_deltas_skip_stale_polls_and_let_old_state_go(spark, tmp_path,
         [poll(1, 10, 100), poll(1, 10, 100), poll(2, 12, 150)],
         [poll(3, 11, 120), poll(4, 13, 160), poll(5, 250, 7, day=later)],
         [poll(6, 251, 2**60, day=later)],
+        [poll(7, 14, 170), poll(8, 251, 1, day=later), response(9, "ad_stats", [{"dates": []}])],
     )
-    assert_rows(store[ad_deltas.AD_DELTAS].read().select("views"), [(100,), (50,), (10,), (7,), (2**60 - 7,)])
+    assert_rows(store[ad_deltas.AD_DELTAS].read().select("views"), zip([100, 50, -30, 40, 7, 2**60 - 7]))
+    assert_rows(store[QUARANTINE].read().select("capture_id", "reason"), [(7, "too_late"), (9, "bad_day")])
     states = {operator.operatorName: operator.numRowsTotal for operator in query.lastProgress.stateOperators}
     assert states["applyInPandasWithState"] == 1
+
+
+def test_in_landing_order_every_snapshot_is_an_increment_or_quarantined(spark, data_dir, store):
+    deltas = ad_deltas.stream_ad_deltas(spark, data_dir, store.root, arrival="response_id", lateness="1 minute")
+    keys = set(map(tuple, deltas.select(*ad_deltas.AD_DELTAS.key).collect()))
+    reasons = {(row.capture_id, row.place): row.reason for row in store[QUARANTINE].read().collect()}
+    assert "too_late" in reasons.values()
+    for reading in sql_records(data_dir, "ad_readings"):
+        if reading["error"] or tuple(reading[name] for name in ad_deltas.AD_DELTAS.key) not in keys:
+            assert reasons[reading["response_id"], reading["item_no"]] == (reading["error"] or "too_late")
+
+
+def test_replaying_an_archive_again_lands_and_commits_nothing(spark, tmp_path, store):
+    data_dir = write_tables(tmp_path / "in", api_responses=[poll(hour, hour, 10 * hour) for hour in range(1, 7)])
+    for _ in range(2):
+        assert_rows(loads.stream_ad_increments(spark, data_dir, store.root).select("views"), [(10,)] * 6)
+        assert store[loads.AD_INCREMENTS].version() == 3
+        assert spark.read.parquet(f"{store.root}/_inbox/ad_increments").count() == 6
