@@ -7,12 +7,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 32
+from stallbook.functions.measures import exprs
+from stallbook.runtime import written_copy
 
+# A key is cut into tiles of about this many pairs, up to a few tiles per task of the cluster.
+PAIRS_PER_TILE = 1_000_000
+_TILES_PER_TASK = 4
 
-def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], deal_by: str) -> DataFrame:
-    """An inner join that deals each key's left rows out by the column ``deal_by``, and copies its right rows."""
-    salted, tasks = [*on, "_salt"], max(SALTS, left.sparkSession.sparkContext.defaultParallelism)
-    dealt = left.withColumn("_salt", F.expr(f"pmod(hash({deal_by}), {SALTS})"))
-    copied = right.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return dealt.repartition(tasks, *salted).join(copied.repartition(tasks, *salted), salted).drop("_salt")
+
+def _tilings(left: DataFrame, right: DataFrame, on: Sequence[str], max_tiles: int) -> DataFrame:
+    """For each key with many pairs, into how many ``_rows`` its left side is cut and ``_columns`` its right."""
+    sides = left.select(*on, F.lit(True).alias("_is_left")).union(right.select(*on, F.lit(False)))
+    sizes = sides.groupBy(*on).agg(*exprs("double(count_if(_is_left)) AS _left", "count_if(NOT _is_left) AS _right"))
+    tiles = f"least(_left * _right / {PAIRS_PER_TILE}, {max_tiles})"
+    rows = f"ceil(least(sqrt({tiles} * _left / _right), {tiles}, _left))"
+    hot = sizes.where(f"_left * _right > {PAIRS_PER_TILE}")
+    return written_copy(hot.selectExpr(*on, f"{rows} AS _rows", f"ceil({tiles} / {rows}) AS _columns"))
+
+
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join that measures its keys, and spreads the pairs of a hot one over a grid of tiles.
+
+    A left row is copied along one row of its key's grid and a right row along one column, so each pair meets
+    in exactly one tile. Other keys aren't copied at all. Both sides are read twice.
+    """
+    spark = left.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    tilings, tile = _tilings(left, right, on, _TILES_PER_TASK * tasks), [*on, "_row", "_column"]
+
+    def dealt(side: DataFrame, own: str, along: str) -> DataFrame:
+        sized = side.join(tilings, list(on), "left").fillna(1, ["_rows", "_columns"])
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")))
+        return placed.withColumn(along, F.expr(f"explode(sequence(0, {along}s - 1))")).repartition(tasks, *tile)
+
+    partners = dealt(right, "_column", "_row").drop("_rows", "_columns").withColumn("_met", F.lit(True))
+    # A key with several columns has partners, so a tile that happens to hold none isn't a miss.
+    pairs = dealt(left, "_row", "_column").join(partners, tile, how).where("_met OR _columns = 1")
+    return pairs.drop("_row", "_column", "_rows", "_columns", "_met")

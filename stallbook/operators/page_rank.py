@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.measures import exprs
-from stallbook.runtime import cut_lineage, session_settings
+from stallbook.runtime import cut_lineage, private_session, written_copy
 
 DAMPING = 0.85
 EDGES_PER_TASK = 250_000
@@ -64,17 +64,17 @@ def page_rank(
     hubs = [hub.node for hub in outgoing.where(f"degree > {edges_per_task}").collect()] if tasks > 2 else []
     weighted = edges.join(outgoing, "node").selectExpr("node", "target", "weight / outgoing AS share")
     # A loop of no weight keeps a node that receives nothing in the result of each step.
-    looped = cut_lineage(weighted.union(nodes.selectExpr("node", "node", "0D")))
+    looped = weighted.union(nodes.selectExpr("node", "node", "0D"))
+    looped = written_copy(looped, reader=private_session(edges.sparkSession, fixed_partitioning))
     is_hub = F.col("node").isin(hubs)
 
-    with session_settings(edges.sparkSession, fixed_partitioning):
-        shares = cut_lineage(looped.where(~is_hub).repartition("node"))
-        hub_shares = cut_lineage(looped.where(is_hub).repartition("target")) if hubs else None
-        ranks, residual = cut_lineage(looped.groupBy("node").agg(F.expr("1D AS rank"))), np.inf
-        while residual > tolerance:
-            iterates = [ranks]
-            for _ in range(STEPS_PER_EXTRAPOLATION):
-                iterates.append(_step(iterates[-1], shares, hub_shares, hubs))
-            ranks, residual = _extrapolate(iterates)
+    shares = cut_lineage(looped.where(~is_hub).repartition("node"))
+    hub_shares = cut_lineage(looped.where(is_hub).repartition("target")) if hubs else None
+    ranks, residual = cut_lineage(looped.groupBy("node").agg(F.expr("1D AS rank"))), np.inf
+    while residual > tolerance:
+        iterates = [ranks]
+        for _ in range(STEPS_PER_EXTRAPOLATION):
+            iterates.append(_step(iterates[-1], shares, hub_shares, hubs))
+        ranks, residual = _extrapolate(iterates)
     (mean,) = ranks.agg(F.avg("rank")).first()
-    return ranks.select("node", (F.col("rank") / mean).alias("strength"))
+    return written_copy(ranks.select("node", (F.col("rank") / mean).alias("strength")), reader=edges.sparkSession)

@@ -36,13 +36,13 @@ def similar_sku_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_skus(history: DataFrame, limit: int = 5, threshold: Fraction = LOOKALIKE_THRESHOLD) -> DataFrame:
-    nearest = similar_sets(history, "sku", "keyword", threshold).nearest(limit)
+    nearest = similar_sets(history, "sku", "keyword", threshold).nearest(limit, exact=False)
     return nearest.toDF("sku", "neighbour_sku", "neighbour_no", "jaccard")
 
 
 @entry_point
 def approx_nearest_skus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five look-alikes per SKU. Its readers could bear a few misses, but the join has none."""
+    """Up to five look-alikes per SKU. MinHash picks the candidates and may miss a few, but each figure is exact."""
     return nearest_skus(read_table(spark, data_dir, SEARCH_HISTORY))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.catalog import entry_point
 from stallbook.functions.measures import exprs, totals
+from stallbook.operators.joins import tiled_join
 from stallbook.operators.keyed import last_per_key
 from stallbook.operators.validation import accepted
 from stallbook.sources.price_items import load_price_items
@@ -24,10 +25,13 @@ def compare_snapshots(readings: DataFrame) -> DataFrame:
     Null ids match each other, but null prices don't: a price that can't be seen isn't confirmed.
     """
     items = accepted(readings).withColumn("product", F.struct("run_id", "offer_id", "product_id"))
+    # Its place tells an item from its copies, so that those go to different tiles.
+    place = ("page_no", "item_no")
     after = items.where("side = 'after'").selectExpr(
-        "product", *(f"{name} AS {name}_after" for name in ("min_price", "price", "offer_id"))
+        "product", *(f"{name} AS {name}_after" for name in ("min_price", "price", "offer_id", *place))
     )
-    pairs = items.where("side = 'before'").join(after, "product", "left")
+    before = items.where("side = 'before'").select("product", "product.*", "min_price", "price", *place)
+    pairs = tiled_join(before, after, ["product"], "left")
     return pairs.selectExpr(
         "run_id",
         "min_price",

@@ -39,15 +39,16 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written_copy(rows: DataFrame) -> DataFrame:
+def written_copy(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like ``cut_lineage``, but as Parquet, so that the planner learns the true size.
 
     A checkpoint keeps its plan's size estimate, which every join multiplies. That runs away in loops, and
-    it makes Spark shuffle a hot key to meet a table that is in fact small enough to broadcast.
+    it makes Spark shuffle a hot key to meet a table that is in fact small enough to broadcast. The copy
+    can also be handed to another session, its ``reader``.
     """
     folder = scratch_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
@@ -73,6 +74,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some settings, which so reach none of the caller's other jobs."""
+    private = spark.newSession()
+    changed = {name: value for name, value in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    for name, value in {**changed, **settings}.items():
+        private.conf.set(name, value)
+    return private
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side. Waits for all, then raises the first failure."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -12,12 +12,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stallbook.operators import cooccurrence, graph, ordering, similarity
+from stallbook.operators import cooccurrence, graph, joins, ordering, similarity
 from stallbook.operators.page_rank import page_rank
 from stallbook.reports.competitors import competitor_strength
+from stallbook.reports.lookalikes import approx_nearest_skus
 from stallbook.schemas import POSITION_HISTORY
 from tests.support.builders import DAY, frame
-from tests.support.compare import assert_rows, records, table_records
+from tests.support.compare import assert_rows, records, sql_records, table_records
 from tests.support.naive import grouped
 
 
@@ -64,7 +65,7 @@ def token_sets() -> list[set[str]]:
 @pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(1, 2), Fraction(1)], ids=str)
 def test_similar_sets_miss_no_pair(spark, threshold, monkeypatch):
     monkeypatch.setattr(similarity, "TILE_SIDE", 8)
-    monkeypatch.setattr(similarity, "MAX_TOKEN_HOLDERS", 20)
+    monkeypatch.setattr(joins, "PAIRS_PER_TILE", 100)
     sets = token_sets()
     rows = frame(spark, "id bigint, word string", [(n, word) for n, words in enumerate(sets) for word in words] * 2)
     overlaps = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in permutations(range(len(sets)), 2)]
@@ -101,6 +102,56 @@ def test_many_copies_of_a_set_cost_one_link(spark):
     assert found.nearest(2).count() == 100_000
 
 
+def near_copies(count: int) -> np.ndarray:
+    """Which of 60 words each set holds. All are similar, and those in one group of ten are much more so."""
+    random = np.random.default_rng(7)
+    return np.repeat(random.random((count // 10, 60)) < 0.75, 10, axis=0) ^ (random.random((count, 60)) < 0.03)
+
+
+def prepared(spark, held: np.ndarray) -> similarity.SimilarSets:
+    rows = frame(spark, "id bigint, word bigint", np.argwhere(held).tolist())
+    return similarity.similar_sets(rows, "id", "word", Fraction(2, 5))
+
+
+def test_likely_neighbours_in_a_family_of_near_copies_are_nearly_the_best(spark):
+    held = near_copies(1000).astype(float)
+    shared = held @ held.T
+    jaccard = shared / (held.sum(axis=1) + held.sum(axis=1)[:, None] - shared) - np.eye(len(held))
+    found = prepared(spark, held).nearest(5, exact=False).collect()
+    assert all(row.jaccard == jaccard[row.item, row.neighbour] for row in found)
+    assert sum(row.jaccard for row in found) >= 0.9 * np.sort(jaccard)[:, -5:].sum()
+
+
+def test_likely_pairs_grow_in_proportion_to_a_family(spark):
+    few, many = (prepared(spark, near_copies(count)).likely_pairs().count() for count in (1000, 4000))
+    assert many < 4.5 * few and many <= 4000 * 5 * similarity.BANDS
+
+
+def test_look_alikes_reach_nine_tenths_of_the_ideal(spark, sample_dir):
+    exact = {(row["sku_a"], row["sku_b"]): row["jaccard"] for row in sql_records(sample_dir, "sku_overlaps")}
+    found = records(approx_nearest_skus(spark, sample_dir))
+    assert all(row["jaccard"] == exact[row["sku"], row["neighbour_sku"]] >= 0.4 for row in found)
+    for rows in grouped(found, "sku").values():
+        rows.sort(key=lambda row: (-row["jaccard"], row["neighbour_sku"]))
+        assert [row["neighbour_no"] for row in rows] == [1, 2, 3, 4, 5][: len(rows)]
+    ideal = sql_records(sample_dir, "ideal_nearest_skus")
+    assert sum(row["jaccard"] for row in found) >= 0.9 * sum(row["jaccard"] for row in ideal) > 0
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_tiled_join_equals_a_plain_one_and_spreads_a_hot_key(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "PAIRS_PER_TILE", 20)
+    sizes = {"hot": (120, 90), "wide": (1, 300), "tall": (300, 2), "plain": (2, 2), "unmatched": (50, 0), None: (9, 9)}
+    left, right = (
+        frame(spark, f"key string, {name} int", [(key, n) for key, size in sizes.items() for n in range(size[side])])
+        for side, name in enumerate("ab")
+    )
+    joined = joins.tiled_join(left, right, ["key"], how)
+    assert_rows(joined, left.join(right, "key", how).collect())
+    per_task = joined.where("key = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) < 120 * 90 / 3
+
+
 def test_one_edit_apart(spark):
     texts = ["".join(letters) for length in range(5) for letters in product("aя🎁", repeat=length)]
 
@@ -129,6 +180,18 @@ def test_top_partners_are_exact_in_crowds(spark, max_cell_members):
     assert_rows(cooccurrence.top_partners(bitmaps, 3, max_cell_members), expected)
 
 
+@pytest.mark.parametrize("presence", [0.5, 0.08])
+def test_top_partners_are_exact_among_thousands_with_different_days(spark, presence):
+    present = np.random.default_rng(8).random((3000, 35)) < presence
+    meetings = present.astype(np.float32) @ present.T
+    np.fill_diagonal(meetings, 0)
+    best = np.argsort(-meetings, kind="stable")[:, :5]
+    expected = [(a, int(b), int(meetings[a, b]), place + 1) for (a, place), b in np.ndenumerate(best) if meetings[a, b]]
+    dated = [(member, "hot", DAY + timedelta(days=ahead)) for member, ahead in np.argwhere(present).tolist()]
+    bitmaps = cooccurrence.day_bitmaps(frame(spark, "who bigint, place string, day date", dated), "who", "place")
+    assert_rows(cooccurrence.top_partners(bitmaps, 5), expected)
+
+
 def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = Random(4).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1500)), (7000, 7000)]
