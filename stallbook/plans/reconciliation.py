@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,14 +46,10 @@ def update_requests(readings: DataFrame) -> DataFrame:
     return before.withColumns({"payload": payload, "error": F.expr(f"if({has_null}, 'null_value', NULL)")})
 
 
-def _fill_outbox(store: Store, readings: DataFrame) -> None:
+def _write_requests(store: Store, readings: DataFrame, write: Callable[[DataFrame], None]) -> None:
     requests = update_requests(readings)
     rejects = PRICE_ITEMS.rejects(readings).union(PRICE_UPDATES.rejects(requests))
-    concurrently(
-        store.spark,
-        lambda: store[PRICE_OUTBOX].append_new(accepted(requests)),
-        lambda: store[QUARANTINE].append_new(rejects),
-    )
+    concurrently(store.spark, lambda: write(accepted(requests)), lambda: store[QUARANTINE].append_new(rejects))
 
 
 @entry_point
@@ -60,7 +58,7 @@ def price_update_outbox(spark: SparkSession, data_dir: str, output_dir: str | No
     check_schemas(spark, data_dir, API_RESPONSES)
     store = Store(spark, output_dir)
     with cached(load_price_items(spark, data_dir).where("side = 'before'")) as readings:
-        _fill_outbox(store, readings)
+        _write_requests(store, readings, store[PRICE_OUTBOX].append_new)
     return store[PRICE_OUTBOX].read()
 
 
@@ -68,16 +66,27 @@ def price_update_outbox(spark: SparkSession, data_dir: str, output_dir: str | No
 def price_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the update requests, the comparison of both snapshots as CSV, and each run's verdict.
 
-    Returns the comparison. A changed price is a finding to report, not a failure of the job.
+    Returns the comparison. A changed price is a finding to report, not a failure of the job. The
+    requests of the runs in the input replace their earlier ones, so the outbox agrees with the comparison.
     """
     check_schemas(spark, data_dir, API_RESPONSES)
     store = Store(spark, output_dir)
     readings = cut_lineage(load_price_items(spark, data_dir).drop("account_id", "outcome"))
-    comparison = compare_snapshots(readings)
-    concurrently(
+    outbox = store[PRICE_OUTBOX]
+
+    def replace_runs(requests: DataFrame) -> None:
+        of_other_runs = outbox.read().join(readings.select("run_id").distinct(), "run_id", "left_anti")
+        outbox.replace(of_other_runs.unionByName(requests.select(*PRICE_OUTBOX.columns)))
+
+    def write_comparison() -> DataFrame:
+        comparison = cut_lineage(compare_snapshots(readings))
+        store[PRICE_COMPARISON].replace(comparison)
+        return comparison
+
+    comparison, *_ = concurrently(
         spark,
-        lambda: _fill_outbox(store, readings),
-        lambda: store[PRICE_COMPARISON].replace(comparison),
+        write_comparison,
+        lambda: _write_requests(store, readings, replace_runs),
         lambda: store[PRICE_VERDICTS].replace(run_verdicts(readings)),
     )
     return comparison

@@ -11,7 +11,7 @@ import pytest
 from stallbook import schemas
 from stallbook.plans import ledger_upkeep, reconciliation, requests
 from stallbook.plans.intake import quarantine_report
-from stallbook.plans.loads import ads_ledger_load
+from stallbook.plans.loads import ads_ledger_load, positions_load
 from stallbook.reports.ad_totals import day_totals
 from stallbook.sinks.quarantine import QUARANTINE
 from stallbook.sinks.store import StoredTable
@@ -75,6 +75,20 @@ def test_reconciliation_writes_requests_a_csv_report_and_verdicts_once(spark, od
     assert sorted(offer_ids) == sorted(row.offer_id or "" for row in comparison)
 
 
+def test_a_rerun_on_changed_input_leaves_outbox_and_comparison_in_agreement(spark, tmp_path, store):
+    def page(number: int, *prices: int, **envelope) -> dict:
+        items = [price_item("A", 1, 9, price) for price in prices]
+        return response(number, "prices_before", {"items": items}, **envelope)
+
+    retry, other_run, late = page(1, 100, 100, attempt=2), page(2, 7, run_id=2), page(3, 555)
+    reconciliation.price_reconciliation(spark, write_tables(tmp_path, api_responses=[retry, other_run]), store.root)
+    changed = write_tables(tmp_path / "changed", api_responses=[retry, late])
+    assert_rows(reconciliation.price_reconciliation(spark, changed, store.root).select("price"), [(555,)])
+    outbox = store[reconciliation.PRICE_OUTBOX].read()
+    sent = outbox.selectExpr("run_id", "get_json_object(payload, '$.prices[0].price')")
+    assert_rows(sent, [(1, "555.00"), (2, "7.00")])
+
+
 def test_the_outbox_sends_odd_prices_unchanged_and_quarantines_null_ones(spark, tmp_path, store):
     page = response(1, "prices_before", {"items": [price_item("A", 1, 90, 0), price_item("B", 2, None, 5)]})
     outbox = reconciliation.price_update_outbox(spark, write_tables(tmp_path, api_responses=[page]), store.root)
@@ -121,5 +135,6 @@ def expected_quarantine_counts(data_dir: str) -> list[tuple]:
 
 
 def test_the_quarantine_holds_each_reject_once_whichever_job_met_it_first(spark, data_dir, store):
-    ads_ledger_load(spark, data_dir, store.root)
+    for job in (ads_ledger_load, positions_load, reconciliation.price_update_outbox):
+        job(spark, data_dir, store.root)
     assert_rows(quarantine_report(spark, data_dir, store.root), expected_quarantine_counts(data_dir))
