@@ -1,12 +1,13 @@
-"""Search phrases grouped by what the shopper is after, with no dictionary of any language.
+"""Search phrases grouped by what the shopper is after.
 
 Three steps each remove one kind of difference:
 
 * Word order, case and punctuation: a phrase becomes its set of words.
 * Spelling: a rare word becomes a much more common one that is a single edit away.
 * Wording: only *head* words count, those found in a large share of some SKU's phrases, such as the kind
-  of product and the brand. Sizes and colours fall away. A brand alone then joins brand and product, if the
-  SKUs that it leads to nearly all have both.
+  of product and the brand. Any word but a preposition or conjunction can be one, however short it is.
+  Sizes and colours fall away. A brand alone then joins brand and product, if the SKUs that it leads to
+  nearly all have both.
 """
 
 from __future__ import annotations
@@ -19,15 +20,22 @@ from stallbook.functions.measures import exprs, totals
 from stallbook.functions.text import distinct_words
 from stallbook.operators.similarity import one_edit_apart
 from stallbook.runtime import cut_lineage
-from stallbook.schemas import SEARCH_HISTORY
+from stallbook.schemas import SEARCH_HISTORY, SEARCH_TAIL
 from stallbook.sources.tables import read_table
 
-# Shorter words are mostly prepositions and units, and one edit turns them into other real words.
-MIN_WORD_LENGTH = 4
+# Russian and English prepositions, conjunctions and articles, which name no product.
+FUNCTION_WORDS = (
+    "без в во для до за и из или к ко на над о об от по под при про с со у через "
+    "a an and at by for from in of on or the to with without"
+).split()
+# Only words of this many letters are respelled: one edit turns a shorter one, or a number, into another.
+MIN_RESPELLED_LENGTH = 4
 # A word is a misspelling only of one that occurs in at least this many times as many phrases.
 SPELLING_DOMINANCE = 4
 # A word heads a SKU if it is in this share of the SKU's phrases, and in two at least.
 HEAD_SHARE = 0.4
+# A head word must head the SKU in this share of all listings that use it. A size does so only by chance.
+HEAD_CONSISTENCY = 0.3
 # Head words are completed to a SKU's if over this share of the listings they lead to agree.
 AGREEMENT = 0.7
 
@@ -42,10 +50,10 @@ def spelling_fixes(phrase_words: DataFrame) -> DataFrame:
 
 
 def _content_words(phrases: DataFrame) -> DataFrame:
-    """Distinct (keyword, word) for the long words without digits, spelling corrected."""
-    words = phrases.selectExpr("keyword", "explode(words) AS word")
-    long_words = words.where(F.col("word").rlike(rf"\A\p{{L}}{{{MIN_WORD_LENGTH},}}\z"))
-    corrected = long_words.join(spelling_fixes(long_words), "word", "left")
+    """Distinct (keyword, word) for all but the function words, spelling corrected."""
+    words = phrases.selectExpr("keyword", "explode(words) AS word").where(~F.col("word").isin(FUNCTION_WORDS))
+    long_words = words.where(F.col("word").rlike(rf"\A\p{{L}}{{{MIN_RESPELLED_LENGTH},}}\z"))
+    corrected = words.join(spelling_fixes(long_words), "word", "left")
     return corrected.selectExpr("keyword", "coalesce(fixed, word) AS word").distinct()
 
 
@@ -53,7 +61,9 @@ def _sku_heads(listings: DataFrame, words: DataFrame) -> DataFrame:
     """Each SKU's head words. Only a few words can be in so many of its phrases, however many it has."""
     sizes = listings.groupBy("sku").agg(F.expr("count(*) AS phrases"))
     uses = listings.join(words, "keyword").groupBy("sku", "word").agg(F.expr("count(*) AS uses"))
-    return uses.join(sizes, "sku").where(f"uses >= greatest(2, {HEAD_SHARE} * phrases)").select("sku", "word")
+    uses = uses.join(sizes, "sku").withColumn("heads", F.expr(f"uses >= greatest(2, {HEAD_SHARE} * phrases)"))
+    consistent = uses.groupBy("word").agg(F.expr(f"sum(int(heads) * uses) >= {HEAD_CONSISTENCY} * sum(uses) AS usual"))
+    return uses.where("heads").join(consistent.where("usual"), "word").select("sku", "word")
 
 
 def _completions(phrase_heads: DataFrame, listings: DataFrame, sku_heads: DataFrame) -> DataFrame:
@@ -74,7 +84,7 @@ def phrase_topics(history: DataFrame) -> DataFrame:
     phrases = cut_lineage(sums.withColumn("words", F.sort_array(distinct_words(F.col("keyword")))))
     words = cut_lineage(_content_words(phrases))
     sku_heads = cut_lineage(_sku_heads(listings, words))
-    head_words = words.join(sku_heads.select("word").distinct(), "word")
+    head_words = words.join(sku_heads, "word", "left_semi")
     heads = cut_lineage(head_words.groupBy("keyword").agg(F.expr("sort_array(collect_list(word)) AS heads")))
     topics = heads.join(_completions(heads, listings, sku_heads), "heads", "left")
     topic = "coalesce(nullif(array_join(coalesce(completed, heads, words), ' '), ''), keyword) AS topic"
@@ -94,3 +104,33 @@ def phrase_topic_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return phrases.join(topics, "topic").select(*phrases.columns, *topics.columns[1:])
+
+
+def tail_topics(history: DataFrame, tail: DataFrame) -> DataFrame:
+    """Each ``keyword`` of ``tail`` with a ``topic`` of ``history``, its ``confidence``, clicks and orders.
+
+    A rare phrase is often misspelt beyond repair or calls the product by another name, but the marketplace
+    still shows the right SKUs for it. So each SKU votes for the topic that most of its common phrases have,
+    and a vote counts more the higher the SKU ranks. A phrase whose SKUs have no topic gets none.
+    """
+    listings = history.select("sku", "keyword").distinct().join(phrase_topics(history), "keyword")
+    by_sku = listings.groupBy("sku", "topic").count().groupBy("sku").agg(F.expr("min((-count, topic)).topic AS topic"))
+    weight = F.expr("sum(1 / if(rank >= 1 AND rank < 1000, rank, 1000)) AS weight")
+    ballots = tail.groupBy("sku", "keyword").agg(weight, *totals("clicks", "orders")).join(by_sku, "sku", "left")
+    # Rounding keeps a tie between two topics from depending on the order of summation.
+    summed = F.round(F.sum("weight"), 9).alias("votes")
+    votes = ballots.groupBy("keyword", "topic").agg(summed, *totals("clicks", "orders"))
+    named = "FILTER (WHERE topic IS NOT NULL)"
+    return votes.groupBy("keyword").agg(
+        *exprs(
+            f"min_by(topic, (-votes, topic)) {named} AS topic",
+            f"max(votes) {named} / sum(votes) {named} AS confidence",
+        ),
+        *totals("clicks", "orders"),
+    )
+
+
+@entry_point
+def tail_phrase_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every rarely typed phrase the topic of the SKUs that it leads to, however it is spelled."""
+    return tail_topics(read_table(spark, data_dir, SEARCH_HISTORY), read_table(spark, data_dir, SEARCH_TAIL))
