@@ -21,8 +21,8 @@ from stallbook.sources.tables import check_schemas, read_table
 
 # The most SKUs that one search report request may name.
 MAX_BATCH_SKUS = 50
-# The run day of a trial run. Scheduled runs pass their own.
-TRIAL_RUN_DAY = date(2025, 3, 17)
+# The run day of a rehearsal, which is fixed so that its requests can be compared from one release to the next.
+REHEARSAL_DAY = date(2025, 3, 17)
 
 SEARCH_REQUESTS = Table(
     "search_requests", "batch_no bigint, sku_count int, skus array<bigint>, body string", file_format="json"
@@ -69,7 +69,7 @@ def search_request_plan(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    run_day: date = TRIAL_RUN_DAY,
+    run_day: date,
     max_size: int = MAX_BATCH_SKUS,
     database: Database | None = None,
 ) -> DataFrame:
@@ -85,6 +85,12 @@ def search_request_plan(
     return plan_search_requests(Store(spark, output_dir), catalog, run_day, max_size)
 
 
+@entry_point
+def search_request_rehearsal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan the search requests for a fixed day into a scratch folder, from which nothing is ever sent."""
+    return search_request_plan(spark, data_dir, run_day=REHEARSAL_DAY)
+
+
 @entry_point
 def ad_request_plan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the statistics request entry of every active campaign in every usable campaign list."""
