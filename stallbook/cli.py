@@ -13,9 +13,11 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from stallbook.catalog import entry_points
+from stallbook.plans.closing import LOAD_MODES
 from stallbook.plans.loads import LOADS
 from stallbook.session import build_session
 from stallbook.sinks.database import Database
+from stallbook.sources.layout import PageLayout
 from stallbook.streaming.watch import STREAM_NAMES
 
 
@@ -24,12 +26,20 @@ def _database(path: str) -> Database:
     return Database(**json.loads(Path(path).read_text("utf-8")))
 
 
+def _layout(path: str) -> PageLayout:
+    return PageLayout(**json.loads(Path(path).read_text("utf-8")))
+
+
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "data_dir": {"help": "folder of the input tables"},
     "output_dir": {"help": "folder of the written tables; where optional, the default is a scratch folder"},
     "download_dir": {"help": "folder of XLSX files to read instead of the table of workbooks"},
-    "database": {"type": _database, "metavar": "FILE", "help": "JSON file with the JDBC url and properties"},
+    "database": {"type": _database, "metavar": "FILE", "help": "JSON file with the JDBC url, properties and targets"},
+    "layout": {"type": _layout, "metavar": "FILE", "help": "JSON file with page markers and the product link text"},
+    "modes": {"nargs": "+", "choices": LOAD_MODES, "help": "the ways to load; both by default"},
+    "lateness": {"metavar": "INTERVAL", "help": "how late a poll may reach the state store, such as '48 hours'"},
+    "arrival": {"choices": ["fetched_at", "response_id"], "help": "replay in time order, or in landing order"},
     "jobs": {"nargs": "+", "choices": list(LOADS), "help": "the loads to run; all by default"},
     "stream": {"choices": STREAM_NAMES, "help": "the stream to run"},
     "inbox": {"help": "folder in which capture files land"},
@@ -38,7 +48,7 @@ _OPTIONS = {
     "max_files": {"type": int, "help": "the most files in one micro-batch"},
     "first_day": {**_DAY, "help": "the first business day to take"},
     "last_day": {**_DAY, "help": "the last business day to take"},
-    "run_day": {**_DAY, "help": "the day on which the requests will be sent; a fixed trial day by default"},
+    "run_day": {**_DAY, "help": "the day on which the requests will be sent"},
     "max_days": {"type": int, "help": "stop each job after this many days"},
     "stop_after_days": {"type": int, "help": "days to load before the rehearsed stop"},
     "max_size": {"type": int, "help": "the most SKUs in one request"},

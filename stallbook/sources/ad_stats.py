@@ -61,7 +61,7 @@ def read_ad_snapshots(responses: DataFrame) -> DataFrame:
     ).withColumn("api_received_at", truncate_time(business_time(F.col("fetched_at")), "second"))
     values = {name: typed_or_default(f"item.{key}", AD_LEDGER.types[name]) for name, key in SNAPSHOT_KEYS.items()}
     checks = {"bad_day": "day IS NULL", "bad_number": " OR ".join(f"{name} IS NULL" for name in values)}
-    items = explode_items(polls, "response_id", "run_id", "fetched_at", "api_received_at")
+    items = explode_items(polls, "response_id", "account_id", "run_id", "fetched_at", "api_received_at")
     return item_readings(items, {**values, "day": iso_date("try_variant_get(item.dates, '$[0]', 'string')")}, checks)
 
 

@@ -57,9 +57,8 @@ def read_search_items(responses: DataFrame) -> DataFrame:
         object_type("nmId", "text", CONVERSION_KEY, *METRIC_KEYS.values()),
         ["search_texts"],
     ).withColumn("day", report_day())
-    items = explode_items(
-        reports, "response_id", "run_id", "request_no", "attempt", "status", "fetched_at", "day", "asked_skus"
-    )
+    envelope = ("response_id", "account_id", "run_id", "request_no", "attempt", "status", "fetched_at", "asked_skus")
+    items = explode_items(reports, *envelope, "day")
     values = {
         "sku": typed("item.nmId", "bigint"),
         "keyword": typed("item.text", "string"),
