@@ -6,10 +6,12 @@ import io
 import math
 import zipfile
 from collections.abc import Callable, Iterator
+from functools import partial
 from importlib import resources
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ BLOCK_BYTES = 1 << 18
 _PACKAGE = __name__.partition(".")[0]
 _ARCHIVE = f"{_PACKAGE}-sources.zip"
 _CELLS_PER_SLICE = 1 << 14
+# A task sums this many input splits, and a later task the slices of this many earlier ones.
+_SPLITS_PER_TASK, FAN_IN = 4, 256
 
 
 def _sources(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
@@ -68,12 +72,12 @@ def over_texts(
 
 
 def _add_slices(batches: Iterator[pa.RecordBatch], dtype: type) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
+    totals: dict[tuple[int, int], np.ndarray] = {}
     for batch in batches:
-        for start, cells in zip(batch["start"].to_pylist(), batch["cells"]):
-            totals[start] = totals.get(start, 0) + np.frombuffer(cells.as_buffer(), dtype)
-    for start, total in totals.items():
-        yield pa.record_batch({"start": [start], "cells": [total.tobytes()]})
+        for start, branch, cells in zip(batch["start"].to_pylist(), batch["branch"].to_pylist(), batch["cells"]):
+            totals[start, branch] = totals.get((start, branch), 0) + np.frombuffer(cells.as_buffer(), dtype)
+    for (start, branch), total in totals.items():
+        yield pa.record_batch({"start": [start], "branch": [branch], "cells": [total.tobytes()]})
 
 
 def sum_over_rows(
@@ -81,25 +85,28 @@ def sum_over_rows(
 ) -> np.ndarray:
     """The array of a fixed shape that ``add(total, batch)`` builds up from all rows.
 
-    Each task sums its own rows, and the tasks' sums are added slice by slice across the cluster. The number
-    of tasks follows the cluster and not the data, and so does the shuffle.
+    Each task sums its own rows. Those sums are added slice by slice in a tree of shuffles, so that no task's
+    input grows with the data and only the one finished array is collected.
     """
-    spark, layout = rows.sparkSession, "start long, cells binary"
+    spark, layout = rows.sparkSession, "start long, branch long, cells binary"
 
     def task_sum(batches):
-        total = np.zeros(shape, dtype)
+        total, task = np.zeros(shape, dtype), TaskContext.get().partitionId()
         for batch in batches:
             add(total, batch)
         for part in steps(total.size, _CELLS_PER_SLICE):
             if (cells := total.reshape(-1)[part]).any():
-                yield pa.record_batch({"start": [part.start], "cells": [cells.tobytes()]})
+                yield pa.record_batch({"start": [part.start], "branch": [task], "cells": [cells.tobytes()]})
 
     ship_package(spark)
-    tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")) // 4)
-    slices = rows.coalesce(tasks).mapInArrow(task_sum, layout).repartition("start")
+    branches = max(2 * spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    slices = rows.coalesce(branches).mapInArrow(task_sum, layout)
+    while branches > 1:
+        merging = slices.withColumn("branch", F.expr(f"branch DIV {FAN_IN}")).repartition("start", "branch")
+        slices, branches = merging.mapInArrow(partial(_add_slices, dtype=dtype), layout), math.ceil(branches / FAN_IN)
     result = np.zeros(math.prod(shape), dtype)
-    for start, cells in slices.mapInArrow(lambda batches: _add_slices(batches, dtype), layout).collect():
-        result[start : start + _CELLS_PER_SLICE] = np.frombuffer(cells, dtype)
+    for start, _, cells in slices.collect():
+        result[start : start + _CELLS_PER_SLICE] += np.frombuffer(cells, dtype)
     return result.reshape(shape)
 
 
