@@ -3,9 +3,10 @@ from __future__ import annotations
 import duckdb
 import pytest
 
+from stallbook.llm import __main__ as command_line
 from stallbook.llm.line_dedup import drop_common_lines, index_lines
 from stallbook.llm.perfect_hash import RESIDENT_BYTES
-from stallbook.llm.queries import LINE_DEDUP_SQL, line_dedup
+from stallbook.llm.queries import LINE_DEDUP_SQL
 from tests.llm.corpus import assert_untouched, documents, prose, with_clashing_columns
 from tests.support.compare import assert_rows
 
@@ -49,7 +50,9 @@ def test_one_index_serves_any_threshold_without_moving_text(spark):
     assert "Exchange" not in cleaned._jdf.queryExecution().executedPlan().toString()
 
 
-def test_the_sample_equals_its_sql_definition(spark, sample_dir):
+def test_the_command_on_the_sample_equals_its_sql_definition(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["line_dedup", "--data-dir", sample_dir, "--save", str(tmp_path / "lines")])
     connection = duckdb.connect()
     connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-    assert_rows(line_dedup(spark, sample_dir), connection.sql(LINE_DEDUP_SQL).fetchall())
+    assert_rows(spark.read.parquet(str(tmp_path / "lines")), connection.sql(LINE_DEDUP_SQL).fetchall())
