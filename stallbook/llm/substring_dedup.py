@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.arrays import bounds_of, list_array, list_values, mix, owners, run_starts, struct_array
+from stallbook.llm.arrays import bounds_of, list_array, list_values, mix, owners, ranges, run_starts, struct_array
 from stallbook.llm.execution import over_texts
 from stallbook.llm.frames import doc_id, with_fields, with_match
 from stallbook.llm.texts import is_blank, span_digests, string_array, utf8_bytes
@@ -22,6 +22,7 @@ from stallbook.runtime import written_copy
 GEAR = mix(np.arange(1, 257)).astype(np.uint16)
 # A byte is shifted out of the hash after this many more.
 GEAR_WINDOW = 16
+_FORCED_HORIZONS = 4
 _SPANS = "array<struct<start long, stop long>>"
 
 
@@ -42,6 +43,12 @@ def _local_minima(values: np.ndarray, horizon: int) -> np.ndarray:
     return np.flatnonzero((values < lowest[: len(values)]) & (values < lowest[horizon + 1 :]))
 
 
+def _forced_cuts(edges: np.ndarray, size: int) -> np.ndarray:
+    """A cut every ``size`` bytes of the gaps that are at least twice as long. Periodic text has no lowest hash."""
+    counts = np.maximum(np.diff(edges) // size - 1, 0)
+    return np.repeat(edges[:-1], counts) + size * ranges(np.ones_like(counts), counts)
+
+
 class Chunks:
     """The chunks of a block of texts, of about twice ``horizon`` bytes each.
 
@@ -53,6 +60,7 @@ class Chunks:
         cuts = _local_minima(gear_hashes(content), horizon)
         text = np.searchsorted(bounds, cuts, "right") - 1
         cuts = cuts[(cuts - bounds[text] >= horizon + GEAR_WINDOW) & (bounds[text + 1] - cuts > horizon)]
+        cuts = np.concatenate([cuts, _forced_cuts(np.sort(np.concatenate([cuts, bounds])), _FORCED_HORIZONS * horizon)])
         ahead = content[cuts[:, None] + np.arange(horizon)]
         blank = is_blank(ahead)
         cuts += np.where(blank.any(axis=1), blank.argmax(axis=1) + 1, (ahead[:, :4] >> 6 != 2).argmax(axis=1))
@@ -104,7 +112,7 @@ def shared_chunks(docs: DataFrame, horizon: int) -> DataFrame:
     )
 
 
-def drop_repeated_passages(docs: DataFrame, min_bytes: int = 120, horizon: int = 18) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, min_bytes: int = 150, horizon: int = 18) -> DataFrame:
     """Cut from ``text`` every run of at least ``min_bytes`` whose chunks all occur under smaller ids.
 
     Adds ``removed``, the spans that were cut, and ``repeated``, all such runs that other documents share,

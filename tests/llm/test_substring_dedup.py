@@ -33,6 +33,11 @@ def test_an_insertion_disturbs_only_the_chunks_around_it():
     assert 250 < len(before) < 400 and len(set(before) - set(after)) <= 3
 
 
+def test_periodic_text_is_chunked_too():
+    short, long = digests("again and " * 60, "Start: " + "again and " * 99)
+    assert len(short) > 5 and set(short[1:-1]) <= set(long)
+
+
 def test_chunks_do_not_depend_on_the_other_texts_of_a_block():
     texts = [prose(seed, seed) for seed in range(200)]
     assert digests(*texts) == [digests(text)[0] for text in texts]
