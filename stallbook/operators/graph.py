@@ -31,7 +31,9 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("node").agg(F.expr("least(node, min(other)) AS hub")), "node")
+    """Grouping by a struct gives the hubs a shuffle of their own. Only then can Spark split the join at a big star."""
+    least = edges.groupBy(F.struct("node").alias("own")).agg(F.min("other").alias("other"))
+    return edges.join(least.selectExpr("own.node", "least(own.node, other) AS hub"), "node")
 
 
 def _are_stars(edges: DataFrame) -> bool:
