@@ -201,15 +201,15 @@ def _link_shards(batches, folder: str, threshold: float, settings: SearchSetting
 
 
 def _sharded(embeddings: DataFrame, settings: SearchSettings) -> DataFrame:
-    """The vectors that can link, with their ``dimensions`` and ``shard``."""
+    """The vectors that can link, with their ``dimensions`` and ``shard``. One row per length is broadcast."""
     typed = embeddings.selectExpr("cast(vec_id AS long) AS vec_id", "cast(embedding AS array<double>) AS vector")
     vectors = typed.where("vec_id IS NOT NULL").withColumn("dimensions", F.size("vector"))
     cores = embeddings.sparkSession.sparkContext.defaultParallelism
     needed = f"ceil(count(*) * dimensions / {settings.max_shard_values})"
     useful = f"least(ceil(count(*) / {settings.min_shard_rows}), {cores})"
-    shards = written_copy(vectors.groupBy("dimensions").agg(F.expr(f"greatest({needed}, {useful}) AS shards")))
+    shards = vectors.groupBy("dimensions").agg(F.expr(f"greatest({needed}, {useful}) AS shards"))
     usable = vectors.where("forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)")
-    return usable.join(shards, "dimensions").selectExpr(
+    return usable.join(F.broadcast(shards), "dimensions").selectExpr(
         "dimensions", "pmod(xxhash64(vec_id), shards) AS shard", "vec_id", "xxhash64(vector) AS digest", "vector"
     )
 
