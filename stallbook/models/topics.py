@@ -5,7 +5,7 @@ Three steps each remove one kind of difference:
 * Word order, case and punctuation: a phrase becomes its set of words.
 * Spelling: a rare word becomes a much more common one that is a single edit away.
 * Wording: only *head* words count, those found in a large share of some SKU's phrases, such as the kind
-  of product and the brand. Any word but a preposition or conjunction can be one, however short it is.
+  of product and the brand. Any word but a function word or a unit can be one, however short it is.
   Sizes and colours fall away. A brand alone then joins brand and product, if the SKUs that it leads to
   nearly all have both.
 """
@@ -23,10 +23,11 @@ from stallbook.runtime import cut_lineage
 from stallbook.schemas import SEARCH_HISTORY, SEARCH_TAIL
 from stallbook.sources.tables import read_table
 
-# Russian and English prepositions, conjunctions and articles, which name no product.
+# Russian and English prepositions, conjunctions, articles and units, which name no product.
 FUNCTION_WORDS = (
     "без в во для до за и из или к ко на над о об от по под при про с со у через "
-    "a an and at by for from in of on or the to with without"
+    "a an and at by for from in of on or the to with without "
+    "мм см м мл л г кг шт mm cm m ml l g kg pcs"
 ).split()
 # Only words of this many letters are respelled: one edit turns a shorter one, or a number, into another.
 MIN_RESPELLED_LENGTH = 4
@@ -106,28 +107,27 @@ def phrase_topic_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return phrases.join(topics, "topic").select(*phrases.columns, *topics.columns[1:])
 
 
+def _sku_topics(rows: DataFrame) -> DataFrame:
+    """Each SKU with the topic that most of its phrases have."""
+    listings = rows.select("sku", "keyword").distinct().join(phrase_topics(rows), "keyword")
+    return listings.groupBy("sku", "topic").count().groupBy("sku").agg(F.expr("min((-count, topic)).topic AS topic"))
+
+
 def tail_topics(history: DataFrame, tail: DataFrame) -> DataFrame:
-    """Each ``keyword`` of ``tail`` with a ``topic`` of ``history``, its ``confidence``, clicks and orders.
+    """Each ``keyword`` of ``tail`` with a ``topic``, its ``confidence``, clicks and orders.
 
     A rare phrase is often misspelt beyond repair or calls the product by another name, but the marketplace
-    still shows the right SKUs for it. So each SKU votes for the topic that most of its common phrases have,
-    and a vote counts more the higher the SKU ranks. A phrase whose SKUs have no topic gets none.
+    still shows the right SKUs for it. So each SKU votes for the topic that it has in ``history``, or else in
+    ``tail``, and a vote counts more the higher the SKU ranks. The confidence is the winner's share.
     """
-    listings = history.select("sku", "keyword").distinct().join(phrase_topics(history), "keyword")
-    by_sku = listings.groupBy("sku", "topic").count().groupBy("sku").agg(F.expr("min((-count, topic)).topic AS topic"))
+    by_sku = _sku_topics(history).union(_sku_topics(tail.join(history.select("sku").distinct(), "sku", "left_anti")))
     weight = F.expr("sum(1 / if(rank >= 1 AND rank < 1000, rank, 1000)) AS weight")
-    ballots = tail.groupBy("sku", "keyword").agg(weight, *totals("clicks", "orders")).join(by_sku, "sku", "left")
+    ballots = tail.groupBy("sku", "keyword").agg(weight, *totals("clicks", "orders")).join(by_sku, "sku")
     # Rounding keeps a tie between two topics from depending on the order of summation.
     summed = F.round(F.sum("weight"), 9).alias("votes")
     votes = ballots.groupBy("keyword", "topic").agg(summed, *totals("clicks", "orders"))
-    named = "FILTER (WHERE topic IS NOT NULL)"
-    return votes.groupBy("keyword").agg(
-        *exprs(
-            f"min_by(topic, (-votes, topic)) {named} AS topic",
-            f"max(votes) {named} / sum(votes) {named} AS confidence",
-        ),
-        *totals("clicks", "orders"),
-    )
+    winner = exprs("min_by(topic, (-votes, topic)) AS topic", "max(votes) / sum(votes) AS confidence")
+    return votes.groupBy("keyword").agg(*winner, *totals("clicks", "orders"))
 
 
 @entry_point

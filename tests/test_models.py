@@ -147,8 +147,8 @@ def test_topics_bridge_word_order_spelling_and_wording(spark):
     assert_rows(found, [(topic, keyword) for topic, keywords in expected.items() for keyword in keywords])
 
 
-def test_short_words_head_topics_but_prepositions_do_not(spark):
-    forms = ["acme {}", "{} acme для дома", "{} для дачи acme"]
+def test_short_words_head_topics_but_prepositions_and_units_do_not(spark):
+    forms = ["acme {}", "{} acme для дома 5 см", "{} 9 см для дачи acme"]
     kinds = ["чай", "мёд", "нож", "mp3"]
     listings = [(sku, form.format(kind), DAY) for sku, kind in enumerate(kinds) for form in forms]
     found = topics.phrase_topics(frame(spark, SEARCH_HISTORY, listings)).groupBy("topic").count()
@@ -157,9 +157,9 @@ def test_short_words_head_topics_but_prepositions_do_not(spark):
 
 def test_rare_phrases_take_the_topic_of_their_best_ranked_skus(spark):
     common = [(sku, phrase, DAY) for sku, kind in {1: "tea", 2: "mug"}.items() for phrase in (kind, f"{kind} {sku}")]
-    rare = [(1, "tae", DAY, 1, 2.0, 3), (2, "tae", DAY, 1, 18.0, 1), (9, "tae", DAY, 1, 1.0), (9, "?", DAY)]
+    rare = [(1, "tae", DAY, 1, 2.0, 3), (2, "tae", DAY, 1, 18.0, 1), (9, "Jar", DAY)]
     found = topics.tail_topics(frame(spark, SEARCH_HISTORY, common), frame(spark, SEARCH_HISTORY, rare))
-    assert_rows(found, [("tae", "tea", 0.9, 4, 0), ("?", None, None, 0, 0)])
+    assert_rows(found, [("tae", "tea", 0.9, 4, 0), ("Jar", "jar", 1.0, 0, 0)])
 
 
 def test_every_phrase_has_one_topic_and_no_click_is_lost(spark, data_dir):
