@@ -21,11 +21,13 @@ class Folder:
         """The sorted names in this folder, or in one below it."""
         if not self.has(subfolder):
             return []
+        entries = self._files.listStatus(self._to_path(f"{self.path}/{subfolder}"))
+        if not (paths := getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)):
+            return []
         # One string crosses from the JVM, where asking each entry for its name would take three calls.
-        folder = self._files.makeQualified(self._to_path(f"{self.path}/{subfolder}"))
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(folder))
         listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(f",{listing[1:-1]}".split(f",{folder.toString()}/")[1:])
+        parent = paths[0].toString().rpartition("/")[0]
+        return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
 
     def touch(self, name: str) -> None:
         """Make an empty marker file, unless it exists."""

@@ -65,9 +65,7 @@ class _Commit(NamedTuple):
     first: str | None
     last: str | None
 
-    def possible_days(self) -> set[str] | None:
-        if not self.first:
-            return None
+    def named_days(self) -> set[str]:
         first, last = (date(int(day[:4]), int(day[4:6]), int(day[6:])) for day in (self.first, self.last))
         return {str(first + timedelta(days=ahead)) for ahead in range((last - first).days + 1)}
 
@@ -111,7 +109,7 @@ class StoredTable:
             return {day for day in some if wanted is None or day in wanted} - replaced
 
         for commit in self._commits():
-            if (commit.first and not still_open(commit.possible_days())) or not self._is_finished(commit):
+            if (commit.first and not still_open(commit.named_days())) or not self._is_finished(commit):
                 continue
             folders = self._folders(commit)
             for day in (held := still_open(folders)):
