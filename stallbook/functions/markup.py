@@ -123,20 +123,21 @@ def table_parts(html: Column, wanted: str) -> Column:
 def _leading_element(html: Column) -> Column:
     """The element with which ``html`` starts, up to the end tag that brings its name's depth back to 0."""
 
-    def tags_inside(names: Column) -> Column:
-        own = F.get(names, 0)
-
-        def advance(state: Column, name: Column) -> Column:
-            depth = state[0] + F.when(name == own, 1).when(name == F.concat(F.lit("/"), own), -1).otherwise(0)
-            return F.when(state[0] == 0, state).otherwise(F.array(depth, state[1] + 1))
-
-        # The end of the text counts as one more tag, for an element that is never closed.
-        later = F.array_append(F.slice(names, 2, F.size(names)), F.lit(""))
-        return F.aggregate(later, F.array(F.lit(1), F.lit(0)).cast("array<int>"), advance)[1]
-
-    tags = _let(F.regexp_extract_all(F.lower(html), F.lit(rf"{_OPEN}(/?[^\s/{_CLOSE}]*)"), 1), tags_inside)
-    is_void = F.rlike(html, F.lit(rf"(?i)\A{_OPEN}(?:{_VOID_NAMES}){_NAME_END}"))
-    return F.when(is_void, "").when(html != "", F.call_function("substring_index", html, F.lit(_OPEN), tags + 1))
+    def advance(state: Column, stretch: Column) -> Column:
+        depth = state[0] + F.when(F.startswith(stretch, F.lit(f"{_OPEN}/")), -1).otherwise(1)
+        return F.when(state[0] == 0, state).otherwise(F.array(depth, state[1] + F.least(depth, F.lit(1))))
+
+    def while_open(stretches: Column) -> Column:
+        depth_and_count = F.aggregate(F.slice(stretches, 2, F.size(stretches)), F.expr("array(1, 1)"), advance)
+        return F.array_join(F.slice(stretches, 1, depth_and_count[1]), "")
+
+    # The text is cut before each start and end tag of this name.
+    start_tag = F.substring_index(html, _CLOSE, 1)
+    name = F.regexp_replace(F.regexp_extract(start_tag, rf"{_OPEN}([^\s/]*)", 1), r"\p{Punct}", r"\\$0")
+    stretch = F.replace(F.lit(f"(?i){_OPEN}{_until('/?NAME' + _NAME_END)}"), F.lit("NAME"), name)
+    stretches = F.regexp_extract_all(html, stretch, 0)
+    is_void = F.rlike(start_tag, F.lit(rf"(?i){_OPEN}(?:{_VOID_NAMES})(?:[\s/]|\z)"))
+    return F.when(is_void, "").when(html != "", _let(stretches, while_open))
 
 
 def first_element(html: Column, wanted: str) -> Column:
