@@ -16,7 +16,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import chain, islice, pairwise
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stallbook.folders import Folder
 from stallbook.llm.arrays import bounds_of, list_array, run_starts, runs
@@ -37,6 +38,7 @@ from stallbook.runtime import written_copy
 
 _BLOCK_BYTES = 1 << 20
 _CACHED_WORDS = 500_000
+_WORDS_PER_ROW = 64
 _READ_TOKENS = 1 << 20
 # The seed of Spark's xxhash64.
 _SPARK_SEED = 42
@@ -44,50 +46,65 @@ _SPARK_SEED = 42
 _BEGINS_NO_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
 
-def _splits_at_spaces(spec: dict) -> bool:
-    """Whether a tokenizer starts anew at each space that a visible character follows, as byte-level BPE does."""
-    byte_level = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+def _is_plain_byte_level(spec: dict) -> bool:
+    """Whether a tokenizer's tokens spell out a text byte for byte, and start anew at each ``_word_starts``."""
+    splitter, model = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}, spec["model"]
     return (
-        all((spec["pre_tokenizer"] or {}).get(name) == value for name, value in byte_level.items())
-        and not (spec["normalizer"] or spec["model"].get("dropout"))
+        all((spec["pre_tokenizer"] or {}).get(name) == value for name, value in splitter.items())
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not spec["normalizer"]
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in spec["added_tokens"])
     )
 
 
+def _word_starts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A mask of the spaces that a visible character of the same text follows."""
+    visible = np.append(_BEGINS_NO_SPACE.take(content), False)
+    visible[bounds] = False
+    return (content == ord(" ")) & visible[1:]
+
+
 class TextEncoder:
     """Encodes with the tokenizers library. Where that is exact, it asks only about words it doesn't remember."""
 
     def __init__(self, spec: str) -> None:
-        self.by_word = _splits_at_spaces(json.loads(spec))
+        self.by_word = _is_plain_byte_level(json.loads(spec))
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        sizes = {id_: len(token) for token, id_ in self.tokenizer.get_vocab().items()}
+        sizes |= {id_: len(token.content.encode()) for id_, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
         self.known: dict[str, bytes] = {}
 
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [each.ids for each in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode_each(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        encoded = [each.ids for each in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(encoded), "<u4"), bounds_of(list(map(len, encoded)))
 
-    def _packed(self, words: np.ndarray) -> np.ndarray:
-        packed = np.fromiter(map(self.known.get, words), object, len(words))
-        missing = np.flatnonzero(np.equal(packed, None))
-        for part in np.array_split(missing, len(missing) // 1024 + 1):
-            ids, bounds = self._encode_each(words[part].tolist())
-            content = ids.tobytes()
-            packed[part] = np.fromiter((content[start:stop] for start, stop in pairwise((4 * bounds).tolist())), object)
-        self.known.update(islice(zip(words[missing], packed[missing]), _CACHED_WORDS - len(self.known)))
-        return packed
+    def _encode_words(self, words: pa.StringArray) -> np.ndarray:
+        """Each word's packed ids. A call costs more than a word, so words go in rows and are parted by length."""
+        content, bounds = utf8_bytes(words)
+        opens_row = ~_word_starts(content, bounds)[bounds[:-1]] | (np.arange(len(words)) % _WORDS_PER_ROW == 0)
+        ids, _ = self._encode_each(string_array(content, bounds[np.append(opens_row, True)]))
+        id_bounds = np.searchsorted(bounds_of(self.token_bytes[ids]), bounds)
+        return string_array(ids, 4 * id_bounds).view(pa.binary()).to_numpy(zero_copy_only=False)
+
+    def _recall_or_encode(self, words: pa.StringArray) -> pa.BinaryArray:
+        spellings = words.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self.known.get, spellings), object, len(words))
+        missing = np.flatnonzero(~packed.astype(bool))
+        packed[missing] = self._encode_words(words.take(missing))
+        self.known.update(islice(zip(spellings[missing], packed[missing]), _CACHED_WORDS - len(self.known)))
+        return pa.array(packed, pa.binary())
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the texts' bounds in it."""
         if not self.by_word:
-            return self._encode_each(texts.to_pylist())
+            return self._encode_each(texts)
         content, bounds = utf8_bytes(texts)
-        opens_word = np.append(_BEGINS_NO_SPACE[content], False)
-        opens_word[bounds] = False
-        words, bounds = distinct_parts(content, bounds, (content == ord(" ")) & opens_word[1:])
-        packed = pa.array(self._packed(words.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
-        ids, byte_bounds = utf8_bytes(packed)
+        words, bounds = distinct_parts(content, bounds, _word_starts(content, bounds))
+        ids, byte_bounds = utf8_bytes(self._recall_or_encode(words.dictionary))
         encoded = list_array(byte_bounds // 4, ids.view("<u4")).take(words.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[bounds].astype(np.int64)
 
