@@ -7,20 +7,22 @@ for documents that they have not seen.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.arrays import list_array, list_values, owners, sigmoid, struct_array
 from stallbook.llm.execution import over_texts
 from stallbook.llm.frames import labelled_sample, with_fields
 from stallbook.llm.texts import hashed_words, hashed_words_and_stems
+from stallbook.operators.ordering import top_per_group
 from stallbook.runtime import written_copy
 
 # Common English words of abuse by kind. They only sort the toxic examples of a coarse label into categories.
@@ -29,8 +31,10 @@ SEED_WORDS = {
     "contempt": ("disgusting", "filth", "garbage", "parasite", "pathetic", "scum", "trash", "vermin", "worthless"),
     "threat": ("destroy", "hurt", "kill", "murder", "punch", "shoot", "stab", "strangle"),
 }
-# A word enters a link if it is this many standard errors more frequent among the positive examples.
-_MIN_EVIDENCE = 4.0
+# Stands for the held-out fold where a link is trained on all of them.
+NO_FOLD = -1
+# A word enters a link if enough texts hold it, and positive ones more often by this many standard errors.
+_MIN_TEXTS, _MIN_EVIDENCE = 3, 4.0
 _PENALTY = 0.1
 # A word's beginning counts as a word too, which carries what is learned over to its other forms.
 _STEM_LENGTH = 5
@@ -56,10 +60,6 @@ class Matrix(NamedTuple):
         cells = np.flatnonzero((places >= 0)[self.columns])
         return Matrix(self.rows[cells], places[self.columns[cells]], self.values[cells], (self.shape[0], len(chosen)))
 
-    def column_counts(self, rows: np.ndarray) -> np.ndarray:
-        """How many of the masked rows have a cell in each column."""
-        return np.bincount(self.columns[rows[self.rows]], minlength=self.shape[1])
-
 
 @dataclass(frozen=True)
 class Link:
@@ -87,7 +87,7 @@ class ToxicityChain:
 def _word_features(texts: pa.StringArray, vocabulary: pd.Index) -> Matrix:
     """The roots of the words' frequencies. A text counts as a little longer, so that a short one isn't extreme."""
     hashes, bounds = hashed_words_and_stems(texts, _STEM_LENGTH)
-    words = vocabulary.get_indexer(hashes)
+    words = vocabulary.get_indexer(hashes.view(np.int64))
     cells, counts = np.unique((owners(bounds) << 32 | words)[words >= 0], return_counts=True)
     rows = cells >> 32
     values = np.sqrt(counts / (1 + np.diff(bounds)[rows] / 300))
@@ -101,18 +101,6 @@ def _link_inputs(features: Matrix, words: np.ndarray, earlier: np.ndarray) -> Ma
     return Matrix(*cells, (len(dense), len(words) + dense.shape[1]))
 
 
-def _telling_words(features: Matrix, positive: np.ndarray, negative: np.ndarray, max_words: int) -> np.ndarray:
-    """The words that lean most clearly to the positive rows, by a two-proportion test."""
-    if not positive.any() or not negative.any():
-        return np.empty(0, np.int64)
-    ours, others = features.column_counts(positive), features.column_counts(negative)
-    pooled = (ours + others + 0.5) / (positive.sum() + negative.sum() + 1)
-    error = np.sqrt(pooled * (1 - pooled) * (1 / positive.sum() + 1 / negative.sum()))
-    evidence = (ours / positive.sum() - others / negative.sum()) / error
-    telling = np.flatnonzero(evidence >= _MIN_EVIDENCE)
-    return telling[np.argsort(-evidence[telling], kind="stable")[:max_words]]
-
-
 def _logistic_regression(inputs: Matrix, positive: np.ndarray, used: np.ndarray) -> np.ndarray:
     """Ridge-penalised weights from the ``used`` rows, by Newton steps that conjugate gradients solve."""
     back, weights = inputs.transposed(), np.zeros(inputs.shape[1])
@@ -130,40 +118,75 @@ def _logistic_regression(inputs: Matrix, positive: np.ndarray, used: np.ndarray)
     return weights
 
 
-def _fit_link(features: Matrix, earlier: np.ndarray, labels: np.ndarray, used: np.ndarray, max_words: int) -> Link:
-    positive, negative = used & (labels == 1), used & (labels == 0)
-    words = _telling_words(features, positive, negative, max_words)
-    return Link(words, _logistic_regression(_link_inputs(features, words, earlier), positive, positive | negative))
+def _fit_link(features: Matrix, earlier: np.ndarray, labels: np.ndarray, used: np.ndarray, words: np.ndarray) -> Link:
+    inputs = _link_inputs(features, words, earlier)
+    return Link(words, _logistic_regression(inputs, labels == 1, used & ~np.isnan(labels)))
 
 
 def fit_links(
-    features: Matrix, labels: Mapping[str, np.ndarray], folds: np.ndarray, max_words: int
+    features: Matrix, labels: Mapping[str, np.ndarray], folds: np.ndarray, words_of: Callable[[str, int], np.ndarray]
 ) -> tuple[dict[str, Link], np.ndarray]:
     """The links in the order of ``labels``, and every row's out-of-fold probabilities.
 
-    Words are chosen anew in each fold, since choosing them on all rows would leak the held-out labels.
+    ``words_of(category, fold)`` gives the columns that a link may use when it is trained without that fold.
     """
     links, earlier = {}, np.empty((len(folds), 0))
     for name, known in labels.items():
-        links[name], unseen = _fit_link(features, earlier, known, folds >= 0, max_words), np.empty(len(folds))
-        for fold in np.unique(folds):
-            link = _fit_link(features, earlier, known, folds != fold, max_words)
+        links[name] = _fit_link(features, earlier, known, folds != NO_FOLD, words_of(name, NO_FOLD))
+        unseen = np.empty(len(folds))
+        for fold in np.unique(folds).tolist():
+            link = _fit_link(features, earlier, known, folds != fold, words_of(name, fold))
             unseen[folds == fold] = link.predict(features, earlier)[folds == fold]
         earlier = np.column_stack([earlier, unseen])
     return links, earlier
 
 
-def _common_words(sample: DataFrame, max_words: int) -> np.ndarray:
-    """The hashes of the words that most texts hold, and at least three do."""
+def telling_words(examples: DataFrame, categories: Sequence[str], folds: int, max_words: int) -> DataFrame:
+    """Per ``category`` and ``without`` each fold or none, the words that lean most clearly to the positive examples.
 
-    def words(texts):
+    ``examples`` has distinct ``words``, a ``fold`` and the labels. The measure is a two-proportion test. Words
+    are chosen anew for each fold, since choosing them on all rows would leak the held-out labels.
+    """
+    trainings = list(product(categories, [NO_FOLD, *range(folds)]))
+    tallies = [
+        F.count_if((F.col(name) == label) & (F.col("fold") != without)).alias(f"n{place}_{label}")
+        for place, (name, without) in enumerate(trainings)
+        for label in (0, 1)
+    ]
+    sizes = examples.agg(*tallies).first()
+
+    def evidence(place: int) -> Column:
+        (others, ours), (clean, toxic) = zip(*((F.col(f"n{place}_{n}"), sizes[f"n{place}_{n}"]) for n in (0, 1)))
+        if not clean or not toxic:
+            return F.lit(0.0)
+        pooled = (ours + others + 0.5) / (toxic + clean + 1)
+        return (ours / toxic - others / clean) / F.sqrt(pooled * (1 - pooled) * (1 / toxic + 1 / clean))
+
+    tests = [
+        F.struct(F.lit(name).alias("category"), F.lit(without).alias("without"), evidence(place).alias("evidence"))
+        for place, (name, without) in enumerate(trainings)
+    ]
+    uses = examples.select(F.explode("words").alias("word"), "fold", *categories)
+    common = uses.groupBy("word").agg(F.count("*").alias("texts"), *tallies).where(f"texts >= {_MIN_TEXTS}")
+    telling = common.select("word", F.inline(F.array(*tests))).where(f"evidence >= {_MIN_EVIDENCE}")
+    best = top_per_group(telling, ["category", "without"], [F.desc("evidence"), "word"], max_words, "place")
+    return best.groupBy("category", "without").agg(F.sort_array(F.collect_list("word")).alias("words"))
+
+
+def _examples(sample: DataFrame, folds: int, coarse: str, seed_words: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add each text's distinct ``words``, its ``fold``, and the labels that seed words split from a coarse one."""
+
+    def hash_words(texts):
         hashes, bounds = hashed_words_and_stems(texts, _STEM_LENGTH)
         return list_array(bounds, hashes.view(np.int64))
 
-    listed = sample.select(over_texts(sample.sparkSession, words, "array<long>").alias("words"))
-    counts = listed.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-    common = counts.where("count >= 3").orderBy(F.desc("count"), "word").limit(max_words)
-    return common.toArrow()["word"].to_numpy().view(np.uint64)
+    def seeded(words: Sequence[str]) -> Column:
+        seeds = hashed_words(pa.array(words, pa.string()))[0].view(np.int64).tolist()
+        return F.col(coarse) * F.arrays_overlap("words", F.lit(seeds).cast("array<long>")).cast("int")
+
+    words = F.array_distinct(over_texts(sample.sparkSession, hash_words, "array<long>"))
+    examples = sample.withColumns({"words": words, "fold": F.pmod("digest", F.lit(folds))})
+    return examples.withColumns({name: seeded(seeds) for name, seeds in seed_words.items()})
 
 
 def _collect_features(sample: DataFrame, vocabulary: pd.Index) -> tuple[Matrix, pa.Table]:
@@ -190,7 +213,6 @@ def fit_toxicity_chain(
     seed_words: Mapping[str, Sequence[str]] | None = None,
     max_rows: int = 16_000,
     folds: int = 4,
-    max_vocabulary: int = 250_000,
     words_per_link: int = 2048,
 ) -> ToxicityChain:
     """Fit a chain on at most ``max_rows`` labelled documents, in the order of ``categories``.
@@ -198,22 +220,20 @@ def fit_toxicity_chain(
     ``labels`` has a ``doc_id`` and a 0/1 column for each category. A null label leaves its row out of that
     link only. Where labels are coarse, ``seed_words`` names finer categories that go first: an example of the
     last category belongs to those whose words it holds. Copies of a text count once, so none is on both sides
-    of a fold. With no labelled document at all, every probability is 0.5.
+    of a fold. Spark counts and chooses the words, at most ``words_per_link`` for each link, and only those are
+    collected. With no labelled document at all, every probability is 0.5.
     """
-    sample = written_copy(labelled_sample(docs, labels, categories, max_rows))
-    seeds = {name: hashed_words(pa.array(words, pa.string()))[0] for name, words in (seed_words or {}).items()}
-    vocabulary = pd.Index(np.concatenate([_common_words(sample, max_vocabulary), *seeds.values()])).unique()
-    features, table = _collect_features(sample, vocabulary)
-    known = {name: table[name].cast(pa.float64()).to_numpy() for name in categories}
-
-    def holds_any(words: np.ndarray) -> np.ndarray:
-        return features.of_columns(vocabulary.get_indexer(words)).times(np.ones(len(words))) > 0
-
-    seeded = {name: known[categories[-1]] * holds_any(words) for name, words in seeds.items()}
-    links, _ = fit_links(features, seeded | known, table["digest"].to_numpy() % folds, words_per_link)
-    used = np.unique(np.concatenate([link.words for link in links.values()]))
-    compact = {name: Link(np.searchsorted(used, link.words), link.weights) for name, link in links.items()}
-    return ToxicityChain(vocabulary[used], compact)
+    sample, names = labelled_sample(docs, labels, categories, max_rows), [*(seed_words or {}), *categories]
+    examples = written_copy(_examples(sample, folds, categories[-1], seed_words or {}))
+    chosen = {row[:2]: row.words for row in telling_words(examples, names, folds, words_per_link).collect()}
+    vocabulary = pd.Index(sorted({word for words in chosen.values() for word in words}), dtype=np.int64)
+    features, table = _collect_features(examples.drop("words"), vocabulary)
+
+    def words_of(category: str, without: int) -> np.ndarray:
+        return vocabulary.get_indexer(np.array(chosen.get((category, without), []), np.int64))
+
+    known = {name: table[name].cast(pa.float64()).to_numpy() for name in names}
+    return ToxicityChain(vocabulary, fit_links(features, known, table["fold"].to_numpy(), words_of)[0])
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from stallbook.llm.queries import toxicity
-from stallbook.llm.toxicity import Matrix, fit_links, fit_toxicity_chain, score_toxicity
+from stallbook.llm.toxicity import NO_FOLD, Matrix, fit_links, fit_toxicity_chain, score_toxicity, telling_words
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, prose, with_clashing_columns
 from tests.support.builders import frame
 from tests.support.compare import assert_rows
@@ -54,12 +54,20 @@ def test_a_row_is_predicted_without_the_labels_of_its_own_fold():
     cells = random.random((400, 20)) < 0.3
     features, folds = Matrix(*np.nonzero(cells), np.ones(cells.sum()), cells.shape), np.arange(400) % 4
     true, flipped = (
-        fit_links(features, {"only": labels}, folds, 10)[1] for labels in (cells[:, 0], cells[:, 0] ^ (folds == 0))
+        fit_links(features, {"only": labels.astype(float)}, folds, lambda *_: np.arange(20))[1]
+        for labels in (cells[:, 0], cells[:, 0] ^ (folds == 0))
     )
     assert np.array_equal(true[folds == 0], flipped[folds == 0])
     assert not np.allclose(true[folds == 1], flipped[folds == 1], atol=0.1)
 
 
+def test_a_word_that_tells_only_in_one_fold_is_not_chosen_without_it(spark):
+    rows = [([7, 9] if fold == 0 else [9], fold, 1) for fold in range(2) for _ in range(30)]
+    examples = frame(spark, "words array<bigint>, fold int, toxic int", rows + [([1], n % 2, 0) for n in range(200)])
+    expected = [("toxic", NO_FOLD, [7, 9]), ("toxic", 0, [9]), ("toxic", 1, [7, 9])]
+    assert_rows(telling_words(examples, ["toxic"], 2, 10), expected)
+
+
 def test_odd_rows_and_abuse_at_the_end_of_a_long_text(spark, chain):
     long = prose(0, 100_000)
     rows = [*enumerate(ODD_TEXTS), (20, long), (21, long + " nitwit dolt" * 1000), *[(None, "BLOCKHEADS, dolt!")] * 2]
