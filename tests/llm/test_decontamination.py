@@ -100,6 +100,13 @@ def test_odd_documents_and_items(spark):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_very_long_item_is_found_whole(spark):
+    item = prose(1, 20_000)
+    docs = documents(spark, {1: f"{prose(2, 777)} {item}", 2: item[:5000], 3: prose(3, 30_000)})
+    found = find_leaks(docs, frame(spark, ITEMS, [(7, item)])).select("doc_id", "leaks.overlap")
+    assert_rows(found, [(1, [1.0]), (2, []), (3, [])])
+
+
 def test_without_documents_or_items(spark):
     assert find_leaks(documents(spark, []), frame(spark, ITEMS, [(1, prose(1, 20))])).collect() == []
     for items in ([], [(1, "?")]):
