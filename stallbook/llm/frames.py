@@ -37,8 +37,11 @@ def doc_id() -> Column:
 
 
 def doc_key() -> Column:
-    """Identifies a document even where ids are null or clash. Only repeated rows share it."""
-    return F.struct(doc_id().alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    """Identifies a document even where ids are null or clash. Only repeated rows share it.
+
+    Its fields are nullable, as in a written copy. A join would otherwise cast it, and shuffle the rows anew.
+    """
+    return F.struct(doc_id(), F.xxhash64(whole_text())).cast("struct<doc_id long, text_hash long>")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, names: Sequence[str], max_rows: int) -> DataFrame:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from itertools import combinations
 from random import Random
 
@@ -14,6 +15,7 @@ from hypothesis import strategies as st
 from stallbook.llm.bk_trees import Forest, hamming
 from stallbook.llm.queries import simhash_dedup
 from stallbook.llm.simhash_dedup import block_masks, drop_near_duplicates, fingerprint_links, simhash_groups, simhashes
+from stallbook.runtime import session_settings
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, least_reachable, prose, with_clashing_columns
 from tests.support.builders import frame
 from tests.support.compare import assert_rows
@@ -77,6 +79,14 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     assert_untouched(kept.drop("text").collect())
 
 
+def test_dropping_shuffles_the_texts_once(spark):
+    docs = spark.range(50).selectExpr("id AS doc_id", "string(id % 7) AS text")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(docs)
+        plan = spark._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*text#", plan)) == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
 
