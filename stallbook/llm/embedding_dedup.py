@@ -37,13 +37,17 @@ _QUERIES = 256
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """Shards hold about ``min_shard_rows`` until all cores have one, and then grow to ``max_shard_values`` numbers."""
+    """The graphs' ``degree``, the first ``beam``, the audit, and the size of the shards.
+
+    More shards build sooner, but each one costs every vector another search. So from ``first_shard_rows`` on,
+    shards grow in number and in size alike, until each holds ``max_shard_values`` numbers.
+    """
 
     degree: int = 16
     beam: int = 16
     min_recall: float = 0.98
     audit_queries: int = 200
-    min_shard_rows: int = 4096
+    first_shard_rows: int = 8192
     max_shard_values: int = 1 << 22
 
 
@@ -88,24 +92,36 @@ class _Shard:
     def members(self, nodes: np.ndarray) -> np.ndarray:
         return self._by_ball[ranges(self._ball_starts[nodes], self.sizes[nodes])]
 
+    def _least_cosines(self, reaches: np.ndarray) -> np.ndarray:
+        """Below this cosine, even in single precision, no ball's node can be in a query's reach."""
+        return (np.cos(np.minimum(reaches + self.radii.max(), np.pi)) - 1e-4).astype(np.float32)[:, None]
+
+    def _in_reach(self, queries: np.ndarray, reaches: np.ndarray, askers: np.ndarray, nodes: np.ndarray) -> Pairs:
+        gaps = np.empty(len(nodes))
+        for block in steps(len(nodes), _CELLS // queries.shape[1]):
+            gaps[block] = _angles(np.einsum("nd,nd->n", queries[askers[block]], self.units(nodes[block])))
+        reached = gaps - self.radii[nodes] <= reaches[askers]
+        return askers[reached], nodes[reached]
+
     def scan(self, queries: np.ndarray, reaches: np.ndarray) -> Iterator[Pairs]:
         """By brute force, each query with every ball that comes within its reach."""
         for block in steps(len(queries), _CELLS // len(self.ids)):
-            gaps = _angles(queries[block] @ self.vectors.T / self.norms) - self.radii
-            askers, nodes = np.nonzero((gaps <= reaches[block, None]) & (self.sizes > 0))
-            yield block.start + askers, nodes
+            near = queries[block].astype(np.float32) @ self.graph.vectors.T >= self._least_cosines(reaches[block])
+            askers, nodes = np.divmod(np.flatnonzero(near & (self.sizes > 0)), len(self.ids))
+            yield self._in_reach(queries, reaches, block.start + askers, nodes)
 
     def search(self, queries: np.ndarray, reaches: np.ndarray, beam: int) -> tuple[Pairs, np.ndarray]:
         """The same from the graph, and a mask of the queries whose beam was too short for all within reach."""
         askers, nodes, crowded = [], [], np.ones(len(queries), bool)
         for block in steps(len(queries), min(_QUERIES, _CELLS // (beam * queries.shape[1]))):
             found = self.graph.search(queries[block], beam)
-            angles = np.where(found < 0, np.inf, _angles(np.einsum("qnd,qd->qn", self.units(found), queries[block])))
-            crowded[block] = angles[:, -1] - self.radii.max() <= reaches[block]
-            rows, places = np.nonzero((angles - self.radii[found] <= reaches[block, None]) & ~crowded[block, None])
+            cosines = (self.graph.vectors[found] @ queries[block, :, None].astype(np.float32))[:, :, 0]
+            near = (cosines >= self._least_cosines(reaches[block])) & (found >= 0)
+            crowded[block] = near[:, -1]
+            rows, places = np.nonzero(near & ~crowded[block, None])
             askers.append(block.start + rows)
             nodes.append(found[rows, places])
-        return (np.concatenate(askers), np.concatenate(nodes)), crowded
+        return self._in_reach(queries, reaches, np.concatenate(askers), np.concatenate(nodes)), crowded
 
 
 def _audit_queries(shard: _Shard, queries: np.ndarray, reach: float, count: int) -> np.ndarray:
@@ -131,7 +147,7 @@ def _audited_search(source: _Shard, target: _Shard, reach: float, settings: Sear
         if len(askers) >= settings.min_recall * partners[~crowded].sum():
             (askers, nodes), crowded = target.search(queries, reach + source.radii[source.nodes], beam)
             return (source.nodes[askers], nodes), source.nodes[crowded]
-        beam *= 2
+        beam = math.ceil(1.3 * beam)
     return (source.nodes[:0], source.nodes[:0]), source.nodes
 
 
@@ -204,9 +220,8 @@ def _sharded(embeddings: DataFrame, settings: SearchSettings) -> DataFrame:
     """The vectors that can link, with their ``dimensions`` and ``shard``. One row per length is broadcast."""
     typed = embeddings.selectExpr("cast(vec_id AS long) AS vec_id", "cast(embedding AS array<double>) AS vector")
     vectors = typed.where("vec_id IS NOT NULL").withColumn("dimensions", F.size("vector"))
-    cores = embeddings.sparkSession.sparkContext.defaultParallelism
     needed = f"ceil(count(*) * dimensions / {settings.max_shard_values})"
-    useful = f"least(ceil(count(*) / {settings.min_shard_rows}), {cores})"
+    useful = f"ceil(sqrt(count(*) / {settings.first_shard_rows}))"
     shards = vectors.groupBy("dimensions").agg(F.expr(f"greatest({needed}, {useful}) AS shards"))
     usable = vectors.where("forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x <> 0)")
     return usable.join(F.broadcast(shards), "dimensions").selectExpr(

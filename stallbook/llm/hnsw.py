@@ -18,7 +18,9 @@ _EMPTY = np.int64(0x7FFFFFFF_FFFFFFFE)
 
 def _entries(vectors: np.ndarray, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     distances = np.float32(2) - np.einsum("qnd,qd->qn", vectors.take(nodes, axis=0), queries)
-    return np.where(nodes < 0, _EMPTY, distances.view(np.int32).astype(np.int64) << 32 | nodes << 1 | 1)
+    entries = distances.view(np.int32).astype(np.int64) << 32 | (nodes << 1 | 1)
+    entries[nodes < 0] = _EMPTY
+    return entries
 
 
 def _nodes(entries: np.ndarray) -> np.ndarray:

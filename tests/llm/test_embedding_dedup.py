@@ -48,7 +48,7 @@ def test_families_of_every_tightness_equal_brute_force(spark):
     chain = np.cos(turn) * np.eye(48)[0] + np.sin(turn) * np.eye(48)[1]
     families = [around(centres[[n]], size, noise, n) for n, (size, noise) in enumerate([(700, 0.1), (200, 0.33)])]
     vectors = np.vstack([centres, chain, *families, around(centres[[2]], 300, 0, 0), around(centres[3:50], 5, 0.2, 3)])
-    found = embedding_groups(embeddings(spark, enumerate(vectors)), settings=SearchSettings(min_shard_rows=600))
+    found = embedding_groups(embeddings(spark, enumerate(vectors)), settings=SearchSettings(first_shard_rows=150))
     assert_rows(found, brute_force(vectors))
 
 
@@ -56,7 +56,7 @@ def test_families_of_every_tightness_equal_brute_force(spark):
 def test_the_audit_widens_a_beam_that_misses_links_near_the_threshold(spark, min_recall, expected):
     centres = units(np.random.default_rng(2).normal(size=(1500, 64)))
     vectors = np.vstack([centres, around(centres, 1, 0.46, 3)])
-    settings = SearchSettings(degree=4, beam=2, min_recall=min_recall, min_shard_rows=1500)
+    settings = SearchSettings(degree=4, beam=2, min_recall=min_recall, first_shard_rows=750)
     found = sorted(embedding_groups(embeddings(spark, enumerate(vectors)), settings=settings).collect())
     links, true_links = (np.array([row[1] for row in rows]) for rows in (found, brute_force(vectors)))
     assert (links <= true_links).all() and expected[0] <= links.sum() / true_links.sum() <= expected[1]
