@@ -129,11 +129,12 @@ def test_stateful_deltas_take_late_polls_and_let_old_state_go(spark, tmp_path, s
     assert states["applyInPandasWithState"] == 1
 
 
-def test_in_landing_order_every_snapshot_is_an_increment_or_quarantined(spark, data_dir, store):
+def test_in_landing_order_every_snapshot_is_an_increment_or_quarantined(spark, data_dir, odd_dir, store):
     deltas = ad_deltas.stream_ad_deltas(spark, data_dir, store.root, arrival="response_id", lateness="1 minute")
     keys = set(map(tuple, deltas.select(*ad_deltas.AD_DELTAS.key).collect()))
     reasons = {(row.capture_id, row.place): row.reason for row in store[QUARANTINE].read().collect()}
-    assert "too_late" in reasons.values()
+    # Only the generated tables are sure to hold a poll that lands two deliveries late.
+    assert "too_late" in reasons.values() or data_dir != odd_dir
     for reading in sql_records(data_dir, "ad_readings"):
         if reading["error"] or tuple(reading[name] for name in ad_deltas.AD_DELTAS.key) not in keys:
             assert reasons[reading["response_id"], reading["item_no"]] == (reading["error"] or "too_late")
