@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from stallbook.catalog import entry_points
 from stallbook.plans.closing import LOAD_MODES
 from stallbook.plans.loads import LOADS
+from stallbook.runtime import scratch_scope
 from stallbook.session import build_session
 from stallbook.sinks.database import Database
 from stallbook.sources.layout import PageLayout
@@ -78,10 +79,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     function, save = arguments.pop("function"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    result = function(build_session(), **arguments)
-    if isinstance(result, DataFrame) and save:
-        result.write.parquet(save)
-    elif isinstance(result, DataFrame):
-        result.show(truncate=40)
-    elif result is not None:
-        print(json.dumps(result, default=str))
+    with scratch_scope():
+        result = function(build_session(), **arguments)
+        if isinstance(result, DataFrame) and save:
+            result.write.parquet(save)
+        elif isinstance(result, DataFrame):
+            result.show(truncate=40)
+        elif result is not None:
+            print(json.dumps(result, default=str))

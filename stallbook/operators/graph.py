@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.measures import exprs
-from stallbook.runtime import written_copy
+from stallbook.runtime import Relay, written_copy
 
 
 def ancestors(parents: DataFrame) -> DataFrame:
@@ -36,6 +36,13 @@ def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     return edges.join(least.selectExpr("own.node", "least(own.node, other) AS hub"), "node")
 
 
+def _rewired(edges: DataFrame) -> DataFrame:
+    """Hang each node's greater neighbours on its least one, and then its lesser neighbours and itself."""
+    greater = _with_least_neighbour(_both_ways(edges)).where("other > node")
+    edges = greater.selectExpr("other AS node", "hub AS other").distinct()
+    return _with_least_neighbour(edges).selectExpr("if(other = hub, node, other) AS node", "hub AS other").distinct()
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other."""
     nodes = _both_ways(edges).groupBy("node").agg(*exprs("min(other) AS least", "count(*) AS degree"))
@@ -50,10 +57,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     "Connected components in MapReduce and beyond", 2014).
     """
     edges = links.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
+    passes = Relay(edges)
     while True:
-        greater = _with_least_neighbour(_both_ways(edges)).where("other > node")
-        edges = greater.selectExpr("other AS node", "hub AS other").distinct()
-        lesser = _with_least_neighbour(edges).selectExpr("if(other = hub, node, other) AS node", "hub AS other")
-        edges = written_copy(lesser.distinct())
-        if _are_stars(edges):
-            return edges.withColumnRenamed("other", "component")
+        passes.advance(_rewired)
+        if _are_stars(passes.rows):
+            return passes.rows.withColumnRenamed("other", "component")

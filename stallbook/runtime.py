@@ -6,14 +6,19 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stallbook.folders import Folder
+
 T = TypeVar("T")
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them."""
@@ -33,12 +38,41 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/stallbook-{uuid.uuid4().hex}"
 
 
+class WorkingFolder(Folder):
+    """A new folder for intermediate files, which lasts as long as the enclosing ``scratch_scope``, if there is one.
+
+    It picks its own name and takes no path, so it can't be aimed at anything that was there before.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, scratch_folder(spark))
+        self._own = self._to_path(self.path)
+        if scope := _scope.get():
+            scope.callback(self.release)
+
+    def release(self) -> None:
+        self._files.delete(self._own, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the working folders and written copies that the block makes. What reads them must finish inside it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, where losing an executor can't hurt."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def _reread(rows: DataFrame, folder: Folder, reader: SparkSession) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return reader.read.schema(rows.schema).parquet(folder.path)
+
+
 def written_copy(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like ``cut_lineage``, but as Parquet, so that the planner learns the true size.
 
@@ -46,9 +80,25 @@ def written_copy(rows: DataFrame, reader: SparkSession | None = None) -> DataFra
     it makes Spark shuffle a hot key to meet a table that is in fact small enough to broadcast. The copy
     can also be handed to another session, its ``reader``.
     """
-    folder = scratch_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    return _reread(rows, WorkingFolder(rows.sparkSession), reader or rows.sparkSession)
+
+
+class Relay:
+    """Rows that pass through any number of written steps, in the space of two copies and one step's scratch."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = rows
+        self._folder: WorkingFolder | None = None
+
+    def advance(self, step: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace ``rows`` by a written copy of ``step(rows)``. Once that is whole, the copy before it is released."""
+        spark = self.rows.sparkSession
+        folder = WorkingFolder(spark)
+        with scratch_scope():
+            self.rows = _reread(step(self.rows), folder, spark)
+        if self._folder:
+            self._folder.release()
+        self._folder = folder
 
 
 @contextmanager
@@ -86,7 +136,7 @@ def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side. Waits for all, then raises the first failure."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

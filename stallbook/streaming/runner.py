@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.folders import Folder
-from stallbook.runtime import session_settings
+from stallbook.runtime import scratch_scope, session_settings
 from stallbook.schemas import Table
 from stallbook.sinks.store import Store
 
@@ -33,8 +33,13 @@ def start_query(
     After a failure Spark repeats the last batch, so ``commit`` must change nothing the second time. With
     an interval such as ``every='1 minute'`` the query runs on; without, it stops once it has caught up.
     """
+
+    def commit_batch(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            commit(batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(lambda batch, _batch_id: commit(batch)).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(commit_batch).trigger(**trigger)
     # No query here emits rows when only the watermark moves, so expired state can wait for the next data.
     with session_settings(rows.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
         return writer.start(checkpointLocation=f"{store.root}/_progress/{name}")
