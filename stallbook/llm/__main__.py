@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Sequence
 
 from stallbook.llm import queries
+from stallbook.runtime import scratch_scope
 from stallbook.session import build_session
 
 JOBS = (
@@ -34,11 +35,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("--save", metavar="NEW_DIR", help="write the result as Parquet instead of showing it")
     arguments = vars(parser.parse_args(argv))
     job, save = arguments.pop("job"), arguments.pop("save")
-    result = job(build_session(), **arguments)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(truncate=40)
+    with scratch_scope():
+        result = job(build_session(), **arguments)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(truncate=40)
 
 
 if __name__ == "__main__":

@@ -15,12 +15,12 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from stallbook.folders import Folder
-from stallbook.runtime import scratch_folder
+from stallbook.runtime import WorkingFolder
 
 
 def task_folder(spark: SparkSession, path: str | None = None) -> str:
-    """The full URI of ``path`` as Spark resolves it, or of a new folder under the shared one."""
-    return Folder(spark, path or scratch_folder(spark)).uri()
+    """The full URI of ``path`` as Spark resolves it, or of a new working folder."""
+    return (Folder(spark, path) if path else WorkingFolder(spark)).uri()
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
