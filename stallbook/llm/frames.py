@@ -48,12 +48,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, names: Sequence[str], ma
     """At most ``max_rows`` distinct labelled texts: ``digest``, ``text`` and the 0/1 labels of ``names``.
 
     They are drawn by a hash of their id. Rows without id or without any label teach nothing. Where the
-    labels of one document or of one text disagree, 1 wins.
+    labels of one document or of one text disagree, 1 wins. An id that many texts share gives only one of them,
+    picked by its hash, so the bound holds however often an id repeats.
     """
     highest = [F.max(name).alias(name) for name in names]
     flags = labels.select(doc_id().alias("doc_id"), *((F.col(n).cast("int") > 0).cast("int").alias(n) for n in names))
     texts = docs.select(doc_id().alias("doc_id"), whole_text().alias("text"))
     known = flags.dropna(how="all", subset=list(names)).groupBy("doc_id").agg(*highest)
     drawn = known.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_rows)
-    by_text = texts.join(F.broadcast(drawn), "doc_id").groupBy(F.xxhash64("text").alias("digest"))
-    return by_text.agg(F.min("text").alias("text"), *highest)
+    labelled = texts.join(F.broadcast(drawn), "doc_id").withColumn("digest", F.xxhash64("text"))
+    picked = labelled.groupBy("doc_id").agg(F.min(F.struct("digest", "text")).alias("one"), *highest)
+    return picked.select("one.*", *names).groupBy("digest").agg(F.min("text").alias("text"), *highest)
