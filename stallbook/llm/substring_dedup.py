@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stallbook.llm.arrays import bounds_of, list_array, list_values, mix, owners, ranges, run_starts, struct_array
 from stallbook.llm.execution import over_texts
-from stallbook.llm.frames import doc_id, with_fields, with_match
+from stallbook.llm.frames import doc_id, doc_key, with_fields, with_match
 from stallbook.llm.texts import is_blank, span_digests, string_array, utf8_bytes
 from stallbook.runtime import written_copy
 
@@ -91,10 +91,11 @@ class Chunks:
 
 
 def shared_chunks(docs: DataFrame, horizon: int) -> DataFrame:
-    """Per ``doc_id``, the digests that it is the first of several to hold (``owned``) and the ``borrowed`` ones.
+    """Per ``doc``, the digests that its id is the first of several to hold (``owned``) and the ``borrowed`` ones.
 
     Holders are reduced to their least and greatest id before the shuffle. The result is written down, which
-    lets adaptive execution split the join on a digest that a large part of the corpus shares.
+    lets adaptive execution split the join on a digest that a large part of the corpus shares. Digests are
+    gathered by id and text, so no list is longer than one text, however many texts share an id.
     """
 
     def digest_chunks(texts):
@@ -102,11 +103,11 @@ def shared_chunks(docs: DataFrame, horizon: int) -> DataFrame:
         return list_array(chunks.bounds, chunks.digests)
 
     digests = over_texts(docs.sparkSession, digest_chunks, "array<long>")
-    listed = written_copy(docs.where(doc_id().isNotNull()).select(doc_id().alias("doc_id"), digests.alias("digests")))
-    held = listed.select("doc_id", F.explode("digests").alias("digest"))
+    listed = written_copy(docs.where(doc_id().isNotNull()).select(doc_key().alias("doc"), digests.alias("digests")))
+    held = listed.select("doc.*", F.explode("digests").alias("digest"))
     holders = held.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    by_document = held.join(written_copy(holders.where("owner < last").drop("last")), "digest").groupBy("doc_id")
-    return by_document.agg(
+    shared = held.join(written_copy(holders.where("owner < last").drop("last")), "digest")
+    return shared.groupBy(F.struct("doc_id", "text_hash").alias("doc")).agg(
         F.expr("collect_set(digest) FILTER (WHERE doc_id = owner) AS owned"),
         F.expr("collect_set(digest) FILTER (WHERE doc_id > owner) AS borrowed"),
     )
@@ -134,7 +135,7 @@ def drop_repeated_passages(docs: DataFrame, min_bytes: int = 150, horizon: int =
         _, repeated = chunks.passages(is_borrowed | chunks.among(owned), min_bytes)
         return struct_array(text=chunks.without(dropped), repeated=repeated, removed=removed)
 
-    marked, match = with_match(docs, doc_id(), shared_chunks(docs, horizon))
+    marked, match = with_match(docs, doc_key(), shared_chunks(docs, horizon))
     returns = f"text string, repeated {_SPANS}, removed {_SPANS}"
     result = over_texts(docs.sparkSession, cut_passages, returns, F.col(match)["owned"], F.col(match)["borrowed"])
     return with_fields(marked, result).drop(match)

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 
-from stallbook.llm.substring_dedup import GEAR, Chunks, drop_repeated_passages, gear_hashes
+from stallbook.llm.substring_dedup import GEAR, Chunks, drop_repeated_passages, gear_hashes, shared_chunks
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, prose, with_clashing_columns
 
 
@@ -56,6 +56,15 @@ def test_planted_passages_are_cut_and_clean_documents_stay(spark):
     assert np.mean(lost) > 45 and max(lost) <= 62
 
 
+def test_texts_that_share_an_id_are_not_gathered_in_one_row(spark):
+    texts = [prose(number, 100) for number in range(200)]
+    docs = documents(spark, [*enumerate(texts), *((999, text) for text in texts)])
+    gathered = shared_chunks(docs, 18).where("doc.doc_id = 999").collect()
+    assert sorted(sorted(row.borrowed) for row in gathered) == sorted(sorted(set(own)) for own in digests(*texts))
+    left = drop_repeated_passages(docs).select("doc_id", "text").collect()
+    assert sorted(map(tuple, left)) == [*enumerate(texts), *[(999, "")] * len(texts)]
+
+
 def test_odd_rows(spark):
     long, unspaced = prose(1, 300_000), "".join(map(chr, Random(0).choices(range(0x4E00, 0x5E00), k=400)))
     twice = prose(2, 100)
