@@ -63,7 +63,7 @@ class Matrix(NamedTuple):
 
 @dataclass(frozen=True)
 class Link:
-    """``weights`` has one entry for each of ``words``, then one per earlier category, and last the bias."""
+    """``weights`` has an entry for each of ``words``, one for all together, one per earlier category, and the bias."""
 
     words: np.ndarray
     weights: np.ndarray
@@ -95,7 +95,10 @@ def _word_features(texts: pa.StringArray, vocabulary: pd.Index) -> Matrix:
 
 
 def _link_inputs(features: Matrix, words: np.ndarray, earlier: np.ndarray) -> Matrix:
-    sparse, dense = features.of_columns(words), np.column_stack([earlier, np.ones(len(earlier))])
+    """The root of the words' joint frequency is an input too, so a rare one shares in what the others teach."""
+    sparse = features.of_columns(words)
+    together = np.sqrt(np.bincount(sparse.rows, sparse.values**2, len(earlier)))
+    dense = np.column_stack([together, earlier, np.ones(len(earlier))])
     rows, columns = np.indices(dense.shape).reshape(2, -1)
     cells = (np.concatenate(parts) for parts in zip(sparse, (rows, len(words) + columns, dense.reshape(-1))))
     return Matrix(*cells, (len(dense), len(words) + dense.shape[1]))
