@@ -1,8 +1,9 @@
 """URL filtering by rules and, where no rule fits, by a ratio of character language models.
 
 The URLs that the rules decide train two Markov models, one of allowed and one of blocked URLs. Both are
-smoothed by Witten-Bell interpolation and pruned to their frequent strings, so that the order varies with the
-evidence. Everything here is a DataFrame operation: no Python runs on the executors.
+smoothed by Witten-Bell interpolation and keep every string that recurs, so that the order varies with the
+evidence and the models grow with the corpus. Everything here is a DataFrame operation: no Python runs on the
+executors.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from __future__ import annotations
 import math
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -22,20 +22,12 @@ VERDICTS = ("allow", "block")
 START, END = "\x02", "\x03"
 # Before any evidence, a character has this probability.
 BASE_PROBABILITY = 1 / 256
+# The most strings of a model that are broadcast. The others are joined, with the same result.
+MAX_BROADCAST = 50_000
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _STRETCH = 256
 
 
-@dataclass(frozen=True)
-class UrlModel:
-    """A URL's log-likelihood ratio of block to allow is the sum of ``weights`` over its substrings."""
-
-    weights: DataFrame
-    order: int
-    slope: float
-    intercept: float
-
-
 def _ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
@@ -74,8 +66,8 @@ def _longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return fitting.groupBy("key").agg(F.expr(best)).select("key", "best.rule", "best.verdict")
 
 
-def _substrings(urls: DataFrame, order: int) -> DataFrame:
-    """Every ``gram`` of up to ``order`` characters of each ``text``, and an empty one per predicted character.
+def _windows(urls: DataFrame, order: int) -> DataFrame:
+    """In place of ``text``, a row for each of its characters with the ``gram`` of up to ``order`` that ends there.
 
     Spark finds a position by walking its string, so long texts are first cut into overlapping stretches.
     """
@@ -86,40 +78,65 @@ def _substrings(urls: DataFrame, order: int) -> DataFrame:
         f"substring(text, done + 1 - least(done, {order}), {_STRETCH} + least(done, {order})) AS stretch",
     )
     places = stretches.selectExpr("*", "explode(sequence(overlap + 1, length(stretch))) AS place")
-    sized = places.selectExpr("*", f"explode(sequence(if(place = 1, 1, 0), least(place, {order}))) AS size")
-    return sized.selectExpr(*others, "substring(stretch, place - size + 1, size) AS gram")
+    gram = f"substring(stretch, greatest(place - {order}, 0) + 1, least(place, {order}))"
+    return places.selectExpr(*others, f"{gram} AS gram")
+
+
+def _endings(grams: DataFrame, shortest: str = "1") -> DataFrame:
+    """Each gram as ``whole``, with every ``gram`` that it ends in, from the ``shortest`` length to its own."""
+    wholes = grams.withColumnRenamed("gram", "whole")
+    sized = wholes.selectExpr("*", f"explode(sequence({shortest}, length(whole))) AS size")
+    return sized.withColumn("gram", F.expr("right(whole, size)")).drop("size")
+
+
+def _tally(uses: DataFrame) -> DataFrame:
+    return written_copy(uses.groupBy("gram").count())
+
+
+def _look_up(uses: DataFrame, tally: DataFrame, facts: DataFrame, max_broadcast: int) -> DataFrame:
+    """Left-join ``facts`` of any size to the ``uses`` of their ``gram``, however skewed the ``tally`` of those is.
+
+    Fewer than ``max_broadcast`` grams can each have over one in ``max_broadcast`` uses. Their facts are
+    broadcast, and their uses stay in place. The rest are shuffled, and none of their keys is hot.
+    """
+    total = tally.agg(F.sum("count")).first()[0] or 0
+    frequent = tally.where(F.col("count") > total // max_broadcast).select("gram")
+    known = facts.join(F.broadcast(frequent), "gram", "left_semi")
+    resident = F.broadcast(frequent.join(F.broadcast(known), "gram", "left"))
+    rare = uses.join(F.broadcast(frequent), "gram", "left_anti")
+    return uses.join(resident, "gram").unionByName(rare.join(facts.hint("merge"), "gram", "left"))
 
 
 def _per_verdict(template: str) -> list[Column]:
     return [F.expr(template.format(v=verdict)) for verdict in VERDICTS]
 
 
-def _kept_grams(examples: DataFrame, order: int, min_count: int, max_grams: int) -> DataFrame:
-    """The frequent grams with each model's ``share`` for their last character and ``escape`` from their context.
+def _kept_grams(examples: DataFrame, order: int, min_count: int) -> DataFrame:
+    """The recurring grams with each model's ``share`` for their last character and ``escape`` from their context.
 
     A character has the probability ``share + escape * p``, where ``p`` is its probability after a context
-    one shorter. The mass of pruned grams goes to ``escape``.
+    one shorter. The mass of pruned grams goes to ``escape``. A context has at most one row per character.
     """
-    grams = _substrings(examples.select("text", "verdict"), order).where(~F.col("gram").isin("", START))
-    counts = grams.groupBy("gram").agg(F.count("*").alias("total"), *_per_verdict("count_if(verdict = '{v}') AS {v}"))
-    counts = written_copy(counts.withColumn("context", F.expr("left(gram, length(gram) - 1)")))
-    kept = counts.where(f"total >= {min_count}").orderBy(F.desc("total"), F.length("gram"), "gram").limit(max_grams)
-    masses = counts.groupBy("context").agg(*_per_verdict("greatest(sum({v}) + count_if({v} > 0), 1) AS mass_{v}"))
-    shares = masses.join(kept, "context").select("gram", "context", *_per_verdict("{v} / mass_{v} AS share_{v}"))
+    windows = _windows(examples.select("text", "verdict"), order).where(F.col("gram") != START)
+    distinct = windows.groupBy("gram").agg(*_per_verdict("count_if(verdict = '{v}') AS {v}"))
+    counts = _endings(distinct).groupBy("gram").agg(*_per_verdict("sum({v}) AS {v}"))
+    counts = counts.selectExpr("*", "left(gram, length(gram) - 1) AS context", "allow + block AS total")
+    shares = _per_verdict("{v} / greatest(sum({v} + least({v}, 1)) OVER (PARTITION BY context), 1) AS share_{v}")
+    kept = counts.select("gram", "context", "total", *shares).where(f"total >= {min_count}").drop("total")
     escapes = _per_verdict("1 - sum(share_{v}) OVER (PARTITION BY context) AS escape_{v}")
-    return written_copy(shares.select("*", *escapes))
+    return written_copy(kept.select("*", *escapes))
 
 
-def ratio_weights(examples: DataFrame, order: int, min_count: int, max_grams: int) -> DataFrame:
+def ratio_weights(examples: DataFrame, order: int, min_count: int, max_broadcast: int = MAX_BROADCAST) -> DataFrame:
     """Fit both models on all rows of ``text`` and ``verdict``, and fold them into one ``weight`` per ``gram``.
 
     A character's log-probability is a sum of ``ln(escape)`` for each of its contexts and of a lift for each
-    kept gram that it ends. So a text's is a sum over its substrings, from at most ``2 * max_grams`` weights.
+    kept gram that it ends. So a text's log-likelihood ratio of block to allow is a sum over its substrings.
     """
-    kept = _kept_grams(examples, order, min_count, max_grams)
-    endings = "explode(transform(sequence(1, length(gram)), size -> right(gram, size))) AS gram"
+    kept = _kept_grams(examples, order, min_count)
+    endings = _endings(kept.select("gram"))
     levels = _per_verdict("sort_array(collect_list((length(gram), share_{v} AS share, escape_{v} AS escape))) AS {v}")
-    chains = kept.selectExpr("gram AS whole", endings).join(F.broadcast(kept), "gram").groupBy("whole").agg(*levels)
+    chains = _look_up(endings, _tally(endings), kept, max_broadcast).groupBy("whole").agg(*levels)
     shorter = f"aggregate(slice({{v}}, 1, size({{v}}) - 1), {BASE_PROBABILITY}D, (p, at) -> at.share + at.escape * p)"
     lift = "1 + element_at({v}, -1).share / (element_at({v}, -1).escape * " + shorter + ") AS {v}"
     lifts = chains.select(F.col("whole").alias("gram"), *_per_verdict(lift))
@@ -127,11 +144,19 @@ def ratio_weights(examples: DataFrame, order: int, min_count: int, max_grams: in
     return written_copy(lifts.unionByName(escapes).groupBy("gram").agg(F.expr("sum(ln(block / allow)) AS weight")))
 
 
-def log_ratios(urls: DataFrame, weights: DataFrame, order: int) -> DataFrame:
-    """The distinct rows of ``urls``, with the ``log_ratio`` per predicted character in place of ``text``."""
-    weighted = _substrings(urls, order).join(F.broadcast(weights), "gram", "left")
-    per_url = weighted.groupBy(*(name for name in urls.columns if name != "text"))
-    return per_url.agg(F.expr("coalesce(sum(weight), 0) / count_if(gram = '') AS log_ratio"))
+def log_ratios(urls: DataFrame, weights: DataFrame, order: int, max_broadcast: int = MAX_BROADCAST) -> DataFrame:
+    """The distinct rows of ``urls``, with the ``log_ratio`` per predicted character in place of ``text``.
+
+    Each distinct window is weighed once, so a character costs one lookup whatever the order. The empty gram
+    is the context of every character but ``START``, which isn't predicted.
+    """
+    windows = _windows(urls, order)
+    distinct = _tally(windows)
+    endings = _endings(distinct.select("gram"), shortest=f"int(whole = '{START}')")
+    weighed = _look_up(endings, _tally(endings), weights, max_broadcast).groupBy(F.col("whole").alias("gram"))
+    steps = _look_up(windows, distinct, written_copy(weighed.agg(F.sum("weight").alias("weight"))), max_broadcast)
+    per_url = steps.groupBy(*(name for name in urls.columns if name != "text"))
+    return per_url.agg(F.expr(f"coalesce(sum(weight), 0) / count_if(gram <> '{START}') AS log_ratio"))
 
 
 def _platt_scaling(histogram: list[Row]) -> tuple[float, float]:
@@ -153,13 +178,10 @@ def _platt_scaling(histogram: list[Row]) -> tuple[float, float]:
     return slope, intercept
 
 
-def fit_url_model(examples: DataFrame, order: int, min_count: int, max_grams: int) -> UrlModel:
-    """Count four fifths of the distinct texts and calibrate on the rest, through a histogram of fixed size."""
-    held_out = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
-    weights = ratio_weights(examples.where(~held_out), order, min_count, max_grams)
-    scored = log_ratios(examples.where(held_out).select("key", "verdict", "text"), weights, order)
-    bins = scored.groupBy(F.round(F.expr("greatest(least(log_ratio, 20), -20)"), 2).alias("ratio"), "verdict")
-    return UrlModel(weights, order, *_platt_scaling(sorted(bins.agg(F.count("*").alias("urls")).collect())))
+def _calibration(held_out: DataFrame) -> tuple[float, float]:
+    """Platt scaling from all rows of ``log_ratio`` and ``verdict``, through a histogram of fixed size."""
+    bins = held_out.groupBy(F.round(F.expr("greatest(least(log_ratio, 20), -20)"), 2).alias("ratio"), "verdict")
+    return _platt_scaling(sorted(bins.agg(F.count("*").alias("urls")).collect()))
 
 
 def judge_urls(
@@ -168,15 +190,15 @@ def judge_urls(
     threshold: float = 0.5,
     order: int = 8,
     min_count: int = 2,
-    max_grams: int = 100_000,
+    max_broadcast: int = MAX_BROADCAST,
 ) -> DataFrame:
     """Add each ``url``'s ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``block_probability``.
 
     ``rules`` has a ``host``, a ``path`` and a ``verdict``, allow or block. A rule fits its host and all
     subdomains if the path starts with its own. The longest wins; ties go to the longer host and then to
     block. Rules without host or verdict are ignored. A URL that no rule fits is blocked if its probability
-    is above ``threshold``. The models keep the ``max_grams`` most frequent strings of up to ``order``
-    characters, which bounds what is broadcast.
+    is above ``threshold``. Four fifths of the ruled URLs are counted, and the rest calibrate the probability.
+    The models keep every string of up to ``order`` characters that occurs ``min_count`` times.
 
     A null URL is an empty one, and a URL without ``://`` has an empty host and path. If the rules decide
     nothing, the probability is 0.5. Each distinct URL is judged once, whole. Every row comes back, and
@@ -187,10 +209,14 @@ def judge_urls(
     urls = pages.select(_url().alias("url")).distinct().withColumns({"key": _url_key(), **_host_and_path()})
     ruled = written_copy(urls.select("key", text.alias("text")).join(_longest_rules(urls, rules), "key", "left"))
 
-    model = fit_url_model(ruled.where("verdict IS NOT NULL"), order, min_count, max_grams)
-    scored, match = with_match(pages, _url_key(), written_copy(log_ratios(ruled, model.weights, model.order)))
+    is_ruled, held_out = F.col("verdict").isNotNull(), F.pmod(F.xxhash64("text"), F.lit(5)) == 0
+    weights = ratio_weights(ruled.where(is_ruled & ~held_out), order, min_count, max_broadcast)
+    ratios = written_copy(log_ratios(ruled.withColumn("held_out", is_ruled & held_out), weights, order, max_broadcast))
+    slope, intercept = _calibration(ratios.where("held_out"))
+
+    scored, match = with_match(pages, _url_key(), ratios.drop("held_out"))
     rule, ratio = F.col(match)["rule"], F.col(match)["log_ratio"]
-    probability = 0.5 + 0.5 * F.tanh(0.5 * (model.slope * ratio + model.intercept))
+    probability = 0.5 + 0.5 * F.tanh(0.5 * (slope * ratio + intercept))
     verdict = F.coalesce(F.col(match)["verdict"], F.when(probability > threshold, "block").otherwise("allow"))
     added = {"rule": rule, "verdict": verdict, "log_ratio": ratio, "block_probability": probability}
     return scored.withColumns(_host_and_path() | added).drop(match)
