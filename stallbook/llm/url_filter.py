@@ -16,14 +16,13 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.llm.frames import with_match
+from stallbook.llm.hot_keys import MAX_BROADCAST, look_up, tally
 from stallbook.runtime import written_copy
 
 VERDICTS = ("allow", "block")
 START, END = "\x02", "\x03"
 # Before any evidence, a character has this probability.
 BASE_PROBABILITY = 1 / 256
-# The most strings of a model that are broadcast. The others are joined, with the same result.
-MAX_BROADCAST = 50_000
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _STRETCH = 256
 
@@ -89,24 +88,6 @@ def _endings(grams: DataFrame, shortest: str = "1") -> DataFrame:
     return sized.withColumn("gram", F.expr("right(whole, size)")).drop("size")
 
 
-def _tally(uses: DataFrame) -> DataFrame:
-    return written_copy(uses.groupBy("gram").count())
-
-
-def _look_up(uses: DataFrame, tally: DataFrame, facts: DataFrame, max_broadcast: int) -> DataFrame:
-    """Left-join ``facts`` of any size to the ``uses`` of their ``gram``, however skewed the ``tally`` of those is.
-
-    Fewer than ``max_broadcast`` grams can each have over one in ``max_broadcast`` uses. Their facts are
-    broadcast, and their uses stay in place. The rest are shuffled, and none of their keys is hot.
-    """
-    total = tally.agg(F.sum("count")).first()[0] or 0
-    frequent = tally.where(F.col("count") > total // max_broadcast).select("gram")
-    known = facts.join(F.broadcast(frequent), "gram", "left_semi")
-    resident = F.broadcast(frequent.join(F.broadcast(known), "gram", "left"))
-    rare = uses.join(F.broadcast(frequent), "gram", "left_anti")
-    return uses.join(resident, "gram").unionByName(rare.join(facts.hint("merge"), "gram", "left"))
-
-
 def _per_verdict(template: str) -> list[Column]:
     return [F.expr(template.format(v=verdict)) for verdict in VERDICTS]
 
@@ -136,7 +117,7 @@ def ratio_weights(examples: DataFrame, order: int, min_count: int, max_broadcast
     kept = _kept_grams(examples, order, min_count)
     endings = _endings(kept.select("gram"))
     levels = _per_verdict("sort_array(collect_list((length(gram), share_{v} AS share, escape_{v} AS escape))) AS {v}")
-    chains = _look_up(endings, _tally(endings), kept, max_broadcast).groupBy("whole").agg(*levels)
+    chains = look_up(endings, tally(endings, "gram"), kept, max_broadcast).groupBy("whole").agg(*levels)
     shorter = f"aggregate(slice({{v}}, 1, size({{v}}) - 1), {BASE_PROBABILITY}D, (p, at) -> at.share + at.escape * p)"
     lift = "1 + element_at({v}, -1).share / (element_at({v}, -1).escape * " + shorter + ") AS {v}"
     lifts = chains.select(F.col("whole").alias("gram"), *_per_verdict(lift))
@@ -151,10 +132,10 @@ def log_ratios(urls: DataFrame, weights: DataFrame, order: int, max_broadcast: i
     is the context of every character but ``START``, which isn't predicted.
     """
     windows = _windows(urls, order)
-    distinct = _tally(windows)
+    distinct = tally(windows, "gram")
     endings = _endings(distinct.select("gram"), shortest=f"int(whole = '{START}')")
-    weighed = _look_up(endings, _tally(endings), weights, max_broadcast).groupBy(F.col("whole").alias("gram"))
-    steps = _look_up(windows, distinct, written_copy(weighed.agg(F.sum("weight").alias("weight"))), max_broadcast)
+    weighed = look_up(endings, tally(endings, "gram"), weights, max_broadcast).groupBy(F.col("whole").alias("gram"))
+    steps = look_up(windows, distinct, written_copy(weighed.agg(F.sum("weight").alias("weight"))), max_broadcast)
     per_url = steps.groupBy(*(name for name in urls.columns if name != "text"))
     return per_url.agg(F.expr(f"coalesce(sum(weight), 0) / count_if(gram <> '{START}') AS log_ratio"))
 
