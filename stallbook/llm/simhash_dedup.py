@@ -26,6 +26,7 @@ from stallbook.llm.bk_trees import Forest
 from stallbook.llm.execution import over_texts, ship_package
 from stallbook.llm.files import read_arrays, task_folder, write_arrays
 from stallbook.llm.frames import doc_key, spare_name
+from stallbook.llm.hot_keys import look_up, tally
 from stallbook.llm.texts import is_blank, span_digests, utf8_bytes
 from stallbook.operators.graph import connected_components
 from stallbook.runtime import written_copy
@@ -146,7 +147,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     and a group of only such rows has a null id. Other columns are ignored.
     """
     prints, leaders = _fingerprints_and_leaders(docs, shingle_words, max_distance)
-    return prints.join(leaders, "fingerprint").selectExpr("doc.doc_id", "fingerprint", "leader.doc_id AS component_id")
+    led = look_up(prints, tally(prints, "fingerprint"), written_copy(leaders))
+    return led.selectExpr("doc.doc_id", "fingerprint", "leader.doc_id AS component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
