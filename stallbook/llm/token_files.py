@@ -32,6 +32,7 @@ from stallbook.llm.arrays import bounds_of, list_array, run_starts, runs
 from stallbook.llm.execution import ship_package, whole_text
 from stallbook.llm.files import new_file, open_file, task_folder
 from stallbook.llm.frames import doc_id
+from stallbook.llm.hot_keys import frequent_keys
 from stallbook.llm.perfect_hash import PerfectTable
 from stallbook.llm.texts import distinct_parts, string_array, text_blocks, utf8_bytes
 from stallbook.runtime import written_copy
@@ -120,6 +121,13 @@ def _payload_file(folder: str, shard: int) -> str:
     return f"{folder}/tokens-{shard:06d}.bin"
 
 
+def thin_out_repeated_ids(texts: DataFrame) -> DataFrame:
+    """Reduce the most repeated ids to their least text where they lie. A sort would send all of one to one task."""
+    crowded = F.broadcast(frequent_keys(written_copy(texts.groupBy("doc_id").count().where("count > 1"))))
+    least = texts.join(crowded, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+    return texts.join(crowded, "doc_id", "left_anti").unionByName(least)
+
+
 def _first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.StringArray]]:
     last = None
     for batch in batches:
@@ -227,7 +235,8 @@ def write_token_files(
     ship_package(spark)
 
     texts = docs.select(doc_id().alias("doc_id"), whole_text().alias("text")).where("doc_id IS NOT NULL")
-    ordered = texts.repartitionByRange(*([shards] if shards else []), "doc_id").sortWithinPartitions("doc_id", "text")
+    dealt = thin_out_repeated_ids(texts).repartitionByRange(*([shards] if shards else []), "doc_id")
+    ordered = dealt.sortWithinPartitions("doc_id", "text")
     write = partial(_write_shard, folder=folder, spec=spec, end_id=end_id, dtype=dtype)
     places = written_copy(ordered.mapInArrow(write, "doc_id long, shard int, offset long, n_tokens long"))
 
