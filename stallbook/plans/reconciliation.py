@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.catalog import entry_point
 from stallbook.functions.payloads import price_update_payload
+from stallbook.operators.keyed import sharing_values
 from stallbook.operators.validation import accepted
 from stallbook.reports.prices import compare_snapshots, run_verdicts
 from stallbook.runtime import cached, concurrently, cut_lineage
@@ -24,6 +25,8 @@ PRICE_OUTBOX = Table(
     key=("run_id", "page_no", "item_no"),
     file_format="json",
 )
+# Every run that may have requests in the outbox. A run is entered here first, so a crash can't hide one.
+OUTBOX_RUNS = Table("price_outbox_runs", "run_id bigint", key=("run_id",))
 PRICE_COMPARISON = Table(
     "price_comparison",
     "run_id bigint, min_price decimal(18,2), price decimal(18,2), offer_id string, product_id bigint, "
@@ -46,9 +49,26 @@ def update_requests(readings: DataFrame) -> DataFrame:
     return before.withColumns({"payload": payload, "error": F.expr(f"if({has_null}, 'null_value', NULL)")})
 
 
-def _write_requests(store: Store, readings: DataFrame, write: Callable[[DataFrame], None]) -> None:
-    requests = update_requests(readings)
+def _enter_runs(store: Store, readings: DataFrame) -> bool:
+    """Enter the runs of ``readings`` in the outbox's list, and tell whether any of them was there already.
+
+    The first write needs no list. The second starts it from what the outbox holds.
+    """
+    listed, outbox, runs = store[OUTBOX_RUNS], store[PRICE_OUTBOX], readings.select("run_id").distinct()
+    if not listed.exists():
+        if not outbox.exists():
+            return False
+        listed.replace(outbox.read().select("run_id").distinct())
+    is_rerun = not sharing_values(listed.read(), runs, "run_id").isEmpty()
+    listed.append_new(runs)
+    return is_rerun
+
+
+def _write_requests(store: Store, readings: DataFrame, rewrite: Callable[[DataFrame], None]) -> None:
+    """Append the requests of new runs without opening the earlier ones. Only a rerun is left to ``rewrite``."""
+    requests, outbox = update_requests(readings), store[PRICE_OUTBOX]
     rejects = PRICE_ITEMS.rejects(readings).union(PRICE_UPDATES.rejects(requests))
+    write = rewrite if _enter_runs(store, readings) else outbox.append_if_any
     concurrently(store.spark, lambda: write(accepted(requests)), lambda: store[QUARANTINE].append_new(rejects))
 
 

@@ -89,6 +89,28 @@ def test_a_rerun_on_changed_input_leaves_outbox_and_comparison_in_agreement(spar
     assert_rows(sent, [(1, "555.00"), (2, "7.00")])
 
 
+@pytest.mark.parametrize("job", [reconciliation.price_update_outbox, reconciliation.price_reconciliation])
+def test_a_new_run_does_not_open_earlier_requests_and_its_rerun_adds_none(spark, tmp_path, store, job):
+    def send(run: int) -> None:
+        page = response(run, "prices_before", {"items": [price_item("A", 1, 9, 10)]}, run_id=run)
+        job(spark, write_tables(tmp_path / str(run), api_responses=[page]), store.root)
+
+    outbox = store[reconciliation.PRICE_OUTBOX]
+    send(1)
+    send(2)
+    earlier = {path: path.read_bytes() for folder in outbox.live_folders() for path in Path(folder).glob("*.json")}
+    # Damage made up for the test: reading these files would fail.
+    for path in earlier:
+        path.write_text("{cut off")
+    send(3)
+    for path, content in earlier.items():
+        path.write_bytes(content)
+    send(3)
+    send(1)
+    assert len(earlier) >= 2
+    assert_rows(outbox.read().select("run_id"), [(1,), (2,), (3,)])
+
+
 def test_the_outbox_sends_odd_prices_unchanged_and_quarantines_null_ones(spark, tmp_path, store):
     page = response(1, "prices_before", {"items": [price_item("A", 1, 90, 0), price_item("B", 2, None, 5)]})
     outbox = reconciliation.price_update_outbox(spark, write_tables(tmp_path, api_responses=[page]), store.root)
