@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from stallbook.llm.decontamination import LeakSettings, common_subsequence, drop_contaminated, find_leaks
+from stallbook.llm.decontamination import LeakSettings, RunIndex, common_subsequence, drop_contaminated, find_leaks
 from stallbook.llm.latent_space import NO_TERM, Passages, fit_latent_space, passage_rows, term_weights
 from stallbook.llm.queries import benchmark_decontamination
 from tests.llm.corpus import ODD_TEXTS, assert_untouched, documents, prose, with_clashing_columns
@@ -73,6 +73,7 @@ def test_copies_and_paraphrases_are_found_and_clean_documents_are_not(spark, sea
     texts = {n: f"{prose(n, n % 50)} {middle} {prose(5000 + n, 100)}" for n, middle in enumerate(planted)}
     found = leaked_pairs(find_leaks(documents(spark, texts), frame(spark, ITEMS, items.items()), search))
     copies, paraphrases = ({(first + item, item) for item in items} for first in (0, 300))
+    copies.add((len(planted) - 1, 69))
     assert copies <= found <= copies | paraphrases
     assert len(found & paraphrases) >= 0.97 * len(paraphrases)
 
@@ -100,11 +101,28 @@ def test_odd_documents_and_items(spark):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
-def test_a_very_long_item_is_found_whole(spark):
+def test_a_very_long_item_is_found_whole_and_in_part(spark):
     item = prose(1, 20_000)
     docs = documents(spark, {1: f"{prose(2, 777)} {item}", 2: item[:5000], 3: prose(3, 30_000)})
-    found = find_leaks(docs, frame(spark, ITEMS, [(7, item)])).select("doc_id", "leaks.overlap")
-    assert_rows(found, [(1, [1.0]), (2, []), (3, [])])
+    found = dict(find_leaks(docs, frame(spark, ITEMS, [(7, item)])).select("doc_id", "leaks.overlap").collect())
+    assert found == {1: [1.0], 2: [pytest.approx(len(item[:5000].split()) / 20_000, abs=1e-4)], 3: []}
+
+
+def test_every_run_of_ten_words_is_a_leak_and_none_of_nine(spark):
+    words = prose(1, 59).split()
+    excerpts = {100 * size + at: " ".join(words[at : at + size]) for size in (9, 10, 25, 40) for at in range(60 - size)}
+    texts = {doc: f"{prose(doc, doc % 37)} quote {part} unquote {prose(-doc, 5)}" for doc, part in excerpts.items()}
+    docs, benchmark = documents(spark, texts), frame(spark, ITEMS, [(7, " ".join(words)), (8, " ".join(words))])
+    assert leaked_pairs(find_leaks(docs, benchmark)) == {(doc, item) for doc in texts if doc >= 1000 for item in (7, 8)}
+    assert_rows(drop_contaminated(docs, benchmark).select("doc_id"), [(doc,) for doc in texts if doc < 1000])
+
+
+def test_a_run_does_not_reach_across_texts_or_items():
+    words = prose(1, 10).split()
+    whole, halves = ([" ".join(words)], [" ".join(words[:5]), "", " ".join(words[5:])])
+    whole, halves = (Passages(pa.array(texts), 32) for texts in (whole, halves))
+    assert list(RunIndex(whole, 10).matches(whole)) == [(0, 0, 0, 0)]
+    assert not list(RunIndex(whole, 10).matches(halves)) and not list(RunIndex(halves, 10).matches(whole))
 
 
 def test_without_documents_or_items(spark):
