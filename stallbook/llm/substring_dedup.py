@@ -4,12 +4,16 @@ A gear hash rolls over each text, and a chunk ends where that hash is lower than
 al., "Content-dependent chunking for differential compression, the local maximum approach", 2010). A cut
 depends only on the few bytes around it, so a passage falls into the same chunks wherever it stands, and an
 insertion disturbs only the chunks that it touches. Chunks are compared by their digests.
+
+A chunk that no other document has rules out every window of words around it. The remaining windows are
+compared themselves, which gives each passage its true ends.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +21,16 @@ from stallbook.llm.arrays import bounds_of, list_array, list_values, mix, owners
 from stallbook.llm.execution import over_texts
 from stallbook.llm.frames import doc_id, doc_key, with_fields, with_match
 from stallbook.llm.texts import is_blank, span_digests, string_array, utf8_bytes
-from stallbook.runtime import written_copy
+from stallbook.runtime import Relay, session_settings, written_copy
 
 GEAR = mix(np.arange(1, 257)).astype(np.uint16)
 # A byte is shifted out of the hash after this many more.
 GEAR_WINDOW = 16
 _FORCED_HORIZONS = 4
+# In a longer stretch without white space, every few bytes count as a word.
+_LONGEST_WORD, _UNSPACED_WORD = 64, 3
 _SPANS = "array<struct<start long, stop long>>"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def gear_hashes(content: np.ndarray) -> np.ndarray:
@@ -49,6 +56,12 @@ def _forced_cuts(edges: np.ndarray, size: int) -> np.ndarray:
     return np.repeat(edges[:-1], counts) + size * ranges(np.ones_like(counts), counts)
 
 
+def _among(digests: np.ndarray, texts: np.ndarray, digest_lists: pa.ListArray) -> np.ndarray:
+    """A mask of the digests that are in their own text's list."""
+    listed, bounds = list_values(digest_lists)
+    return pc.is_in(digests + texts, pa.array(listed + owners(bounds))).to_numpy(zero_copy_only=False)
+
+
 class Chunks:
     """The chunks of a block of texts, of about twice ``horizon`` bytes each.
 
@@ -60,50 +73,89 @@ class Chunks:
         cuts = _local_minima(gear_hashes(content), horizon)
         text = np.searchsorted(bounds, cuts, "right") - 1
         cuts = cuts[(cuts - bounds[text] >= horizon + GEAR_WINDOW) & (bounds[text + 1] - cuts > horizon)]
+        self.horizon, self.minima = horizon, cuts
         cuts = np.concatenate([cuts, _forced_cuts(np.sort(np.concatenate([cuts, bounds])), _FORCED_HORIZONS * horizon)])
         ahead = content[cuts[:, None] + np.arange(horizon)]
         blank = is_blank(ahead)
         cuts += np.where(blank.any(axis=1), blank.argmax(axis=1) + 1, (ahead[:, :4] >> 6 != 2).argmax(axis=1))
         edges = np.sort(np.concatenate([cuts, bounds]))
-        self.content, self.edges = content, edges[run_starts(edges)]
+        self.natural_edges, self.edges = cuts[: len(self.minima)], edges[run_starts(edges)]
         self.bounds = np.searchsorted(self.edges, bounds)
         self.texts = owners(self.bounds)
         self.digests = span_digests(content, self.edges[:-1], self.edges[1:]).view(np.int64)
 
-    def among(self, digest_lists: pa.ListArray) -> np.ndarray:
-        """A mask of the chunks whose digest is in their own text's list."""
-        digests, bounds = list_values(digest_lists)
-        return np.isin(self.digests + self.texts, digests + owners(bounds))
-
-    def passages(self, marked: np.ndarray, min_bytes: int) -> tuple[np.ndarray, pa.ListArray]:
-        """The long enough runs of marked chunks, as a mask of chunks and as each text's spans of characters."""
-        firsts = np.append(np.flatnonzero(run_starts(self.texts, marked)), len(marked))
-        long = marked[firsts[:-1]] & (np.diff(self.edges[firsts]) >= min_bytes)
-        texts = self.texts[firsts[:-1][long]]
-        characters = self.edges - np.searchsorted(np.flatnonzero(self.content >> 6 == 2), self.edges)
-        start, stop = (characters[side[long]] - characters[self.bounds[texts]] for side in (firsts[:-1], firsts[1:]))
-        spans = list_array(np.searchsorted(texts, np.arange(len(self.bounds))), struct_array(start=start, stop=stop))
-        return np.repeat(long, np.diff(firsts)), spans
-
-    def without(self, dropped: np.ndarray) -> pa.StringArray:
-        sizes = np.diff(self.edges)
-        return string_array(self.content[np.repeat(~dropped, sizes)], bounds_of(sizes * ~dropped)[self.bounds])
-
-
-def shared_chunks(docs: DataFrame, horizon: int) -> DataFrame:
-    """Per ``doc``, the digests that its id is the first of several to hold (``owned``) and the ``borrowed`` ones.
+    def may_repeat(self, starts: np.ndarray, stops: np.ndarray, shared: np.ndarray) -> np.ndarray:
+        """A mask of the spans of bytes that could stand elsewhere, given the mask of the ``shared`` chunks.
+
+        A chunk between two lowest hashes recurs wherever the bytes that decide both cuts do, so a span that
+        holds those bytes of an unshared one is unique. Other chunks depend on distant text and prove nothing.
+        """
+        chunk = np.searchsorted(self.edges, self.natural_edges)
+        unique = np.flatnonzero((np.diff(chunk) == 1) & ~shared[chunk[:-1]])
+        first, last = self.minima[unique] - self.horizon - GEAR_WINDOW, self.minima[unique + 1] + self.horizon
+        return np.append(last, self.edges[-1])[np.searchsorted(first, starts)] >= stops
+
+
+def _words(content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word, or character of an overlong one, starts and stops, and its worth in unspaced bytes."""
+    blank, is_edge = is_blank(content), np.zeros(len(content) + 1, bool)
+    is_edge[1:-1] = blank[1:] != blank[:-1]
+    ideographs = np.flatnonzero((content >= 0xE3) & (content <= 0xE9))
+    is_edge[bounds] = is_edge[ideographs] = is_edge[ideographs + 3] = True
+    edges = np.flatnonzero(is_edge)
+    unspaced = np.repeat(np.diff(edges) > _LONGEST_WORD, np.diff(edges))
+    is_edge[:-1] |= unspaced & (content >> 6 != 2)
+    edges = np.flatnonzero(is_edge)
+    words = np.flatnonzero(~blank[edges[:-1]])
+    starts, stops = edges[words], edges[words + 1]
+    return starts, stops, np.where(unspaced[starts], stops - starts, _UNSPACED_WORD)
+
+
+class Windows:
+    """Every stretch of ``size`` consecutive words in a block of texts: its text, and its span of bytes."""
+
+    def __init__(self, texts: pa.StringArray, size: int) -> None:
+        self.content, self.bounds = utf8_bytes(texts)
+        starts, stops, worth = _words(self.content, self.bounds)
+        word_bounds, so_far = np.searchsorted(starts, self.bounds), bounds_of(worth)
+        text, ends = owners(word_bounds), np.searchsorted(so_far, so_far[:-1] + size * _UNSPACED_WORD)
+        whole = ends <= word_bounds[text + 1]
+        self.texts, self.starts, self.stops = text[whole], starts[whole], stops[ends[whole] - 1]
+
+    def keep(self, kept: np.ndarray) -> None:
+        self.texts, self.starts, self.stops = self.texts[kept], self.starts[kept], self.stops[kept]
+
+    def digests(self) -> np.ndarray:
+        return span_digests(self.content, self.starts, self.stops).view(np.int64)
+
+    def by_text(self, texts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+        return list_array(np.searchsorted(texts, np.arange(len(self.bounds))), values)
+
+    def _merged(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        texts, starts, stops = self.texts[marked], self.starts[marked], self.stops[marked]
+        opens = run_starts(texts)
+        opens[1:] |= starts[1:] > stops[:-1]
+        return texts[opens], starts[opens], stops[np.roll(opens, -1)]
+
+    def passages(self, marked: np.ndarray) -> pa.ListArray:
+        """What the marked windows cover, as each text's spans of characters."""
+        (texts, starts, stops), trailing = self._merged(marked), np.flatnonzero(self.content >> 6 == 2)
+        origin, start, stop = (at - np.searchsorted(trailing, at) for at in (self.bounds[texts], starts, stops))
+        return self.by_text(texts, struct_array(start=start - origin, stop=stop - origin))
+
+    def without(self, marked: np.ndarray) -> pa.StringArray:
+        _, starts, stops = self._merged(marked)
+        lost = bounds_of(stops - starts)[np.searchsorted(starts, self.bounds)]
+        return string_array(np.delete(self.content, ranges(starts, stops - starts)), self.bounds - lost)
+
+
+def _shared_digests(listed: DataFrame) -> DataFrame:
+    """Per ``doc``, the ``digests`` that its id is the first of several to hold (``owned``) and the ``borrowed`` ones.
 
     Holders are reduced to their least and greatest id before the shuffle. The result is written down, which
     lets adaptive execution split the join on a digest that a large part of the corpus shares. Digests are
     gathered by id and text, so no list is longer than one text, however many texts share an id.
     """
-
-    def digest_chunks(texts):
-        chunks = Chunks(texts, horizon)
-        return list_array(chunks.bounds, chunks.digests)
-
-    digests = over_texts(docs.sparkSession, digest_chunks, "array<long>")
-    listed = written_copy(docs.where(doc_id().isNotNull()).select(doc_key().alias("doc"), digests.alias("digests")))
     held = listed.select("doc.*", F.explode("digests").alias("digest"))
     holders = held.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
     shared = held.join(written_copy(holders.where("owner < last").drop("last")), "digest")
@@ -113,29 +165,61 @@ def shared_chunks(docs: DataFrame, horizon: int) -> DataFrame:
     )
 
 
-def drop_repeated_passages(docs: DataFrame, min_bytes: int = 150, horizon: int = 18) -> DataFrame:
-    """Cut from ``text`` every run of at least ``min_bytes`` whose chunks all occur under smaller ids.
+def shared_chunks(docs: DataFrame, horizon: int) -> DataFrame:
+    """Per ``doc``, the digests of its chunks that other ids hold too, as ``owned`` and ``borrowed``."""
 
-    Adds ``removed``, the spans that were cut, and ``repeated``, all such runs that other documents share,
-    the first occurrence included. Spans count characters of the old text from 0, ``stop`` excluded. The
-    defaults find passages of 50 words and leave common phrases alone. Up to a few words stay at either end
-    of a passage, where its chunks reach into other text.
+    def digest_chunks(texts):
+        chunks = Chunks(texts, horizon)
+        return list_array(chunks.bounds, chunks.digests)
+
+    digests = over_texts(docs.sparkSession, digest_chunks, "array<long>")
+    listed = docs.where(doc_id().isNotNull()).select(doc_key().alias("doc"), digests.alias("digests"))
+    return _shared_digests(written_copy(listed))
+
+
+def _candidate_windows(docs: DataFrame, min_words: int, horizon: int) -> DataFrame:
+    """Per ``doc``, the ``digests`` of the windows that its chunks don't rule out."""
 
-    Every chunk survives in its first document, and repeats within one document stay. Rows with the same id
-    are one document, and a row without id is left as it is. A null text comes back empty. Every row comes
-    back, with its other columns.
+    def digest_windows(texts, shared):
+        chunks, windows = Chunks(texts, horizon), Windows(texts, min_words)
+        windows.keep(chunks.may_repeat(windows.starts, windows.stops, _among(chunks.digests, chunks.texts, shared)))
+        return windows.by_text(windows.texts, windows.digests())
+
+    shared = shared_chunks(docs, horizon).selectExpr("doc", "concat(owned, borrowed) AS shared")
+    marked, match = with_match(docs.where(doc_id().isNotNull()), doc_key(), shared)
+    digests = over_texts(docs.sparkSession, digest_windows, "array<long>", F.col(match)["shared"])
+    return marked.select(doc_key().alias("doc"), F.array_distinct(digests).alias("digests")).where("size(digests) > 0")
+
+
+def drop_repeated_passages(docs: DataFrame, min_words: int = 50, horizon: int = 18) -> DataFrame:
+    """Cut from ``text`` every passage of at least ``min_words`` words that occurs, byte for byte, under a smaller id.
+
+    Adds ``removed``, the spans that were cut, and ``repeated``, all such passages that other documents share,
+    the first occurrence included. Spans count characters of the old text from 0, ``stop`` excluded, and reach
+    from a passage's first word to its last. Words are parted by ASCII white space. An ideograph is a word, and
+    so are three bytes of any other stretch of over 64. ``horizon`` changes only the cost.
+
+    Repeats within one document stay. Rows with the same id are one document, and a row without id is left as
+    it is. A null text comes back empty. Every row comes back, with its other columns.
     """
     if horizon < 4:
         raise ValueError("The horizon must span a whole character, which is up to 4 bytes.")
+    if min_words < 1:
+        raise ValueError("A passage has at least one word.")
 
     def cut_passages(texts, owned, borrowed):
-        chunks = Chunks(texts, horizon)
-        is_borrowed = chunks.among(borrowed)
-        dropped, removed = chunks.passages(is_borrowed, min_bytes)
-        _, repeated = chunks.passages(is_borrowed | chunks.among(owned), min_bytes)
-        return struct_array(text=chunks.without(dropped), repeated=repeated, removed=removed)
-
-    marked, match = with_match(docs, doc_key(), shared_chunks(docs, horizon))
+        windows = Windows(texts, min_words)
+        windows.keep(owned.is_valid().to_numpy(zero_copy_only=False)[windows.texts])
+        digests = windows.digests()
+        is_owned, is_borrowed = (_among(digests, windows.texts, lists) for lists in (owned, borrowed))
+        repeated, removed = windows.passages(is_owned | is_borrowed), windows.passages(is_borrowed)
+        return struct_array(text=windows.without(is_borrowed), repeated=repeated, removed=removed)
+
+    with session_settings(docs.sparkSession, _RELEASE_SHUFFLES):
+        candidates = Relay(docs)
+        candidates.advance(lambda rows: _candidate_windows(rows, min_words, horizon))
+        shared = written_copy(_shared_digests(candidates.rows))
+    marked, match = with_match(docs, doc_key(), shared.hint("merge"))
     returns = f"text string, repeated {_SPANS}, removed {_SPANS}"
     result = over_texts(docs.sparkSession, cut_passages, returns, F.col(match)["owned"], F.col(match)["borrowed"])
     return with_fields(marked, result).drop(match)

@@ -56,6 +56,20 @@ def test_planted_passages_are_cut_and_clean_documents_stay(spark):
     assert np.mean(lost) > 45 and max(lost) <= 62
 
 
+def test_fifty_words_are_cut_to_their_ends_however_short_and_forty_nine_stay(spark):
+    passages = [" ".join(Random(seed).choices("abcdéfgh", k=50)) for seed in range(40)]
+    passages += [" ".join(["ka"] * 52), Random(0).randbytes(99).hex()]
+    passages += [prose(seed, 49 + seed % 3) for seed in range(90)]
+    texts, expected = {}, {}
+    for doc in range(2 * len(passages)):
+        before, passage = f"{prose(1000 + doc, doc % 23)} <{doc} ", passages[doc // 2]
+        texts[doc] = f"{before}{passage} {doc}> {prose(2000 + doc, doc % 17)}"
+        spans = [] if len(passage.split()) == 49 else [(len(before), len(before + passage))]
+        expected[doc] = (spans, cut(texts[doc], spans) if doc % 2 else texts[doc])
+    found = drop_repeated_passages(documents(spark, texts)).collect()
+    assert {row.doc_id: (row.repeated, row.text) for row in found} == expected
+
+
 def test_texts_that_share_an_id_are_not_gathered_in_one_row(spark):
     texts = [prose(number, 100) for number in range(200)]
     docs = documents(spark, [*enumerate(texts), *((999, text) for text in texts)])
