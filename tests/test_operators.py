@@ -122,6 +122,17 @@ def test_likely_neighbours_in_a_family_of_near_copies_are_nearly_the_best(spark)
     assert sum(row.jaccard for row in found) >= 0.9 * np.sort(jaccard)[:, -5:].sum()
 
 
+def test_a_few_best_neighbours_of_a_whole_family_are_not_lost_in_its_buckets(spark):
+    own = np.eye(1000)
+    held = np.hstack([np.ones((1000, 8)), own + np.roll(own, 1, axis=1), own, own, own])
+    held[:5, 8:] = 0
+    shared = held @ held.T
+    jaccard = shared / (held.sum(axis=1) + held.sum(axis=1)[:, None] - shared) - own
+    found = prepared(spark, held).nearest(5, exact=False).collect()
+    assert all(row.jaccard == jaccard[row.item, row.neighbour] for row in found)
+    assert sum(row.jaccard for row in found) >= 0.9 * np.sort(jaccard)[:, -5:].sum()
+
+
 def test_likely_pairs_grow_in_proportion_to_a_family(spark):
     few, many = (prepared(spark, near_copies(count)).likely_pairs().count() for count in (1000, 4000))
     assert many < 4.5 * few and many <= 4000 * 5 * similarity.BANDS
