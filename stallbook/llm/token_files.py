@@ -3,9 +3,10 @@
 A dataset is a folder of:
 
 - ``tokens-NNNNNN.bin``: bare little-endian ids. In the order of their names, the shards hold all documents
-  by ascending id.
-- ``index/``: a minimal perfect hash from each id to its fingerprint, shard, offset and length.
-- ``keys/``: the ids as Parquet, since a perfect hash can't list its keys.
+  by ascending id, and then those without id.
+- ``index/``: a minimal perfect hash from each id and occurrence to its fingerprint, shard, offset and length.
+  The occurrence numbers the rows of one id from 0, and so it does the rows without id.
+- ``keys/``: the ids and occurrences as Parquet, since a perfect hash can't list its keys.
 - ``manifest.json``, which is written last and makes the dataset count.
 """
 
@@ -28,19 +29,20 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from stallbook.folders import Folder
-from stallbook.llm.arrays import bounds_of, list_array, run_starts, runs
+from stallbook.llm.arrays import bounds_of, list_array, runs
 from stallbook.llm.execution import ship_package, whole_text
 from stallbook.llm.files import new_file, open_file, task_folder
 from stallbook.llm.frames import doc_id
-from stallbook.llm.hot_keys import frequent_keys
 from stallbook.llm.perfect_hash import PerfectTable
 from stallbook.llm.texts import distinct_parts, string_array, text_blocks, utf8_bytes
+from stallbook.operators.ordering import with_row_number
 from stallbook.runtime import written_copy
 
 _BLOCK_BYTES = 1 << 20
 _CACHED_WORDS = 500_000
 _WORDS_PER_ROW = 64
 _READ_TOKENS = 1 << 20
+_SORTED_CHARACTERS = 16
 # The seed of Spark's xxhash64.
 _SPARK_SEED = 42
 # The bytes with which no white space character begins in UTF-8.
@@ -121,27 +123,27 @@ def _payload_file(folder: str, shard: int) -> str:
     return f"{folder}/tokens-{shard:06d}.bin"
 
 
-def thin_out_repeated_ids(texts: DataFrame) -> DataFrame:
-    """Reduce the most repeated ids to their least text where they lie. A sort would send all of one to one task."""
-    crowded = F.broadcast(frequent_keys(written_copy(texts.groupBy("doc_id").count().where("count > 1"))))
-    least = texts.join(crowded, "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
-    return texts.join(crowded, "doc_id", "left_anti").unionByName(least)
+def sort_into_shards(texts: DataFrame, shards: int | None = None) -> DataFrame:
+    """Sort all rows by id, and within an id by their texts' beginnings and hashes.
+
+    The bounds of the shards can so part the rows of one id, and even equal rows, but hold no whole text.
+    """
+    order = [F.asc_nulls_last("doc_id"), F.substring("text", 1, _SORTED_CHARACTERS), F.xxhash64("text")]
+    tagged = texts.withColumn("source", F.spark_partition_id())
+    dealt = tagged.repartitionByRange(*([shards] if shards else []), *order, "source")
+    return dealt.sortWithinPartitions(*order).drop("source")
 
 
-def _first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.StringArray]]:
-    last = None
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Int64Array, pa.StringArray]]:
     for batch in batches:
-        ids, texts = batch["doc_id"].to_numpy(), batch["text"].cast(pa.string())
+        texts = batch["text"].cast(pa.string())
         for block in text_blocks(texts, _BLOCK_BYTES):
-            first = run_starts(ids[block]) & (ids[block] != last)
-            last = ids[block][-1]
-            if first.any():
-                yield ids[block][first], texts[block].filter(first)
+            yield batch["doc_id"][block], texts[block]
 
 
 def _write_shard(batches, folder: str, spec: Broadcast, end_id: int, dtype: str) -> Iterator[pa.RecordBatch]:
     """Stream a task's sorted documents into its shard, and tell where each one went."""
-    blocks = _first_of_each_id(batches)
+    blocks = _blocks(batches)
     if (first := next(blocks, None)) is None:
         return
     encoder, shard, written = _worker_encoder(spec.value), TaskContext.get().partitionId(), 0
@@ -155,8 +157,10 @@ def _write_shard(batches, folder: str, spec: Broadcast, end_id: int, dtype: str)
 
 
 def _with_hashes(rows: DataFrame) -> DataFrame:
-    """XXH64 maps 64-bit integers one to one, so no two ids share a key or a fingerprint."""
-    return rows.withColumn("key", F.xxhash64("doc_id")).withColumn("fingerprint", F.xxhash64("key"))
+    """XXH64 maps 64-bit integers one to one, so no two rows share both their key and their fingerprint."""
+    turn = "if(doc_id IS NULL, ~occurrence, occurrence)"
+    keyed = rows.withColumn("key", F.expr(f"xxhash64(coalesce(doc_id, 0L)) ^ {turn}"))
+    return keyed.withColumn("fingerprint", F.expr(f"xxhash64(key) ^ {turn}"))
 
 
 def _spark_hash(value: np.ndarray) -> np.ndarray:
@@ -165,7 +169,10 @@ def _spark_hash(value: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TokenDataset:
-    """A written dataset. ``dataset[doc_id]`` needs no Spark, and ``read`` serves many documents at once."""
+    """A written dataset. ``dataset[doc_id]`` needs no Spark, and ``read`` serves many documents at once.
+
+    ``dataset[doc_id, occurrence]`` gives the further rows of an id, and with the id ``None`` those without one.
+    """
 
     folder: str
     dtype: str
@@ -184,10 +191,12 @@ class TokenDataset:
         with open_file(_payload_file(self.folder, shard)) as stream:
             return np.frombuffer(stream.read_at(count * width, offset * width), self.dtype, count)
 
-    def __getitem__(self, document: int) -> np.ndarray:
-        key = _spark_hash(np.array(document))
-        found, place = self.index.probe(key, _spark_hash(key))
-        if not found[0]:
+    def __getitem__(self, document: int | None | tuple[int | None, int]) -> np.ndarray:
+        id_, occurrence = document if isinstance(document, tuple) else (document, 0)
+        turn = ~occurrence if id_ is None else occurrence
+        key = _spark_hash(np.array(id_ or 0)) ^ turn
+        found, place = self.index.probe(key, _spark_hash(key) ^ turn)
+        if occurrence < 0 or not found[0]:
             raise KeyError(document)
         return self._ids(*(int(column[0]) for column in place.values()))
 
@@ -202,14 +211,25 @@ class TokenDataset:
                 columns = [batch["doc_id"][run], self.shard_starts[shard] + offsets[run], sizes[run], payloads]
                 yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "payload"])
 
+    def _addresses(self, spark: SparkSession, keys: DataFrame | None) -> DataFrame:
+        stored = spark.read.schema("doc_id long, occurrence long").parquet(f"{self.folder}/keys")
+        if keys is None:
+            return stored.fillna(0, ["occurrence"])
+        if "occurrence" in keys.columns:
+            named = keys.select(doc_id(), F.col("occurrence").cast("long"))
+            return named.toDF(*stored.columns).where("occurrence >= 0")
+        ids = keys.select(doc_id().alias("doc_id")).dropna()
+        return ids.selectExpr("doc_id", "0L AS occurrence").union(ids.join(stored.where("occurrence > 0"), "doc_id"))
+
     def read(self, spark: SparkSession, keys: DataFrame | None = None) -> DataFrame:
-        """Look up each ``doc_id`` of ``keys``, or all that are stored. Null and unknown ids give no row.
+        """Look up all rows of each ``doc_id`` of ``keys``, or all that are stored. Null and unknown ids give no row.
+
+        With an ``occurrence`` column, each key names a single row, which may be one without id.
 
         ``start`` counts the ids of all documents before this one, and ``payload`` holds its ``n_tokens`` ids as
         little-endian unsigned 32-bit integers.
         """
-        keys = spark.read.schema("doc_id long").parquet(f"{self.folder}/keys") if keys is None else keys
-        places = self.index.lookup(_with_hashes(keys.select(doc_id().alias("doc_id")).dropna()))
+        places = self.index.lookup(_with_hashes(self._addresses(spark, keys)).drop("occurrence"))
         tasks = max(2 * spark.sparkContext.defaultParallelism, self.shard_starts[-1] // (32 * _READ_TOKENS))
         dealt = places.drop("key", "fingerprint").repartition(tasks, "shard", F.expr(f"offset div {_READ_TOKENS}"))
         schema = "doc_id long, start long, n_tokens long, payload binary"
@@ -222,9 +242,9 @@ def write_token_files(
     """Encode every text without special tokens, append ``end_id``, and write a dataset to a new or empty folder.
 
     Ids take two bytes where the vocabulary allows, and else four. ``shards`` defaults to the session's
-    shuffle partitions. A null or empty text is stored as ``end_id`` alone. An id is stored once, with the least
-    of its texts, and rows without id can't be addressed and are left out. Other columns are ignored, and an
-    empty table gives an empty dataset. Only the submitting process reads ``tokenizer_file``.
+    shuffle partitions. A null or empty text is stored as ``end_id`` alone. Every row is stored, also where ids are
+    null or repeat; the rows of an id follow each other in an order that only their texts decide. Other columns
+    are ignored, and an empty table gives an empty dataset. Only the submitting process reads ``tokenizer_file``.
     """
     spark = docs.sparkSession
     if Folder(spark, folder).names():
@@ -234,14 +254,15 @@ def write_token_files(
     spec = spark.sparkContext.broadcast(tokenizer.to_str())
     ship_package(spark)
 
-    texts = docs.select(doc_id().alias("doc_id"), whole_text().alias("text")).where("doc_id IS NOT NULL")
-    dealt = thin_out_repeated_ids(texts).repartitionByRange(*([shards] if shards else []), "doc_id")
-    ordered = dealt.sortWithinPartitions("doc_id", "text")
+    texts = docs.select(doc_id().alias("doc_id"), whole_text().alias("text"))
+    ordered = sort_into_shards(texts, shards)
     write = partial(_write_shard, folder=folder, spec=spec, end_id=end_id, dtype=dtype)
     places = written_copy(ordered.mapInArrow(write, "doc_id long, shard int, offset long, n_tokens long"))
 
-    places.select("doc_id").write.parquet(f"{folder}/keys")
-    index = PerfectTable.build(_with_hashes(places).drop("doc_id"), f"{folder}/index")
+    numbered = with_row_number(places, ["doc_id"], ["shard", "offset"], "occurrence")
+    entries = written_copy(numbered.withColumn("occurrence", F.col("occurrence") - 1))
+    entries.select("doc_id", "occurrence").write.parquet(f"{folder}/keys")
+    index = PerfectTable.build(_with_hashes(entries).drop("doc_id", "occurrence"), f"{folder}/index")
     sizes = dict(places.groupBy("shard").sum("n_tokens").collect())
     shard_tokens = [sizes.get(shard, 0) for shard in range(max(sizes, default=-1) + 1)]
     manifest = {"dtype": dtype, "end_id": end_id, "shard_tokens": shard_tokens, "index_bytes": index.shard_bytes}

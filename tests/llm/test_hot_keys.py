@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from stallbook.llm.hot_keys import frequent_keys, look_up, tally
-from stallbook.llm.token_files import thin_out_repeated_ids
+from stallbook.llm.token_files import sort_into_shards
 from tests.llm.corpus import documents
 from tests.support.builders import frame
 from tests.support.compare import assert_rows
@@ -20,6 +22,9 @@ def test_a_lookup_equals_a_left_join_whatever_is_broadcast(spark, bound, frequen
     assert_rows(found.select("place", "fact"), [(place, facts.get(key)) for place, key in enumerate(KEYS)])
 
 
-def test_an_id_of_many_texts_reaches_the_sort_once(spark):
-    docs = documents(spark, [(1, "one"), (3, "three"), *((2, f"text {number}") for number in range(500))])
-    assert_rows(thin_out_repeated_ids(docs), [(1, "one"), (2, "text 0"), (3, "three")])
+@pytest.mark.parametrize(("hot", "distinct"), [(2, 500), (None, 500), (2, 1)])
+def test_an_id_of_many_rows_is_spread_over_the_shards_and_loses_none(spark, hot, distinct):
+    rows = [(1, "one"), (3, "three"), *((hot, f"text {number % distinct}") for number in range(500))]
+    dealt = sort_into_shards(documents(spark, rows), 3).selectExpr("*", "spark_partition_id() AS shard").collect()
+    assert Counter(row[:2] for row in dealt) == Counter(rows)
+    assert max(Counter(row.shard for row in dealt).values()) < 0.7 * len(rows)

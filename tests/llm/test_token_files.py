@@ -16,6 +16,7 @@ from stallbook.llm.queries import token_files
 from stallbook.llm.tables import BYTE_TOKENIZER, tokenizer_file
 from stallbook.llm.token_files import TextEncoder, TokenDataset, write_token_files
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.support.builders import frame
 from tests.support.compare import assert_rows
 
 PARTS = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "\u2003", "\u3000", "a", "é", "1", "'s", "!", "<|endoftext|>"]
@@ -45,21 +46,39 @@ def test_shards_hold_bare_ids_in_order_and_the_index_finds_each_document(spark,
     docs = with_clashing_columns(documents(spark, rows), "start", "shard")
     write_token_files(docs, str(tmp_path), tokenizer_file(BYTE_TOKENIZER), 2, shards=5)
     expected = {key: [*plain_ids(encoder.tokenizer, texts[key]), 2] for key in sorted(texts)}
+    in_order = [*sorted(rows[:-1]), rows[-1]]
+    stored = [[*plain_ids(encoder.tokenizer, text), 2] for _, text in in_order]
 
     shards = [np.fromfile(path, "<u2") for path in sorted(tmp_path.glob("tokens-*.bin"))]
-    assert len(shards) == 5 and np.array_equal(np.concatenate(shards), np.concatenate(list(expected.values())))
+    assert len(shards) == 5 and np.array_equal(np.concatenate(shards), np.concatenate(stored))
     dataset = TokenDataset.open(str(tmp_path))
     assert {key: dataset[key].tolist() for key in texts} == expected
     for stranger in range(3000, 3200):
         with pytest.raises(KeyError):
             dataset[stranger]
-    starts = dict(zip(expected, accumulate(map(len, expected.values()), initial=0)))
+    starts = {key: start for (key, _), start in zip(in_order, accumulate(map(len, stored), initial=0))}
     wanted = [(key, starts[key], len(expected[key]), np.array(expected[key], "<u4").tobytes()) for key in (0, 50, 707)]
     assert_rows(dataset.read(spark, documents(spark, dict.fromkeys([0, 50, 707, 708, None]))), wanted)
     with pytest.raises(FileExistsError):
         write_token_files(docs, str(tmp_path), tokenizer_file(BYTE_TOKENIZER), 2)
 
 
+def test_rows_with_clashing_or_null_ids_are_all_stored_and_addressable(spark, tmp_path, encoder):
+    texts = {(0, 0): "a", (0, 1): "a", (0, 2): "b c", (1, 0): "d", (None, 0): None, (None, 1): "e f g"}
+    docs = documents(spark, [(key, text) for (key, _), text in texts.items()])
+    dataset = write_token_files(docs, str(tmp_path), tokenizer_file(BYTE_TOKENIZER), 2, shards=4)
+    ids = [[*plain_ids(encoder.tokenizer, text), 2] for text in texts.values()]
+    assert [dataset[address].tolist() for address in texts] == ids
+    for stranger in [(0, 3), (0, -1), (1, 1), (None, 2)]:
+        with pytest.raises(KeyError):
+            dataset[stranger]
+    placed = zip(texts, accumulate(map(len, ids), initial=0), ids)
+    rows = [(key, start, len(own), np.array(own, "<u4").tobytes()) for (key, _), start, own in placed]
+    assert_rows(dataset.read(spark), rows)
+    assert_rows(dataset.read(spark, frame(spark, "doc_id int", [(0,)])), rows[:3])
+    assert_rows(dataset.read(spark, frame(spark, "doc_id int, occurrence int", [(0, 2), (None, 1)])), rows[2::3])
+
+
 def test_another_kind_of_tokenizer_and_wide_ids(spark, tmp_path):
     path = tokenizer_file("word_bpe_49k.json")
     dataset = write_token_files(documents(spark, {1: "Two  Words"}), str(tmp_path), path, 70_000)
