@@ -73,6 +73,20 @@ def test_a_stored_key_blocks_a_poll_of_any_day(spark, tmp_path):
     assert_rows(loads.ads_ledger_load(spark, data_dir).select("views"), [(3,)])
 
 
+def test_receive_dates_are_indexed_in_a_table_that_a_replay_leaves_alone(spark, tmp_path, store):
+    long_ago, ledger = DAY - timedelta(days=400), store[schemas.AD_LEDGER]
+    stored = {"day": long_ago, "api_received_at": at(10), "campaign_id": 1, "views": 3}
+    data_dir = write_tables(tmp_path / "in", ad_ledger=[stored], api_responses=[poll(1, 10, 100)])
+    index, listings = Path(ledger.folder.path, "_received"), []
+    # A marker must not vouch for an index that is missing.
+    ledger.folder.touch("_received/complete/1")
+    for _ in range(2):
+        assert_rows(loads.ads_ledger_load(spark, data_dir, store.root).select("views"), [(3,)])
+        listings.append(set(index.rglob("*")))
+    assert listings[0] == listings[1] and {path.name for path in index.iterdir()} == {"pairs", "complete"}
+    assert_rows(spark.read.parquet(str(index / "pairs")), [(DAY, long_ago), (DAY, DAY)])
+
+
 def test_after_a_thousand_commits_a_batch_opens_only_its_days_and_a_replay_writes_none(
     spark, tmp_path, store, monkeypatch
 ):
