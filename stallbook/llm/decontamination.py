@@ -19,9 +19,17 @@ from pyspark.sql import functions as F
 from stallbook.llm.arrays import ranges, run_starts, steps
 from stallbook.llm.execution import over_texts, whole_text
 from stallbook.llm.frames import doc_key, spare_name, with_match
-from stallbook.llm.latent_space import LatentSpace, Passages, fit_latent_space, passage_rows, term_weights, terms_of
+from stallbook.llm.latent_space import (
+    LatentSpace,
+    Passages,
+    corpus_background,
+    fit_latent_space,
+    passage_rows,
+    term_weights,
+    terms_of,
+)
 from stallbook.llm.texts import hashed_words
-from stallbook.runtime import written_copy
+from stallbook.runtime import scratch_scope, written_copy
 
 _LEAK = pa.struct({"item_id": pa.int64()} | dict.fromkeys(["overlap", "answer_overlap", "cosine"], pa.float64()))
 _LEAKS = "array<struct<item_id long, overlap double, answer_overlap double, cosine double>>"
@@ -34,7 +42,7 @@ _FILTER_BITS = 20
 class LeakSettings:
     """How benchmark items are searched for.
 
-    The space has ``rank`` axes. It is fitted on the benchmark's passages and on about ``background_passages``
+    The space has ``rank`` axes. It is fitted on all passages of the benchmark and on all passages
     of the corpus, with equal total weight. A passage is a candidate if its cosine reaches ``min_similarity``
     times what a verbatim copy would have. The benchmark is searched in blocks of about ``block_bytes``, which
     bounds what is broadcast.
@@ -46,7 +54,6 @@ class LeakSettings:
 
     passage_words: int = 32
     rank: int = 256
-    background_passages: int = 20_000
     min_similarity: float = 0.4
     block_bytes: int = 1 << 19
     min_words: int = 6
@@ -192,14 +199,17 @@ def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]
 
 
 def _search_block(
-    docs: DataFrame, items: DataFrame, background: DataFrame, weights: np.ndarray, settings: LeakSettings
+    docs: DataFrame, items: DataFrame, weights: np.ndarray, total: int, settings: LeakSettings
 ) -> DataFrame | None:
     spark, table = docs.sparkSession, items.toArrow()
     passages = Passages(table["text"].combine_chunks().cast(pa.string()), settings.passage_words)
     if not len(passages.terms):
         return None
     own = passage_rows(items, settings.passage_words).withColumn("mass", F.lit(1 / len(passages.terms)).cast("float"))
-    space = fit_latent_space(written_copy(own).unionByName(background), weights, passages.vocabulary(), settings.rank)
+    vocabulary = passages.vocabulary()
+    with scratch_scope():
+        background = corpus_background(docs, settings.passage_words, weights, vocabulary, 1 / max(total, 1))
+        space = fit_latent_space(written_copy(own), weights, vocabulary, settings.rank, background=background)
     index = spark.sparkContext.broadcast(BenchmarkIndex(table, passages, space, settings))
     leaks = over_texts(spark, lambda texts: index.value.leaks(texts), _LEAKS)
     found = written_copy(docs.select(doc_key().alias("doc"), leaks.alias("leaks")).where("size(leaks) > 0"))
@@ -210,12 +220,9 @@ def _search_block(
 def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> DataFrame:
     """The ``leaks`` of each ``doc`` that has any, in a row per block of the benchmark and per repeat."""
     weights, total = term_weights(docs, settings.passage_words)
-    every = max(1, math.ceil(total / settings.background_passages))
-    drawn = passage_rows(docs.where(F.pmod(F.xxhash64(doc_key()), F.lit(every)) == 0), settings.passage_words)
-    background = written_copy(drawn.withColumn("mass", F.lit(every / max(total, 1)).cast("float")).hint("rebalance"))
     leaks = docs.select(doc_key().alias("doc"), F.lit(None).cast(_LEAKS).alias("leaks")).where(F.lit(False))
     for items in _benchmark_blocks(benchmark, settings.block_bytes):
-        if (found := _search_block(docs, items, background, weights, settings)) is not None:
+        if (found := _search_block(docs, items, weights, total, settings)) is not None:
             leaks = leaks.unionByName(found)
     return leaks
 

@@ -27,6 +27,8 @@ _CELLS_PER_SLICE = 1 << 14
 # A task sums this many input splits, and a later task the slices of this many earlier ones.
 _SPLITS_PER_TASK, FAN_IN = 4, 256
 
+Adder = Callable[[np.ndarray, pa.RecordBatch], None]
+
 
 def _sources(folder, prefix: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
@@ -80,13 +82,13 @@ def _add_slices(batches: Iterator[pa.RecordBatch], dtype: type) -> Iterator[pa.R
         yield pa.record_batch({"start": [start], "branch": [branch], "cells": [total.tobytes()]})
 
 
-def sum_over_rows(
-    rows: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], shape: tuple[int, ...], dtype: type
-) -> np.ndarray:
-    """The array of a fixed shape that ``add(total, batch)`` builds up from all rows.
+def summed_slices(
+    rows: DataFrame, add: Adder, shape: tuple[int, ...], dtype: type, slice_cells: int = _CELLS_PER_SLICE
+) -> DataFrame:
+    """The array that ``add(total, batch)`` builds up from all rows: each non-zero slice's ``start`` and ``cells``.
 
     Each task sums its own rows. Those sums are added slice by slice in a tree of shuffles, so that no task's
-    input grows with the data and only the one finished array is collected.
+    input grows with the data.
     """
     spark, layout = rows.sparkSession, "start long, branch long, cells binary"
 
@@ -94,7 +96,7 @@ def sum_over_rows(
         total, task = np.zeros(shape, dtype), TaskContext.get().partitionId()
         for batch in batches:
             add(total, batch)
-        for part in steps(total.size, _CELLS_PER_SLICE):
+        for part in steps(total.size, slice_cells):
             if (cells := total.reshape(-1)[part]).any():
                 yield pa.record_batch({"start": [part.start], "branch": [task], "cells": [cells.tobytes()]})
 
@@ -104,20 +106,30 @@ def sum_over_rows(
     while branches > 1:
         merging = slices.withColumn("branch", F.expr(f"branch DIV {FAN_IN}")).repartition("start", "branch")
         slices, branches = merging.mapInArrow(partial(_add_slices, dtype=dtype), layout), math.ceil(branches / FAN_IN)
+    return slices.drop("branch")
+
+
+def sum_over_rows(rows: DataFrame, add: Adder, shape: tuple[int, ...], dtype: type) -> np.ndarray:
+    """The array of a fixed shape that ``add(total, batch)`` builds up from all rows. Only that one is collected."""
     result = np.zeros(math.prod(shape), dtype)
-    for start, _, cells in slices.collect():
+    for start, cells in summed_slices(rows, add, shape, dtype).collect():
         result[start : start + _CELLS_PER_SLICE] += np.frombuffer(cells, dtype)
     return result.reshape(shape)
 
 
-def count_over_texts(
-    docs: DataFrame, add: Callable[[np.ndarray, pa.StringArray], None], shape: tuple[int, ...]
-) -> np.ndarray:
-    """The table of counts that ``add(counts, texts)`` builds up from all documents."""
+def by_text_block(add: Callable[[np.ndarray, pa.StringArray], None]) -> Adder:
+    """Have ``add(total, texts)`` take a batch's first column block by block."""
 
-    def by_block(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+    def by_block(total: np.ndarray, batch: pa.RecordBatch) -> None:
         texts = batch.column(0).cast(pa.string())
         for block in text_blocks(texts, BLOCK_BYTES):
-            add(counts, texts[block])
+            add(total, texts[block])
+
+    return by_block
 
-    return sum_over_rows(docs.select(whole_text()), by_block, shape, np.int64)
+
+def count_over_texts(
+    docs: DataFrame, add: Callable[[np.ndarray, pa.StringArray], None], shape: tuple[int, ...]
+) -> np.ndarray:
+    """The table of counts that ``add(counts, texts)`` builds up from all documents."""
+    return sum_over_rows(docs.select(whole_text()), by_text_block(add), shape, np.int64)

@@ -6,6 +6,7 @@ terms, and a term counts once per passage.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,12 +17,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.arrays import bounds_of, list_array, list_values, owners, ranges, runs, steps
-from stallbook.llm.execution import count_over_texts, over_texts, sum_over_rows
+from stallbook.llm.execution import (
+    by_text_block,
+    count_over_texts,
+    over_texts,
+    sum_over_rows,
+    summed_slices,
+    whole_text,
+)
 from stallbook.llm.texts import hashed_words
+from stallbook.runtime import written_copy
 
 TERMS = 1 << 18
 # Fills a passage's row where it is short or repeats a term.
 NO_TERM = TERMS
+# A task sums the pairs of this many terms, in 66 MB.
+PAIRED_TERMS = 4096
+_TILE = 128
 _OVERSAMPLING = 10
 _ROWS = 256
 
@@ -65,18 +77,71 @@ def term_weights(docs: DataFrame, width: int) -> tuple[np.ndarray, int]:
     return weights.astype(np.float32), int(counts[NO_TERM])
 
 
-def passage_rows(docs: DataFrame, width: int) -> DataFrame:
-    """One row of ``terms`` per passage."""
+def passage_rows(docs: DataFrame, width: int, holding: np.ndarray | None = None) -> DataFrame:
+    """One row of ``terms`` per passage, or per passage with any of the terms in ``holding``."""
 
     def cut(texts):
         passages = Passages(texts, width)
-        rows = list_array(width * np.arange(len(passages.terms) + 1), passages.terms.reshape(-1))
-        return list_array(passages.bounds, rows)
+        terms = passages.terms
+        wanted = np.ones(len(terms), bool) if holding is None else np.isin(terms, holding, kind="table").any(axis=1)
+        rows = list_array(width * np.arange(wanted.sum() + 1), terms[wanted].reshape(-1))
+        return list_array(bounds_of(wanted)[passages.bounds], rows)
 
     listed = docs.select(over_texts(docs.sparkSession, cut, "array<array<int>>").alias("passages"))
     return listed.select(F.explode("passages").alias("terms"))
 
 
+@dataclass(frozen=True)
+class Background:
+    """A whole corpus as the SVD needs it. Each passage is either summed into ``tiles`` or is one of ``rows``.
+
+    For two of the ``paired`` terms, a cell sums mass over squared length of the passages that hold both. The
+    tiles are the squares of that symmetric matrix's lower triangle, row by row.
+    """
+
+    paired: np.ndarray
+    tiles: DataFrame
+    rows: DataFrame
+
+
+def _add_pairs(sums: np.ndarray, places: np.ndarray, sizes: np.ndarray, shares: np.ndarray) -> None:
+    """Add each passage's share to the cells of all pairs among the first ``size`` of its ascending ``places``."""
+    order = np.argsort(-sizes)
+    bands, offsets = np.divmod(np.arange(places.max(initial=0) + 1), _TILE)
+    row_starts = (bands * (bands + 1) // 2 * _TILE + offsets) * _TILE
+    places, shares = np.ascontiguousarray(places[order].T), shares[order]
+    columns = (bands * _TILE**2 + offsets).take(places)
+    for last in range(sizes.max(initial=0)):
+        count = np.count_nonzero(sizes > last)
+        cells = row_starts.take(places[last, :count]) + columns[: last + 1, :count]
+        np.add.at(sums, cells.reshape(-1), np.tile(shares[:count], last + 1))
+
+
+def corpus_background(
+    docs: DataFrame, width: int, weights: np.ndarray, vocabulary: np.ndarray, mass: float, limit: int = PAIRED_TERMS
+) -> Background:
+    """All passages of ``docs``, each of this ``mass``, in a form that spares the SVD's steps the texts.
+
+    The SVD depends on passages only through the sums over their pairs of terms. Those are taken once for the
+    ``limit`` commonest terms of the vocabulary. A passage that holds any of its other terms stays a row.
+    """
+    paired, others = np.split(vocabulary[np.argsort(weights[vocabulary], kind="stable")], [limit])
+    place_of = np.full(TERMS + 1, len(paired), np.int32)
+    place_of[paired], place_of[others] = np.arange(len(paired)), -1
+
+    def add_passages(sums: np.ndarray, texts: pa.StringArray) -> None:
+        terms = Passages(texts, width).terms
+        places = np.sort(place_of.take(terms), axis=1)
+        summed, held = places[:, 0] >= 0, weights.take(terms)
+        places, squares = places[summed], np.einsum("ij,ij->i", held, held)[summed]
+        _add_pairs(sums, places, (places < len(paired)).sum(axis=1), mass / squares.astype(np.float64))
+
+    shape = (math.comb(math.ceil(len(paired) / _TILE) + 1, 2) * _TILE**2,)
+    tiles = summed_slices(docs.select(whole_text()), by_text_block(add_passages), shape, np.float64, _TILE**2)
+    rows = passage_rows(docs, width, others).withColumn("mass", F.lit(mass).cast("float"))
+    return Background(paired, written_copy(tiles), written_copy(rows) if len(others) else rows.limit(0))
+
+
 @dataclass(frozen=True)
 class LatentSpace:
     """``places`` maps a term to its row of ``axes``, which is scaled by its weight. Other terms map past the end."""
@@ -115,14 +180,35 @@ def _add_gram_product(total: np.ndarray, batch: pa.RecordBatch, shared: Broadcas
         total[space.places[held[run.start]]] += space.weights[held[run.start]] * projected[rows[run]].sum(axis=0)
 
 
+def _add_tile_product(total: np.ndarray, batch: pa.RecordBatch, shared: Broadcast, paired: np.ndarray) -> None:
+    """Like ``_add_gram_product``, for the passages that are summed into these tiles and their mirror images."""
+    space, bands = shared.value, [paired[band] for band in steps(len(paired), _TILE)]
+    corners = np.transpose(np.tril_indices(len(bands)))
+    for start, cells in zip(batch["start"].to_pylist(), batch["cells"]):
+        row, column = corners[start // _TILE**2]
+        tile = np.frombuffer(cells.as_buffer()).reshape(_TILE, _TILE)[: len(bands[row]), : len(bands[column])]
+        mirrored = np.tril(tile, -1).T if row == column else tile.T
+        for left, part, right in ((bands[row], tile, bands[column]), (bands[column], mirrored, bands[row])):
+            total[space.places[left]] += space.weights[left, None] * (part @ space.axes[space.places[right]])
+
+
 def fit_latent_space(
-    passages: DataFrame, weights: np.ndarray, vocabulary: np.ndarray, rank: int, power_steps: int = 2
+    passages: DataFrame,
+    weights: np.ndarray,
+    vocabulary: np.ndarray,
+    rank: int,
+    power_steps: int = 2,
+    background: Background | None = None,
 ) -> LatentSpace:
     """The leading right singular vectors of the passages' TF-IDF matrix, in the columns of ``vocabulary``.
 
     ``passages`` has ``terms`` and a float ``mass``, the squared weight of the row. The matrix stays distributed:
-    each step broadcasts a trial basis and sums the tasks' products, both of the vocabulary's size.
+    each step broadcasts a trial basis and sums the tasks' products, both of the vocabulary's size. The passages
+    of ``background`` are further rows of the same matrix.
     """
+    parts = [(passages.unionByName(background.rows) if background else passages, _add_gram_product)]
+    if background:
+        parts.append((background.tiles, partial(_add_tile_product, paired=background.paired)))
     places = np.full(TERMS + 1, len(vocabulary), np.int32)
     places[vocabulary] = np.arange(len(vocabulary))
 
@@ -131,7 +217,7 @@ def fit_latent_space(
 
     def gram_product(basis: np.ndarray) -> np.ndarray:
         shared = passages.sparkSession.sparkContext.broadcast(space_of(basis))
-        product = sum_over_rows(passages, partial(_add_gram_product, shared=shared), basis.shape, np.float32)
+        product = sum(sum_over_rows(rows, partial(add, shared=shared), basis.shape, np.float32) for rows, add in parts)
         shared.unpersist()
         return product
 

@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from stallbook.llm import latent_space
 from stallbook.llm.decontamination import LeakSettings, RunIndex, common_subsequence, drop_contaminated, find_leaks
 from stallbook.llm.latent_space import NO_TERM, Passages, fit_latent_space, passage_rows, term_weights
 from stallbook.llm.queries import benchmark_decontamination
@@ -65,6 +66,38 @@ def test_the_randomised_svd_captures_what_an_exact_one_does(spark):
     assert np.allclose(np.linalg.norm(projected, axis=0), exact[:6], rtol=0.01)
 
 
+@pytest.mark.parametrize("limit", [200, 1000], ids=["some terms paired", "all terms paired"])
+def test_the_background_gives_the_space_of_all_its_passages(spark, limit):
+    docs = documents(spark, enumerate([*ODD_TEXTS, *(prose(number, number % 90) for number in range(400))]))
+    items = Passages(pa.array([prose(-1, 700)]), 16)
+    (weights, total), vocabulary = term_weights(docs, 16), items.vocabulary()
+    rows = passage_rows(docs, 16).withColumn("mass", F.lit(1 / total).cast("float"))
+    own = passage_rows(documents(spark, {1: prose(-1, 700)}), 16).withColumn("mass", F.lit(0.01).cast("float"))
+    background = latent_space.corpus_background(docs, 16, weights, vocabulary, 1 / total, limit)
+    assert background.rows.isEmpty() == (limit == 1000) and background.rows.count() < total
+    found = fit_latent_space(own, weights, vocabulary, 8, background=background).project(items.terms)
+    expected = fit_latent_space(own.union(rows), weights, vocabulary, 8).project(items.terms)
+    assert np.allclose(found @ found.T, expected @ expected.T, atol=1e-4)
+
+
+def test_the_space_is_that_of_an_exact_svd_over_every_passage_of_a_large_corpus(spark, fitted_spaces):
+    random, words = Random(0), [f"w{number}" for number in range(12)]
+    item = " ".join(words)
+    topics = (random.sample(words, 4) + [f"own{number}"] for number in range(60))
+    texts = [item, *(" ".join(random.choices(topic, k=5000)) for topic in topics)]
+    terms, vocabulary = Passages(pa.array(texts), 12).terms, Passages(pa.array([item]), 12).vocabulary()
+    known = np.setdiff1d(terms, [NO_TERM])
+    held = (terms[:, :, None] == known).any(axis=1)
+    matrix = held * (1 + np.log((1 + len(held)) / (1 + held.sum(axis=0))))
+    matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True))[:, np.isin(known, vocabulary)]
+    axes = np.linalg.eigh(matrix.T @ matrix / len(matrix) + np.outer(matrix[0], matrix[0]))[1][:, -2:]
+    search = LeakSettings(passage_words=12, rank=2)
+    found = find_leaks(documents(spark, enumerate(texts)), frame(spark, ITEMS, [(7, item)]), search)
+    assert leaked_pairs(found) == {(0, 7)}
+    (space,) = fitted_spaces
+    assert np.allclose(np.linalg.norm(space.project(terms), axis=1), np.linalg.norm(matrix @ axes, axis=1), atol=1e-4)
+
+
 @pytest.mark.parametrize("search", [LeakSettings(), LeakSettings(rank=96, block_bytes=40_000)])
 def test_copies_and_paraphrases_are_found_and_clean_documents_are_not(spark, search):
     items = {item: prose(9000 + item, 15 + item % 70) for item in range(300)}
