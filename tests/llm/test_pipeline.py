@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -79,6 +80,18 @@ def test_an_item_that_lost_its_inner_line_as_boilerplate_is_still_dropped(spark,
     assert_rows(corpus_pipeline.decontaminate(spark, cleaned, corpus_dir).select("doc_id"), [(4,)])
 
 
+def test_decontamination_learns_from_all_texts_of_a_large_corpus_whatever_their_ids(spark, tmp_path, fitted_spaces):
+    items = [(item, prose(9000 + item, 30)) for item in range(100)]
+    pq.write_table(arrow_table("item_id bigint, text string", items), tmp_path / "benchmark.parquet")
+    texts = [items[0][1], *(prose(number, 4000) for number in range(100))]
+    for first in (0, 1000):
+        docs = frame(spark, DOCUMENTS, document_rows(enumerate(texts, first)))
+        kept = corpus_pipeline.decontaminate(spark, docs, str(tmp_path))
+        assert_rows(kept.select("doc_id"), zip(range(first + 1, first + len(texts))))
+    one, other = (space.axes @ space.axes.T for space in fitted_spaces)
+    assert np.allclose(one, other, atol=0.05)
+
+
 @every_stage
 def test_a_stage_takes_odd_rows_and_clashing_columns(spark, corpus_dir, name, stage):
     rows = [*enumerate(ODD_TEXTS), (None, CLEAN[50]), (20, CLEAN[51]), (20, CLEAN[51]), (21, prose(21, 100_000))]
