@@ -44,6 +44,12 @@ def doc_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(whole_text())).cast("struct<doc_id long, text_hash long>")
 
 
+def known_labels(labels: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per ``doc_id`` that has any of the 0/1 labels of ``names``. Where its rows disagree, 1 wins."""
+    flags = labels.select(doc_id().alias("doc_id"), *((F.col(n).cast("int") > 0).cast("int").alias(n) for n in names))
+    return flags.dropna(how="all", subset=list(names)).groupBy("doc_id").agg(*(F.max(n).alias(n) for n in names))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, names: Sequence[str], max_rows: int) -> DataFrame:
     """At most ``max_rows`` distinct labelled texts: ``digest``, ``text`` and the 0/1 labels of ``names``.
 
@@ -52,9 +58,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, names: Sequence[str], ma
     picked by its hash, so the bound holds however often an id repeats.
     """
     highest = [F.max(name).alias(name) for name in names]
-    flags = labels.select(doc_id().alias("doc_id"), *((F.col(n).cast("int") > 0).cast("int").alias(n) for n in names))
     texts = docs.select(doc_id().alias("doc_id"), whole_text().alias("text"))
-    known = flags.dropna(how="all", subset=list(names)).groupBy("doc_id").agg(*highest)
+    known = known_labels(labels, names)
     drawn = known.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_rows)
     labelled = texts.join(F.broadcast(drawn), "doc_id").withColumn("digest", F.xxhash64("text"))
     picked = labelled.groupBy("doc_id").agg(F.min(F.struct("digest", "text")).alias("one"), *highest)

@@ -3,26 +3,36 @@
 Every word has a fixed sparse random index vector. A word's context vector is the sum of the index vectors of
 its neighbours over the whole corpus, which takes one pass and no training. A document pools the context
 vectors of its words, and a two-layer network turns that into a probability, calibrated by one temperature
-(Guo et al., "On calibration of modern neural networks", 2017).
+(Guo et al., "On calibration of modern neural networks", 2017). Tasks train the network on shards of all labelled
+texts, and their results are averaged at intervals (Stich, "Local SGD converges fast and communicates little", 2019).
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from stallbook.llm.arrays import list_array, list_values, owners, sigmoid
-from stallbook.llm.execution import count_over_texts, over_texts
-from stallbook.llm.frames import labelled_sample
+from stallbook.llm.arrays import bounds_of, list_array, list_values, owners, sigmoid, steps
+from stallbook.llm.execution import count_over_texts, over_texts, sum_over_rows, whole_text
+from stallbook.llm.frames import doc_id, known_labels
 from stallbook.llm.texts import hashed_words
+from stallbook.runtime import scratch_scope, written_copy
 
 # The signs of an index vector's non-zero entries. A byte of the word's hash places each of them.
 _SIGNS = (1, -1, 1, -1)
 _STEPS, _BATCH, _LEARNING_RATE, _DECAY = 2000, 128, 0.01, 0.1
+# The steps that each shard takes on its own before all shards are averaged.
+_LOCAL_STEPS = 200
 
 
 def _slots(hashes: np.ndarray, slots: int) -> np.ndarray:
@@ -100,24 +110,110 @@ class Network:
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         return sigmoid(self.forward(features)[2] / self.temperature)
 
+    def viewing(self, values: np.ndarray) -> Network:
+        """This network with consecutive parts of ``values`` as its parameters, without a copy."""
+        parts = np.split(values, bounds_of([each.size for each in self.parameters])[1:-1])
+        return replace(self, parameters=[part.reshape(each.shape) for part, each in zip(parts, self.parameters)])
 
-def train_network(features: np.ndarray, labels: np.ndarray, hidden: int) -> Network:
-    """Adam with weight decay on seeded batches. Without examples, the network answers 0.5."""
-    random, width = np.random.default_rng(0), features.shape[1]
+
+@dataclass(frozen=True)
+class Examples:
+    """``count`` labelled texts of ``width`` features. Each is packed into one row of ``shards``."""
+
+    shards: DataFrame
+    count: int
+    width: int
+
+    def average(self, measure: Callable, shape: tuple[int, ...], held_out: bool = False) -> np.ndarray:
+        """The mean of ``measure(features, labels)`` over all shards, weighted by their sizes and taken in tasks.
+
+        Every fifth example of a shard is ``held_out``. The measure gets either those or all others.
+        """
+        count = self.count
+
+        def add(total: np.ndarray, batch: pa.RecordBatch) -> None:
+            for packed_features, packed_labels in zip(batch["features"], batch["labels"]):
+                labels = np.frombuffer(packed_labels.as_buffer(), np.int32)
+                features = np.frombuffer(packed_features.as_buffer(), np.float32).reshape(len(labels), -1)
+                chosen = (np.arange(len(labels)) % 5 == 4) == held_out
+                total += len(labels) / count * measure(features[chosen], labels[chosen])
+
+        return sum_over_rows(self.shards, add, shape, np.float64)
+
+
+def _pack(shard: pa.Table) -> pa.Table:
+    shard = shard.sort_by("digest")
+    features = list_values(shard["features"].combine_chunks())[0]
+    return pa.table({"features": [features.tobytes()], "labels": [shard["label"].to_numpy().tobytes()]})
+
+
+def labelled_examples(docs: DataFrame, labels: DataFrame, label: str, vectors: Broadcast, shard_rows: int) -> Examples:
+    """Every distinct labelled text, dealt by its hash to shards of about ``shard_rows``.
+
+    Texts are pooled before they meet their labels, so that no text is shuffled however many labels there are.
+    """
+
+    def pool(texts):
+        features = pooled_features(texts, vectors.value)
+        return list_array(np.arange(len(texts) + 1) * features.shape[1], features.reshape(-1))
+
+    pooled = over_texts(docs.sparkSession, pool, "array<float>").alias("features")
+    texts = docs.select(doc_id().alias("doc_id"), F.xxhash64(whole_text()).alias("digest"), pooled)
+    labelled = texts.join(known_labels(labels, [label]).toDF("doc_id", "label"), "doc_id")
+    distinct = written_copy(labelled.groupBy("digest").agg(*(F.max(n).alias(n) for n in ("features", "label"))))
+    count = distinct.count()
+    shards = max(math.ceil(count / shard_rows), 1)
+    dealt = distinct.withColumn("shard", F.pmod("digest", F.lit(shards))).repartition(shards, "shard")
+    packed = written_copy(dealt.groupBy("shard").applyInArrow(_pack, "features binary, labels binary"))
+    return Examples(packed, count, pooled_features(pa.array([""]), vectors.value).shape[1])
+
+
+def _moments(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    mean = features.mean(axis=0).astype(np.float64)
+    return np.stack([mean, features.var(axis=0) + mean * mean])
+
+
+def training_batches(random: np.random.Generator, size: int, stretch: slice) -> Iterator[np.ndarray]:
+    """The batches of a stretch of steps. Examples that no step draws are dealt out besides, so none is left out."""
+    drawn = deepcopy(random).integers(size, size=(_STEPS, _BATCH))
+    missed = np.flatnonzero(np.bincount(drawn.reshape(-1), minlength=size) == 0)
+    return map(np.append, drawn[stretch], np.array_split(missed, len(drawn[stretch])))
+
+
+def _descend(
+    network: Network,
+    state: np.ndarray,
+    random: np.random.Generator,
+    stretch: slice,
+    features: np.ndarray,
+    labels: np.ndarray,
+) -> np.ndarray:
+    """``state``, which holds the parameters and Adam's two moments, after a stretch of steps on one shard."""
+    values, mean, square = state = state.copy()
+    network = network.viewing(values)
+    for step, batch in enumerate(training_batches(random, len(labels), stretch), stretch.start + 1):
+        gradient = np.concatenate(network.gradients(features[batch], labels[batch]), axis=None)
+        mean += 0.1 * (gradient - mean)
+        square += 0.001 * (gradient * gradient - square)
+        move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        values -= _LEARNING_RATE * (1 - step / _STEPS) * (move + _DECAY * values)
+    return state
+
+
+def train_network(examples: Examples, hidden: int) -> Network:
+    """Adam with weight decay on seeded batches of every shard. Without examples, the network answers 0.5."""
+    random, width = np.random.default_rng(0), examples.width
     parameters = [random.normal(0, width**-0.5, (width, hidden)), np.zeros(hidden), np.zeros(hidden), np.zeros(1)]
-    if not len(labels):
+    if not examples.count:
         return Network(np.zeros(width), np.ones(width), parameters)
-    network = Network(features.mean(axis=0), features.std(axis=0) + 1e-2, parameters)
-    means, squares = ([np.zeros_like(each) for each in parameters] for _ in range(2))
-    for step in range(1, _STEPS + 1):
-        batch, rate = random.integers(len(labels), size=_BATCH), _LEARNING_RATE * (1 - step / _STEPS)
-        gradients = network.gradients(features[batch], labels[batch])
-        for parameter, gradient, mean, square in zip(parameters, gradients, means, squares):
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient * gradient - square)
-            move = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-            parameter -= rate * (move + _DECAY * parameter)
-    return network
+    centre, squares = examples.average(_moments, (2, width))
+    variance = np.maximum(squares - centre * centre, 0).astype(np.float32)
+    network = Network(centre.astype(np.float32), np.sqrt(variance) + 1e-2, parameters)
+    values = np.concatenate(parameters, axis=None)
+    state = np.stack([values, np.zeros_like(values), np.zeros_like(values)])
+    for stretch in steps(_STEPS, _LOCAL_STEPS):
+        state = examples.average(partial(_descend, network, state, random, stretch), state.shape)
+    return network.viewing(state[0])
 
 
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
@@ -136,27 +232,24 @@ class QualityModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 16_000, hidden: int = 32
+    docs: DataFrame, labels: DataFrame, label: str = "quality", shard_rows: int = 4096, hidden: int = 32
 ) -> QualityModel:
-    """Learn word vectors from all documents, and the network from at most ``max_rows`` labelled ones.
+    """Learn word vectors from all documents, and the network from all labelled ones.
 
     ``labels`` has a ``doc_id`` and the 0/1 column ``label``. Rows in which either is null teach nothing, and
-    copies of a text count once. Every fifth example is kept from training and sets the temperature. With no
-    labelled document at all, every score is 0.5.
+    copies of a text count once. Where labels disagree, 1 wins. A task trains on about ``shard_rows`` examples at
+    a time. Every fifth example is kept from training and sets the temperature, which is the mean of the shards'
+    best ones. With no labelled document at all, every score is 0.5.
     """
     vectors = docs.sparkSession.sparkContext.broadcast(word_vectors(docs))
+    with scratch_scope():
+        examples = labelled_examples(docs, labels, label, vectors, shard_rows)
+        network = train_network(examples, hidden)
 
-    def pool(texts):
-        features = pooled_features(texts, vectors.value)
-        return list_array(np.arange(len(texts) + 1) * features.shape[1], features.reshape(-1))
+        def calibrate(features: np.ndarray, known: np.ndarray) -> float:
+            return best_temperature(network.forward(features)[2], known)
 
-    pooled = over_texts(docs.sparkSession, pool, "array<float>").alias("_features")
-    table = labelled_sample(docs, labels, [label], max_rows).select("digest", label, pooled).toArrow().sort_by("digest")
-    width = pooled_features(pa.array([""]), vectors.value).shape[1]
-    features, known = list_values(table["_features"].combine_chunks())[0].reshape(-1, width), table[label].to_numpy()
-    spare = np.arange(len(known)) % 5 == 4
-    network = train_network(features[~spare], known[~spare], hidden)
-    temperature = best_temperature(network.forward(features[spare])[2], known[spare])
+        temperature = examples.average(calibrate, (1,), held_out=True).item() if examples.count else 1.0
     return QualityModel(vectors.value, replace(network, temperature=temperature))
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
@@ -64,6 +65,17 @@ def test_a_run_leaves_only_its_result_in_the_shared_folder(whole_run):
     assert left_behind == {path.split("/")[-2] for path in encoded.inputFiles()}
 
 
+def test_the_quality_filter_learns_from_all_labels_of_a_large_corpus_whatever_their_ids(spark, tmp_path):
+    ids = [row.id for row in spark.range(24_000).orderBy(F.xxhash64("id")).collect()]
+    labels = {doc: int(place < 22_000) for place, doc in enumerate(ids)}
+    texts = {doc: (prose if good else junk)(doc, 20) for doc, good in labels.items()}
+    pq.write_table(arrow_table(DOCUMENTS, document_rows(texts.items())), tmp_path / "documents.parquet")
+    pq.write_table(arrow_table("doc_id bigint, quality int", labels.items()), tmp_path / "labels.parquet")
+    unseen = {doc: (prose if doc % 2 else junk)(doc, 20) for doc in range(30_000, 30_060)}
+    kept = corpus_pipeline.filter_quality(spark, frame(spark, DOCUMENTS, document_rows(unseen.items())), str(tmp_path))
+    assert_rows(kept.select("doc_id"), [(doc,) for doc in unseen if doc % 2])
+
+
 def test_line_dedup_updates_only_the_rows_that_it_shortens(spark, corpus_dir):
     rows = document_rows([(1, f"{BANNER}\nété"), (2, BANNER), (3, BANNER), (4, None)])
     cleaned = corpus_pipeline.dedup_lines(spark, frame(spark, DOCUMENTS, rows), corpus_dir)
