stream_search_upsert: judge runs from their log instead of parsing again

Symptom: Each micro-batch parsed its responses several times to update the run reports. A response with a repeated JSON key could be loaded and still be reported as failed.
Evidence: The report's plan missed the cached readings. On 0.07 GB it read 50,442 inbox rows for 11,640 responses, and the query ran 91 stages with 44 exchanges and 99 Generate nodes.
Fix: Write the batch's small log rows first and judge its runs from the log alone, counting a search run's responses in the same aggregate.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1511 -> 1320 s, shuffle 2.40 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 3.87 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4948 -> 4179 s, shuffle 14.41 -> 14.43 GB, spill 0.00 -> 0.00 GB, read 35.93 -> 23.12 GB, longest task 51 -> 44 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1463 -> 1363 s, shuffle 2.41 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 6.00 -> 3.87 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -151,6 +151,11 @@ class StoredTable:
             rows = rows.union(keyed.last_per_key(self._scan(contested), table.key, table.order))
         return rows.selectExpr(*self.table.columns)
 
+    def last_appended(self) -> DataFrame:
+        """The rows of the last finished ``append``, read back from their files."""
+        newest = next(commit for commit in self._commits() if commit.kind == "rows" and self._is_finished(commit))
+        return self._scan(list(self._folders(newest).values()))
+
     def days_of(self, batch: DataFrame) -> Days:
         """The days on which ``batch`` can meet stored rows. This evaluates ``batch``, so cache it."""
         return days_in(batch, self.table.partition) if self.table.partition and self.exists() else None
