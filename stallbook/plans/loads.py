run_closing_reports: drop the extra passes that only size up a batch

Symptom: Catching up scanned the parsed backlog for the quarantine's days and then again, day by day, for each merge's days. Every micro-batch was also counted just to fill its cache.
Evidence: On 0.08 GB the parsed backlog was scanned 65 times (4,102,168 rows), out of 170 file scans, 13,435,886 rows read and 454 stages.
Fix: One pass over the backlog finds all those days and hands them to the writers. The quarantine, which reads every row anyway, now fills a batch's cache.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2565 -> 2481 s, shuffle 4.62 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 8.77 -> 5.67 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8581 -> 7649 s, shuffle 27.89 -> 27.89 GB, spill 0.00 -> 0.00 GB, read 52.20 -> 35.15 GB, longest task 72 -> 64 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2725 -> 2434 s, shuffle 4.63 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 8.77 -> 5.67 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -52,14 +52,15 @@ class Load:
     """How one kind of capture reaches its table.
 
     ``read`` takes the captures, the ``lookups`` and, for pages, their ``layout``, and gives readings.
-    ``merge`` commits the good ones to the table. A last-wins table stores where each row came from, so
-    captures may arrive in any order. ``reports`` write what an operator should hear of the runs.
+    ``merge`` commits the good ones to the table, and in a catch-up is also told their ``days``. A last-wins
+    table stores where each row came from, so captures may arrive in any order. ``reports`` write what an
+    operator should hear of the runs.
     """
 
     captures: Table
     history: Table
     read: Callable[..., DataFrame]
-    merge: Callable[[StoredTable, DataFrame], None]
+    merge: Callable[..., None]
     rejects: quarantine.RejectSource
     endpoint: str | None = None
     lookups: tuple[Table, ...] = ()
@@ -100,10 +101,11 @@ class Load:
 
     def commit(self, store: Store, readings: DataFrame, data_dir: str) -> None:
         """Merge, quarantine and report cached readings. Doing so twice changes nothing."""
-        # Counting fills the cache, so that the writers don't each set out to parse the captures.
-        concurrently(store.spark, readings.count, partial(self.seed, store, data_dir))
-        others = [partial(write, store, readings) for write in (self.rejects.quarantine, *self.reports)]
-        concurrently(store.spark, partial(self.merge, store[self.target], accepted(readings)), *others)
+        # The quarantine goes first and fills the cache, so that the others don't each set out to parse the captures.
+        seed = partial(self.seed, store, data_dir)
+        concurrently(store.spark, partial(self.rejects.quarantine, store, readings), seed)
+        reports = [partial(report, store, readings) for report in self.reports]
+        concurrently(store.spark, partial(self.merge, store[self.target], accepted(readings)), *reports)
 
     def result(self, store: Store) -> DataFrame:
         return store[self.history].read()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.clock import business_day
 from stallbook.operators.validation import NO_ITEMS, first_that_applies
 from stallbook.schemas import Table
-from stallbook.sinks.store import Store
+from stallbook.sinks.store import Days, Store
 from stallbook.sources.position_pages import UNNAMED_CATEGORY
 
 # place is the item's or row's number in its capture, and 0 where the whole capture is rejected.
@@ -48,9 +48,9 @@ class RejectSource:
             "fetch_day",
         )
 
-    def quarantine(self, store: Store, readings: DataFrame) -> None:
-        """Add the rejects among ``readings`` that the quarantine doesn't hold yet."""
-        store[QUARANTINE].append_new(self.rejects(readings))
+    def quarantine(self, store: Store, readings: DataFrame, fetch_days: Days = None) -> None:
+        """Add the rejects that the quarantine doesn't hold yet. Naming all their ``fetch_days`` saves a pass."""
+        store[QUARANTINE].append_new(self.rejects(readings), days=fetch_days)
 
 
 AD_SNAPSHOTS = RejectSource("ad_snapshot_extract", "response_id", "item_no")

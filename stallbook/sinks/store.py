@@ -156,9 +156,11 @@ class StoredTable:
         newest = next(commit for commit in self._commits() if commit.kind == "rows" and self._is_finished(commit))
         return self._scan(list(self._folders(newest).values()))
 
-    def days_of(self, batch: DataFrame) -> Days:
-        """The days on which ``batch`` can meet stored rows. This evaluates ``batch``, so cache it."""
-        return days_in(batch, self.table.partition) if self.table.partition and self.exists() else None
+    def days_of(self, batch: DataFrame, known: Days = None) -> Days:
+        """The days on which ``batch`` can meet stored rows. This evaluates ``batch``, unless its days are ``known``."""
+        if not (self.table.partition and self.exists()):
+            return None
+        return days_in(batch, self.table.partition) if known is None else sorted(known)
 
     def _arranged(self, rows: DataFrame, days: Days = None) -> DataFrame:
         """Every task writes a file for each of its days, so rows of many days are first gathered by day.
@@ -224,9 +226,12 @@ class StoredTable:
         is_small = self.table.partition and leaves_cores_idle(history)
         self._commit(spread(rows, self.table.partition) if is_small else self._arranged(rows), "all")
 
-    def upsert(self, batch: DataFrame) -> None:
-        """Merge ``batch`` in, the last row of a key winning. Only the days it touches are rewritten."""
-        table, days = self.table, self.days_of(batch)
+    def upsert(self, batch: DataFrame, days: Days = None) -> None:
+        """Merge ``batch`` in, the last row of a key winning. Only the days it touches are rewritten.
+
+        Here and in ``append_new``, ``days`` must hold all days of the batch. Naming them saves a pass over it.
+        """
+        table, days = self.table, self.days_of(batch, days)
         if days != []:
             merged = keyed.upsert(self.read(days), batch.selectExpr(*table.columns), table.key, table.order)
             self.replace_days(merged, days)
@@ -237,9 +242,9 @@ class StoredTable:
         if days or (days is None and not batch.isEmpty()):
             self.append(keyed.last_per_key(batch.selectExpr(*table.columns), table.key, table.order), days)
 
-    def append_new(self, batch: DataFrame, order: Sequence[str] = ()) -> None:
+    def append_new(self, batch: DataFrame, order: Sequence[str] = (), days: Days = None) -> None:
         """Append the first row, by ``order``, of each key that isn't stored. Stored rows never change."""
-        table, days = self.table, self.days_of(batch)
+        table, days = self.table, self.days_of(batch, days)
         if days != []:
             unseen = keyed.unseen_rows(self.read(days), batch.selectExpr(*table.columns, *order), table.key, order)
             self.append_if_any(unseen, days)
