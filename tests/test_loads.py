@@ -87,6 +87,14 @@ def test_receive_dates_are_indexed_in_a_table_that_a_replay_leaves_alone(spark,
     assert_rows(spark.read.parquet(str(index / "pairs")), [(DAY, long_ago), (DAY, DAY)])
 
 
+def test_rows_without_a_receive_time_block_nothing_and_are_indexed_once(spark, tmp_path, store):
+    stored = [{"day": day, "campaign_id": 1, "views": 3} for day in (DAY, None)]
+    polls = [{**poll(1, 10, 100), "fetched_at": None}] * 2
+    ledger = loads.ads_ledger_load(spark, write_tables(tmp_path, ad_ledger=stored, api_responses=polls), store.root)
+    assert_rows(ledger.select("views"), zip([3, 3, 97]))
+    assert_rows(spark.read.parquet(f"{store.root}/ad_ledger/_received/pairs"), [(None, DAY), (None, None)])
+
+
 def test_after_a_thousand_commits_a_batch_opens_only_its_days_and_a_replay_writes_none(
     spark, tmp_path, store, monkeypatch
 ):
